@@ -21,6 +21,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFr
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
+    if rows.isStreaming:
+        # A stream cannot be counted beforehand, but the size of its batches bounds every key.
+        return rows.join(lookup, key, "left")
 
     counts = materialize(rows.groupBy(key).count() if key_counts is None else key_counts)
     total = counts.agg(F.sum("count")).first()[0] or 0
