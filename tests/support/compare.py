@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 import fitloom
 
@@ -22,6 +22,10 @@ def load(data_dir: str, table: str) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{table}.parquet")
 
 
+def from_pandas(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False))
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with every table of the folder as a view."""
     with duckdb.connect() as connection:
