@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -36,6 +37,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the frames, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A frame of model-sized values. It is held in the plan, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema)

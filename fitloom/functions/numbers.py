@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import double_literal, quote_name
+from fitloom.functions.sql_text import double_literal, quote_name, sum_sql
 
 
 def all_present(names: Iterable[str]) -> Column:
@@ -14,11 +14,12 @@ def all_present(names: Iterable[str]) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """Whether none of the columns is null, NaN or infinite. Spark orders NaN above infinity."""
-    checks = (
-        f"{name} IS NOT NULL AND abs(double({name})) < double('inf')" for name in map(quote_name, names)
-    )
-    return F.expr(" AND ".join(checks) or "true")
+    """Whether none of the columns is null, NaN or infinite.
+
+    Only a finite number gives 0 when multiplied by 0. One check per column instead of three keeps the code
+    that is generated for a wide table short enough for the JVM to compile.
+    """
+    return F.expr(" AND ".join(f"{quote_name(name)} * 0D <=> 0D" for name in names) or "true")
 
 
 def linear_value(names: Iterable[str], coefficients: Iterable[float], intercept: float) -> Column:
@@ -27,7 +28,7 @@ def linear_value(names: Iterable[str], coefficients: Iterable[float], intercept:
         f"{double_literal(coefficient)} * {quote_name(name)}"
         for name, coefficient in zip(names, coefficients, strict=True)
     ]
-    return F.expr(" + ".join([double_literal(intercept), *terms]))
+    return F.expr(sum_sql([double_literal(intercept), *terms]))
 
 
 def sigmoid(margin: Column) -> Column:

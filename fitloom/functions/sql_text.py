@@ -4,7 +4,9 @@ Every Column operation is a call into the JVM, so an expression with hundreds of
 build as one string.
 """
 
+import json
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +31,16 @@ def double_literal(value: float) -> str:
     """A double constant that keeps every bit of ``value``."""
     value = float(value)
     return f"{value!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
+
+
+def array_literal(numbers: list, data_type: str = "array<double>") -> str:
+    """A constant array of numbers, or of arrays of them. At any length it is one node of the plan."""
+    return f"from_json('{json.dumps(numbers)}', '{data_type}')"
+
+
+def sum_sql(terms: Sequence[str]) -> str:
+    """The sum of the terms, bracketed in halves so that thousands of them do not nest too deeply to plan."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0"
+    half = len(terms) // 2
+    return f"({sum_sql(terms[:half])} + {sum_sql(terms[half:])})"

@@ -11,7 +11,8 @@ from fitloom.functions.sql_text import quote_name
 
 def number_array(names: Iterable[str], data_type: str = "double") -> Column:
     """The columns as one array, in the order given."""
-    return F.expr(f"array({', '.join(f'CAST({quote_name(name)} AS {data_type})' for name in names)})")
+    values = ", ".join(f"CAST({quote_name(name)} AS {data_type})" for name in names)
+    return F.expr(f"array({values})" if values else f"array()::array<{data_type}>")
 
 
 def number_vector(names: Iterable[str]) -> Column:

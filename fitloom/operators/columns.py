@@ -4,10 +4,14 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType
 
 from fitloom.functions.sql_text import column, quote_name
 
+_FLOAT_TYPES = ("float", "double")
+_FIRST_LOOK_ROWS = 100
+
 
 @dataclass(frozen=True)
 class ColumnRoles:
@@ -60,12 +64,26 @@ def inner_columns(rows: DataFrame) -> list[str]:
 
 def cast_columns(rows: DataFrame, names: Collection[str], data_type: str) -> DataFrame:
     """Cast the columns in one projection. A value that cannot be cast becomes null."""
-    return rows.selectExpr(
-        *(
-            f"try_cast({quote_name(name)} AS {data_type}) AS {quote_name(name)}" if name in names else quote_name(name)
-            for name in rows.columns
-        )
-    )
+    # Between float types a cast cannot fail, and without the guard its generated code is much shorter.
+    safe = _FLOAT_TYPES if data_type in _FLOAT_TYPES else ()
+
+    def cast(name: str, own_type: str) -> str:
+        return f"{'cast' if own_type in safe else 'try_cast'}({quote_name(name)} AS {data_type}) AS {quote_name(name)}"
+
+    return rows.selectExpr(*(cast(name, own) if name in names else quote_name(name) for name, own in rows.dtypes))
+
+
+def texts_of_numbers(rows: DataFrame) -> list[str]:
+    """The text columns in which every value is a number.
+
+    The first rows rule out real text at once, so all rows are read only if a column is still in doubt.
+    """
+    names = [name for name, data_type in rows.dtypes if data_type == "string"]
+    for checked in (rows.limit(_FIRST_LOOK_ROWS), rows):
+        if names:
+            words = (F.count(column(name)) - F.count(column(name).try_cast("double")) for name in names)
+            names = [name for name, word_count in zip(names, checked.agg(*words).first()) if not word_count]
+    return names
 
 
 def preview(rows: DataFrame, key: str, names: Sequence[str], count: int = 5) -> DataFrame:

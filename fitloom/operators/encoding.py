@@ -5,20 +5,21 @@ and unseen values are all zeros. The number columns follow, one slot each.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.sql_text import column, quote_name, text_literal
+from fitloom.frames import local_frame
+from fitloom.functions.sql_text import array_literal, column, double_literal, quote_name, sum_sql, text_literal
+from fitloom.functions.vectors import number_array
 from fitloom.operators.vocabulary import ENTRIES_SCHEMA, Vocabulary
 from fitloom.settings import DENSE_SLOTS
-from fitloom.frames import local_frame
 
 
 class FeatureEncoder(Estimator):
@@ -48,14 +49,38 @@ class FeatureEncoding(Model, MLWritable, MLReadable):
         self.slot_count = starts[-1]
         self._indexes = {name: f"_index_{place}" for place, name in enumerate(categorical)}
 
+    @classmethod
+    def of_numbers(cls, spark: SparkSession, numeric: Sequence[str]) -> "FeatureEncoding":
+        """The encoding of number columns alone, for which there is nothing to learn."""
+        return cls(Vocabulary.empty(spark), [], numeric)
+
+    @property
+    def is_wide(self) -> bool:
+        """Whether there are too many slots to spell out every zero."""
+        return self.slot_count > DENSE_SLOTS.of(self.vocabulary.entries.sparkSession)
+
     def with_arrays(self, rows: DataFrame, unseen: str | None = None) -> DataFrame:
         """Add the features as ``array<double>`` and, as ``unseen``, how many of the texts have no index."""
-        blocks = [_one_hot_sql(index, len(self.spans[name])) for name, index in self._slotted_indexes().items()]
-        numbers = ", ".join(f"double({quote_name(name)})" for name in self.numeric)
-        added = {self.output: F.expr(f"concat({', '.join([*blocks, f'array({numbers})::array<double>'])})")}
+        one_hot = [F.expr(self._one_hot_sql(name)) for name in self._slotted_indexes()]
+        added = {self.output: F.concat(*one_hot, number_array(self.numeric))}
         if unseen:
-            added[unseen] = F.expr(" + ".join(["0", *(f"int({index} IS NULL)" for index in self._indexes.values())]))
-        return self._indexed(rows).withColumns(added).drop(*self._indexes.values())
+            added[unseen] = F.expr(sum_sql([f"int({index} IS NULL)" for index in self._indexes.values()]))
+        return self._with_columns(rows, added)
+
+    def with_compact_form(self, rows: DataFrame, hot_slots: str, numbers: str) -> DataFrame:
+        """Add two short arrays: the slot that each text sets, or ``slot_count`` for none, and the numbers."""
+        slots = ", ".join(
+            f"if({index} < {len(self.spans[name])}, {self.spans[name].start} + {index}, {self.slot_count})"
+            for name, index in self._slotted_indexes().items()
+        )
+        types = {data_type for name, data_type in rows.dtypes if name in self.numeric}
+        number_type = types.pop() if types in ({"int"}, {"float"}) else "double"
+        added = {hot_slots: F.expr(f"array({slots})::array<int>"), numbers: number_array(self.numeric, number_type)}
+        return self._with_columns(rows, added)
+
+    def with_linear_values(self, rows: DataFrame, models: Mapping[str, Sequence[float]]) -> DataFrame:
+        """Add a column per named model: a weight for each slot and, last, an intercept. No vector is built."""
+        return self._with_columns(rows, {name: F.expr(self._linear_sql(weights)) for name, weights in models.items()})
 
     def with_sparse_entries(self, rows: DataFrame) -> DataFrame:
         """Add the non-zero entries as ``slots``, rising, and ``slot_values``. The cost ignores the width."""
@@ -69,7 +94,7 @@ class FeatureEncoding(Model, MLWritable, MLReadable):
         slots = ", ".join(f"if({filled}, array({slot}), array())" for filled, slot, _ in entries)
         values = ", ".join(f"if({filled}, array({value}), array())" for filled, _, value in entries)
         added = {"slots": F.expr(f"concat({slots})"), "slot_values": F.expr(f"concat({values})")}
-        return self._indexed(rows).withColumns(added).drop(*self._indexes.values())
+        return self._with_columns(rows, added)
 
     def slots(self) -> DataFrame:
         """One row per slot: ``slot``, ``column_name`` and, for one-hot slots, ``category`` and ``frequency``."""
@@ -102,7 +127,8 @@ class FeatureEncoding(Model, MLWritable, MLReadable):
         """
         named = values.join(self.slots().drop("frequency"), "slot", "left")
         feature = F.coalesce("column_name", F.lit("intercept"))
-        return named.withColumns({"feature": feature, "term": F.concat_ws("=", feature, "category")}).drop("column_name")
+        term = F.concat_ws("=", feature, "category")
+        return named.withColumns({"feature": feature, "term": term}).drop("column_name")
 
     def write(self) -> MLWriter:
         return _EncodingWriter(self)
@@ -112,11 +138,11 @@ class FeatureEncoding(Model, MLWritable, MLReadable):
         return _EncodingReader()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self.slot_count <= DENSE_SLOTS.of(dataset.sparkSession):
-            vector = array_to_vector(column(self.output))
-            sized = vector.alias(self.output, metadata={"ml_attr": {"num_attrs": self.slot_count}})
-            return self.with_arrays(dataset).withColumn(self.output, sized)
-        return self._with_sparse_vectors(dataset)
+        if self.is_wide:
+            return self._with_sparse_vectors(dataset)
+        vector = array_to_vector(column(self.output))
+        sized = vector.alias(self.output, metadata={"ml_attr": {"num_attrs": self.slot_count}})
+        return self.with_arrays(dataset).withColumn(self.output, sized)
 
     def _with_sparse_vectors(self, rows: DataFrame) -> DataFrame:
         # With the category counts in the metadata, OneHotEncoder needs no pass over the rows.
@@ -130,21 +156,37 @@ class FeatureEncoding(Model, MLWritable, MLReadable):
         blocks = [f"{index}_block" for index in indexes]
         stages = [OneHotEncoder(inputCols=list(indexes), outputCols=blocks)] if indexes else []
         stages.append(VectorAssembler(inputCols=[*blocks, *numbers], outputCol="_vector", handleInvalid="keep"))
-        prepared = self._indexed(rows).withColumns({**indexes, **numbers})
+        prepared = self.vocabulary.with_indexes(rows, self._indexes).withColumns({**indexes, **numbers})
         encoded = Pipeline(stages=stages).fit(prepared).transform(prepared).withColumn(self.output, F.col("_vector"))
         return encoded.drop("_vector", *self._indexes.values(), *blocks, *numbers)
 
-    def _indexed(self, rows: DataFrame) -> DataFrame:
-        return self.vocabulary.with_indexes(rows, self._indexes)
+    def _with_columns(self, rows: DataFrame, added: dict[str, Column]) -> DataFrame:
+        """Add expressions that may refer to the texts' indexes."""
+        return self.vocabulary.with_indexes(rows, self._indexes).withColumns(added).drop(*self._indexes.values())
 
     def _slotted_indexes(self) -> dict[str, str]:
         return {name: index for name, index in self._indexes.items() if self.spans[name]}
 
-
-def _one_hot_sql(index: str, width: int) -> str:
-    """A window slid over the constant 0..0 1 0..0, which keeps the generated code small at any width."""
-    zeros = f"array_repeat(0D, {width})"
-    return f"slice(concat({zeros}, array(1D), {zeros}), {width + 1} - coalesce({index}, {width}), {width})"
+    def _place_sql(self, name: str) -> str:
+        """A text's place among its column's slots. One past the last means none of them."""
+        return f"coalesce({self._indexes[name]}, {len(self.spans[name])})"
+
+    def _one_hot_sql(self, name: str) -> str:
+        """A column's slots are taken from a constant, which keeps the generated code small at any width."""
+        width = len(self.spans[name])
+        if name in self.vocabulary.short_columns:
+            patterns = [[int(slot == place) for slot in range(width)] for place in range(width + 1)]
+            return f"get({array_literal(patterns, 'array<array<double>>')}, {self._place_sql(name)})"
+        zeros = f"array_repeat(0D, {width})"
+        return f"slice(concat({zeros}, array(1D), {zeros}), {width + 1} - {self._place_sql(name)}, {width})"
+
+    def _linear_sql(self, weights: Sequence[float]) -> str:
+        texts = [
+            f"get({array_literal([*(weights[slot] for slot in self.spans[name]), 0.0])}, {self._place_sql(name)})"
+            for name in self._slotted_indexes()
+        ]
+        numbers = [f"{double_literal(weights[self.spans[name].start])} * {quote_name(name)}" for name in self.numeric]
+        return sum_sql([double_literal(weights[-1]), *texts, *numbers])
 
 
 class _EncodingWriter(MLWriter):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fitloom.frames import cached, materialize
 from fitloom.functions.sql_text import quote_name
 from fitloom.operators.lookup import join_lookup
-from fitloom.operators.matrices import columns_as_matrix, lists_as_matrix, matrix_as_lists, run_starts
+from fitloom.operators.matrices import columns_as_matrix, lists_as_matrix, matrix_as_lists, run_starts, whole_runs
 from fitloom.operators.newton import MAX_ITERATIONS, Penalty, Searches, design_matrix, loss_sums
 from fitloom.settings import ROWS_PER_TASK
 
@@ -47,7 +47,7 @@ def fit_logistic_by_group(rows: DataFrame, group: str, features: Sequence[str],
 
 def _fit_within_tasks(rows: DataFrame, group: str, features: Sequence[str], penalty: Penalty) -> DataFrame:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _whole_groups(batches, group):
+        for batch in whole_runs(batches, [group]):
             starts = run_starts(batch, [group])
             searches = _search(columns_as_matrix(batch, features), batch["label"].to_numpy(), starts, penalty)
             yield _model_batch(batch.select([group]).take(starts), searches)
@@ -58,22 +58,6 @@ def _fit_within_tasks(rows: DataFrame, group: str, features: Sequence[str], pena
     return ordered.mapInArrow(fit, _keyed_schema(rows, group, _MODEL_SCHEMA))
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], group: str) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew so that no group is split between two of them."""
-    pending = []
-    for batch in filter(len, batches):
-        last_start = run_starts(batch, [group])[-1]
-        if last_start:
-            yield pa.concat_batches([*pending, batch.slice(0, last_start)])
-            pending = []
-        elif pending and pending[-1][group][0] != batch[group][0]:
-            yield pa.concat_batches(pending)
-            pending = []
-        pending.append(batch.slice(last_start))
-    if pending:
-        yield pa.concat_batches(pending)
-
-
 def _search(values: np.ndarray, labels: np.ndarray, starts: np.ndarray, penalty: Penalty) -> Searches:
     """Fit the groups that begin at ``starts``."""
     counts = np.diff(starts, append=len(values))

@@ -1,8 +1,7 @@
-"""Ordinary least squares from means and covariances.
+"""Ordinary least squares from one pass over the rows, for a whole table or for each of many groups.
 
-Those come from one ordinary aggregation, which Spark combines before the shuffle. The same expressions
-therefore serve a whole table, millions of groups of any size, and a stream. Unlike MLlib's solver, this one
-also says when the best fit is not unique.
+The fit follows from the rows' moments. Unlike MLlib's solver, this one also says when the best fit is not
+unique, as with a constant feature or with features that repeat each other.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,14 +11,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import linear_value
-from fitloom.functions.sql_text import column, quote_name
+from fitloom.operators.blocks import Blocks
 from fitloom.operators.encoding import FeatureEncoding
-from fitloom.operators.matrices import lists_as_matrix, matrix_as_lists, sum_over_batches
-from fitloom.settings import DENSE_SLOTS
+from fitloom.operators.matrices import lists_as_matrix, matrix_as_lists
+from fitloom.operators.moments import Moments, aggregate_moments
 
 # Features count as dependent below this eigenvalue of their correlations; rounding alone gives about 1e-15.
 DEPENDENCE_LIMIT = 1e-11
@@ -35,112 +34,65 @@ class LinearFit:
     rmse: float | None = None
     std_errors: Sequence[float] | None = None
 
+    @classmethod
+    def of(cls, moments: Moments, any_best: bool = False) -> "LinearFit":
+        """The best line. If several are equally good, none is given unless ``any_best`` asks for one."""
+        row_count, means, covariances = moments
+        solved = _Solution(*(part[0] for part in _solve(means[None], covariances[None])))
+        unique = solved.unique and moments.deviations.all()
+        if not unique and not (any_best and row_count and np.isfinite(covariances).all()):
+            return cls(row_count, [None] * (len(means) - 1))
+        freedom = row_count - len(means)
+        std_errors = None
+        if unique and freedom > 0:
+            factors = np.append(1 + means[:-1] @ solved.inverse @ means[:-1], solved.inverse.diagonal())
+            std_errors = (solved.rmse * np.sqrt(factors / freedom)).tolist()
+        return cls(row_count, solved.coefficients.tolist(), float(solved.intercept), float(solved.rmse), std_errors)
+
     @property
     def found(self) -> bool:
         return self.intercept is not None
 
     def prediction(self, features: Sequence[str]) -> Column:
+        """The line's value for a row, or null if no line was found."""
         if not self.found:
             return F.lit(None).cast("double")
         return linear_value(features, self.coefficients, self.intercept)
 
+    def rmse_on(self, moments: Moments) -> float | None:
+        """The error that this line makes on other rows, from their moments and without reading them again."""
+        if not self.found or not moments.row_count:
+            return None
+        residual = np.append(np.negative(self.coefficients), 1.0)
+        bias = residual @ moments.means - self.intercept
+        return float(np.sqrt(max(residual @ moments.covariances @ residual, 0.0) + bias**2))
+
     def terms(self, features: Sequence[str]) -> list[tuple[str, float | None, float | None]]:
         """Name, coefficient and classical standard error of the intercept and of each feature."""
         errors = self.std_errors or [None] * (len(features) + 1)
         return list(zip(["intercept", *features], [self.intercept, *self.coefficients], errors, strict=True))
 
 
-@dataclass(frozen=True)
-class Moments:
-    """The row count, means and population covariances of some features and, last, their label."""
-
-    row_count: int
-    means: np.ndarray
-    covariances: np.ndarray
-
-    @classmethod
-    def from_row(cls, row: Row) -> "Moments":
-        """From a row of :func:`aggregate_moments`."""
-        means = np.array(row.means, dtype=float)
-        return cls(row.row_count, means, np.array(row.covariances, dtype=float).reshape(len(means), -1))
-
-    @classmethod
-    def of_no_rows(cls, width: int) -> "Moments":
-        return cls(0, np.full(width, np.nan), np.full((width, width), np.nan))
-
-    def without(self, feature: int) -> "Moments":
-        kept = np.delete(np.arange(len(self.means)), feature)
-        return Moments(self.row_count, self.means[kept], self.covariances[np.ix_(kept, kept)])
-
-    def fit(self, any_best: bool = False) -> LinearFit:
-        """The best line. If several are equally good, none is given unless ``any_best`` asks for one."""
-        feature_means = self.means[:-1]
-        solved = _Solution(*(part[0] for part in _solve(self.means[None], self.covariances[None])))
-        unique = solved.unique and self.covariances.diagonal()[:-1].all()
-        if not unique and not (any_best and np.isfinite(self.covariances).all()):
-            return LinearFit(self.row_count, [None] * len(feature_means))
-        freedom = self.row_count - len(self.means)
-        std_errors = None
-        if unique and freedom > 0:
-            factors = np.append(1 + feature_means @ solved.inverse @ feature_means, solved.inverse.diagonal())
-            std_errors = (solved.rmse * np.sqrt(factors / freedom)).tolist()
-        return LinearFit(
-            self.row_count, solved.coefficients.tolist(), float(solved.intercept), float(solved.rmse), std_errors
-        )
-
-    def rmse_of(self, fit: LinearFit) -> float | None:
-        """The error that a line fitted elsewhere makes on these rows, without reading them again."""
-        if not fit.found or not self.row_count:
-            return None
-        residual = np.append(np.negative(fit.coefficients), 1.0)
-        bias = residual @ self.means - fit.intercept
-        return float(np.sqrt(max(residual @ self.covariances @ residual, 0.0) + bias**2))
-
-
-def aggregate_moments(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``row_count``, ``means`` and flattened ``covariances`` of finite features and label."""
-    names = [quote_name(name) for name in (*features, label)]
-
-    def covariance(first: str, second: str) -> str:
-        # Merging partial means leaves a constant column with a tiny variance; min and max tell exactly.
-        constant = f"min({first}) = max({first}) OR min({second}) = max({second})"
-        return f"if({constant}, 0D, covar_pop({first}, {second}))"
-
-    covariances = [covariance(*sorted((first, second))) for first in names for second in names]
-    return rows.groupBy(*by).agg(
-        F.count("*").alias("row_count"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in names)})").alias("means"),
-        F.expr(f"array({', '.join(covariances)})").alias("covariances"),
-    )
-
-
-def moments_by_fold(rows: DataFrame, features: Sequence[str], label: str, fold: Column, folds: int) -> list[Moments]:
-    """The moments of each fold, from one pass."""
-    found = aggregate_moments(rows.withColumn("_fold", fold), features, label, ["_fold"]).collect()
-    moments = {row["_fold"]: Moments.from_row(row) for row in found}
-    return [moments.get(number, Moments.of_no_rows(len(features) + 1)) for number in range(folds)]
-
-
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str, any_best: bool = False) -> LinearFit:
-    """Fit a few finite number columns, with an intercept, in one pass."""
-    return Moments.from_row(aggregate_moments(rows, features, label).first()).fit(any_best)
+    """Fit a few finite number columns, with an intercept."""
+    return LinearFit.of(Moments.from_row(aggregate_moments(rows, features, label).first()), any_best)
 
 
 def fit_encoded_least_squares(rows: DataFrame, encoding: FeatureEncoding, label: str) -> LinearFit:
-    """Fit the slots of an encoding, with an intercept, in one pass.
+    """Fit the slots of an encoding, with an intercept.
 
     The covariances of a very wide encoding would not fit in a task. MLlib's iterative solver then works on
     sparse vectors, and gives one of the best fits if there are several.
     """
-    if encoding.slot_count > DENSE_SLOTS.of(rows.sparkSession):
+    if encoding.is_wide:
         solver = LinearRegression(featuresCol=encoding.output, labelCol=label, solver="l-bfgs", maxIter=1000, tol=1e-12)
         model = solver.fit(encoding.transform(rows))
         summary = model.summary
         return LinearFit(
             summary.numInstances, model.coefficients.toArray().tolist(), model.intercept, summary.rootMeanSquaredError
         )
-    values = F.array_append(column(encoding.output), column(label).cast("double"))
-    return _array_moments(encoding.with_arrays(rows).select(values), encoding.slot_count + 1).fit()
+    parts = Blocks.of(rows, encoding, label).moments().values()
+    return LinearFit.of(Moments.of_parts(parts, encoding.slot_count + 1))
 
 
 def fit_least_squares_by_group(
@@ -172,23 +124,6 @@ def fit_least_squares_by_group(
     return aggregate_moments(rows, features, label, [group]).mapInArrow(solve_groups, schema)
 
 
-def _array_moments(arrays: DataFrame, width: int) -> Moments:
-    """Moments of a single array column. Measuring from its first row keeps the sums from cancelling."""
-    first = arrays.first()
-    if first is None:
-        return Moments.of_no_rows(width)
-    origin = np.array(first[0])
-
-    def products(batch: pa.RecordBatch) -> np.ndarray:
-        shifted = np.column_stack([lists_as_matrix(batch.column(0)) - origin, np.ones(len(batch))])
-        return shifted.T @ shifted
-
-    sums = sum_over_batches(arrays, products, (width + 1, width + 1))
-    row_count = sums[-1, -1]
-    offset = sums[-1, :-1] / row_count
-    return Moments(int(row_count), origin + offset, sums[:-1, :-1] / row_count - np.outer(offset, offset))
-
-
 class _Solution(NamedTuple):
     unique: np.ndarray
     intercept: np.ndarray

@@ -1,23 +1,33 @@
-"""Logistic regression: one model of any width through MLlib, or several narrow ones in shared passes."""
+"""Logistic regression: several models in shared passes, or one model of any width through MLlib."""
 
 import logging
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.frames import cached
 from fitloom.functions.numbers import linear_value
-from fitloom.functions.vectors import number_vector
-from fitloom.operators.matrices import columns_as_matrix, sum_over_batches
-from fitloom.operators.newton import MAX_ITERATIONS, Penalty, Searches, design_matrix, loss_sums, sums_length
+from fitloom.operators.blocks import Block, Blocks
+from fitloom.operators.encoding import FeatureEncoding
+from fitloom.operators.moments import Moments
+from fitloom.operators.newton import (
+    MAX_ITERATIONS,
+    Penalty,
+    Searches,
+    constant_loss_sums,
+    design_matrix,
+    loss_sums,
+    sums_length,
+)
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +45,13 @@ class LogisticFit:
     deviations: Sequence[float]
     objective: float
 
+    @property
+    def weights(self) -> list[float]:
+        """The coefficients and, last, the intercept."""
+        return [*self.coefficients, self.intercept]
+
     def margin(self, features: Sequence[str]) -> Column:
+        """A row's log odds, for a model of plain number columns."""
         return linear_value(features, self.coefficients, self.intercept)
 
     def terms(self, features: Sequence, intercept: object = "intercept") -> list[tuple]:
@@ -45,124 +61,146 @@ class LogisticFit:
 
 
 class Candidate(NamedTuple):
-    """A model to fit: its penalty, and the segments whose rows it learns from, or None for all."""
+    """A model to fit: its penalty, and the segments whose rows it learns from, or None for all.
+
+    A ``start`` close to the result, such as the same model of other rows, saves about half the passes.
+    """
 
     penalty: Penalty
     segments: Collection[int] | None = None
+    start: LogisticFit | None = None
 
     def uses(self, segment: int) -> bool:
         return self.segments is None or segment in self.segments
 
 
+class LogisticTrainer:
+    """Fits any number of candidates to the same blocks. Each Newton step of all of them is one Spark job."""
+
+    def __init__(self, blocks: Blocks):
+        self.blocks = blocks
+        self.segments = blocks.moments()
+
+    def fit(self, candidates: Sequence[Candidate], max_iterations: int | None = None) -> list[LogisticFit | None]:
+        """Run to convergence, or for ``max_iterations``. A candidate whose rows lack a class gives None."""
+        moments = [self._moments_of(candidate) for candidate in candidates]
+        searches = _start_searches(candidates, moments)
+        for _ in range(max_iterations or MAX_ITERATIONS):
+            if searches.done.all():
+                break
+            searches.advance(self._shared_pass(candidates, searches))
+        if max_iterations is None and not searches.done.all():
+            log.warning("%d logistic fits did not converge", len(searches.open_models()))
+
+        intercepts, coefficients = searches.models()
+        deviations = np.array([own.deviations for own in moments])
+        fields = (searches.row_count, intercepts, coefficients, deviations, searches.objective)
+        fits = map(LogisticFit, *(values.tolist() for values in fields))
+        return [fit if solvable else None for fit, solvable in zip(fits, searches.solvable)]
+
+    def _moments_of(self, candidate: Candidate) -> Moments:
+        own = (moments for segment, moments in self.segments.items() if candidate.uses(segment))
+        return Moments.of_parts(own, self.blocks.slot_count + 1)
+
+    def _shared_pass(self, candidates: Sequence[Candidate], searches: Searches) -> np.ndarray:
+        """Sum loss, gradient and Hessian for every open candidate."""
+        models = searches.open_models()
+        centres, centre_places = np.unique(searches.centre[models], axis=0, return_inverse=True)
+        trials = list(zip((candidates[model] for model in models), centre_places, searches.trial_weights()[models]))
+        shape = (len(trials), sums_length(self.blocks.slot_count))
+
+        def measure(block: Block) -> np.ndarray:
+            design = cache(lambda centre_place: design_matrix(block.features, centres[centre_place]))
+            sums = np.zeros(shape)
+            for place, (candidate, centre_place, weights) in enumerate(trials):
+                if candidate.uses(block.segment):
+                    sums[place] = loss_sums(design(centre_place), block.labels, weights)
+            return sums
+
+        return self.blocks.sum(measure, shape)
+
+
+@contextmanager
+def logistic_trainer(
+    rows: DataFrame, encoding: FeatureEncoding, segment: str | None = None
+) -> Iterator[LogisticTrainer]:
+    """A trainer that reads the rows once and keeps them cached. They have a 0/1 ``label`` and finite numbers.
+
+    ``segment`` names a column with a few integer values, such as folds, from which candidates can choose.
+    """
+    blocks = Blocks.of(rows, encoding, "label", segment)
+    with cached(blocks.packed):
+        yield LogisticTrainer(blocks)
+
+
+def fit_logistic(
+    rows: DataFrame, encoding: FeatureEncoding, penalties: Sequence[Penalty], max_iterations: int | None = None
+) -> list[LogisticFit | None]:
+    """One model of a 0/1 ``label`` per penalty, or None for each if a class is missing.
+
+    The Hessian of a very wide encoding would not fit in a task, so MLlib then fits sparse vectors.
+    """
+    if not encoding.is_wide:
+        with logistic_trainer(rows, encoding) as trainer:
+            return trainer.fit([Candidate(penalty) for penalty in penalties], max_iterations)
+    with cached(encoding.transform(rows).select("features", "label")) as examples:
+        fits = [fit_vector_logistic(examples, mllib_logistic(penalty, max_iterations)) for penalty in penalties]
+    return [fit[0] if fit else None for fit in fits]
+
+
 def quick_logistic() -> LogisticRegression:
     """An unpenalised learner with an intercept that stops after ten iterations."""
     return LogisticRegression(maxIter=QUICK_ITERATIONS)
 
 
-def converged_logistic(reg_param: float, family: str = "binomial") -> LogisticRegression:
-    """A ridge learner that goes on until its coefficients can be read to about six digits."""
-    return LogisticRegression(regParam=reg_param, family=family, maxIter=1000, tol=1e-12)
+def mllib_logistic(penalty: Penalty, max_iterations: int | None = None, family: str = "binomial") -> LogisticRegression:
+    """A learner that, unless stopped earlier, goes on until its coefficients can be read to about six digits."""
+    return LogisticRegression(
+        regParam=penalty.reg_param,
+        fitIntercept=penalty.fit_intercept,
+        elasticNetParam=penalty.elastic_net,
+        family=family,
+        maxIter=max_iterations or 1000,
+        tol=1e-12,
+    )
 
 
 def fit_vector_logistic(examples: DataFrame, learner: LogisticRegression) -> list[LogisticFit]:
     """Fit vector ``features`` to an indexed ``label``: one fit if binomial, else one per class.
 
-    With fewer than two classes there is nothing to fit, and the list is empty.
+    The examples are read three times, so they should come from cached rows. With fewer than two classes
+    there is nothing to fit, and the list is empty.
     """
-    with cached(examples.select("features", "label")) as examples:
-        if examples.isEmpty():
-            return []
-        summary = examples.agg(_summary(F.col("features")), (F.min("label") < F.max("label")).alias("mixed")).first()
-        if not summary.mixed:
-            return []
-        model = learner.fit(examples)
-    row_count, _, deviations = _merge_summaries([summary.features])
+    if examples.isEmpty():
+        return []
+    summarizer = Summarizer.metrics("count", "std", "min", "max").summary(F.col("features"))
+    (row_count, spreads, lows, highs), mixed = examples.agg(summarizer, F.min("label") < F.max("label")).first()
+    if not mixed:
+        return []
+    model = learner.fit(examples)
+    deviations = (spreads.toArray() * (lows.toArray() < highs.toArray())).tolist()
     objective = model.summary.objectiveHistory[-1]
     per_class = zip(model.interceptVector.toArray().tolist(), model.coefficientMatrix.toArray().tolist())
-    return [
-        LogisticFit(row_count, intercept, coefficients, deviations.tolist(), objective)
-        for intercept, coefficients in per_class
-    ]
-
-
-def fit_logistic_candidates(
-    rows: DataFrame,
-    features: Sequence[str],
-    candidates: Sequence[Candidate],
-    segment: str | None = None,
-    max_iterations: int | None = None,
-) -> list[LogisticFit | None]:
-    """Fit all the candidates to finite number columns and a 0/1 ``label``, sharing every pass.
-
-    ``segment`` names a column with a few integer values, such as folds. Without ``max_iterations`` the fits
-    run to convergence. A candidate whose rows lack a class gives None.
-    """
-    segments = F.lit(0) if segment is None else F.col(segment)
-    with cached(rows) as rows:
-        rows = rows.select(*features, "label", segments.alias("segment"))
-        totals = rows.groupBy("segment").agg(_summary(number_vector(features)), F.sum("label").alias("positives"))
-        searches, deviations = _start_searches(totals.collect(), candidates, len(features))
-        for _ in range((max_iterations or MAX_ITERATIONS) + 1):
-            if searches.done.all():
-                break
-            searches.advance(_shared_pass(rows, features, candidates, searches))
-    if max_iterations is None and not searches.done.all():
-        log.warning("%d logistic fits did not converge", len(searches.open_models()))
-
-    intercepts, coefficients = searches.models()
-    fields = (searches.row_count, intercepts, coefficients, deviations, searches.objective)
-    fits = map(LogisticFit, *(values.tolist() for values in fields))
-    return [fit if solvable else None for fit, solvable in zip(fits, searches.solvable)]
-
-
-def _start_searches(totals: list[Row], candidates: Sequence[Candidate], width: int) -> tuple[Searches, np.ndarray]:
-    row_counts, positives = np.zeros(len(candidates), dtype=np.int64), np.zeros(len(candidates))
-    means, deviations = np.zeros((len(candidates), width)), np.zeros((len(candidates), width))
-    for place, candidate in enumerate(candidates):
-        if own := [total for total in totals if candidate.uses(total.segment)]:
-            row_counts[place], means[place], deviations[place] = _merge_summaries([total.features for total in own])
-            positives[place] = sum(total.positives for total in own)
-    penalties = [candidate.penalty for candidate in candidates]
-    return Searches.start(row_counts, positives, means, deviations, penalties), deviations
-
-
-def _shared_pass(
-    rows: DataFrame, features: Sequence[str], candidates: Sequence[Candidate], searches: Searches
-) -> np.ndarray:
-    """One Spark job that sums loss, gradient and Hessian for every open candidate."""
-    weights = searches.trial_weights()
-    trials = [(candidates[model], searches.centre[model], weights[model]) for model in searches.open_models()]
-    shape = (len(trials), sums_length(len(features)))
-
-    def measure(batch: pa.RecordBatch) -> np.ndarray:
-        sums = np.zeros(shape)
-        segments = batch["segment"].to_numpy()
-        for segment in np.unique(segments):
-            part = batch.filter(segments == segment)
-            values, labels = columns_as_matrix(part, features), part["label"].to_numpy()
-            for place, (candidate, centre, trial) in enumerate(trials):
-                if candidate.uses(segment):
-                    sums[place] += loss_sums(design_matrix(values, centre), labels, trial)
-        return sums
-
-    return sum_over_batches(rows, measure, shape)
-
-
-def _summary(vector: Column) -> Column:
-    return Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vector).alias("features")
-
-
-def _merge_summaries(summaries: list[Row]) -> tuple[int, np.ndarray, np.ndarray]:
-    """Row count, means and sample standard deviations over several parts; exactly 0 for a constant."""
-    counts = np.array([summary["count"] for summary in summaries])
-    means, variances, lows, highs = (
-        np.array([summary[name].toArray() for summary in summaries]) for name in ("mean", "variance", "min", "max")
+    return [LogisticFit(row_count, intercept, own, deviations, objective) for intercept, own in per_class]
+
+
+def _start_searches(candidates: Sequence[Candidate], moments: Sequence[Moments]) -> Searches:
+    """Searches that have taken their first step, which follows from the moments without a pass."""
+    row_counts, means = np.array([own.row_count for own in moments]), np.array([own.means for own in moments])
+    searches = Searches.start(
+        row_counts,
+        np.rint(row_counts * means[:, -1]),
+        means[:, :-1],
+        np.array([own.deviations for own in moments]),
+        [candidate.penalty for candidate in candidates],
     )
-    row_count = int(counts.sum())
-    mean = counts @ means / row_count
-    squares = (counts - 1) @ variances + counts @ (means - mean) ** 2
-    varies = lows.min(axis=0) < highs.max(axis=0)
-    return row_count, mean, np.sqrt(squares / max(row_count - 1, 1)) * varies
+    if not searches.done.all():
+        starts = zip(moments, searches.centre, searches.trial_weights()[:, -1])
+        searches.advance(np.array([constant_loss_sums(*start) for start in starts])[searches.open_models()])
+    for model in searches.open_models():
+        if start := candidates[model].start:
+            searches.try_next(model, start.intercept, np.array(start.coefficients))
+    return searches
 
 
 def _odds(log_odds: float) -> float:

@@ -1,12 +1,10 @@
-"""Moving between Arrow batches and numpy inside tasks, and adding up what the tasks compute."""
+"""Moving between Arrow batches and numpy inside tasks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def columns_as_matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
@@ -26,28 +24,24 @@ def matrix_as_lists(matrix: np.ndarray, null: np.ndarray | None = None) -> pa.Ar
 
 
 def run_starts(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """Where each run of rows that are equal in the non-null columns ``names`` begins."""
+    """Where each run of rows that are equal in the columns ``names`` begins. A null equals nothing."""
     changes = np.zeros(len(batch) - 1, dtype=bool)
     for name in names:
-        changes |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
+        changes |= pc.not_equal(batch[name][1:], batch[name][:-1]).fill_null(True).to_numpy(zero_copy_only=False)
     return np.flatnonzero(np.append(True, changes))
 
 
-def sum_over_batches(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
-    """Add up an array of fixed shape that ``measure`` computes for each batch of rows.
-
-    The tasks' totals are added cell by cell in a shuffle, so only one such array is ever collected.
-    """
-
-    def task_total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((measure(batch) for batch in batches if batch.num_rows), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total[cells]})
-
-    partials = rows.mapInArrow(task_total, "cell bigint, value double")
-    totals = partials.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    result = np.zeros(shape)
-    result.flat[totals["cell"].to_numpy()] = totals["value"].to_numpy()
-    return result
+def whole_runs(batches: Iterator[pa.RecordBatch], names: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew so that no run is split between two of them. The runs must be of bounded size."""
+    pending = []
+    for batch in filter(len, batches):
+        last_start = run_starts(batch, names)[-1]
+        if last_start:
+            yield pa.concat_batches([*pending, batch.slice(0, last_start)])
+            pending = []
+        elif pending and any(pending[-1][name][0] != batch[name][0] for name in names):
+            yield pa.concat_batches(pending)
+            pending = []
+        pending.append(batch.slice(last_start))
+    if pending:
+        yield pa.concat_batches(pending)

@@ -1,7 +1,7 @@
 """The step between two passes over the data, for many logistic models at once.
 
 A Newton step needs only a model's summed loss, gradient and Hessian. Spark computes those sums for all the
-models in a shared pass, and about eight passes reach the optimum. MLlib would make dozens of passes for each
+models in a shared pass, and about six passes reach the optimum. MLlib would make dozens of passes for each
 model in turn, which is too many for a grid of settings and out of reach for a model per group.
 """
 
@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from fitloom.operators.moments import Moments
+
 MAX_ITERATIONS = 100
 # A search ends when a further step promises to lower the objective by less than this.
 TOLERANCE = 1e-11
@@ -53,6 +55,17 @@ def loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np
     return np.concatenate([[loss], gradient, (weighted.T @ weighted).ravel()])
 
 
+def constant_loss_sums(moments: Moments, centre: np.ndarray, margin: float) -> np.ndarray:
+    """What :func:`loss_sums` gives for a model without coefficients, which needs only the rows' moments."""
+    row_count, means, covariances = moments
+    chance, share = 1.0 / (1.0 + np.exp(-margin)), means[-1]
+    mean_row = np.append(means[:-1] - centre, 1.0)
+    loss = np.logaddexp(0.0, margin) - share * margin
+    gradient = (chance - share) * mean_row - np.append(covariances[-1, :-1], 0.0)
+    hessian = chance * (1 - chance) * (np.outer(mean_row, mean_row) + np.pad(covariances[:-1, :-1], (0, 1)))
+    return row_count * np.concatenate([[loss], gradient, hessian.ravel()])
+
+
 @dataclass
 class Searches:
     """Where the search for each model stands. Every field has one row per model.
@@ -108,6 +121,11 @@ class Searches:
         """The weights at which the next pass should take its sums, for :func:`design_matrix` columns."""
         return self.trial * self.scale
 
+    def try_next(self, model: int, intercept: float, coefficients: np.ndarray) -> None:
+        """Let the next pass try a model that is given in the features' own units."""
+        weights, scale = np.append(coefficients, intercept + coefficients @ self.centre[model]), self.scale[model]
+        self.trial[model] = np.divide(weights, scale, out=np.zeros_like(weights), where=scale > 0)
+
     def advance(self, sums: np.ndarray) -> None:
         """Take one row of :func:`loss_sums` per open model, and choose the weights to try next."""
         models = self.open_models()

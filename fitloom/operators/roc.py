@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.matrices import run_starts
+from fitloom.operators.matrices import run_starts, whole_runs
 
 
 class RocCurve(NamedTuple):
@@ -29,31 +29,57 @@ def roc_area(rows: DataFrame, score: Column, positive: Column, by: Sequence[str]
     The area is the share of positive-negative pairs in which the positive scores higher, ties counting half,
     and null if a class is missing. Each keyword adds the mean of an expression from the same pass. A group
     with null scores, as from a model that could not be trained, has only its counts.
-
-    Rows are counted by distinct score, so ties of any size collapse before the shuffle. Spark sorts those
-    counts into even ranges, each task counts the pairs within its range, and the pairs between ranges follow
-    from the ranges' totals.
     """
-    totals = ["positives", "negatives", "unscored", *means]
     counts = rows.groupBy(*by, score.alias("score")).agg(
         F.count_if(positive).alias("positives"),
         F.count_if(~positive).alias("negatives"),
         *(F.coalesce(F.sum(value.cast("double")), F.lit(0.0)).alias(name) for name, value in means.items()),
     )
-    # Pairs are counted in doubles, as their number can exceed 64 bits.
-    ties = counts.selectExpr("*", "positives / 2 * negatives AS pairs", "bigint(score IS NULL) AS unscored")
-    ordered = ties.repartitionByRange(*by, "score").sortWithinPartitions(*by, "score")
-    ranges = ordered.mapInArrow(lambda batches: _merge_range(batches, by, totals), ties.schema)
+    return roc_area_of_counts(counts, by)
+
+
+def roc_area_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`roc_area` from the ``positives`` and ``negatives`` of each ``score``; other columns are sums to average.
+
+    A score may occur once per task that counted it, so ties of any size have collapsed before the shuffle.
+    Spark sorts the counts into even ranges, each task counts the pairs within its range, and the pairs between
+    ranges follow from the ranges' totals. Pairs are counted in doubles, as their number can exceed 64 bits.
+    """
+    sums = [name for name in counts.columns if name not in (*by, "score")]
+    ordered = counts.repartitionByRange(*by, "score").sortWithinPartitions(*by, "score")
+    schema = f"{counts.schema.toDDL()}, pairs double"
+    ranges = ordered.mapInArrow(lambda batches: _merge_range(batches, by, sums), schema)
 
     rising = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-    negatives_below = F.coalesce(F.sum("negatives").over(rising), F.lit(0)).cast("double")
-    paired = ranges.withColumn("pairs", F.col("pairs") + F.col("positives") * negatives_below)
-    groups = paired.groupBy(*by).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in [*totals, "pairs"]))
-    row_count = F.col("positives") + F.col("negatives")
-    rates = {"auc": F.try_divide("pairs", F.col("positives").cast("double") * F.col("negatives"))}
-    rates |= {name: F.try_divide(name, row_count) for name in means}
-    scored_rates = (F.when(F.col("unscored") == 0, rate).alias(name) for name, rate in rates.items())
-    return groups.select(*by, "positives", "negatives", row_count.alias("row_count"), *scored_rates)
+    paired = ranges.withColumn("negatives_below", F.sum("negatives").over(rising))
+    groups = paired.groupBy(*by).agg(
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in sums),
+        F.expr("sum(pairs + positives * coalesce(double(negatives_below), 0)) AS pairs"),
+        F.expr("every(score IS NOT NULL) AS scored"),
+    )
+    means = [name for name in sums if name not in ("positives", "negatives")]
+    return groups.selectExpr(
+        *by,
+        "positives",
+        "negatives",
+        "positives + negatives AS row_count",
+        "if(scored, try_divide(pairs, double(positives) * negatives), NULL) AS auc",
+        *(f"if(scored, try_divide({name}, positives + negatives), NULL) AS {name}" for name in means),
+    )
+
+
+def count_scores(scores: np.ndarray, positive: np.ndarray, points: int | None = None) -> dict[str, np.ndarray]:
+    """The columns that :func:`roc_area_of_counts` takes, for scores that a task holds.
+
+    With ``points``, each class is summed up by at most that many of its quantiles. That moves the area by no
+    more than 1 / ``points``, however the scores are distributed, and leaves next to nothing to shuffle.
+    """
+    (high, positives), (low, negatives) = (_count_class(scores[own], points) for own in (positive, ~positive))
+    return {
+        "score": np.concatenate([high, low]),
+        "positives": np.pad(positives, (0, len(low))),
+        "negatives": np.pad(negatives, (len(high), 0)),
+    }
 
 
 def roc_curves(rows: DataFrame, scores: Sequence[str], positive: Column, steps: int = 1000) -> list[RocCurve]:
@@ -65,13 +91,15 @@ def roc_curves(rows: DataFrame, scores: Sequence[str], positive: Column, steps:
     """
     if not scores:
         return []
+    # Adding 0 turns -0.0 into 0.0, which Bucketizer would otherwise put in different bands.
+    rows = rows.select(*((F.col(name) + 0.0).alias(name) for name in scores), positive.alias("_positive"))
     shares = [step / steps for step in range(1, steps)]
-    quantiles = rows.where(positive).approxQuantile(list(scores), shares, 0.1 / steps)
+    quantiles = rows.where("_positive").approxQuantile(list(scores), shares, 0.1 / steps)
     bands = [f"_band_{place}" for place in range(len(scores))]
     banding = Bucketizer(splitsArray=list(map(_cuts, quantiles)), inputCols=list(scores), outputCols=bands)
-    banded = banding.transform(rows.select(*scores, positive.alias("_positive")))
     counts = (
-        banded.select("_positive", F.posexplode(F.array(*bands)).alias("curve", "band"))
+        banding.transform(rows)
+        .select("_positive", F.posexplode(F.array(*bands)).alias("curve", "band"))
         .groupBy("curve", "band")
         .agg(F.count_if(~F.col("_positive")), F.count_if("_positive"))
     )
@@ -81,25 +109,42 @@ def roc_curves(rows: DataFrame, scores: Sequence[str], positive: Column, steps:
     return [_curve(histogram) for histogram in histograms]
 
 
-def _merge_range(batches: Iterator[pa.RecordBatch], by: Sequence[str], totals: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def _count_class(scores: np.ndarray, points: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Rising scores, and how many of the given ones each stands for."""
+    distinct, counts = np.unique(scores, return_counts=True)
+    if points is None or len(distinct) <= points:
+        return distinct, counts
+    edges = np.arange(points + 1) * len(scores) // points
+    middles = (edges[:-1] + edges[1:]) // 2
+    return distinct[np.searchsorted(counts.cumsum(), middles, side="right")], np.diff(edges)
+
+
+def _merge_range(batches: Iterator[pa.RecordBatch], by: Sequence[str], sums: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Reduce a sorted range to one row per group. A batch's last group may go on in the next batch."""
     unfinished = []
-    for batch in filter(len, batches):
-        merged = _merge_runs(pa.concat_batches([*unfinished, batch]), by, totals)
+    for batch in whole_runs(batches, [*by, "score"]):
+        ties = _sum_runs(batch, run_starts(batch, [*by, "score"]), sums)
+        ties = ties.append_column("pairs", pa.array(ties["positives"].to_numpy() / 2 * ties["negatives"].to_numpy()))
+        merged = _merge_groups(pa.concat_batches([*unfinished, ties]), by, sums)
         yield merged.slice(0, len(merged) - 1)
         unfinished = [merged.slice(len(merged) - 1)]
     yield from unfinished
 
 
-def _merge_runs(batch: pa.RecordBatch, by: Sequence[str], totals: Sequence[str]) -> pa.RecordBatch:
+def _merge_groups(batch: pa.RecordBatch, by: Sequence[str], sums: Sequence[str]) -> pa.RecordBatch:
     """Merge each group's rows, in rising score order, into one row under its lowest score."""
     starts = run_starts(batch, by)
-    values = {name: batch[name].to_numpy(zero_copy_only=False) for name in (*totals, "pairs")}
-    below = np.cumsum(values["negatives"]) - values["negatives"]
+    positives, negatives, pairs = (batch[name].to_numpy() for name in ("positives", "negatives", "pairs"))
+    below = np.cumsum(negatives) - negatives
     below -= below[starts].repeat(np.diff(starts, append=len(batch)))
-    values["pairs"] = values["pairs"] + values["positives"] * below.astype(float)
+    pairs = np.add.reduceat(pairs + positives * below.astype(float), starts)
+    return _sum_runs(batch.drop_columns("pairs"), starts, sums).append_column("pairs", pa.array(pairs))
+
+
+def _sum_runs(batch: pa.RecordBatch, starts: np.ndarray, sums: Sequence[str]) -> pa.RecordBatch:
+    """One row per run, with the totals of ``sums`` and the first values of the other columns."""
     columns = [
-        pa.array(np.add.reduceat(values[name], starts)) if name in values else batch[name].take(starts)
+        np.add.reduceat(batch[name].to_numpy(), starts) if name in sums else batch[name].take(starts)
         for name in batch.schema.names
     ]
     return pa.record_batch(columns, schema=batch.schema)

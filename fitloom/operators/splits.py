@@ -29,9 +29,11 @@ def keyed_fold(key: str, folds: int) -> Column:
     return F.floor(portable_fraction(column(key), FOLD_SALT) * folds).cast("int")
 
 
-def with_held_out(rows: DataFrame, share: float, seed: int, key: str | None = None) -> DataFrame:
-    """Add ``held_out``, which is true at random with chance ``share``."""
-    return rows.withColumn("held_out", _draw(rows, seed, key) < share)
+def with_held_out(
+    rows: DataFrame, share: float, seed: int, key: str | None = None, name: str = "held_out"
+) -> DataFrame:
+    """Add a column that is true at random with chance ``share``, and equal in rows with the same key."""
+    return rows.withColumn(name, _draw(rows, seed, key) < share)
 
 
 def with_random_fold(rows: DataFrame, folds: int, seed: int, key: str | None = None) -> DataFrame:

@@ -4,30 +4,30 @@ MLlib's ``CrossValidator`` trains and scores every setting on every fold as a jo
 share the work: logistic fits share their passes, and smaller forests are cut from the largest one.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-from itertools import product
-from typing import NamedTuple, TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, product
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.frames import cached, local_frame
+from fitloom.frames import cached, union_all
 from fitloom.functions.numbers import log_loss
-from fitloom.functions.sql_text import quote_name
-from fitloom.operators.encoding import FeatureEncoder, FeatureEncoding
+from fitloom.operators.blocks import Block, Blocks
+from fitloom.operators.encoding import FeatureEncoder
 from fitloom.operators.forests import Forest
-from fitloom.operators.logistic import Candidate, LogisticFit, converged_logistic, fit_logistic_candidates
+from fitloom.operators.logistic import Candidate, LogisticFit, LogisticTrainer, fit_logistic
 from fitloom.operators.newton import Penalty
-from fitloom.operators.roc import roc_area
+from fitloom.operators.roc import count_scores, roc_area, roc_area_of_counts
+from fitloom.threads import in_parallel
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-CONCURRENT_FITS = 4
+# To choose a setting, a ROC area within 1 / TUNING_POINTS will do, which saves sorting every model's scores.
+TUNING_POINTS = 1000
+# A task counts its scores this many blocks at a time.
+BLOCKS_PER_COUNT = 256
 
 
 class Trial(NamedTuple):
@@ -46,6 +46,14 @@ class FoldScore(NamedTuple):
     log_loss: float | None = None
 
 
+class GridSearch(NamedTuple):
+    """Each setting's mean ROC area, the place of the best, and the candidate that refits it on all folds."""
+
+    mean_areas: list[float | None]
+    best: int
+    refit: Candidate
+
+
 def penalty_grid(
     reg_params: Iterable[float], fit_intercepts: Iterable[bool], elastic_nets: Iterable[float]
 ) -> list[Penalty]:
@@ -53,23 +61,21 @@ def penalty_grid(
     return [Penalty(*values) for values in product(reg_params, fit_intercepts, elastic_nets)]
 
 
-def run_trials(
-    rows: DataFrame, features: Sequence[str], trials: Sequence[Trial], folds: int, max_iterations: int | None = None
-) -> list[FoldScore]:
-    """Fit and measure logistic trials on rows with a 0/1 ``label`` and a ``fold``."""
-    candidates = [Candidate(trial.penalty, set(range(folds)) - {trial.fold}) for trial in trials]
-    with cached(rows) as rows:
-        fits = fit_logistic_candidates(rows, features, candidates, "fold", max_iterations)
-        return _measure_trials(rows, features, trials, fits)
+def run_trials(trainer: LogisticTrainer, trials: Sequence[Trial]) -> list[FoldScore]:
+    """Fit the trials to convergence and take their exact ROC areas. The trainer's segments are the folds."""
+    return _measure_trials(trainer, trials, _fit_trials(trainer, trials))
 
 
-def cross_validate_logistic(
-    rows: DataFrame, features: Sequence[str], grid: Sequence[Penalty], folds: int, max_iterations: int | None = None
-) -> list[float | None]:
-    """Each penalty's mean ROC area over the folds."""
+def search_penalties(
+    trainer: LogisticTrainer, grid: Sequence[Penalty], folds: int, max_iterations: int | None = None
+) -> GridSearch:
+    """Cross-validate the penalties and choose the best. The trainer's segments are the folds."""
     trials = [Trial(penalty, fold) for penalty in grid for fold in range(folds)]
-    areas = [score.auc for score in run_trials(rows, features, trials, folds, max_iterations)]
-    return [mean_of_folds(areas[start : start + folds]) for start in range(0, len(areas), folds)]
+    fits = _fit_trials(trainer, trials, max_iterations)
+    scores = _measure_trials(trainer, trials, fits, TUNING_POINTS)
+    mean_areas = [mean_of_folds([score.auc for score in own]) for own in batched(scores, folds)]
+    best = best_place(mean_areas)
+    return GridSearch(mean_areas, best, Candidate(grid[best], start=fits[best * folds]))
 
 
 def cross_validate_forests(
@@ -84,15 +90,15 @@ def cross_validate_forests(
     def score_fold(fold: int) -> DataFrame:
         forest = Forest.train(rows.where(F.col("fold") != fold), features, max(tree_counts), max(depths))
         held_out = rows.where(F.col("fold") == fold)
-        return _union(
+        return union_all(
             forest.cut_to_depth(depth).score_by_size(held_out, tree_counts).withColumn("depth", F.lit(depth))
             for depth in depths
         )
 
-    with cached(rows) as rows:
-        scored = _union(in_parallel(rows.sparkSession, score_fold, range(folds)))
-        label, right = F.col("label"), F.col("prediction") == F.col("label")
-        measured = roc_area(scored, F.col("votes"), label == 1, ["num_trees", "depth", "fold"], accuracy=right).collect()
+    with cached(rows):
+        scored = union_all(in_parallel(rows.sparkSession, score_fold, range(folds)))
+        positive, right = F.col("label") == 1, F.col("prediction") == F.col("label")
+        measured = roc_area(scored, F.col("votes"), positive, ["num_trees", "depth", "fold"], accuracy=right).collect()
     scores = {setting: [FoldScore()] * folds for setting in product(tree_counts, depths)}
     for row in measured:
         scores[row.num_trees, row.depth][row.fold] = FoldScore(row.row_count, row.auc, accuracy=row.accuracy)
@@ -100,40 +106,37 @@ def cross_validate_forests(
 
 
 def cross_validate_encoded_logistic(
-    rows: DataFrame, encoder: FeatureEncoder, reg_params: Sequence[float], folds: int
-) -> dict[float, list[FoldScore]]:
-    """The score on each fold of every ridge strength, for rows with a 0/1 ``label`` and a ``fold``.
+    rows: DataFrame, encoder: FeatureEncoder, penalties: Sequence[Penalty], folds: int
+) -> dict[Penalty, list[FoldScore]]:
+    """The score on each fold of every penalty, for rows with a 0/1 ``label`` and a ``fold``.
 
     The encoding is part of what is validated: it is learned anew from each fold's training rows.
     """
-    trials = list(product(reg_params, range(folds)))
-
-    def learn_encoding(fold: int) -> FeatureEncoding:
-        return encoder.fit(rows.where(F.col("fold") != fold))
-
-    def score_trial(trial: tuple[float, int]) -> DataFrame:
-        reg_param, fold = trial
-        examples = encodings[fold].transform(rows)
-        held_out, margin = examples.where(F.col("fold") == fold), F.lit(None).cast("double")
-        if len({label for other, label in classes if other != fold}) == 2:
-            model = converged_logistic(reg_param).fit(examples.where(F.col("fold") != fold))
-            held_out, margin = model.transform(held_out), vector_to_array(F.col("rawPrediction"))[1]
-        return held_out.select(F.lit(reg_param).alias("reg_param"), "fold", "label", margin.alias("margin"))
-
-    with cached(rows) as rows:
-        classes = rows.select("fold", "label").distinct().collect()
-        encodings = in_parallel(rows.sparkSession, learn_encoding, range(folds))
-        scored = _union(in_parallel(rows.sparkSession, score_trial, trials))
+    margins = [f"_margin_{place}" for place in range(len(penalties))]
+
+    def score_fold(fold: int) -> DataFrame:
+        training, held_out = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        encoding = encoder.fit(training)
+        fits = fit_logistic(training, encoding, penalties)
+        if all(fits):
+            scored = encoding.with_linear_values(held_out, {name: fit.weights for name, fit in zip(margins, fits)})
+        else:
+            scored = held_out.withColumns(dict.fromkeys(margins, F.lit(None).cast("double")))
+        return scored.select("fold", "label", F.posexplode(F.array(*margins)).alias("setting", "margin"))
+
+    with cached(rows):
+        scored = union_all(in_parallel(rows.sparkSession, score_fold, range(folds)))
         margin, positive = F.col("margin"), F.col("label") == 1
-        measured = roc_area(scored, margin, positive, ["reg_param", "fold"], loss=log_loss(margin, positive)).collect()
-    scores = {reg_param: [FoldScore()] * folds for reg_param in reg_params}
+        measured = roc_area(scored, margin, positive, ["setting", "fold"], loss=log_loss(margin, positive)).collect()
+    scores = {penalty: [FoldScore()] * folds for penalty in penalties}
     for row in measured:
         loss = None if row.auc is None else row.loss
-        scores[row.reg_param][row.fold] = FoldScore(row.row_count, row.auc, log_loss=loss)
+        scores[penalties[row.setting]][row.fold] = FoldScore(row.row_count, row.auc, log_loss=loss)
     return scores
 
 
 def mean_of_folds(values: Sequence[float | None]) -> float | None:
+    """The plain mean, or None if a fold has no value."""
     return None if None in values else sum(values) / len(values)
 
 
@@ -142,32 +145,42 @@ def best_place(means: Sequence[float | None]) -> int:
     return max(range(len(means)), key=lambda place: -1.0 if means[place] is None else means[place])
 
 
-def in_parallel(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run independent fits side by side, so that one's tasks fill the gaps between another's iterations."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _fit_trials(
+    trainer: LogisticTrainer, trials: Sequence[Trial], max_iterations: int | None = None
+) -> list[LogisticFit | None]:
+    candidates = [Candidate(trial.penalty, trainer.segments.keys() - {trial.fold}) for trial in trials]
+    return trainer.fit(candidates, max_iterations)
 
 
 def _measure_trials(
-    rows: DataFrame, features: Sequence[str], trials: Sequence[Trial], fits: Sequence[LogisticFit | None]
+    trainer: LogisticTrainer, trials: Sequence[Trial], fits: Sequence[LogisticFit | None], points: int | None = None
 ) -> list[FoldScore]:
-    models = local_frame(
-        rows.sparkSession,
-        [
-            (place, trial.fold, fit.coefficients if fit else None)
-            for place, (trial, fit) in enumerate(zip(trials, fits))
-        ],
-        "trial int, fold int, weights array<double>",
-    )
-    # The intercept does not change the order of the scores. The broadcast has one row per trial.
-    score = F.expr(" + ".join(f"weights[{place}] * {quote_name(name)}" for place, name in enumerate(features)))
-    areas = roc_area(rows.join(F.broadcast(models), "fold"), score, F.col("label") == 1, ["trial"])
-    scores = [FoldScore()] * len(trials)
-    for row in areas.collect():
-        scores[row.trial] = FoldScore(row.row_count, row.auc)
-    return scores
+    models = {place: (trials[place].fold, np.array(fit.coefficients)) for place, fit in enumerate(fits) if fit}
+    measured = roc_area_of_counts(_held_out_counts(trainer.blocks, models, points), ["trial"])
+    areas = dict(measured.select("trial", "auc").collect())
+    sizes = {fold: moments.row_count for fold, moments in trainer.segments.items()}
+    return [FoldScore(sizes.get(trial.fold, 0), areas.get(place)) for place, trial in enumerate(trials)]
+
+
+def _held_out_counts(blocks: Blocks, models: dict[int, tuple[int, np.ndarray]], points: int | None) -> DataFrame:
+    """The counted scores of each trial's coefficients on its own fold. An intercept would not change their order."""
+
+    def score(block: Block) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        # Unlike a matrix product, this gives equal rows exactly equal scores wherever they stand in a block.
+        return {
+            trial: ((block.features * coefficients).sum(axis=1), block.labels == 1)
+            for trial, (fold, coefficients) in models.items()
+            if fold == block.segment
+        }
+
+    def count(task_blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+        for scored_blocks in batched(map(score, task_blocks), BLOCKS_PER_COUNT):
+            parts = defaultdict(list)
+            for by_trial in scored_blocks:
+                for trial, part in by_trial.items():
+                    parts[trial].append(part)
+            for trial, own in parts.items():
+                counts = count_scores(*map(np.concatenate, zip(*own)), points)
+                yield pa.record_batch({"trial": np.full(len(counts["score"]), trial, np.int32), **counts})
+
+    return blocks.map(count, "trial int, score double, positives bigint, negatives bigint")

@@ -7,14 +7,14 @@ MLlib's ``StringIndexer``, which however gathers every value in one process; her
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.frames import local_frame, materialize
 from fitloom.functions.sql_text import column, quote_name, text_literal
 from fitloom.operators.lookup import join_lookup
 from fitloom.operators.ranking import number_rows
 from fitloom.settings import INLINE_VALUES
-from fitloom.frames import local_frame, materialize
 
 ENTRIES_SCHEMA = "column_name string, category string, frequency bigint, category_index int"
 # A column with a longer category than this is joined rather than written into the plan.
@@ -35,8 +35,6 @@ def rank_categories(counts: DataFrame, frequency: str = "frequency", name: str =
 
 def index_categories(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count and rank the values of all the columns in one pass over the rows."""
-    if not names:
-        return local_frame(rows.sparkSession, [], ENTRIES_SCHEMA)
     counts = category_values(rows, names).groupBy("column_name", "category").agg(F.count("*").alias("frequency"))
     return rank_categories(materialize(counts))
 
@@ -63,12 +61,18 @@ class Vocabulary:
     sizes: Mapping[str, int]
     short_columns: Mapping[str, list[str]]
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> "Vocabulary":
+        return cls(local_frame(spark, [], ENTRIES_SCHEMA), {}, {})
+
     @classmethod
     def learn(cls, rows: DataFrame, names: Sequence[str]) -> "Vocabulary":
-        return cls.from_entries(index_categories(rows, names), names)
+        """Count and rank the values of the columns."""
+        return cls.from_entries(index_categories(rows, names), names) if names else cls.empty(rows.sparkSession)
 
     @classmethod
     def from_entries(cls, entries: DataFrame, names: Sequence[str]) -> "Vocabulary":
+        """From rows like those of :func:`index_categories`, of which only each column's first few are collected."""
         inline = INLINE_VALUES.of(entries.sparkSession)
         is_head = (F.col("category_index") < inline) & (F.octet_length("category") <= INLINE_TEXT_BYTES)
         head = F.sort_array(F.collect_list(F.when(is_head, F.struct("category_index", "category"))))

@@ -1,6 +1,7 @@
 """One training job for any table: name the label, the learner and the columns to leave out."""
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.regression import LinearRegression
@@ -20,11 +21,20 @@ from fitloom.operators.roc import roc_area
 from fitloom.operators.splits import with_held_out
 from fitloom.operators.vocabulary import Vocabulary
 from fitloom.plans.results import JobResult, reported
-from fitloom.sources.tables import Location, read_table, require_new, write_table
+from fitloom.sources.tables import Location, read_typed_table, require_new, write_table
 
 CLASSIFIERS = {"logistic": quick_logistic, "forest": class_forest}
 LEARNERS = ("linear", *CLASSIFIERS)
 
+# Until the scores are written, the job's own columns have names that the table's features are unlikely to have.
+_KEY, _LABEL, _HELD_OUT = "_row_key", "_label", "_held_out"
+
+
+class _Outcome(NamedTuple):
+    model: Model
+    scores: DataFrame
+    metrics: dict[str, object]
+
 
 def run_table_training(
     spark: SparkSession,
@@ -44,7 +54,8 @@ def run_table_training(
     CSV types are inferred. Text columns are one-hot encoded with slots learned from the training rows, number
     columns are used as they are, and columns of other types are reported as ignored. Rows with a missing
     label or feature are left out. ``key`` names a column that is no feature, keeps its rows on one side and
-    is written as ``row_key``. At ``model_path``, encoding and model are saved as an MLlib ``PipelineModel``.
+    is written as ``row_key``. The features are written too, unless there are very many slots. At
+    ``model_path``, encoding and model are saved as an MLlib ``PipelineModel``.
     """
     if learner not in LEARNERS:
         raise ValueError(f"unknown learner {learner!r}; choose from {', '.join(LEARNERS)}")
@@ -53,53 +64,52 @@ def run_table_training(
     require_new(spark, target)
     require_new(spark, Location(model_path))
 
-    table = read_table(spark, source, inferSchema=True)
+    table = read_typed_table(spark, source)
     roles = ColumnRoles.of(table.schema, label, [*drop, key] if key else drop)
-    [label] = roles.named("label")
-    if learner == "linear":
-        table = cast_columns(table, [label], "double").where(all_finite([label]))
-    usable = table.where(all_present([label, *roles.categorical]) & all_finite(roles.numeric))
-    inputs = usable.select(*map(column, roles.features), column(label).alias("_label"), _row_key(key))
-
-    with cached(with_held_out(inputs, test_share, seed, "row_key" if key else None)) as rows:
-        encoding = FeatureEncoder(roles.categorical, roles.numeric).fit(rows.where(~F.col("held_out")))
-        train_rows = rows.where(~F.col("held_out")).count()
-        if not train_rows or not encoding.slot_count:
+    examples = _complete_examples(table, roles, key, number_label=learner == "linear")
+    with cached(with_held_out(examples, test_share, seed, _KEY if key else None, _HELD_OUT)) as rows:
+        training = rows.where(~F.col(_HELD_OUT))
+        encoding = FeatureEncoder(roles.categorical, roles.numeric).fit(training)
+        sizes = {"slot_count": encoding.slot_count, "train_rows": training.count()}
+        if not all(sizes.values()):
             raise ValueError("nothing to learn from: there are no complete training rows or no features")
         if learner == "linear":
-            model, scores, metrics = _regress(rows, encoding, target)
+            outcome = _regress(rows, encoding, target)
         else:
-            model, scores, metrics = _classify(rows, encoding, learner, target)
+            outcome = _classify(rows, encoding, learner, target)
     if model_path:
-        PipelineModel([encoding, model]).save(model_path)
+        PipelineModel([encoding, outcome.model]).save(model_path)
 
     columns = {role: roles.named(role) for role in ("categorical", "numeric", "ignored")}
-    return reported(f"{learner} training", scores, **columns, slot_count=encoding.slot_count, train_rows=train_rows, **metrics)
-
-
-def _row_key(key: str | None):
-    return (column(key) if key else F.lit(None).cast("bigint")).alias("row_key")
+    return reported(f"{learner} training", outcome.scores, **columns, **sizes, **outcome.metrics)
 
 
-def _examples(rows: DataFrame, encoding: FeatureEncoding) -> tuple[DataFrame, DataFrame]:
-    encoded = encoding.transform(rows).select("row_key", F.col("_label").cast("double").alias("label"), "features", "held_out")
-    return encoded.where(~F.col("held_out")).drop("held_out"), encoded.where("held_out").drop("held_out")
-
-
-def _regress(rows: DataFrame, encoding: FeatureEncoding, target: Location) -> tuple[Model, DataFrame, dict]:
-    training, test = _examples(rows, encoding)
-    model = LinearRegression().fit(training)
-    scores = write_table(model.transform(test), target)
+def _complete_examples(table: DataFrame, roles: ColumnRoles, key: str | None, number_label: bool) -> DataFrame:
+    [label] = roles.named("label")
+    if number_label:
+        table = cast_columns(table, [label], "double")
+    numbers = [*roles.numeric, label] if dict(table.dtypes)[label] in ("float", "double") else roles.numeric
+    complete = table.where(all_present([label, *roles.categorical]) & all_finite(numbers))
+    row_key = column(key) if key else F.lit(None).cast("bigint")
+    return complete.select(*map(column, roles.features), column(label).alias(_LABEL), row_key.alias(_KEY))
+
+
+def _regress(rows: DataFrame, encoding: FeatureEncoding, target: Location) -> _Outcome:
+    examples = encoding.transform(rows).select(_KEY, _LABEL, "features", _HELD_OUT)
+    model = LinearRegression(labelCol=_LABEL).fit(examples.where(~F.col(_HELD_OUT)))
+    held_out = examples.where(_HELD_OUT).drop(_HELD_OUT)
+    scores = _publish(model.transform(held_out), encoding, target)
     errors = regression_metrics(scores, F.col("prediction"), F.col("label"))
-    return model, scores, errors.withColumnRenamed("row_count", "test_rows").first().asDict()
+    return _Outcome(model, scores, errors.withColumnRenamed("row_count", "test_rows").first().asDict())
 
 
-def _classify(rows: DataFrame, encoding: FeatureEncoding, learner: str, target: Location) -> tuple[Model, DataFrame, dict]:
-    classes = Vocabulary.learn(rows, ["_label"])
-    training, test = _examples(classes.with_indexes(rows, {"_label": "_label"}), encoding)
-    classifier = Classifier.train(CLASSIFIERS[learner](), training, classes.sizes["_label"])
-    scored = classifier.score(test).drop("votes")
-    scores = write_table(scored, target)
+def _classify(rows: DataFrame, encoding: FeatureEncoding, learner: str, target: Location) -> _Outcome:
+    classes = Vocabulary.learn(rows, [_LABEL])
+    rows = classes.with_indexes(rows, {_LABEL: _LABEL})
+    training, held_out = rows.where(~F.col(_HELD_OUT)), rows.where(_HELD_OUT)
+    classifier = Classifier.train(CLASSIFIERS[learner](), training, encoding, _LABEL, classes.sizes[_LABEL])
+    scored = classifier.score(held_out, keep=[_KEY, _LABEL]).drop("votes")
+    scores = _publish(scored, encoding, target)
     accuracy = accuracy_metrics(scores, F.col("prediction") == F.col("label")).first()
     metrics = {
         "classes": [entry.category for entry in classes.entries.orderBy("category_index").collect()],
@@ -108,5 +118,10 @@ def _classify(rows: DataFrame, encoding: FeatureEncoding, learner: str, target:
         "test_error": accuracy.error_rate,
     }
     if classifier.class_count == 2:
-        metrics["auc"] = roc_area(scored, F.col("probability")[1], F.col("label") == 1).first().auc
-    return classifier.model, scores, metrics
+        metrics["auc"] = roc_area(scored, F.col("probability")[1], F.col(_LABEL) == 1).first().auc
+    return _Outcome(classifier.model, scores, metrics)
+
+
+def _publish(scored: DataFrame, encoding: FeatureEncoding, target: Location) -> DataFrame:
+    named = cast_columns(scored, [_LABEL], "double").withColumnsRenamed({_KEY: "row_key", _LABEL: "label"})
+    return write_table(named.drop("features") if encoding.is_wide else named, target)

@@ -1,7 +1,6 @@
 """Frequency indexes of the bank's text features and labels, and how the feed would shift them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.operators.vocabulary import Vocabulary, compare_indexes, index_categories
 from fitloom.plans.bank.tables import ARRIVALS, CATEGORIES, CONTACTS

@@ -10,7 +10,8 @@ from fitloom.operators.classifiers import class_label
 from fitloom.operators.columns import ColumnRoles
 from fitloom.operators.encoding import FeatureEncoder
 from fitloom.operators.forests import NODES_SCHEMA, Forest, yes_share_forest
-from fitloom.operators.logistic import converged_logistic, fit_vector_logistic
+from fitloom.operators.logistic import fit_vector_logistic, mllib_logistic
+from fitloom.operators.newton import Penalty
 from fitloom.operators.splits import keyed_fold
 from fitloom.operators.tuning import best_place, cross_validate_forests, mean_of_folds
 from fitloom.operators.vocabulary import Vocabulary
@@ -19,7 +20,7 @@ from fitloom.sources.tables import Location, new_location, read_table, require_n
 
 TREE_COUNTS = (10, 20)
 DEPTHS = (3, 5)
-MULTINOMIAL_RIDGE = 0.01
+MULTINOMIAL_RIDGE = Penalty(0.01)
 
 
 def train_default_forest(records: DataFrame) -> Forest:
@@ -107,7 +108,7 @@ def default_multinomial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         examples = classes.with_indexes(rows, {"in_default": "label"}).select(
             number_vector(DEFAULT_NUMBERS).alias("features"), class_label(F.col("label"), classes.sizes["in_default"])
         )
-        fits = fit_vector_logistic(examples, converged_logistic(MULTINOMIAL_RIDGE, "multinomial"))
+        fits = fit_vector_logistic(examples, mllib_logistic(MULTINOMIAL_RIDGE, family="multinomial"))
     terms = local_frame(
         spark,
         [(index, *term) for index, fit in enumerate(fits) for term in fit.terms(DEFAULT_NUMBERS)],

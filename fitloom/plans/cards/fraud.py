@@ -1,15 +1,15 @@
 """Single fraud models: the quick and the converged logistic fit, and a forest."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.frames import cached, local_frame, materialize, spread
-from fitloom.functions.vectors import number_vector
+from fitloom.functions.numbers import linear_value
 from fitloom.operators.classifiers import Classifier
 from fitloom.operators.columns import inner_columns
+from fitloom.operators.encoding import FeatureEncoding
 from fitloom.operators.forests import Forest
-from fitloom.operators.logistic import Candidate, fit_logistic_candidates, quick_logistic
+from fitloom.operators.logistic import fit_logistic, quick_logistic
 from fitloom.operators.newton import Penalty
 from fitloom.operators.roc import roc_area
 from fitloom.operators.splits import is_training
@@ -27,20 +27,21 @@ def fraud_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         " accuracy double, auc double"
     )
     with cached(decided_payments(spread(PAYMENTS.load(spark, data_dir))).drop("payment_id")) as payments:
-        examples = payments.select(number_vector(FEATURES).alias("features"), "label")
-        model = Classifier.train(quick_logistic(), examples, class_count=2).model
+        numbers = FeatureEncoding.of_numbers(spark, FEATURES)
+        model = Classifier.train(quick_logistic(), payments, numbers, "label", class_count=2).model
         if model is None:
             return local_frame(spark, [(0, None, None, None, None, None)], schema)
-        margin, fraud = vector_to_array(F.col("rawPrediction"))[FRAUD], F.col("label") == FRAUD
-        quality = roc_area(model.transform(examples), margin, fraud, accuracy=(margin > 0) == fraud).first()
-    fitted = (model.intercept, model.coefficients.toArray().tolist(), model.summary.objectiveHistory)
+        coefficients = model.coefficients.toArray().tolist()
+        margin, fraud = linear_value(FEATURES, coefficients, model.intercept), F.col("label") == FRAUD
+        quality = roc_area(payments, margin, fraud, accuracy=(margin > 0) == fraud).first()
+    fitted = (model.intercept, coefficients, model.summary.objectiveHistory)
     return local_frame(spark, [(quality.row_count, *fitted, quality.accuracy, quality.auc)], schema)
 
 
 def fraud_logistic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpenalised model at its optimum: each term's coefficient and odds ratio, and the log loss."""
-    payments = decided_payments(spread(PAYMENTS.load(spark, data_dir))).drop("payment_id")
-    [fit] = fit_logistic_candidates(payments, FEATURES, [Candidate(Penalty())])
+    payments = decided_payments(spread(PAYMENTS.load(spark, data_dir)))
+    [fit] = fit_logistic(payments, FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])
     if fit:
         rows = [(*term, fit.objective) for term in fit.terms(FEATURES)]
     else:
@@ -56,9 +57,10 @@ def run_fraud_forest(spark: SparkSession, source: Location) -> JobResult:
     with cached(payments.where(trains)) as training:
         forest = Forest.train(training, inner_columns(payments))
     label, prediction = F.col("label"), F.col("prediction")
-    scores = materialize(forest.score(payments.where(~trains)).select(key, label.cast("double"), "probability", prediction))
-    quality = roc_area(scores, F.col("probability"), label == FRAUD, accuracy=prediction == label).first()
-    return reported("fraud forest", scores, test_rows=quality.row_count, test_accuracy=quality.accuracy, test_auc=quality.auc)
+    scored = forest.score(payments.where(~trains))
+    scores = materialize(scored.select(key, label.cast("double"), "probability", prediction))
+    test = roc_area(scores, F.col("probability"), label == FRAUD, accuracy=prediction == label).first()
+    return reported("fraud forest", scores, test_rows=test.row_count, test_accuracy=test.accuracy, test_auc=test.auc)
 
 
 def fraud_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,22 @@
 """Twelve penalty settings for the logistic fraud model, and choosing among them by cross-validation."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.folders import new_folder
-from fitloom.frames import cached, local_frame, spread
+from fitloom.frames import local_frame, spread
 from fitloom.functions.numbers import indicator, sigmoid
 from fitloom.operators.columns import inner_columns
-from fitloom.operators.logistic import QUICK_ITERATIONS, Candidate, fit_logistic_candidates
+from fitloom.operators.encoding import FeatureEncoding
+from fitloom.operators.logistic import QUICK_ITERATIONS, Candidate, LogisticTrainer, fit_logistic, logistic_trainer
 from fitloom.operators.newton import Penalty
 from fitloom.operators.roc import roc_area
 from fitloom.operators.splits import is_training, keyed_fold, with_random_fold
-from fitloom.operators.tuning import Trial, best_place, cross_validate_logistic, penalty_grid, run_trials
+from fitloom.operators.tuning import Trial, penalty_grid, run_trials, search_penalties
 from fitloom.plans.cards.fraud import TRAIN_SHARE
 from fitloom.plans.cards.payments import FEATURES, FRAUD, PAYMENTS, decided_payments
 from fitloom.plans.results import JobResult, reported
@@ -36,12 +38,10 @@ def run_fraud_tuning(spark: SparkSession, source: Location) -> JobResult:
     """
     payments = decided_payments(spread(read_table(spark, source)))
     key, features = payments.columns[0], inner_columns(payments)
-    with cached(with_random_fold(payments, FOLDS, SEED, key).drop(key)) as rows:
-        areas = cross_validate_logistic(rows, features, GRID, FOLDS, QUICK_ITERATIONS)
-        best = best_place(areas)
-        candidates = [Candidate(Penalty()), Candidate(GRID[best])]
-        plain, refit = fit_logistic_candidates(rows, features, candidates, max_iterations=QUICK_ITERATIONS)
-        train_auc = roc_area(rows, plain.margin(features), F.col("label") == FRAUD).first().auc if plain else None
+    with _fold_trainer(with_random_fold(payments, FOLDS, SEED, key), features) as trainer:
+        areas, best, chosen = search_penalties(trainer, GRID, FOLDS, QUICK_ITERATIONS)
+        plain, refit = trainer.fit([Candidate(Penalty(), start=chosen.start), chosen], QUICK_ITERATIONS)
+    train_auc = roc_area(payments, plain.margin(features), F.col("label") == FRAUD).first().auc if plain else None
     settings = local_frame(
         spark,
         [(place, *penalty, areas[place], place == best, train_auc) for place, penalty in enumerate(GRID)],
@@ -62,14 +62,20 @@ def run_fraud_holdout(spark: SparkSession, source: Location, target: Location) -
     payments = decided_payments(spread(read_table(spark, source)))
     key, features = payments.columns[0], inner_columns(payments)
     trains = is_training(key, TRAIN_SHARE)
-    with cached(with_random_fold(payments.where(trains), FOLDS, SEED, key).drop(key)) as training:
-        areas = cross_validate_logistic(training, features, GRID, FOLDS)
-        best = GRID[best_place(areas)]
-        [refit] = fit_logistic_candidates(training, features, [Candidate(best)])
+    with _fold_trainer(with_random_fold(payments.where(trains), FOLDS, SEED, key), features) as trainer:
+        areas, _, chosen = search_penalties(trainer, GRID, FOLDS)
+        [refit] = trainer.fit([chosen])
+    best = chosen.penalty
     probability = sigmoid(refit.margin(features)) if refit else F.lit(None).cast("double")
     setting = (F.lit(value).alias(name) for name, value in best._asdict().items())
-    scores = payments.where(~trains).select(key, F.col("label").cast("double"), *setting, probability.alias("probability"))
-    written = write_table(scores.withColumn("prediction", indicator(F.col("probability") > 0.5)), target)
+    scores = payments.where(~trains).select(
+        key,
+        F.col("label").cast("double"),
+        *setting,
+        probability.alias("probability"),
+        indicator(probability > 0.5).alias("prediction"),
+    )
+    written = write_table(scores, target)
     tried = [{**penalty._asdict(), "mean_auc": area} for penalty, area in zip(GRID, areas)]
     return reported("fraud holdout", written, best=best._asdict(), settings=tried)
 
@@ -81,10 +87,11 @@ def fraud_tuned_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_grid_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every setting's converged coefficients, which show how each penalty shrinks or removes features."""
-    payments = decided_payments(spread(PAYMENTS.load(spark, data_dir))).drop("payment_id")
-    fits = fit_logistic_candidates(payments, FEATURES, [Candidate(penalty) for penalty in GRID])
+    payments = decided_payments(spread(PAYMENTS.load(spark, data_dir)))
+    fits = fit_logistic(payments, FeatureEncoding.of_numbers(spark, FEATURES), GRID)
     rows = [(*penalty, *term, fit.objective) for penalty, fit in zip(GRID, fits) if fit for term in fit.terms(FEATURES)]
-    return local_frame(spark, rows, f"{_SETTING_SCHEMA}, term string, coefficient double, odds_ratio double, objective double")
+    schema = f"{_SETTING_SCHEMA}, term string, coefficient double, odds_ratio double, objective double"
+    return local_frame(spark, rows, schema)
 
 
 def fraud_resumable_grid_search(
@@ -100,12 +107,18 @@ def fraud_resumable_grid_search(
     results = KeyedTable(spark, results_path or new_folder(spark, "fraud-search"), schema, key, ["row_count"])
     stored = {Trial(Penalty(*setting), fold) for *setting, fold in results.read().select(*key).collect()}
     missing = [Trial(penalty, fold) for penalty in grid for fold in range(FOLDS) if (penalty, fold) not in stored]
+    if not missing:
+        return results.read()
 
     payments = decided_payments(spread(PAYMENTS.load(spark, data_dir)))
-    with cached(payments.withColumn("fold", keyed_fold("payment_id", FOLDS)).drop("payment_id")) as rows:
+    with _fold_trainer(payments.withColumn("fold", keyed_fold("payment_id", FOLDS)), FEATURES) as trainer:
         for _, same_strength in groupby(missing, key=lambda trial: trial.penalty.reg_param):
             trials = list(same_strength)
-            scores = zip(trials, run_trials(rows, FEATURES, trials, FOLDS))
+            scores = zip(trials, run_trials(trainer, trials))
             finished = [(*trial.penalty, trial.fold, score.row_count, score.auc) for trial, score in scores]
             results.upsert(local_frame(spark, finished, schema).coalesce(1))
     return results.read()
+
+
+def _fold_trainer(payments: DataFrame, features: Sequence[str]) -> AbstractContextManager[LogisticTrainer]:
+    return logistic_trainer(payments, FeatureEncoding.of_numbers(payments.sparkSession, features), "fold")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.numbers import all_finite
+from fitloom.functions.numbers import all_finite, all_present
 from fitloom.sources.csv_exports import parse_files
 from fitloom.sources.tables import Location, Table, new_location, write_table
 
@@ -28,7 +28,8 @@ CSV_FILES = Table("shop_csv_files", {"file_id": "bigint", "file_name": "string",
 
 def usable_members(members: DataFrame) -> DataFrame:
     """The members whose measures and spend are all finite."""
-    return members.where(all_finite([*FEATURES, LABEL]))
+    numbers = [*FEATURES, LABEL]
+    return members.where(all_present(numbers) & all_finite(numbers))
 
 
 def exported_members(files: DataFrame) -> DataFrame:

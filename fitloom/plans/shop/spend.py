@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fitloom.frames import local_frame
 from fitloom.functions.numbers import all_finite
 from fitloom.functions.vectors import number_array
-from fitloom.operators.least_squares import fit_least_squares, fit_least_squares_by_group, moments_by_fold
+from fitloom.operators.least_squares import LinearFit, fit_least_squares, fit_least_squares_by_group
 from fitloom.operators.metrics import regression_metrics
+from fitloom.operators.moments import moments_by_fold
 from fitloom.operators.profiling import estimate_percentiles
 from fitloom.operators.ranking import top_rows
 from fitloom.operators.splits import is_training, keyed_fold, split_side, with_held_out
@@ -88,7 +89,7 @@ def spend_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     variants |= {name: (first.without(place), second.without(place)) for place, name in enumerate(FEATURES)}
     rows = []
     for left_out, (one, other) in variants.items():
-        errors = [one.rmse_of(other.fit()), other.rmse_of(one.fit())]
+        errors = [LinearFit.of(other).rmse_on(one), LinearFit.of(one).rmse_on(other)]
         mean = mean_of_folds(errors)
         rows.append((left_out, None if mean is None else errors, mean))
     return local_frame(spark, rows, "left_out string, fold_rmse array<double>, mean_rmse double")

@@ -10,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site costs several JVM calls for every Column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, so for wide tables Spark should not fuse operators into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Spark removes a checkpoint that it wrote once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

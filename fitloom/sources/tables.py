@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from fitloom.functions.sql_text import column
 from fitloom.folders import new_folder, path_exists
+from fitloom.functions.sql_text import column
+from fitloom.operators.columns import cast_columns, texts_of_numbers
 
 # Headered RFC 4180 files with their spaces kept. A file whose header differs from the others fails the
 # read instead of having its values put under the wrong names.
@@ -56,6 +57,16 @@ def read_table(
     return reader.load(source.path, source.format, schema)
 
 
+def read_typed_table(spark: SparkSession, source: Location) -> DataFrame:
+    """Read a table whose schema is not declared; the types of CSV columns are inferred from all their values.
+
+    Spark takes a column for text if it holds ``inf`` or ``nan`` as Python and R spell them. Such a column is
+    read as numbers here, or a model would give each of its values a slot.
+    """
+    rows = read_table(spark, source, inferSchema=True)
+    return cast_columns(rows, texts_of_numbers(rows), "double") if source.format == "csv" else rows
+
+
 def require_new(spark: SparkSession, target: Location) -> None:
     """Fail before hours of training if the target exists. The write itself checks once more."""
     if target.catalog_name and spark.catalog.tableExists(target.catalog_name):

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.folders import new_folder
 from fitloom.frames import local_frame
 from fitloom.functions.numbers import all_finite
-from fitloom.operators.least_squares import LinearFit, Moments, aggregate_moments, fit_least_squares
+from fitloom.operators.least_squares import LinearFit, fit_least_squares
+from fitloom.operators.moments import Moments, aggregate_moments
 from fitloom.plans.shop.members import CSV_FILES, FEATURES, LABEL, MEMBERS, exported_members, usable_members
 from fitloom.sources.keyed_table import KeyedTable
 from fitloom.streaming.jobs import StreamJob, append_job, table_path
@@ -20,7 +21,7 @@ def spend_coefficients_job(members: DataFrame, folder: str) -> StreamJob:
 
     def publish(moments: DataFrame, _batch_no: int) -> None:
         [row] = moments.collect()
-        fit = Moments.from_row(row).fit()
+        fit = LinearFit.of(Moments.from_row(row))
         rows = [(term, coefficient, fit.row_count, fit.rmse) for term, coefficient, _ in fit.terms(FEATURES)]
         model.upsert(local_frame(spark, rows, _MODEL_SCHEMA).coalesce(1))
 

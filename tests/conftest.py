@@ -76,6 +76,7 @@ def configure(spark):
 def as_if_huge(configure):
     """Makes small tables take the paths that are meant for very large ones."""
     configure(settings.BROADCAST_BYTES.name, 0)
+    configure(settings.MERGE_BYTES.name, 0)
     configure(settings.ROWS_PER_TASK.name, 40)
     configure(settings.INLINE_VALUES.name, 4)
     configure(settings.DENSE_SLOTS.name, 8)

@@ -6,12 +6,12 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 
 from fitloom.functions.vectors import number_vector
-from fitloom.operators.encoding import FeatureEncoder
+from fitloom.operators.encoding import FeatureEncoder, FeatureEncoding
 from fitloom.operators.forests import Forest, yes_share_forest
 from fitloom.operators.least_squares import fit_encoded_least_squares, fit_least_squares
-from fitloom.operators.logistic import Candidate, fit_logistic_candidates
+from fitloom.operators.logistic import fit_logistic, logistic_trainer
 from fitloom.operators.newton import Penalty
-from fitloom.operators.tuning import cross_validate_logistic
+from fitloom.operators.tuning import search_penalties
 from tests.support import brute_force
 from tests.support.compare import from_pandas
 
@@ -38,12 +38,13 @@ def test_cross_validation_equals_mllibs(spark, table):
         foldCol="fold",
     )
     expected = validator.fit(rows.coalesce(1).withColumn("features", number_vector(FEATURES))).avgMetrics
-    assert cross_validate_logistic(rows, FEATURES, grid, 3) == pytest.approx(expected)
+    with logistic_trainer(rows, FeatureEncoding.of_numbers(spark, FEATURES), "fold") as trainer:
+        assert search_penalties(trainer, grid, 3).mean_areas == pytest.approx(expected)
 
 
 def test_a_large_offset_costs_no_precision(spark, table):
     shifted = from_pandas(spark, table.assign(b=table.b + 1e9))
-    [logistic] = fit_logistic_candidates(shifted, FEATURES, [Candidate(Penalty())])
+    [logistic] = fit_logistic(shifted, FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])
     assert logistic.coefficients == pytest.approx(brute_force.logistic(table[FEATURES], table.label)[1:])
     line = fit_least_squares(shifted, FEATURES, "label")
     assert line.coefficients == pytest.approx(brute_force.least_squares(table[FEATURES], table.label)[1:])
@@ -51,7 +52,7 @@ def test_a_large_offset_costs_no_precision(spark, table):
 
 def test_separable_classes_and_repeated_features_still_give_a_model(spark, table):
     separable = table.assign(label=(table.a > 1.5).astype(float), c=table.a)
-    [fit] = fit_logistic_candidates(from_pandas(spark, separable), FEATURES, [Candidate(Penalty())])
+    [fit] = fit_logistic(from_pandas(spark, separable), FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])
     assert fit.objective < 1e-6
     assert list(separable[FEATURES] @ fit.coefficients + fit.intercept > 0) == list(separable.label)
 
@@ -65,7 +66,7 @@ def test_columns_that_say_the_same_have_no_unique_line(spark):
 def test_a_forest_in_sql_scores_as_mllib_does_also_after_storing(spark, table):
     examples = from_pandas(spark, table).withColumn("features", number_vector(FEATURES))
     model = yes_share_forest().fit(examples)
-    forest = Forest.from_model(spark, model, FEATURES)
+    forest = Forest.from_model(model, FEATURES)
     scored = forest.score(model.transform(examples).withColumnRenamed("prediction", "expected")).toPandas()
     assert scored.probability.to_numpy() == pytest.approx(scored.expected.to_numpy(), abs=1e-15)
     assert Forest.from_nodes(forest.nodes(spark), FEATURES) == forest
@@ -74,7 +75,7 @@ def test_a_forest_in_sql_scores_as_mllib_does_also_after_storing(spark, table):
 def test_a_cut_forest_is_the_one_grown_to_that_depth(spark, table):
     examples = from_pandas(spark, table).withColumn("features", number_vector(FEATURES))
     deep, shallow = (
-        Forest.from_model(spark, yes_share_forest(3, depth).setFeatureSubsetStrategy("all").fit(examples), FEATURES)
+        Forest.from_model(yes_share_forest(3, depth).setFeatureSubsetStrategy("all").fit(examples), FEATURES)
         for depth in (4, 2)
     )
     assert deep.cut_to_depth(2) == shallow != deep
