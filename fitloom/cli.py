@@ -1,26 +1,29 @@
-"""Run a whole job, or any report on a data folder, from the command line."""
+"""Run a whole job, or any query on a data folder, from the command line."""
 
 import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom import plans, streaming
-from fitloom.plans.any_table import LEARNERS, run_table_training
+from fitloom.plans.any_table import LEARNERS, run_table_scoring, run_table_training
 from fitloom.plans.bank.features import run_bank_features
 from fitloom.plans.bank.training import run_default_forest_mixed, run_default_forest_numeric, run_deposit_logistic
 from fitloom.plans.cards.fraud import run_fraud_forest
 from fitloom.plans.cards.tuning import run_fraud_holdout, run_fraud_tuning
+from fitloom.plans.results import JobResult
 from fitloom.plans.shop.spend import run_spend_regression
 from fitloom.session import build_session
 from fitloom.sources.tables import Location, require_new, write_table
 
 JOBS = {
     "train": run_table_training,
+    "score": run_table_scoring,
     "spend-regression": run_spend_regression,
     "fraud-tuning": run_fraud_tuning,
     "fraud-holdout": run_fraud_holdout,
@@ -33,8 +36,23 @@ JOBS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    options.command(options)
+    """Run one command. It shows the first rows of its result and, for a job, prints the report as JSON."""
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
+    command = options.pop("command")
+    if command == "list":
+        for name, query in find_queries().items():
+            print(f"{name}: {_summary(query)}")
+        return
+
+    function = find_queries()[options.pop("name")] if command == "query" else JOBS[command]
+    locations = {role: _pop_location(options, role) for role in ("source", "target")}
+    given = {name: value for name, value in {**options, **locations}.items() if value is not None}
+    if unknown := given.keys() - {"target", *inspect.signature(function).parameters}:
+        parser.error(f"{function.__name__} takes no --{min(unknown).replace('_', '-')}")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fitloom").setLevel(logging.INFO)
+    _run(build_session(), function, given)
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -50,23 +68,47 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(queries.items()))
 
 
+def _run(spark: SparkSession, function: Callable[..., DataFrame | JobResult], arguments: dict[str, object]) -> None:
+    """A function that does not write a table itself has its rows written here, if a target is given."""
+    target = None if "target" in inspect.signature(function).parameters else arguments.pop("target", None)
+    if target:
+        require_new(spark, target)
+    result = function(spark, **arguments)
+    rows = result.rows if isinstance(result, JobResult) else result
+    (write_table(rows, target) if target else rows).show()
+    if isinstance(result, JobResult):
+        print(json.dumps(result.report))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=_summary(job).replace("%", "%%"), description=inspect.getdoc(job))
-        command.set_defaults(command=_run_job, job=job)
         _add_location(command, "source", required=True)
         _add_location(command, "target", required="target" in inspect.signature(job).parameters)
-    _add_training_options(commands.choices["train"])
 
-    query = commands.add_parser("query", help="Run a report on the tables of a data folder.")
-    query.set_defaults(command=_run_query)
+    train = commands.choices["train"].add_argument_group("training")
+    train.add_argument("--label", required=True, metavar="COLUMN", help="column to predict")
+    train.add_argument("--learner", required=True, choices=LEARNERS)
+    train.add_argument("--drop", nargs="+", metavar="COLUMN", help="columns to keep out of the model")
+    train.add_argument("--key", metavar="COLUMN", help="column that names a row and decides its side")
+    train.add_argument("--test-share", type=float, metavar="SHARE", help="share of rows held out; default: 0.3")
+    train.add_argument("--seed", type=int, help="seed of the split; default: 1")
+    train.add_argument("--model-path", metavar="PATH", help="where to save the fitted pipeline")
+
+    score = commands.choices["score"].add_argument_group("scoring")
+    score.add_argument("--model-path", required=True, metavar="PATH", help="pipeline saved by the train command")
+    score.add_argument("--key", required=True, metavar="COLUMN", help="column that names a row")
+
+    query = commands.add_parser("query", help="Run a query on the tables of a data folder.")
     query.add_argument("name", choices=find_queries(), metavar="NAME", help="see the list command")
-    query.add_argument("--data", required=True, help="folder that holds <table>.parquet")
+    query.add_argument("--data", dest="data_dir", required=True, metavar="PATH", help="folder of <table>.parquet")
+    query.add_argument("--state-dir", metavar="PATH", help="where a stream, merge or search keeps its progress")
+    query.add_argument("--quarantine", type=Location, metavar="PATH", help="where a load puts rejected lines")
     _add_location(query, "target", required=False)
 
-    commands.add_parser("list", help="List the reports.").set_defaults(command=_list_queries)
+    commands.add_parser("list", help="List the queries.")
     return parser
 
 
@@ -78,51 +120,11 @@ def _add_location(parser: argparse.ArgumentParser, role: str, required: bool) ->
     parser.add_argument(f"--{role}-option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
 
 
-def _add_training_options(parser: argparse.ArgumentParser) -> None:
-    group = parser.add_argument_group("training", argument_default=argparse.SUPPRESS)
-    group.add_argument("--label", required=True, metavar="COLUMN")
-    group.add_argument("--learner", required=True, choices=LEARNERS)
-    group.add_argument("--drop", nargs="+", metavar="COLUMN", help="columns to keep out of the model")
-    group.add_argument("--key", metavar="COLUMN", help="column that names a row and decides its side")
-    group.add_argument("--test-share", type=float, metavar="SHARE")
-    group.add_argument("--seed", type=int)
-    group.add_argument("--model-path", metavar="PATH", help="where to save the fitted pipeline")
-
-
-def _location(options: argparse.Namespace, role: str) -> Location | None:
-    path, table, data_format, pairs = (getattr(options, f"{role}_{part}") for part in ("path", "table", "format", "option"))
+def _pop_location(options: dict, role: str) -> Location | None:
+    parts = ("path", "table", "format", "option")
+    path, table, data_format, pairs = (options.pop(f"{role}_{part}", None) for part in parts)
     return Location(path, data_format, dict(pairs), table) if path or table else None
 
 
-def _run_job(options: argparse.Namespace) -> None:
-    spark, target = _start(options)
-    given = {**vars(options), "spark": spark, "source": _location(options, "source"), "target": target}
-    parameters = inspect.signature(options.job).parameters
-    result = options.job(**{name: given[name] for name in parameters if name in given})
-    _show(result.rows, None if "target" in parameters else target)
-    print(json.dumps(result.report))
-
-
-def _run_query(options: argparse.Namespace) -> None:
-    spark, target = _start(options)
-    _show(find_queries()[options.name](spark, options.data), target)
-
-
-def _list_queries(_options: argparse.Namespace) -> None:
-    for name, query in find_queries().items():
-        print(f"{name}: {_summary(query)}")
-
-
-def _start(options: argparse.Namespace) -> tuple[SparkSession, Location | None]:
-    spark, target = build_session(), _location(options, "target")
-    if target:
-        require_new(spark, target)
-    return spark, target
-
-
-def _show(rows: DataFrame, target: Location | None) -> None:
-    (write_table(rows, target) if target else rows).show()
-
-
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

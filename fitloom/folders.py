@@ -32,6 +32,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.exists(hadoop_path)
 

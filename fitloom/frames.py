@@ -32,9 +32,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits. Larger inputs are not shuffled."""
+    """Give every core a share of a scan with too few splits. Larger inputs and streams are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

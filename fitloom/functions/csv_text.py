@@ -20,16 +20,9 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes. An empty record has one empty field."""
+    """The fields of a record, without their quoting. An empty record has one empty field."""
     around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
-
-
-def field_text(field: Column) -> Column:
-    """A field's text without its quoting; null if it is empty, quoted or not."""
-    inside = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(~field.isin("", '""'), F.when(quoted, inside).otherwise(field))
+    return F.when(record.contains('"'), F.transform(around_quotes, _unquoted)).otherwise(F.split(record, ","))
 
 
 def is_decimal(text: Column) -> Column:
@@ -49,11 +42,16 @@ def parse_decimal(text: Column, data_type: str) -> Column:
 
 
 def parse_value(text: Column, data_type: str) -> Column:
-    """The text as a string, int, bigint, float or double; null if it is not one."""
+    """The text as a string, int, bigint, float or double; null if it is empty or is not one."""
     if data_type == "string":
-        return text
+        return F.when(text != "", text)
     if data_type in ("int", "bigint"):
         return parse_integer(text, data_type)
     if data_type in ("float", "double"):
         return parse_decimal(text, data_type)
     raise ValueError(f"cannot parse CSV text as {data_type}")
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inside).otherwise(field)

@@ -42,6 +42,7 @@ class ColumnRoles:
         return cls(roles)
 
     def named(self, role: str) -> list[str]:
+        """The columns that have this role."""
         return [name for name, own in self.by_column.items() if own == role]
 
     @property
@@ -54,6 +55,7 @@ class ColumnRoles:
 
     @property
     def features(self) -> list[str]:
+        """The categorical and numeric columns together, in table order."""
         return [name for name, role in self.by_column.items() if role in ("categorical", "numeric")]
 
 

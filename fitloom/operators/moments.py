@@ -56,6 +56,7 @@ class Moments(NamedTuple):
         return np.sqrt(self.covariances.diagonal()[:-1] * self.row_count / max(self.row_count - 1, 1))
 
     def merge(self, other: "Moments") -> "Moments":
+        """The moments of these rows and the other's together."""
         if not self.row_count:
             return other
         row_count = self.row_count + other.row_count

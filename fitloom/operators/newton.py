@@ -115,6 +115,7 @@ class Searches:
         )
 
     def open_models(self) -> np.ndarray:
+        """The places of the searches that need another pass."""
         return np.flatnonzero(~self.done)
 
     def trial_weights(self) -> np.ndarray:

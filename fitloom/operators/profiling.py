@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import all_finite
@@ -15,6 +15,8 @@ SKETCH_BITS = 14
 SKETCH_GROUPS = 256
 # A quantile's rank is off by at most the row count over this number.
 QUANTILE_ACCURACY = 2_500
+# One task merges all quantile summaries of a group, so a scan with more splits than this shares summaries.
+MAX_SUMMARIES = 20_000
 
 
 def profile_columns(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -47,7 +49,7 @@ def estimate_distinct(rows: DataFrame) -> DataFrame:
     return sketches.selectExpr(f"array({', '.join(entries)}) AS entries").select(F.inline("entries"))
 
 
-def null_patterns(rows: DataFrame, names: Sequence[str], **counted) -> DataFrame:
+def null_patterns(rows: DataFrame, names: Sequence[str], **counted: Column) -> DataFrame:
     """One row per combination of null columns that occurs, with its rows and its share of all rows.
 
     Each keyword names a condition whose rows are counted as well.
@@ -74,7 +76,8 @@ def finite_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str]) ->
 def estimate_percentiles(rows: DataFrame, value: str, percentiles: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with values and percentile: ``value_count``, and an ``estimate`` that is one of them."""
     estimates = F.percentile_approx(value, [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
-    summary = rows.groupBy(*by).agg(F.count(value).alias("value_count"), estimates.alias("estimates"))
+    groups = rows.coalesce(MAX_SUMMARIES).groupBy(*by)
+    summary = groups.agg(F.count(value).alias("value_count"), estimates.alias("estimates"))
     listed = summary.select(*by, "value_count", F.posexplode("estimates").alias("place", "estimate"))
     percentile = F.lit(list(percentiles))[F.col("place")]
     return listed.select(*by, percentile.alias("percentile"), "value_count", "estimate")

@@ -50,7 +50,8 @@ def compare_indexes(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("old_index") == F.col("new_index"), "same")
         .otherwise("moved")
     )
-    return both.select("column_name", "category", "old_rows", "new_rows", "old_index", "new_index", status.alias("status"))
+    counts_and_indexes = ("old_rows", "new_rows", "old_index", "new_index")
+    return both.select("column_name", "category", *counts_and_indexes, status.alias("status"))
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,7 @@ class Vocabulary:
 
     @classmethod
     def empty(cls, spark: SparkSession) -> "Vocabulary":
+        """The vocabulary of no columns."""
         return cls(local_frame(spark, [], ENTRIES_SCHEMA), {}, {})
 
     @classmethod
@@ -85,9 +87,6 @@ class Vocabulary:
             {name: values for name, (size, values) in columns.items() if len(values) == size},
         )
 
-    def entries_of(self, name: str) -> DataFrame:
-        return self.entries.where(F.col("column_name") == name)
-
     def with_indexes(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Add the index of each column in ``outputs`` under the name given there.
 
@@ -102,7 +101,7 @@ class Vocabulary:
         return rows.withColumns(inline)
 
     def _join_index(self, rows: DataFrame, name: str, output: str) -> DataFrame:
-        entries = self.entries_of(name).withColumnRenamed("category", "_category")
+        entries = self.entries.where(F.col("column_name") == name).withColumnRenamed("category", "_category")
         lookup = entries.select("_category", F.col("category_index").alias("_index"))
         counts = entries.select("_category", F.col("frequency").alias("count"))
         joined = join_lookup(rows.withColumn("_category", column(name).cast("string")), lookup, "_category", counts)

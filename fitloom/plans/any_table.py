@@ -1,9 +1,10 @@
-"""One training job for any table: name the label, the learner and the columns to leave out."""
+"""Training on any table, given the label, the learner and the columns to leave out, and scoring with the result."""
 
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import IndexToString
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +22,19 @@ from fitloom.operators.roc import roc_area
 from fitloom.operators.splits import with_held_out
 from fitloom.operators.vocabulary import Vocabulary
 from fitloom.plans.results import JobResult, reported
-from fitloom.sources.tables import Location, read_typed_table, require_new, write_table
+from fitloom.sources.tables import Location, read_table, read_typed_table, require_new, write_table
 
 CLASSIFIERS = {"logistic": quick_logistic, "forest": class_forest}
 LEARNERS = ("linear", *CLASSIFIERS)
+# A label with more values than this is taken for an id or a measure that was named by mistake.
+MAX_CLASSES = 100
 
 # Until the scores are written, the job's own columns have names that the table's features are unlikely to have.
-_KEY, _LABEL, _HELD_OUT = "_row_key", "_label", "_held_out"
+_KEY, _LABEL, _HELD_OUT, _SCORED = "_row_key", "_label", "_held_out", "_scored"
 
 
 class _Outcome(NamedTuple):
-    model: Model
+    stages: list[Transformer]
     scores: DataFrame
     metrics: dict[str, object]
 
@@ -78,12 +81,35 @@ def run_table_training(
         else:
             outcome = _classify(rows, encoding, learner, target)
     if model_path:
-        PipelineModel([encoding, outcome.model]).save(model_path)
+        PipelineModel([encoding, *outcome.stages]).save(model_path)
 
     columns = {role: roles.named(role) for role in ("categorical", "numeric", "ignored")}
     return reported(f"{learner} training", outcome.scores, **columns, **sizes, **outcome.metrics)
 
 
+def run_table_scoring(
+    spark: SparkSession, source: Location, target: Location, *, model_path: str, key: str
+) -> JobResult:
+    """Score another table with a pipeline that the training job saved, and write the scores to a new table.
+
+    Every row gets its ``row_key`` and a ``prediction``; a classifier adds ``probability`` and ``predicted_class``.
+    These are null, and ``scored`` is false, where a feature is missing. An unseen category sets no slot.
+    The pipeline knows which features are numbers, so no CSV types are inferred, and a CSV key stays text.
+    """
+    require_new(spark, target)
+    encoding, *stages = PipelineModel.load(model_path).stages
+    table = cast_columns(read_table(spark, source), encoding.numeric, "double")
+    complete = all_present(encoding.categorical) & all_finite(encoding.numeric)
+    marked = table.withColumns({_KEY: column(key), _SCORED: complete})
+    filled = marked.withColumns({name: F.coalesce(column(name), F.lit(0.0)) for name in encoding.numeric})
+    scored = PipelineModel(stages).transform(encoding.transform(filled).select(_KEY, _SCORED, "features"))
+    outputs = [name for name in ("probability", "prediction", "predicted_class") if name in scored.columns]
+    masked = (F.when(F.col(_SCORED), F.col(name)).alias(name) for name in outputs)
+    scores = write_table(scored.select(F.col(_KEY).alias("row_key"), F.col(_SCORED).alias("scored"), *masked), target)
+    counts = scores.agg(F.count("*").alias("row_count"), F.count_if("scored").alias("scored_rows"))
+    return reported("scoring", scores, **counts.first().asDict())
+
+
 def _complete_examples(table: DataFrame, roles: ColumnRoles, key: str | None, number_label: bool) -> DataFrame:
     [label] = roles.named("label")
     if number_label:
@@ -100,26 +126,30 @@ def _regress(rows: DataFrame, encoding: FeatureEncoding, target: Location) -> _O
     held_out = examples.where(_HELD_OUT).drop(_HELD_OUT)
     scores = _publish(model.transform(held_out), encoding, target)
     errors = regression_metrics(scores, F.col("prediction"), F.col("label"))
-    return _Outcome(model, scores, errors.withColumnRenamed("row_count", "test_rows").first().asDict())
+    return _Outcome([model], scores, errors.withColumnRenamed("row_count", "test_rows").first().asDict())
 
 
 def _classify(rows: DataFrame, encoding: FeatureEncoding, learner: str, target: Location) -> _Outcome:
     classes = Vocabulary.learn(rows, [_LABEL])
+    if classes.sizes[_LABEL] > MAX_CLASSES:
+        raise ValueError(f"the label has {classes.sizes[_LABEL]} values; a classifier takes at most {MAX_CLASSES}")
+    names = [entry.category for entry in classes.entries.orderBy("category_index").limit(MAX_CLASSES).collect()]
     rows = classes.with_indexes(rows, {_LABEL: _LABEL})
     training, held_out = rows.where(~F.col(_HELD_OUT)), rows.where(_HELD_OUT)
-    classifier = Classifier.train(CLASSIFIERS[learner](), training, encoding, _LABEL, classes.sizes[_LABEL])
+    classifier = Classifier.train(CLASSIFIERS[learner](), training, encoding, _LABEL, len(names))
     scored = classifier.score(held_out, keep=[_KEY, _LABEL]).drop("votes")
     scores = _publish(scored, encoding, target)
     accuracy = accuracy_metrics(scores, F.col("prediction") == F.col("label")).first()
     metrics = {
-        "classes": [entry.category for entry in classes.entries.orderBy("category_index").collect()],
+        "classes": names,
         "test_rows": accuracy.row_count,
         "accuracy": accuracy.accuracy,
         "test_error": accuracy.error_rate,
     }
     if classifier.class_count == 2:
         metrics["auc"] = roc_area(scored, F.col("probability")[1], F.col(_LABEL) == 1).first().auc
-    return _Outcome(classifier.model, scores, metrics)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=names)
+    return _Outcome([classifier.model, naming], scores, metrics)
 
 
 def _publish(scored: DataFrame, encoding: FeatureEncoding, target: Location) -> DataFrame:

@@ -6,16 +6,26 @@ from pyspark.sql import functions as F
 from fitloom.frames import cached, local_frame, spread
 from fitloom.functions.numbers import all_present, indicator
 from fitloom.functions.vectors import number_vector
-from fitloom.operators.classifiers import class_label
+from fitloom.operators.classifiers import Classifier, class_label
 from fitloom.operators.columns import ColumnRoles
-from fitloom.operators.encoding import FeatureEncoder
-from fitloom.operators.forests import NODES_SCHEMA, Forest, yes_share_forest
+from fitloom.operators.encoding import FeatureEncoder, FeatureEncoding
+from fitloom.operators.forests import NODES_SCHEMA, Forest, class_forest, yes_share_forest
 from fitloom.operators.logistic import fit_vector_logistic, mllib_logistic
+from fitloom.operators.metrics import class_metrics
 from fitloom.operators.newton import Penalty
-from fitloom.operators.splits import keyed_fold
+from fitloom.operators.splits import is_training, keyed_fold
 from fitloom.operators.tuning import best_place, cross_validate_forests, mean_of_folds
 from fitloom.operators.vocabulary import Vocabulary
-from fitloom.plans.bank.tables import ARRIVALS, CONTACTS, DEFAULT_NUMBERS, FOLDS, UNUSED, default_examples, is_yes
+from fitloom.plans.bank.tables import (
+    ARRIVALS,
+    CONTACTS,
+    DEFAULT_NUMBERS,
+    FOLDS,
+    TRAIN_SHARE,
+    UNUSED,
+    default_examples,
+    is_yes,
+)
 from fitloom.sources.tables import Location, new_location, read_table, require_new, write_table
 
 TREE_COUNTS = (10, 20)
@@ -44,10 +54,11 @@ def score_messages(messages: DataFrame, saved_forest: Location) -> DataFrame:
 
 def arrival_forest_predictions(spark: SparkSession, data_dir: str, target: Location | None = None) -> DataFrame:
     """Train and save the forest, then load it and write its scores for the feed to a new table."""
+    target = target or new_location(spark, "arrival-default-scores")
+    require_new(spark, target)
     saved_forest = new_location(spark, "default-forest")
     save_default_forest(spread(CONTACTS.load(spark, data_dir)), saved_forest)
-    scores = score_messages(ARRIVALS.load(spark, data_dir), saved_forest)
-    return write_table(scores, target or new_location(spark, "arrival-default-scores"))
+    return write_table(score_messages(ARRIVALS.load(spark, data_dir), saved_forest), target)
 
 
 def default_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +91,22 @@ def default_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, rows, "place int, column_name string, role string, slot_count int, importance double")
 
 
+def default_forest_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test precision and recall for each value of in_default, under a forest on the seven numbers.
+
+    Most records are not in default, so accuracy alone looks good even if the rare classes are never found.
+    """
+    with cached(_with_known_default(spark, data_dir, "id")) as rows:
+        classes = Vocabulary.learn(rows, ["in_default"])
+        labelled, trains = classes.with_indexes(rows, {"in_default": "label"}), is_training("id", TRAIN_SHARE)
+        numbers, class_count = FeatureEncoding.of_numbers(spark, DEFAULT_NUMBERS), classes.sizes["in_default"]
+        forest = Classifier.train(class_forest(), labelled.where(trains), numbers, "label", class_count)
+    measured = class_metrics(forest.score(labelled.where(~trains), keep=["label"]))
+    names = classes.entries.selectExpr("category_index AS label", "category AS in_default")
+    named = names.join(measured, "label", "left").fillna(0, ["row_count", "predicted_rows"])
+    return named.drop("label").withColumnRenamed("row_count", "test_rows")
+
+
 def default_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ROC area and accuracy of each tree count and depth over two keyed folds, and which is best."""
     examples = default_examples(spread(CONTACTS.load(spark, data_dir)), keep=["id"])
@@ -102,8 +129,7 @@ def default_forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_multinomial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A converged ridge model with an intercept and seven coefficients for every value of in_default."""
-    inputs = [*DEFAULT_NUMBERS, "in_default"]
-    with cached(spread(CONTACTS.load(spark, data_dir)).select(*inputs).where(all_present(inputs))) as rows:
+    with cached(_with_known_default(spark, data_dir)) as rows:
         classes = Vocabulary.learn(rows, ["in_default"])
         examples = classes.with_indexes(rows, {"in_default": "label"}).select(
             number_vector(DEFAULT_NUMBERS).alias("features"), class_label(F.col("label"), classes.sizes["in_default"])
@@ -116,3 +142,8 @@ def default_multinomial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     named = terms.join(classes.entries, "category_index")
     return named.select(F.col("category").alias("in_default"), "term", "coefficient", "odds_factor")
+
+
+def _with_known_default(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    inputs = [*DEFAULT_NUMBERS, "in_default"]
+    return spread(CONTACTS.load(spark, data_dir)).select(*keep, *inputs).where(all_present(inputs))

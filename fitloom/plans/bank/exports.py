@@ -1,9 +1,10 @@
-"""Raw CSV exports of bank records: checking them, loading them and inferring their types."""
+"""Raw CSV exports of bank records: checking them, loading them, inferring their types and learning from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.frames import cached
+from fitloom.plans.bank.deposit import fit_deposit_terms
 from fitloom.plans.bank.tables import CONTACTS, CSV_LINES
 from fitloom.sources.csv_exports import ACCEPTED, REJECTIONS, count_outcomes, infer_column_types, parse_by_header
 from fitloom.sources.tables import Location, new_location, require_new, write_table
@@ -18,11 +19,13 @@ def bank_csv_load(
     target = target or new_location(spark, "bank-records")
     quarantine = quarantine or new_location(spark, "bank-rejected-lines")
     require_new(spark, target)
+    require_new(spark, quarantine)
     outcome = F.col("outcome")
     rejected = outcome.isin(*REJECTIONS)
     lines = _parse(spark, data_dir).withColumn("line_text", F.when(rejected, F.col("line_text")))
     with cached(lines) as lines:
-        write_table(lines.where(rejected).select("file_id", "line_no", outcome.alias("reason"), "line_text"), quarantine)
+        set_aside = lines.where(rejected).select("file_id", "line_no", outcome.alias("reason"), "line_text")
+        write_table(set_aside, quarantine)
         return write_table(lines.where(outcome == ACCEPTED).drop("outcome", "line_text"), target)
 
 
@@ -36,5 +39,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(CSV_LINES.load(spark, data_dir))
 
 
+def deposit_fit_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deposit model's terms straight from the acceptable lines of the raw exports, with no table in between."""
+    accepted = _parse(spark, data_dir).where(F.col("outcome") == ACCEPTED)
+    return fit_deposit_terms(accepted).select("term", "coefficient", "odds_ratio")
+
+
 def _parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_by_header(CSV_LINES.load(spark, data_dir), EXPORTED_COLUMNS, CONTACTS.aliases, key="id")

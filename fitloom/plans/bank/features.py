@@ -36,12 +36,12 @@ def run_bank_features(spark: SparkSession, source: Location) -> JobResult:
 
 
 def bank_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`run_bank_features` on the bank records."""
+    """Every complete bank record, beside one vector of its one-hot encoded texts and its numbers."""
     return run_bank_features(spark, CONTACTS.location(data_dir)).rows
 
 
 def feature_slot_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column and category behind each slot of that vector, and in how many records it is not zero."""
+    """The column and category behind each slot of the bank's feature vector, and in how many records it is not zero."""
     complete = CONTACTS.load(spark, data_dir).where(all_present([*CATEGORIES, *NUMBERS]))
     return FeatureEncoder(CATEGORIES, NUMBERS).fit(complete).slot_usage(complete)
 

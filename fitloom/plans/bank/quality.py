@@ -8,12 +8,7 @@ from fitloom.functions.numbers import all_present
 from fitloom.operators.metrics import accuracy_metrics, confusion_counts, for_every_model, threshold_sweep
 from fitloom.operators.roc import roc_area, roc_curves
 from fitloom.plans.bank.scoring import all_deposit_models, newest_deposit_model, stored_default_forest
-from fitloom.plans.bank.tables import CONTACTS, NUMBERS, is_yes
-
-
-def with_known_deposit(records: DataFrame) -> DataFrame:
-    """The records on which a deposit model can be judged."""
-    return records.where(F.col("deposit").isin("yes", "no") & all_present(NUMBERS))
+from fitloom.plans.bank.tables import CONTACTS, NUMBERS, is_yes, with_known_deposit
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

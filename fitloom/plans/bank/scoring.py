@@ -14,14 +14,17 @@ PROSPECTS_PER_BRANCH = 3
 
 
 def all_deposit_models(spark: SparkSession, data_dir: str) -> StoredModels:
+    """Every stored deposit model."""
     return StoredModels.load(LOGISTIC_TERMS.load(spark, data_dir), NUMBERS, TEXTS)
 
 
 def newest_deposit_model(spark: SparkSession, data_dir: str) -> StoredModels:
+    """The stored deposit model with the highest id."""
     return StoredModels.load_newest(LOGISTIC_TERMS.load(spark, data_dir), NUMBERS, TEXTS)
 
 
 def stored_default_forest(spark: SparkSession, data_dir: str) -> Forest:
+    """The stored forest, which scores only records whose numbers are all filled."""
     return Forest.from_nodes(FOREST_NODES.load(spark, data_dir), NUMBERS)
 
 

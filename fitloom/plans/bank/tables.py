@@ -80,13 +80,18 @@ SEED = 1
 
 
 def is_yes(label: str) -> Column:
+    """Whether the column is exactly ``yes``; other spellings do not count."""
     return F.col(label) == "yes"
 
 
+def with_known_deposit(records: DataFrame, features: Sequence[str] = NUMBERS) -> DataFrame:
+    """The records whose deposit is exactly yes or no and whose features are filled."""
+    return records.where(F.col("deposit").isin("yes", "no") & all_present(features))
+
+
 def deposit_examples(records: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """The features and a 0/1 ``label`` of the records whose deposit is yes or no and whose features are filled."""
-    known = records.where(F.col("deposit").isin("yes", "no") & all_present(features))
-    return known.select(*keep, *features, indicator(is_yes("deposit")).alias("label"))
+    """The features and a 0/1 ``label`` of the records with a known deposit and filled features."""
+    return with_known_deposit(records, features).select(*keep, *features, indicator(is_yes("deposit")).alias("label"))
 
 
 def default_examples(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

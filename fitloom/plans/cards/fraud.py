@@ -9,12 +9,13 @@ from fitloom.operators.classifiers import Classifier
 from fitloom.operators.columns import inner_columns
 from fitloom.operators.encoding import FeatureEncoding
 from fitloom.operators.forests import Forest
-from fitloom.operators.logistic import fit_logistic, quick_logistic
+from fitloom.operators.logistic import LogisticFit, fit_logistic, quick_logistic
 from fitloom.operators.newton import Penalty
 from fitloom.operators.roc import roc_area
 from fitloom.operators.splits import is_training
-from fitloom.plans.cards.payments import FEATURES, FRAUD, PAYMENTS, decided_payments
+from fitloom.plans.cards.payments import CSV_LINES, FEATURES, FRAUD, PAYMENTS, decided_payments
 from fitloom.plans.results import JobResult, reported
+from fitloom.sources.csv_exports import parse_by_position
 from fitloom.sources.tables import Location, read_table
 
 TRAIN_SHARE = 0.7
@@ -40,29 +41,48 @@ def fraud_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_logistic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpenalised model at its optimum: each term's coefficient and odds ratio, and the log loss."""
-    payments = decided_payments(spread(PAYMENTS.load(spark, data_dir)))
-    [fit] = fit_logistic(payments, FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])
-    if fit:
+    if fit := _converged_fit(spark, data_dir):
         rows = [(*term, fit.objective) for term in fit.terms(FEATURES)]
     else:
         rows = [(term, None, None, None) for term in ("intercept", *FEATURES)]
     return local_frame(spark, rows, "term string, coefficient double, odds_ratio double, log_loss double")
 
 
+def fraud_export_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the converged model of the stored payments does on each raw export, to find exports that differ.
+
+    A line counts if it has every feature as a number and is labelled honest or fraud.
+    """
+    fit = _converged_fit(spark, data_dir)
+    lines = parse_by_position(CSV_LINES.load(spark, data_dir), "float")
+    values = (f"get(features, {place}) AS {name}" for place, name in enumerate(FEATURES))
+    complete = lines.where(F.size("features") == len(FEATURES))
+    payments = decided_payments(complete.selectExpr("file_id", *values, "label"))
+    scored = payments.withColumn("margin", fit.margin(FEATURES) if fit else F.lit(None).cast("double"))
+    margin, fraud = F.col("margin"), F.col("label") == FRAUD
+    quality = roc_area(scored, margin, fraud, ["file_id"], accuracy=(margin > 0) == fraud)
+    return quality.select("file_id", "row_count", F.col("positives").alias("fraud_rows"), "accuracy", "auc")
+
+
 def run_fraud_forest(spark: SparkSession, source: Location) -> JobResult:
     """Train a forest on the training side of the keyed split, and score and measure the test side."""
     payments = decided_payments(spread(read_table(spark, source)))
     key = payments.columns[0]
     trains = is_training(key, TRAIN_SHARE)
-    with cached(payments.where(trains)) as training:
-        forest = Forest.train(training, inner_columns(payments))
     label, prediction = F.col("label"), F.col("prediction")
-    scored = forest.score(payments.where(~trains))
-    scores = materialize(scored.select(key, label.cast("double"), "probability", prediction))
+    with cached(payments):
+        scored = Forest.train(payments.where(trains), inner_columns(payments)).score(payments.where(~trains))
+        scores = materialize(scored.select(key, label.cast("double"), "probability", prediction))
     test = roc_area(scores, F.col("probability"), label == FRAUD, accuracy=prediction == label).first()
     return reported("fraud forest", scores, test_rows=test.row_count, test_accuracy=test.accuracy, test_auc=test.auc)
 
 
 def fraud_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`run_fraud_forest` on the card payments."""
+    """Score the test payments with a random forest that was trained on the others."""
     return run_fraud_forest(spark, PAYMENTS.location(data_dir)).rows
+
+
+def _converged_fit(spark: SparkSession, data_dir: str) -> LogisticFit | None:
+    payments = decided_payments(spread(PAYMENTS.load(spark, data_dir)))
+    [fit] = fit_logistic(payments, FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])
+    return fit

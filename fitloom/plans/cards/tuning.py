@@ -52,7 +52,7 @@ def run_fraud_tuning(spark: SparkSession, source: Location) -> JobResult:
 
 
 def fraud_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`run_fraud_tuning` on the card payments."""
+    """Cross-validate twelve penalty settings of the fraud model on the card payments, and mark the best."""
     return run_fraud_tuning(spark, PAYMENTS.location(data_dir)).rows
 
 
@@ -81,7 +81,7 @@ def run_fraud_holdout(spark: SparkSession, source: Location, target: Location) -
 
 
 def fraud_tuned_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`run_fraud_holdout` on the card payments."""
+    """Score the test payments with the fraud model that was tuned and refitted without them."""
     return run_fraud_holdout(spark, PAYMENTS.location(data_dir), new_location(spark, "fraud-scores")).rows
 
 
@@ -95,16 +95,16 @@ def fraud_grid_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_resumable_grid_search(
-    spark: SparkSession, data_dir: str, results_path: str | None = None, grid: Sequence[Penalty] = GRID
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, grid: Sequence[Penalty] = GRID
 ) -> DataFrame:
-    """The exact ROC area of every setting on each keyed fold, stored at ``results_path`` as it is found.
+    """The exact ROC area of every setting on each keyed fold, stored in ``state_dir`` as it is found.
 
     The settings of one penalty strength share their passes, and so finish and are stored together. A run
-    that finds results at the path goes on with those that are missing; use a new path for new data.
+    that finds results there goes on with those that are missing; use a new folder for new data.
     """
     key = [*Penalty._fields, "fold"]
     schema = f"{_SETTING_SCHEMA}, fold int, row_count bigint, auc double"
-    results = KeyedTable(spark, results_path or new_folder(spark, "fraud-search"), schema, key, ["row_count"])
+    results = KeyedTable(spark, state_dir or new_folder(spark, "fraud-search"), schema, key, ["row_count"])
     stored = {Trial(Penalty(*setting), fold) for *setting, fold in results.read().select(*key).collect()}
     missing = [Trial(penalty, fold) for penalty in grid for fold in range(FOLDS) if (penalty, fold) not in stored]
     if not missing:

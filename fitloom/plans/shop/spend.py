@@ -42,7 +42,7 @@ def run_spend_regression(spark: SparkSession, source: Location) -> JobResult:
 
 
 def spend_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of :func:`run_spend_regression` on the shop members."""
+    """Every usable member's yearly spend, beside its prediction by a model of a random 75% of them."""
     return run_spend_regression(spark, MEMBERS.location(data_dir)).rows
 
 

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Setting:
+    """A whole number in the Spark configuration."""
+
     name: str
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The value in this session."""
         return int(spark.conf.get(self.name, str(self.default)))
 
 

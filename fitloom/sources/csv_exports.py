@@ -10,9 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.frames import materialize
+from fitloom.frames import materialize, spread
 from fitloom.functions.csv_text import (
-    field_text,
     is_decimal,
     parse_decimal,
     parse_integer,
@@ -41,22 +40,27 @@ def parse_by_header(lines: DataFrame, columns: Mapping[str, str], aliases: Mappi
     layouts = headers.select("file_id", F.size("names").alias("width"), places.alias("places"))
 
     split = _with_layouts(lines, layouts).withColumn("fields", split_fields(F.col("line_text")))
-    fields = split.withColumns({name: F.expr(f"get(fields, places[{place}])") for place, name in enumerate(columns)})
-    texts = fields.withColumns({name: field_text(F.col(name)) for name in columns})
-    numbers = {name: f"_{name}_value" for name, data_type in columns.items() if data_type != "string"}
-    parsed = texts.withColumns({value: parse_value(F.col(name), columns[name]) for name, value in numbers.items()})
+    # Spark generates separate code for this projection, which keeps the one below short enough to be compiled.
+    arranged = split.withColumns(
+        {"texts": F.expr("transform(places, place -> get(fields, place))"), "fits": F.size("fields") == F.col("width")}
+    )
+    parsed = arranged.withColumns(_typed_fields("texts", columns))
 
-    unreadable = " OR ".join(f"({name} IS NOT NULL AND {value} IS NULL)" for name, value in numbers.items())
+    unreadable = " OR ".join(
+        f"({name} IS NULL AND get(texts, {place}) != '')"
+        for place, (name, data_type) in enumerate(columns.items())
+        if data_type != "string"
+    )
     outcome = (
         F.when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", EMPTY)
-        .when(F.size("fields") != F.col("width"), WRONG_WIDTH)
-        .when(F.col(numbers[key]).isNull(), BAD_ID)
+        .when(~F.col("fits"), WRONG_WIDTH)
+        .when(F.col(key).isNull(), BAD_ID)
         .when(F.expr(unreadable), BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
-    typed = (F.col(numbers.get(name, name)).alias(name) for name in columns)
-    return parsed.select("file_id", "line_no", "line_text", outcome.alias("outcome"), *typed)
+    record = _computed_once(F.struct(outcome.alias("outcome"), *columns))
+    return parsed.withColumn("record", record).select("file_id", "line_no", "line_text", "record.*")
 
 
 def count_outcomes(parsed: DataFrame) -> DataFrame:
@@ -70,32 +74,33 @@ def parse_by_position(lines: DataFrame, data_type: str) -> DataFrame:
 
     A field that is no decimal number becomes null in its place.
     """
-    values = F.transform("fields", lambda field: parse_decimal(field_text(field), data_type))
+    values = F.transform("fields", lambda field: parse_decimal(field, data_type))
     parsed = _data_lines(lines, _headers(lines)).select("file_id", "line_no", values.alias("values"))
     features = F.slice("values", 2, F.greatest(F.size("values") - 2, F.lit(0)))
-    return parsed.select("file_id", "line_no", features.alias("features"), F.element_at("values", -1).alias("label"))
+    record = _computed_once(F.struct(features.alias("features"), F.element_at("values", -1).alias("label")))
+    return parsed.withColumn("record", record).select("file_id", "line_no", "record.*")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field: the narrowest type that fits all its values, and its empty fields."""
     headers = _headers(lines)
-    fields = _data_lines(lines, headers).select("file_id", F.posexplode("fields").alias("place", "field"))
+    fields = _data_lines(lines, headers).select("file_id", F.posexplode("fields").alias("place", "text"))
     text, integer = F.col("text"), F.col("integer")
-    values = fields.withColumn("text", field_text(F.col("field"))).withColumn("integer", parse_integer(text, "bigint"))
+    values = fields.withColumn("integer", parse_integer(text, "bigint"))
     type_rank = (
         F.when(integer.between(-(2**31), 2**31 - 1), INFERRED_TYPES.index("int"))
         .when(integer.isNotNull(), INFERRED_TYPES.index("bigint"))
         .when(is_decimal(text), INFERRED_TYPES.index("double"))
-        .when(text.isNotNull(), INFERRED_TYPES.index("string"))
+        .when(text != "", INFERRED_TYPES.index("string"))
     )
     found = values.groupBy("file_id", "place").agg(
-        F.max(type_rank).alias("type_rank"), F.count_if(text.isNull()).alias("null_count")
+        F.max(type_rank).alias("type_rank"), F.count_if(text == "").alias("null_count")
     )
     named = headers.select("file_id", F.posexplode("names").alias("place", "name"))
     return named.join(found, ["file_id", "place"], "left").select(
         "file_id",
         (F.col("place") + 1).alias("column_no"),
-        F.coalesce("name", F.lit("")).alias("column_name"),
+        F.col("name").alias("column_name"),
         F.coalesce(F.get(F.lit(list(INFERRED_TYPES)), "type_rank"), F.lit("string")).alias("inferred_type"),
         F.coalesce("null_count", F.lit(0)).alias("null_count"),
     )
@@ -107,17 +112,20 @@ def parse_files(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Quoted fields may span lines. A field that does not fit its type becomes null.
     """
     records = files.select("file_id", F.posexplode(split_records(F.col("file_text"))).alias("place", "record"))
-    split = _with_fields(records.where(F.col("place") > 0), F.col("record"))
-    texts = split.where(F.size("fields") == len(columns)).select(
-        "file_id", *(field_text(F.get("fields", place)).alias(name) for place, name in enumerate(columns))
-    )
-    typed = F.struct(*(parse_value(F.col(name), data_type).alias(name) for name, data_type in columns.items()))
-    return texts.select("file_id", _computed_once(typed).alias("record")).select("file_id", "record.*")
+    split = _with_fields(spread(records.where(F.col("place") > 0)), F.col("record"))
+    typed = F.struct(*(value.alias(name) for name, value in _typed_fields("fields", columns).items()))
+    parsed = split.where(F.size("fields") == len(columns)).select("file_id", _computed_once(typed).alias("record"))
+    return parsed.select("file_id", "record.*")
+
+
+def _typed_fields(texts: str, columns: Mapping[str, str]) -> dict[str, Column]:
+    """Each column's value, from an array with one text per column."""
+    return {name: parse_value(F.get(texts, place), kind) for place, (name, kind) in enumerate(columns.items())}
 
 
 def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where(F.col("line_no") == 1).select("file_id", F.col("line_text").alias("header")).distinct()
-    return materialize(first_lines.withColumn("names", F.transform(split_fields(F.col("header")), field_text)))
+    return materialize(first_lines.withColumn("names", split_fields(F.col("header"))))
 
 
 def _with_layouts(lines: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -97,9 +97,9 @@ def write_table(rows: DataFrame, target: Location, partition_by: Sequence[str] =
 
 
 def vectors_to_arrays(rows: DataFrame) -> DataFrame:
-    """Turn every vector column into ``array<double>``."""
-    vectors = [item.name for item in rows.schema if isinstance(item.dataType, VectorUDT)]
-    return rows.withColumns({name: vector_to_array(column(name)) for name in vectors})
+    """Turn every vector column into ``array<double>``. A null stays null."""
+    vectors = {item.name: column(item.name) for item in rows.schema if isinstance(item.dataType, VectorUDT)}
+    return rows.withColumns({name: F.when(own.isNotNull(), vector_to_array(own)) for name, own in vectors.items()})
 
 
 @dataclass(frozen=True)
@@ -124,6 +124,7 @@ class Table:
         return tuple(name for name, declared in self.columns.items() if declared == data_type)
 
     def location(self, data_dir: str) -> Location:
+        """Where the table lies in a data folder."""
         return Location(f"{data_dir}/{self.name}.parquet")
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs that keep scores, accuracy, categories and models current as data arrives.
 
 Each job takes a streaming DataFrame and a folder for its checkpoint and its table. Given the same folder
-again, it goes on where it stopped. A function of ``(spark, data_dir)`` runs one over all files of a table.
+again, it goes on where it stopped. A function of ``(spark, data_dir)`` runs one over all files of a table
+that have landed, with ``state_dir`` as that folder.
 """

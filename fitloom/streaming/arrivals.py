@@ -15,9 +15,9 @@ from fitloom.operators.forests import Forest
 from fitloom.operators.metrics import accuracy_metrics
 from fitloom.operators.stored_logistic import StoredModels
 from fitloom.operators.vocabulary import category_values, rank_categories
-from fitloom.plans.bank.quality import with_known_deposit
 from fitloom.plans.bank.scoring import all_deposit_models, newest_deposit_model, stored_default_forest
-from fitloom.plans.bank.tables import ARRIVALS, CATEGORIES, MESSAGE_ORDER, NUMBERS, is_yes
+from fitloom.plans.bank.tables import ARRIVALS, CATEGORIES, MESSAGE_ORDER, NUMBERS, is_yes, with_known_deposit
+from fitloom.streaming.deliveries import first_deliveries
 from fitloom.streaming.jobs import StreamJob, append_job, upsert_job
 
 
@@ -25,7 +25,7 @@ def arrival_scores_job(messages: DataFrame, model: StoredModels, folder: str) ->
     """Append each message's deposit score exactly once. Scoring first keeps the shuffled rows narrow."""
     scored = model.score(messages.where(all_present(NUMBERS)))
     scores = scored.select("message_id", "id", "changed_at", "probability", "prediction")
-    return append_job(scores.dropDuplicates(["message_id"]), folder)
+    return append_job(first_deliveries(scores, "message_id"), folder)
 
 
 def latest_default_risk_job(messages: DataFrame, forest: Forest, folder: str) -> StreamJob:
@@ -36,43 +36,50 @@ def latest_default_risk_job(messages: DataFrame, forest: Forest, folder: str) ->
 
 def daily_accuracy_job(messages: DataFrame, models: StoredModels, folder: str) -> StreamJob:
     """Keep each model's accuracy by the UTC day of the change. A late outcome updates its own day."""
-    scored = models.score(with_known_deposit(messages).dropDuplicates(["message_id"]))
-    utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))")
-    right = (F.col("margin") > 0) == is_yes("deposit")
-    daily = accuracy_metrics(scored.withColumn("changed_on", utc_day), right, ["model_id", "changed_on"])
+    judged = models.with_margin_columns(with_known_deposit(messages)).select(
+        "message_id",
+        F.expr("date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))").alias("changed_on"),
+        is_yes("deposit").alias("opened"),
+        *models.margin_columns,
+    )
+    scored = models.by_model(first_deliveries(judged, "message_id"))
+    daily = accuracy_metrics(scored, (F.col("margin") > 0) == F.col("opened"), ["model_id", "changed_on"])
     named = daily.drop("error_rate").withColumnsRenamed({"row_count": "message_count", "right_rows": "right_count"})
     return upsert_job(named, folder, ["model_id", "changed_on"], ["message_count"])
 
 
 def category_index_job(messages: DataFrame, folder: str) -> StreamJob:
-    """Keep each category's count and first sighting. One message can shift many indexes, so they are given on reading."""
-    values = category_values(messages.dropDuplicates(["message_id"]), CATEGORIES, keep=["changed_at"])
+    """Keep each category's count and first sighting.
+
+    One message can shift many indexes, so these are not stored but given when the results are read.
+    """
+    once = first_deliveries(messages.select("message_id", "changed_at", *CATEGORIES), "message_id")
+    values = category_values(once, CATEGORIES, keep=["changed_at"])
     key = ["column_name", "category"]
     counts = values.groupBy(*key).agg(F.count("*").alias("frequency"), F.min("changed_at").alias("first_seen"))
     job = upsert_job(counts, folder, key, ["frequency"])
     return replace(job, results=lambda: rank_categories(materialize(job.results())))
 
 
-def stream_arrival_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run :func:`arrival_scores_job` with the newest stored deposit model."""
-    folder = folder or new_folder(spark, "arrival-scores")
-    return arrival_scores_job(ARRIVALS.stream(spark, data_dir), newest_deposit_model(spark, data_dir), folder).catch_up()
+def stream_arrival_scores(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Score the feed's messages with the newest stored deposit model, and append each to a table exactly once."""
+    messages, model = ARRIVALS.stream(spark, data_dir), newest_deposit_model(spark, data_dir)
+    return arrival_scores_job(messages, model, state_dir or new_folder(spark, "arrival-scores")).catch_up()
 
 
-def stream_latest_default_risk(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run :func:`latest_default_risk_job` with the stored forest."""
-    folder = folder or new_folder(spark, "default-risk")
-    forest = stored_default_forest(spark, data_dir)
-    return latest_default_risk_job(ARRIVALS.stream(spark, data_dir), forest, folder).catch_up()
+def stream_latest_default_risk(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep a table with the stored forest's default score for each record's latest message."""
+    messages, forest = ARRIVALS.stream(spark, data_dir), stored_default_forest(spark, data_dir)
+    return latest_default_risk_job(messages, forest, state_dir or new_folder(spark, "default-risk")).catch_up()
 
 
-def stream_daily_accuracy(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run :func:`daily_accuracy_job` with all stored deposit models."""
-    folder = folder or new_folder(spark, "daily-accuracy")
-    return daily_accuracy_job(ARRIVALS.stream(spark, data_dir), all_deposit_models(spark, data_dir), folder).catch_up()
+def stream_daily_accuracy(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep a table of every stored deposit model's accuracy by day, to see when one starts to slip."""
+    messages, models = ARRIVALS.stream(spark, data_dir), all_deposit_models(spark, data_dir)
+    return daily_accuracy_job(messages, models, state_dir or new_folder(spark, "daily-accuracy")).catch_up()
 
 
-def stream_category_index(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run :func:`category_index_job`."""
-    folder = folder or new_folder(spark, "category-index")
-    return category_index_job(ARRIVALS.stream(spark, data_dir), folder).catch_up()
+def stream_category_index(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the feed's category counts and frequency indexes current without reading old messages again."""
+    messages = ARRIVALS.stream(spark, data_dir)
+    return category_index_job(messages, state_dir or new_folder(spark, "category-index")).catch_up()

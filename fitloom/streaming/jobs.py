@@ -54,6 +54,7 @@ def upsert_job(rows: DataFrame, folder: str, key: Sequence[str], version: Sequen
 
 
 def table_path(folder: str) -> str:
+    """Where a job's table lies in its folder, beside the checkpoint."""
     return f"{folder}/table"
 
 

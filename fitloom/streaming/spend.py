@@ -35,14 +35,14 @@ def csv_predictions_job(files: DataFrame, fit: LinearFit, folder: str) -> Stream
     return append_job(members.select("file_id", "member_id", fit.prediction(FEATURES).alias("prediction")), folder)
 
 
-def stream_spend_coefficients(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run :func:`spend_coefficients_job`."""
-    folder = folder or new_folder(spark, "spend-model")
+def stream_spend_coefficients(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keep the spend model current as members stream in, without reading earlier members again."""
+    folder = state_dir or new_folder(spark, "spend-model")
     return spend_coefficients_job(MEMBERS.stream(spark, data_dir), folder).catch_up()
 
 
-def stream_csv_spend_predictions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Run :func:`csv_predictions_job` with the model of the members on record."""
-    folder = folder or new_folder(spark, "spend-predictions")
+def stream_csv_spend_predictions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Fit the members on record, then predict the spend of those in CSV files as the files land."""
+    folder = state_dir or new_folder(spark, "spend-predictions")
     fit = fit_least_squares(usable_members(MEMBERS.load(spark, data_dir)), FEATURES, LABEL)
     return csv_predictions_job(CSV_FILES.stream(spark, data_dir), fit, folder).catch_up()

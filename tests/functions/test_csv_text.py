@@ -3,18 +3,24 @@ import io
 import random
 
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitloom.frames import local_frame
-from fitloom.functions.csv_text import field_text, parse_value, split_fields, split_records
+from fitloom.functions.csv_text import parse_value, split_fields, split_records
+
+
+def field_text(field: Column) -> Column:
+    return parse_value(field, "string")
 
 
 def test_whatever_a_csv_writer_writes_is_read_back(spark):
     # The fields are noise made up for the test, rich in the characters that CSV treats specially.
+    characters = '",\r\n a\\é\U0001f600'
     chance, files = random.Random(0), []
     for _ in range(300):
         records = [
-            ["".join(chance.choices('",\r\n a\\é\U0001f600', k=chance.randrange(6))) for _ in range(chance.randint(1, 5))]
+            ["".join(chance.choices(characters, k=chance.randrange(6))) for _ in range(chance.randint(1, 5))]
             for _ in range(chance.randrange(5))
         ]
         text = io.StringIO(newline="")
@@ -37,7 +43,8 @@ def test_a_huge_quoted_field_does_not_overflow_the_stack(spark):
 @pytest.mark.parametrize(
     ("data_type", "values"),
     [
-        ("int", {"+07": 7, "-2147483648": -(2**31), "2147483648": None, "4.0": None, " 4": None, "4\n": None, "-": None}),
+        ("int", {"+07": 7, "-2147483648": -(2**31), "2147483648": None}),
+        ("int", {"4.0": None, " 4": None, "4\n": None, "-": None}),
         ("bigint", {"2147483648": 2**31, "0" * 30 + "1": 1, "9" * 19: None, "1e3": None}),
         ("float", {"-.75": -0.75, "2.": 2.0, "16777217": 2.0**24, "1e39": None, "NaN": None, "1f": None, ".": None}),
         ("double", {"1e39": 1e39, "1E-2": 0.01, "1e999": None, "Infinity": None, "1e": None, "0x1p3": None}),

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.operators.columns import ColumnRoles, cast_columns
+from fitloom.operators.columns import ColumnRoles, cast_columns, texts_of_numbers
 from fitloom.operators.splits import with_held_out, with_random_fold
 
 
@@ -23,6 +23,13 @@ def test_a_value_that_cannot_be_cast_becomes_null(spark):
     assert tuple(cast_columns(rows, ["a.b", "c"], "float").first()) == (1.5, None, "2")
 
 
+def test_a_text_is_of_numbers_only_if_its_very_last_value_is_one_too(spark):
+    rows = spark.range(5000).selectExpr(
+        "if(id < 4999, string(id), '-inf') AS numbers", "if(id < 4999, string(id), 'n/a') AS mixed", "'Ayr' AS town"
+    )
+    assert texts_of_numbers(rows) == ["numbers"]
+
+
 def test_held_out_rows_depend_on_key_and_seed_only(spark):
     def held_out(rows, seed):
         return {row.id for row in with_held_out(rows, 0.3, seed, "id").where("held_out").collect()}

@@ -33,6 +33,13 @@ def test_all_forms_equal_mllibs_own_stages(rows, any_size):
         assert row.slot_values == list(expected[row.id][row.slots])
 
 
+def test_linear_values_are_the_vectors_times_the_weights(rows, any_size):
+    encoding = FeatureEncoder(["town", "constant", "tied"], ["size"]).fit(rows.where("id >= 10"))
+    weights = np.random.default_rng(0).normal(size=encoding.slot_count + 1)
+    values = encoding.with_linear_values(rows, {"value": weights.tolist()}).orderBy("id").toPandas().value
+    assert values.to_numpy() == pytest.approx(matrix(encoding.with_arrays(rows)) @ weights[:-1] + weights[-1])
+
+
 def test_unseen_values_and_nulls_give_zeros(spark, rows, any_size):
     encoding = FeatureEncoder(["town", "tied"], ["size"]).fit(rows)
     new = spark.sql("SELECT 0 AS id, 'elsewhere' AS town, string(NULL) AS tied, 2 AS size")

@@ -23,13 +23,16 @@ def table() -> pd.DataFrame:
     chance = np.random.default_rng(0)
     values = chance.normal(size=(600, 3))
     label = (chance.random(600) < brute_force.sigmoid(values @ [1.5, -0.7, 0.05] - 1)).astype(float)
-    return pd.DataFrame(values * [1, 20, 0.1] + [0, 5, 0.2], columns=FEATURES).assign(label=label, fold=np.arange(600) % 3)
+    features = pd.DataFrame(values * [1, 20, 0.1] + [0, 5, 0.2], columns=FEATURES)
+    return features.assign(label=label, fold=np.arange(600) % 3)
 
 
 def test_cross_validation_equals_mllibs(spark, table):
-    rows, grid = from_pandas(spark, table.astype({"fold": "int32"})), [Penalty(0.1, False, 0.5), Penalty(0.01, True, 0.0)]
+    rows = from_pandas(spark, table.astype({"fold": "int32"}))
+    grid = [Penalty(0.1, False, 0.5), Penalty(0.01, True, 0.0)]
     learner = LogisticRegression(tol=1e-10)
-    settings = [dict(zip([learner.regParam, learner.fitIntercept, learner.elasticNetParam], penalty)) for penalty in grid]
+    parameters = [learner.regParam, learner.fitIntercept, learner.elasticNetParam]
+    settings = [dict(zip(parameters, penalty)) for penalty in grid]
     validator = CrossValidator(
         estimator=learner,
         estimatorParamMaps=settings,

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.frames import local_frame
-from fitloom.operators.metrics import threshold_sweep
-from fitloom.operators.roc import roc_area, roc_curves
+from fitloom.operators.metrics import class_metrics, threshold_sweep
+from fitloom.operators.roc import count_scores, roc_area, roc_area_of_counts, roc_curves
 from tests.support import brute_force
 from tests.support.compare import from_pandas
 
@@ -17,7 +17,8 @@ def scores() -> pd.DataFrame:
     chance = np.random.default_rng(0)
     positive = chance.random(20_000) < 0.3
     smooth = chance.normal(size=len(positive)) + positive
-    shapes = [smooth, np.where(np.abs(smooth - 1) < 0.6, 1.0, smooth), np.floor(smooth), 1e9 + smooth / 1e3, smooth * 0.0]
+    one_large_tie = np.where(np.abs(smooth - 1) < 0.6, 1.0, smooth)
+    shapes = [smooth, one_large_tie, np.floor(smooth), 1e9 + smooth / 1e3, smooth * 0.0]
     return pd.DataFrame({"positive": positive, **dict(zip(SHAPES, shapes))})
 
 
@@ -30,6 +31,19 @@ def test_area_is_exact_for_any_shape_of_scores(spark, scores, any_size):
         assert (row.row_count, row.share) == (len(scores), scores.positive.mean())
 
 
+@pytest.mark.parametrize(("points", "tolerance"), [(None, 1e-14), (1000, 1 / 1000), (10, 1 / 10)])
+def test_area_of_scores_that_tasks_have_counted(spark, scores, any_size, points, tolerance):
+    parts = [
+        pd.DataFrame(count_scores(part[shape].to_numpy(), part.positive.to_numpy(), points)).assign(shape=shape)
+        for shape in SHAPES
+        for part in (scores[:1], scores[1:7000], scores[7000:])
+    ]
+    areas = roc_area_of_counts(from_pandas(spark, pd.concat(parts)), ["shape"]).select("shape", "auc")
+    exact = {shape: brute_force.auc(scores[shape], scores.positive) for shape in SHAPES}
+    assert dict(areas.collect()) == pytest.approx(exact, abs=tolerance)
+    assert points is None or max(map(len, parts)) <= 2 * points
+
+
 @pytest.mark.parametrize("steps", [20, 1000])
 def test_curve_points_are_exact_and_their_area_is_close(spark, scores, steps):
     for shape, curve in zip(SHAPES, roc_curves(from_pandas(spark, scores), SHAPES, F.col("positive"), steps)):
@@ -49,3 +63,9 @@ def test_a_probability_on_a_threshold_does_not_exceed_it(spark):
     sweep = threshold_sweep(rows, F.col("chance"), F.lit(True), rows.select("model").distinct())
     expected = {percent: sum(chance > percent / 100 for chance in chances) for percent in range(1, 100)}
     assert dict(sweep.select("threshold_pct", "true_yes").collect()) == expected
+
+
+def test_class_metrics_cover_classes_that_are_only_predicted_or_never(spark):
+    pairs = [(0.0, 0.0), (0.0, 0.0), (0.0, 0.0), (0.0, 3.0), (1.0, 0.0), (1.0, 0.0)]
+    measured = class_metrics(local_frame(spark, pairs, "label double, prediction double"))
+    assert sorted(measured.collect()) == [(0, 4, 5, 0.6, 0.75), (1, 2, 0, None, 0.0), (3, 0, 1, 0.0, None)]

@@ -55,6 +55,8 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
 
 
 def test_latest_row_wins_and_flags_stay(spark):
-    rows = spark.sql("VALUES (1, NULL, 'first', true), (1, 2, NULL, false), (1, 1, 'old', false), (2, NULL, 'only', false)")
+    rows = spark.sql(
+        "VALUES (1, NULL, 'first', true), (1, 2, NULL, false), (1, 1, 'old', false), (2, NULL, 'only', false)"
+    )
     latest = latest_per_key(rows.toDF("key", "version", "value", "flag"), ["key"], ["version"], ["flag"])
     assert sorted(map(tuple, latest.collect())) == [(1, 2, None, True), (2, None, "only", False)]

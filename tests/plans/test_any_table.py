@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from fitloom.plans.any_table import run_table_training
+from fitloom.plans.any_table import run_table_scoring, run_table_training
 from fitloom.sources.tables import Location, read_table
 from tests.support import brute_force
 
@@ -63,6 +63,19 @@ def test_logistic_with_a_saved_model(spark, train, tmp_path):
     assert set(result.rows.select("row_key", "prediction").collect()) < set(again.select("no", "prediction").collect())
 
 
+@pytest.mark.parametrize(("label", "learner"), [("Total Due", "linear"), ("grade", "logistic"), ("Paid", "forest")])
+def test_a_saved_pipeline_scores_every_complete_row(spark, train, invoices, tmp_path, label, learner):
+    model_path, source = str(tmp_path / "model"), Location(str(tmp_path / "invoices.csv"), "csv")
+    held_out = train(label, learner, key="no", model_path=model_path).rows.toPandas().set_index("row_key")
+    result = run_table_scoring(spark, source, Location(str(tmp_path / "again")), model_path=model_path, key="no")
+    scores = result.rows.toPandas().astype({"row_key": int}).set_index("row_key").loc[invoices.no]
+    assert result.report == {"row_count": len(invoices), "scored_rows": len(invoices.dropna())}
+    assert list(scores.scored) == list(scores.prediction.notna()) == list(invoices["Avg. Size"].notna())
+    assert scores.prediction[held_out.index].to_numpy() == pytest.approx(held_out.prediction.to_numpy())
+    if learner != "linear":
+        assert (scores.predicted_class.to_numpy() == invoices[label].astype(str)).mean() > 0.85
+
+
 def test_forest_with_three_classes_and_no_key(train):
     result = train("grade", "forest", drop=[*OUTCOMES, "no"])
     scores = result.rows.toPandas()
@@ -73,7 +86,11 @@ def test_forest_with_three_classes_and_no_key(train):
 
 @pytest.mark.parametrize(
     ("label", "learner", "message"),
-    [("Paid", "boosting", "unknown learner"), ("Total Due", "forest", "at most 100"), ("Paid", "linear", "nothing to learn")],
+    [
+        ("Paid", "boosting", "unknown learner"),
+        ("Total Due", "forest", "at most 100"),
+        ("Paid", "linear", "nothing to learn"),
+    ],
 )
 def test_a_hopeless_request_fails_before_anything_is_written(train, tmp_path, label, learner, message):
     with pytest.raises(ValueError, match=message):

@@ -30,7 +30,8 @@ def assert_published(rows: pd.DataFrame, report: dict, target: Location) -> pd.D
 def assert_good_forest(rows: pd.DataFrame, written: pd.DataFrame) -> None:
     train, test = rows[~rows.held_out], rows[rows.held_out]
     tree = brute_force.gini_tree(np.stack(train.features), train.label, np.stack(test.features))
-    assert brute_force.auc(np.stack(test.probability)[:, 1], test.label) > brute_force.auc(tree[:, 1], test.label) - 0.05
+    forest = np.stack(test.probability)
+    assert brute_force.auc(forest[:, 1], test.label) > brute_force.auc(tree[:, 1], test.label) - 0.05
     assert np.stack(written.votes) == pytest.approx(10 * np.stack(written.probability))
 
 
@@ -99,7 +100,8 @@ def test_an_existing_target_is_left_alone(spark, odd_dir, tmp_path, job):
 
 def test_features_from_a_csv_export_equal_those_from_the_table(spark, sample_dir, tmp_path):
     records = load(sample_dir, "bank_contacts").drop(columns="branch_id").convert_dtypes()
-    exported = records.rename(columns={name: alias for alias, name in CONTACTS.aliases.items()}).rename(columns=str.upper)
+    header_names = {name: alias for alias, name in CONTACTS.aliases.items()}
+    exported = records.rename(columns=header_names).rename(columns=str.upper)
     exported[sorted(exported)].to_csv(tmp_path / "bank.csv", index=False)
     result = run_bank_features(spark, Location(str(tmp_path / "bank.csv"), "csv"))
     assert_same_rows(result.rows, stated_in_sql(sample_dir, "bank_features_job"))

@@ -77,6 +77,17 @@ def test_importances_find_the_column_that_decides(spark, odd_dir, tmp_path):
     assert ranking.importance[0] > 0.8
 
 
+def test_class_report_counts_each_test_record_under_its_own_and_its_predicted_class(spark, sample_dir):
+    records = labelled(load(sample_dir, "bank_contacts"))
+    test = records[brute_force.fraction(records.id, "split") >= 0.7]
+    report = default_risk.default_forest_class_report(spark, sample_dir).toPandas().set_index("in_default")
+    hits = report.recall * report.test_rows
+    assert report.test_rows.to_dict() == test.in_default.value_counts().to_dict()
+    assert report.predicted_rows.sum() == len(test)
+    assert hits.to_numpy() == pytest.approx((report.precision.fillna(0) * report.predicted_rows).to_numpy())
+    assert hits.sum() > report.test_rows.max()
+
+
 def test_multinomial_terms(spark, odd_dir):
     records = labelled(load(odd_dir, "bank_contacts"))
     classes = pd.get_dummies(records.in_default).astype(float)

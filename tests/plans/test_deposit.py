@@ -3,7 +3,10 @@ import pandas as pd
 import pytest
 
 from fitloom.plans.bank import deposit
+from fitloom.plans.bank.challenger import deposit_challenger_report
+from fitloom.plans.bank.exports import deposit_fit_from_csv
 from fitloom.plans.bank.merging import deposit_refit_after_merge
+from fitloom.sources.tables import Location
 from tests.support import brute_force
 from tests.support.compare import load, stated_in_sql
 
@@ -30,6 +33,29 @@ def test_logistic_terms(spark, odd_dir, any_size):
     assert_ridge_terms(terms, brute_force.encode(records, CATEGORIES, NUMBERS), records.label)
 
 
+def test_terms_from_the_raw_exports(spark, sample_dir):
+    records = labelled(stated_in_sql(sample_dir, "bank_csv_load").to_pandas(), CATEGORIES + NUMBERS)
+    terms = deposit_fit_from_csv(spark, sample_dir).toPandas()
+    assert_ridge_terms(terms, brute_force.encode(records, CATEGORIES, NUMBERS), records.label)
+
+
+def test_challenger_is_stored_and_measured_on_rows_it_has_not_seen(spark, odd_dir, tmp_path):
+    records = labelled(load(odd_dir, "bank_contacts"), NUMBERS)
+    trains = brute_force.fraction(records.id, "split") < 0.7
+    train, test = records[trains].dropna(subset=CATEGORIES), records[~trains].dropna(subset="contact_day")
+    weights = brute_force.logistic(brute_force.encode(train, CATEGORIES, NUMBERS), train.label, 0.01)
+    margins = (brute_force.with_ones(brute_force.encode(test, CATEGORIES, NUMBERS, train)) * weights).sum(axis=1)
+
+    *stored, new = sorted(deposit_challenger_report(spark, odd_dir, Location(str(tmp_path / "terms"))).collect())
+    in_service = sorted(set(load(odd_dir, "logistic_terms").model_id))
+    assert [row[:3] for row in stored] == [(model_id, False, len(test)) for model_id in in_service]
+    assert new[:3] == (in_service[-1] + 1, True, len(test))
+    assert new.accuracy == pytest.approx(((margins > 0) == test.label).mean())
+    assert new.log_loss == pytest.approx(brute_force.log_loss(margins, test.label))
+    assert new.auc == pytest.approx(brute_force.auc(margins, test.label))
+    assert sorted(pd.read_parquet(tmp_path / "terms").weight) == pytest.approx(sorted(weights), abs=1e-6)
+
+
 def test_cross_validation_learns_the_categories_in_each_fold(spark, odd_dir):
     records = labelled(load(odd_dir, "bank_contacts"), CATEGORIES + NUMBERS)
     folds = brute_force.fraction(records.id, "fold") >= 0.5
@@ -55,7 +81,8 @@ def test_models_by_branch(spark, odd_dir, any_size):
         else:
             weights = brute_force.logistic(records[NUMBERS], records.label, 0.1)
             assert [model.intercept, *model.coefficients] == pytest.approx(weights, abs=1e-8)
-            assert model.objective == pytest.approx(brute_force.objective(weights, records[NUMBERS], records.label, 0.1))
+            lowest = brute_force.objective(weights, records[NUMBERS], records.label, 0.1)
+            assert model.objective == pytest.approx(lowest)
 
 
 def test_learner_comparison(spark, sample_dir):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fitloom.plans.bank import balance, default_risk, deposit, merging, profiling, quality, training
+from fitloom.plans.bank import balance, challenger, default_risk, deposit, merging, profiling, quality, training
 from fitloom.plans.cards import fraud, payments, tuning
 from fitloom.plans.shop import spend
 
@@ -10,6 +10,7 @@ from fitloom.plans.shop import spend
 EXPECTED_ROWS = {
     balance.balance_regression_terms: (2, None),
     default_risk.arrival_forest_predictions: (0, 20),
+    default_risk.default_forest_class_report: (0, 1),
     default_risk.default_forest_grid_search: (4, 4),
     default_risk.default_forest_importances: (15, 15),
     default_risk.default_forest_trees: (0, 10),
@@ -48,3 +49,14 @@ def test_one_class(spark, one_class_dir, query):
     rows, expected = query(spark, one_class_dir).toPandas(), EXPECTED_ROWS[query][1]
     assert len(rows) > 0 if expected is None else len(rows) == expected
     assert rows.filter(regex="auc|log_loss").isna().all(axis=None)
+
+
+def test_exports_are_not_measured_without_a_model(spark, one_class_dir):
+    files = fraud.fraud_export_evaluation(spark, one_class_dir).toPandas()
+    assert files[["accuracy", "auc"]].isna().all(axis=None)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir", "one_class_dir"])
+def test_the_stored_models_are_listed_even_without_a_challenger(spark, request, tables):
+    rows = challenger.deposit_challenger_report(spark, request.getfixturevalue(tables)).collect()
+    assert [(row.challenger, row.auc) for row in rows] == [(False, None)] * 3

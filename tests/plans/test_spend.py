@@ -106,7 +106,8 @@ def test_unlabelled_predictions_are_written_once(spark, odd_dir, tmp_path):
         spend.spend_unlabelled_predictions(spark, odd_dir, target)
     written = pd.read_parquet(target.path).sort_values("member_id")
     assert list(written.member_id) == list(unlabelled.member_id)
-    assert written.prediction.to_numpy() == pytest.approx(brute_force.with_ones(unlabelled[MEASURES]) @ fit(usable(odd_dir)))
+    expected = brute_force.with_ones(unlabelled[MEASURES]) @ fit(usable(odd_dir))
+    assert written.prediction.to_numpy() == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -123,7 +124,8 @@ def test_models_by_store(spark, request, tables):
         else:
             by_name = dict(zip(varying, weights[1:]))
             assert model.coefficients == [pytest.approx(by_name[name]) if name in by_name else 0 for name in MEASURES]
-            assert [model.intercept, model.rmse] == pytest.approx([weights[0], rmse(residuals(members, weights, varying))])
+            error = rmse(residuals(members, weights, varying))
+            assert [model.intercept, model.rmse] == pytest.approx([weights[0], error])
 
 
 def test_cross_validation(spark, odd_dir):

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from fitloom.plans.bank.tables import ARRIVALS, CONTACTS, DEPOSIT_CATEGORIES, DEPOSIT_INPUTS, DEPOSIT_NUMBERS
 from fitloom.plans.shop.members import FEATURES, LABEL
-from fitloom.streaming.jobs import STATE_DEFAULTS
+from fitloom.streaming.deliveries import first_deliveries
+from fitloom.streaming.jobs import STATE_DEFAULTS, append_job
 from fitloom.streaming.retraining import DepositRetraining
 from fitloom.streaming.spend import stream_csv_spend_predictions, stream_spend_coefficients
 from tests.support import brute_force
@@ -65,6 +66,17 @@ def test_arrival_jobs(spark, odd_dir, tmp_path, configure, name):
     assert all(spark.conf.get(setting, None) is None for setting in STATE_DEFAULTS)
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    flooded = spark.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS message_id")
+    flooded.write.parquet(str(tmp_path / "feed"))
+    messages = spark.readStream.schema(flooded.schema).parquet(str(tmp_path / "feed"))
+    job = append_job(first_deliveries(messages, "message_id"), str(tmp_path / "job"))
+    query = job.start()
+    query.awaitTermination()
+    assert job.results().count() == 20_001
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 4
+
+
 def test_spend_model_is_current_after_each_batch(spark, odd_dir, tmp_path):
     feed = Feed(odd_dir, "shop_members", tmp_path)
     halfway, final = feed.run_with_stops(lambda: stream_spend_coefficients(spark, feed.data_dir, feed.folder))
@@ -74,7 +86,8 @@ def test_spend_model_is_current_after_each_batch(spark, odd_dir, tmp_path):
         weights = brute_force.least_squares(values[:, :4], values[:, 4])
         assert dict(zip(model.term, model.coefficient)) == pytest.approx(dict(zip(["intercept", *FEATURES], weights)))
         assert list(model.member_count) == [len(values)] * 5
-        assert model.rmse.to_numpy() == pytest.approx(np.std(values[:, 4] - brute_force.with_ones(values[:, :4]) @ weights))
+        residuals = values[:, 4] - brute_force.with_ones(values[:, :4]) @ weights
+        assert model.rmse.to_numpy() == pytest.approx(np.std(residuals))
 
 
 def test_each_csv_file_is_predicted_once(spark, odd_dir, tmp_path):
@@ -98,7 +111,8 @@ def test_each_batch_is_scored_by_the_model_of_what_came_before(spark, odd_dir, t
     scores = feed.run_with_stops(run)[1].toPandas().sort_values("message_id")
     records, seen = load(odd_dir, "bank_contacts"), set()
     for batch_no, half in enumerate(feed.halves):
-        known = records.drop_duplicates("id", keep="last").dropna(subset=DEPOSIT_INPUTS).query("deposit in ('yes', 'no')")
+        current = records.drop_duplicates("id", keep="last")
+        known = current.dropna(subset=DEPOSIT_INPUTS).query("deposit in ('yes', 'no')")
         features = brute_force.encode(known, DEPOSIT_CATEGORIES, DEPOSIT_NUMBERS)
         weights = brute_force.logistic(features, known.deposit == "yes", 0.01)
 
@@ -110,4 +124,5 @@ def test_each_batch_is_scored_by_the_model_of_what_came_before(spark, odd_dir, t
         assert own.probability.to_numpy() == pytest.approx(brute_force.sigmoid(margins), abs=1e-4)
 
         seen |= set(messages.message_id)
-        records = pd.concat([records, messages.sort_values(["changed_at", "message_id"])[list(records)]], ignore_index=True)
+        changes = messages.sort_values(["changed_at", "message_id"])[list(records)]
+        records = pd.concat([records, changes], ignore_index=True)

@@ -20,7 +20,8 @@ def ranked(values: Sequence[str]) -> list[str]:
 def encode(rows: pd.DataFrame, categories: Sequence[str], numbers: Sequence[str], learned_from=None) -> pd.DataFrame:
     """One named column per slot."""
     learned_from = rows if learned_from is None else learned_from
-    one_hot = {f"{name}={value}": rows[name] == value for name in categories for value in ranked(learned_from[name])[:-1]}
+    slots = [(name, value) for name in categories for value in ranked(learned_from[name])[:-1]]
+    one_hot = {f"{name}={value}": rows[name] == value for name, value in slots}
     return pd.DataFrame({**one_hot, **{name: rows[name] for name in numbers}}).astype(float)
 
 

@@ -11,7 +11,19 @@ import pyarrow.parquet as pq
 MODEL_TABLES = ("logistic_terms", "forest_nodes")
 
 # The last two are ordered differently by code point and by UTF-16 unit.
-AWKWARD_TEXTS = ["", " ", "it's", "back\\slash", "${env:HOME}", "`tick`", "a=b", "line\nbreak", "NULL", "～", "\U0001f600"]
+AWKWARD_TEXTS = [
+    "",
+    " ",
+    "it's",
+    "back\\slash",
+    "${env:HOME}",
+    "`tick`",
+    "a=b",
+    "line\nbreak",
+    "NULL",
+    "～",
+    "\U0001f600",
+]
 
 BANK_HEADER = (
     "id,age,job,marital,education,default,balance,housing,loan,contact,day,month,duration,campaign,pdays,previous,"
@@ -61,7 +73,8 @@ SHOP_HEADER = (
 )
 SHOP_FILES = [
     SHOP_HEADER,
-    f'{SHOP_HEADER}\r\n1,x, A@b.example ,"one\r\n\r\n""two"",\n2,3,4,5,6,7,8,9,10",20,"15",.35e2,4.,600\r\n\r\n2,3,,"",,,,,',
+    f'{SHOP_HEADER}\r\n1,x, A@b.example ,"one\r\n\r\n""two"",\n2,3,4,5,6,7,8,9,10",20,"15",.35e2,4.,600'
+    + '\r\n\r\n2,3,,"",,,,,',
     f"{SHOP_HEADER}\nnone,1,e,a,21,14,36,5,700\n3,1,e,a,1e999,NaN,1 ,2,3\n4,1,e,a,1,2,3,4\n5,1,e,a,1,2,3,4,5,6\n",
     f'{SHOP_HEADER}\n6,1,e,"{'long ""road"",\n' * 3000}",22,13,37,3,650\n',
 ]
@@ -123,7 +136,8 @@ def _arrivals(rows: list[dict], chance: random.Random) -> list[dict]:
     _scatter(rows, chance, list(complete)[4:], [None], 0.2)
     _scatter(rows, chance, ["job", "loan"], [*AWKWARD_TEXTS, "never seen"], 0.1)
     midnight = datetime(2025, 3, 10, tzinfo=UTC)
-    times = [midnight, midnight, midnight - timedelta(microseconds=1), datetime(1969, 12, 31, 23, 59, 59, 5, tzinfo=UTC)]
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 5, tzinfo=UTC)
+    times = [midnight, midnight, midnight - timedelta(microseconds=1), before_epoch]
     for place, changed_at in enumerate(times):
         rows.append({**complete, "message_id": place, "id": -1, "changed_at": changed_at, "age": 30 + place})
     for place in range(5):
@@ -165,7 +179,9 @@ def _lines(rows: list[dict], files: dict[int, list[str]]) -> list[dict]:
 
 
 def _shop_files(rows: list[dict], _chance: random.Random) -> list[dict]:
-    return rows + [{"file_id": place, "file_name": f"{place}.csv", "file_text": text} for place, text in enumerate(SHOP_FILES)]
+    return rows + [
+        {"file_id": place, "file_name": f"{place}.csv", "file_text": text} for place, text in enumerate(SHOP_FILES)
+    ]
 
 
 def _terms(rows: list[dict], _chance: random.Random) -> list[dict]:

@@ -30,6 +30,24 @@ def test_query_writes_to_a_catalog_table(spark, odd_dir):
     assert spark.table("previewed").count() == 5
 
 
+def test_a_load_writes_its_own_target_and_quarantine(spark, odd_dir, tmp_path):
+    cli.main(f"query bank_csv_load --data {odd_dir} --target {tmp_path}/good --quarantine {tmp_path}/bad".split())
+    assert pd.read_parquet(tmp_path / "good").id.notna().all()
+    assert "bad_id" in set(pd.read_parquet(tmp_path / "bad").reason)
+
+
+def test_a_stream_goes_on_from_its_state(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        cli.main(f"query stream_arrival_scores --data {odd_dir} --state-dir {tmp_path}".split())
+    assert pd.read_parquet(tmp_path / "table").message_id.is_unique
+
+
+def test_an_option_that_a_query_cannot_use_is_refused(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main("query card_preview --data tables --state-dir state".split())
+    assert "card_preview takes no --state-dir" in capsys.readouterr().err
+
+
 def test_job_prints_its_report_and_writes_its_rows(spark, odd_dir, tmp_path, capsys):
     cli.main(["spend-regression", "--source", f"{odd_dir}/shop_members.parquet", "--target", str(tmp_path / "rows")])
     assert printed_report(capsys)["held_out"]["row_count"] == pd.read_parquet(tmp_path / "rows").held_out.sum()
@@ -38,8 +56,9 @@ def test_job_prints_its_report_and_writes_its_rows(spark, odd_dir, tmp_path, cap
 def test_train_takes_csv_options(spark, odd_dir, tmp_path, capsys):
     load(odd_dir, "shop_members").to_csv(tmp_path / "members.csv", sep=";", index=False)
     source = f"--source {tmp_path}/members.csv --source-format csv --source-option sep ; --source-option multiLine true"
-    model = "--label yearly_amount_spent --learner linear --key member_id --drop store_id email address --test-share 0.5"
-    cli.main(f"train {source} --target {tmp_path}/scores {model}".split())
+    model = "--label yearly_amount_spent --learner linear --key member_id --drop store_id email address"
+    cli.main(f"train {source} --target {tmp_path}/scores {model} --test-share 0.5".split())
     report = printed_report(capsys)
     assert report["slot_count"] == 4
-    assert report["test_rows"] == len(pd.read_parquet(tmp_path / "scores")) == pytest.approx(report["train_rows"], rel=0.4)
+    assert report["test_rows"] == len(pd.read_parquet(tmp_path / "scores"))
+    assert report["test_rows"] == pytest.approx(report["train_rows"], rel=0.4)
