@@ -14,7 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.frames import cached
+from fitloom.frames import cached, spread
 from fitloom.functions.numbers import linear_value
 from fitloom.operators.blocks import Block, Blocks
 from fitloom.operators.encoding import FeatureEncoding
@@ -129,8 +129,8 @@ def logistic_trainer(
     ``segment`` names a column with a few integer values, such as folds, from which candidates can choose.
     """
     blocks = Blocks.of(rows, encoding, "label", segment)
-    with cached(blocks.packed):
-        yield LogisticTrainer(blocks)
+    with cached(blocks.packed), cached(spread(blocks.packed)) as packed:
+        yield LogisticTrainer(Blocks(packed, blocks.slot_count))
 
 
 def fit_logistic(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.frames import local_frame, spread
+from fitloom.frames import local_frame
 from fitloom.functions.numbers import all_present
 from fitloom.operators.encoding import FeatureEncoder
 from fitloom.operators.least_squares import fit_encoded_least_squares
@@ -13,7 +13,7 @@ BALANCE_CATEGORIES = ("job", "marital", "education", "housing", "loan")
 
 def balance_regression_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What age and each category add to the account balance, measured against a column's rarest category."""
-    complete = spread(CONTACTS.load(spark, data_dir)).where(all_present([*BALANCE_CATEGORIES, "age", "balance"]))
+    complete = CONTACTS.load(spark, data_dir).where(all_present([*BALANCE_CATEGORIES, "age", "balance"]))
     encoding = FeatureEncoder(BALANCE_CATEGORIES, ["age"]).fit(complete)
     fit = fit_encoded_least_squares(complete, encoding, "balance")
     terms = local_frame(spark, [(None, fit.intercept), *enumerate(fit.coefficients)], "slot int, coefficient double")

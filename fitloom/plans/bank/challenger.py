@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.frames import spread
 from fitloom.functions.numbers import log_loss
 from fitloom.operators.metrics import for_every_model
 from fitloom.operators.roc import roc_area
@@ -25,7 +24,7 @@ def deposit_challenger_report(spark: SparkSession, data_dir: str, target: Locati
     records, in_service = CONTACTS.load(spark, data_dir), LOGISTIC_TERMS.load(spark, data_dir).drop("term_id")
     trains = is_training("id", TRAIN_SHARE)
     new_id = (in_service.agg(F.max("model_id")).first()[0] or 0) + 1
-    challenger = write_table(as_stored_terms(fit_deposit_terms(spread(records).where(trains)), new_id), target)
+    challenger = write_table(as_stored_terms(fit_deposit_terms(records.where(trains)), new_id), target)
 
     models = StoredModels.load(in_service.unionByName(challenger), NUMBERS, TEXTS)
     margin, opened = F.col("margin"), is_yes("deposit")

@@ -35,8 +35,7 @@ MULTINOMIAL_RIDGE = Penalty(0.01)
 
 def train_default_forest(records: DataFrame) -> Forest:
     """Ten trees on the seven numbers, for whether a record is in default."""
-    with cached(default_examples(records)) as examples:
-        return Forest.train(examples, DEFAULT_NUMBERS)
+    return Forest.train(default_examples(records), DEFAULT_NUMBERS)
 
 
 def save_default_forest(records: DataFrame, target: Location) -> None:
@@ -57,13 +56,13 @@ def arrival_forest_predictions(spark: SparkSession, data_dir: str, target: Locat
     target = target or new_location(spark, "arrival-default-scores")
     require_new(spark, target)
     saved_forest = new_location(spark, "default-forest")
-    save_default_forest(spread(CONTACTS.load(spark, data_dir)), saved_forest)
+    save_default_forest(CONTACTS.load(spark, data_dir), saved_forest)
     return write_table(score_messages(ARRIVALS.load(spark, data_dir), saved_forest), target)
 
 
 def default_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's splits and leaves as rows, with the records and the defaults that reach each."""
-    records = spread(CONTACTS.load(spark, data_dir))
+    records = CONTACTS.load(spark, data_dir)
     nodes = train_default_forest(records).node_counts(default_examples(records), F.col("label") == 1)
     leaf_share = F.when(F.col("feature").isNull(), F.col("yes_share")).alias("yes_share")
     return nodes.select("tree_no", "node_no", "feature", "threshold", leaf_share, "row_count", "yes_rows")

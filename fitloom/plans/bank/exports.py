@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.frames import cached
 from fitloom.plans.bank.deposit import fit_deposit_terms
-from fitloom.plans.bank.tables import CONTACTS, CSV_LINES
+from fitloom.plans.bank.tables import CONTACTS, CSV_LINES, DEPOSIT_INPUTS
 from fitloom.sources.csv_exports import ACCEPTED, REJECTIONS, count_outcomes, infer_column_types, parse_by_header
 from fitloom.sources.tables import Location, new_location, require_new, write_table
 
@@ -42,7 +42,8 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def deposit_fit_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deposit model's terms straight from the acceptable lines of the raw exports, with no table in between."""
     accepted = _parse(spark, data_dir).where(F.col("outcome") == ACCEPTED)
-    return fit_deposit_terms(accepted).select("term", "coefficient", "odds_ratio")
+    with cached(accepted.select(*DEPOSIT_INPUTS, "deposit")) as records:
+        return fit_deposit_terms(records).select("term", "coefficient", "odds_ratio")
 
 
 def _parse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.folders import new_folder
-from fitloom.frames import local_frame, spread
+from fitloom.frames import local_frame
 from fitloom.functions.numbers import indicator, sigmoid
 from fitloom.operators.columns import inner_columns
 from fitloom.operators.encoding import FeatureEncoding
@@ -36,7 +36,7 @@ def run_fraud_tuning(spark: SparkSession, source: Location) -> JobResult:
 
     There is one row per setting. Each also shows the training ROC area of the unpenalised model, as a yardstick.
     """
-    payments = decided_payments(spread(read_table(spark, source)))
+    payments = decided_payments(read_table(spark, source))
     key, features = payments.columns[0], inner_columns(payments)
     with _fold_trainer(with_random_fold(payments, FOLDS, SEED, key), features) as trainer:
         areas, best, chosen = search_penalties(trainer, GRID, FOLDS, QUICK_ITERATIONS)
@@ -59,7 +59,7 @@ def fraud_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_fraud_holdout(spark: SparkSession, source: Location, target: Location) -> JobResult:
     """Tune and refit on the training side alone, and write the scores of the test side to a new table."""
     require_new(spark, target)
-    payments = decided_payments(spread(read_table(spark, source)))
+    payments = decided_payments(read_table(spark, source))
     key, features = payments.columns[0], inner_columns(payments)
     trains = is_training(key, TRAIN_SHARE)
     with _fold_trainer(with_random_fold(payments.where(trains), FOLDS, SEED, key), features) as trainer:
@@ -87,7 +87,7 @@ def fraud_tuned_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_grid_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every setting's converged coefficients, which show how each penalty shrinks or removes features."""
-    payments = decided_payments(spread(PAYMENTS.load(spark, data_dir)))
+    payments = decided_payments(PAYMENTS.load(spark, data_dir))
     fits = fit_logistic(payments, FeatureEncoding.of_numbers(spark, FEATURES), GRID)
     rows = [(*penalty, *term, fit.objective) for penalty, fit in zip(GRID, fits) if fit for term in fit.terms(FEATURES)]
     schema = f"{_SETTING_SCHEMA}, term string, coefficient double, odds_ratio double, objective double"
@@ -110,7 +110,7 @@ def fraud_resumable_grid_search(
     if not missing:
         return results.read()
 
-    payments = decided_payments(spread(PAYMENTS.load(spark, data_dir)))
+    payments = decided_payments(PAYMENTS.load(spark, data_dir))
     with _fold_trainer(payments.withColumn("fold", keyed_fold("payment_id", FOLDS)), FEATURES) as trainer:
         for _, same_strength in groupby(missing, key=lambda trial: trial.penalty.reg_param):
             trials = list(same_strength)
