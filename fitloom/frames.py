@@ -31,10 +31,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits. Larger inputs and streams are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+def spread(scan: DataFrame, min_splits: int = 0) -> DataFrame:
+    """Give every core an even share of a scan whose splits would leave half of them idle.
+
+    A scan with fewer than ``min_splits`` splits is shared out too. Larger inputs and streams are not shuffled.
+    """
+    if scan.isStreaming:
+        return scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    return scan.repartition(max(cores, splits)) if 2 * splits <= cores or splits < min_splits else scan
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

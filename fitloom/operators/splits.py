@@ -7,7 +7,7 @@ the copies of a record together, and stay the same when rows are added or tasks
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.hashing import portable_fraction, seeded_fraction
+from fitloom.functions.hashing import portable_fraction_below, seeded_fraction
 from fitloom.functions.sql_text import column
 
 SPLIT_SALT = "split:"
@@ -16,7 +16,7 @@ FOLD_SALT = "fold:"
 
 def is_training(key: str, train_share: float) -> Column:
     """Whether the key falls on the training side of the split that any engine can repeat."""
-    return portable_fraction(column(key), SPLIT_SALT) < train_share
+    return portable_fraction_below(column(key), SPLIT_SALT, train_share)
 
 
 def split_side(key: str, train_share: float) -> Column:
@@ -26,7 +26,8 @@ def split_side(key: str, train_share: float) -> Column:
 
 def keyed_fold(key: str, folds: int) -> Column:
     """The key's fold, from 0, independent of its side."""
-    return F.floor(portable_fraction(column(key), FOLD_SALT) * folds).cast("int")
+    reached = (~portable_fraction_below(column(key), FOLD_SALT, fold / folds) for fold in range(1, folds))
+    return sum((fold.cast("int") for fold in reached), F.lit(0))
 
 
 def with_held_out(

@@ -78,6 +78,12 @@ def search_penalties(
     return GridSearch(mean_areas, best, Candidate(grid[best], start=fits[best * folds]))
 
 
+def training_area(trainer: LogisticTrainer, fit: LogisticFit | None) -> float | None:
+    """A model's exact ROC area on all the trainer's rows, without reading them from their source again."""
+    [area] = _roc_areas(trainer.blocks, [(None, fit)])
+    return area
+
+
 def cross_validate_forests(
     rows: DataFrame, features: Sequence[str], tree_counts: Sequence[int], depths: Sequence[int], folds: int
 ) -> dict[tuple[int, int], list[FoldScore]]:
@@ -155,22 +161,23 @@ def _fit_trials(
 def _measure_trials(
     trainer: LogisticTrainer, trials: Sequence[Trial], fits: Sequence[LogisticFit | None], points: int | None = None
 ) -> list[FoldScore]:
-    models = {place: (trials[place].fold, np.array(fit.coefficients)) for place, fit in enumerate(fits) if fit}
-    measured = roc_area_of_counts(_held_out_counts(trainer.blocks, models, points), ["trial"])
-    areas = dict(measured.select("trial", "auc").collect())
+    areas = _roc_areas(trainer.blocks, [(trial.fold, fit) for trial, fit in zip(trials, fits)], points)
     sizes = {fold: moments.row_count for fold, moments in trainer.segments.items()}
-    return [FoldScore(sizes.get(trial.fold, 0), areas.get(place)) for place, trial in enumerate(trials)]
+    return [FoldScore(sizes.get(trial.fold, 0), area) for trial, area in zip(trials, areas)]
 
 
-def _held_out_counts(blocks: Blocks, models: dict[int, tuple[int, np.ndarray]], points: int | None) -> DataFrame:
-    """The counted scores of each trial's coefficients on its own fold. An intercept would not change their order."""
+def _roc_areas(
+    blocks: Blocks, fits: Sequence[tuple[int | None, LogisticFit | None]], points: int | None = None
+) -> list[float | None]:
+    """The ROC area of each fit on its fold, or on all rows if that is None. Intercepts do not change an area."""
+    models = {trial: (fold, np.array(fit.coefficients)) for trial, (fold, fit) in enumerate(fits) if fit}
 
     def score(block: Block) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         # Unlike a matrix product, this gives equal rows exactly equal scores wherever they stand in a block.
         return {
             trial: ((block.features * coefficients).sum(axis=1), block.labels == 1)
             for trial, (fold, coefficients) in models.items()
-            if fold == block.segment
+            if fold in (None, block.segment)
         }
 
     def count(task_blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
@@ -183,4 +190,6 @@ def _held_out_counts(blocks: Blocks, models: dict[int, tuple[int, np.ndarray]],
                 counts = count_scores(*map(np.concatenate, zip(*own)), points)
                 yield pa.record_batch({"trial": np.full(len(counts["score"]), trial, np.int32), **counts})
 
-    return blocks.map(count, "trial int, score double, positives bigint, negatives bigint")
+    counted = blocks.map(count, "trial int, score double, positives bigint, negatives bigint")
+    areas = dict(roc_area_of_counts(counted, ["trial"]).select("trial", "auc").collect())
+    return [areas.get(trial) for trial in range(len(fits))]

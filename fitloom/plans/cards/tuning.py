@@ -14,11 +14,10 @@ from fitloom.operators.columns import inner_columns
 from fitloom.operators.encoding import FeatureEncoding
 from fitloom.operators.logistic import QUICK_ITERATIONS, Candidate, LogisticTrainer, fit_logistic, logistic_trainer
 from fitloom.operators.newton import Penalty
-from fitloom.operators.roc import roc_area
 from fitloom.operators.splits import is_training, keyed_fold, with_random_fold
-from fitloom.operators.tuning import Trial, penalty_grid, run_trials, search_penalties
+from fitloom.operators.tuning import Trial, penalty_grid, run_trials, search_penalties, training_area
 from fitloom.plans.cards.fraud import TRAIN_SHARE
-from fitloom.plans.cards.payments import FEATURES, FRAUD, PAYMENTS, decided_payments
+from fitloom.plans.cards.payments import FEATURES, PAYMENTS, decided_payments
 from fitloom.plans.results import JobResult, reported
 from fitloom.sources.keyed_table import KeyedTable
 from fitloom.sources.tables import Location, new_location, read_table, require_new, write_table
@@ -41,7 +40,7 @@ def run_fraud_tuning(spark: SparkSession, source: Location) -> JobResult:
     with _fold_trainer(with_random_fold(payments, FOLDS, SEED, key), features) as trainer:
         areas, best, chosen = search_penalties(trainer, GRID, FOLDS, QUICK_ITERATIONS)
         plain, refit = trainer.fit([Candidate(Penalty(), start=chosen.start), chosen], QUICK_ITERATIONS)
-    train_auc = roc_area(payments, plain.margin(features), F.col("label") == FRAUD).first().auc if plain else None
+        train_auc = training_area(trainer, plain)
     settings = local_frame(
         spark,
         [(place, *penalty, areas[place], place == best, train_auc) for place, penalty in enumerate(GRID)],

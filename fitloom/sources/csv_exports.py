@@ -25,6 +25,8 @@ HEADER, EMPTY, ACCEPTED = "header", "empty_lines", "accepted"
 REJECTIONS = WRONG_WIDTH, BAD_ID, BAD_NUMBER = "wrong_width", "bad_id", "bad_number"
 # From narrowest to widest: a column gets the first type that fits all its values.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
+# A cell holds at most 2 GB, so in a table with this many splits no single file is a large share of the work.
+_EVEN_SPLITS = 64
 
 
 def parse_by_header(lines: DataFrame, columns: Mapping[str, str], aliases: Mapping[str, str], key: str) -> DataFrame:
@@ -112,7 +114,7 @@ def parse_files(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Quoted fields may span lines. A field that does not fit its type becomes null.
     """
     records = files.select("file_id", F.posexplode(split_records(F.col("file_text"))).alias("place", "record"))
-    split = _with_fields(spread(records.where(F.col("place") > 0)), F.col("record"))
+    split = _with_fields(spread(records.where(F.col("place") > 0), _EVEN_SPLITS), F.col("record"))
     typed = F.struct(*(value.alias(name) for name, value in _typed_fields("fields", columns).items()))
     parsed = split.where(F.size("fields") == len(columns)).select("file_id", _computed_once(typed).alias("record"))
     return parsed.select("file_id", "record.*")

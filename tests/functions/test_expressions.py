@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.frames import local_frame
-from fitloom.functions.hashing import portable_fraction
+from fitloom.functions.hashing import portable_fraction_below
 from fitloom.functions.numbers import all_finite, log_loss, sigmoid
 from fitloom.functions.sql_text import column, double_literal, text_literal
 from tests.support import brute_force
@@ -30,5 +30,7 @@ def test_extreme_margins_give_finite_values(spark):
 
 
 def test_portable_fraction_can_be_repeated_elsewhere(spark):
-    fractions = spark.range(-20, 20).select(portable_fraction(F.col("id"), "split:")).collect()
-    assert [row[0] for row in fractions] == list(brute_force.fraction(range(-20, 20), "split"))
+    fractions = brute_force.fraction(range(-20, 20), "split")
+    shares = [1e-12, 0.7, 1 - 1e-12, *fractions, *(math.nextafter(fraction, 1) for fraction in fractions)]
+    below = spark.range(-20, 20).select(*(portable_fraction_below(F.col("id"), "split:", share) for share in shares))
+    assert list(map(list, below.collect())) == [[fraction < share for share in shares] for fraction in fractions]

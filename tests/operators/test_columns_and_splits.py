@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.operators.columns import ColumnRoles, cast_columns, texts_of_numbers
-from fitloom.operators.splits import with_held_out, with_random_fold
+from fitloom.operators.splits import keyed_fold, with_held_out, with_random_fold
+from tests.support import brute_force
 
 
 def test_roles_follow_types_wherever_the_label_stands(spark):
@@ -44,3 +45,8 @@ def test_held_out_rows_depend_on_key_and_seed_only(spark):
 def test_equal_rows_without_a_key_are_spread_over_the_folds(spark):
     folded = with_random_fold(spark.range(9000).select(F.lit("same")), 3, seed=1)
     assert dict(folded.groupBy("fold").count().collect()) == pytest.approx({0: 3000, 1: 3000, 2: 3000}, abs=200)
+
+
+def test_any_number_of_keyed_folds_cuts_the_fraction_evenly(spark):
+    folds = [row[0] for row in spark.range(500).select(keyed_fold("id", 5)).collect()]
+    assert folds == list((brute_force.fraction(range(500), "fold") * 5).astype(int))
