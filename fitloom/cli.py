@@ -51,8 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if unknown := given.keys() - {"target", *inspect.signature(function).parameters}:
         parser.error(f"{function.__name__} takes no --{min(unknown).replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("fitloom").setLevel(logging.INFO)
-    _run(build_session(), function, given)
+    logging.getLogger("fitloom").setLevel(logging.INFO if command == "query" else logging.WARNING)
+    try:
+        _run(build_session(), function, given)
+    except FileExistsError as error:
+        parser.exit(1, f"{parser.prog}: {error}, and is never overwritten\n")
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -40,7 +40,7 @@ class LinearFit:
         row_count, means, covariances = moments
         solved = _Solution(*(part[0] for part in _solve(means[None], covariances[None])))
         unique = solved.unique and moments.deviations.all()
-        if not unique and not (any_best and row_count and np.isfinite(covariances).all()):
+        if not unique and not (any_best and row_count and np.isfinite(covariances[:-1]).all()):
             return cls(row_count, [None] * (len(means) - 1))
         freedom = row_count - len(means)
         std_errors = None
@@ -134,7 +134,7 @@ class _Solution(NamedTuple):
 
 def _solve(means: np.ndarray, covariances: np.ndarray) -> _Solution:
     """Solve a stack of normal equations on the correlation scale, leaving constant features out."""
-    finite = np.isfinite(covariances).all(axis=(1, 2)) & np.isfinite(means).all(axis=1)
+    finite = np.isfinite(covariances[:, :-1]).all(axis=(1, 2)) & np.isfinite(means).all(axis=1)
     means = np.where(finite[:, None], means, 0.0)
     covariances = np.where(finite[:, None, None], covariances, 0.0)
     among_features, with_label = covariances[:, :-1, :-1], covariances[:, :-1, -1]
@@ -150,5 +150,7 @@ def _solve(means: np.ndarray, covariances: np.ndarray) -> _Solution:
 
     coefficients = np.einsum("gij,gj->gi", inverse, with_label)
     intercept = means[:, -1] - (coefficients * means[:, :-1]).sum(axis=1)
-    unexplained = covariances[:, -1, -1] - (coefficients * with_label).sum(axis=1)
+    # The label's variance can overflow where the coefficients do not; the error is then infinite.
+    variance, explained = covariances[:, -1, -1], np.einsum("gi,gi->g", coefficients, with_label)
+    unexplained = variance - np.where(np.isfinite(variance), explained, 0.0)
     return _Solution(unique, intercept, coefficients, np.sqrt(np.maximum(unexplained, 0.0)), inverse)

@@ -87,6 +87,12 @@ class Vocabulary:
             {name: values for name, (size, values) in columns.items() if len(values) == size},
         )
 
+    def mostly_numbers(self) -> list[str]:
+        """The columns in which most rows hold a number, as when a stray ``n/a`` has made a number column text."""
+        balance = F.expr("sum(if(try_cast(category AS double) IS NULL, -frequency, frequency)) AS balance")
+        doubtful = self.entries.groupBy("column_name").agg(balance).where("balance > 0")
+        return sorted(row.column_name for row in doubtful.collect())
+
     def with_indexes(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Add the index of each column in ``outputs`` under the name given there.
 

@@ -1,5 +1,6 @@
 """Training on any table, given the label, the learner and the columns to leave out, and scoring with the result."""
 
+import logging
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -22,7 +23,9 @@ from fitloom.operators.roc import roc_area
 from fitloom.operators.splits import with_held_out
 from fitloom.operators.vocabulary import Vocabulary
 from fitloom.plans.results import JobResult, reported
-from fitloom.sources.tables import Location, read_table, read_typed_table, require_new, write_table
+from fitloom.sources.tables import Location, read_unknown_table, require_new, write_table
+
+log = logging.getLogger(__name__)
 
 CLASSIFIERS = {"logistic": quick_logistic, "forest": class_forest}
 LEARNERS = ("linear", *CLASSIFIERS)
@@ -67,12 +70,14 @@ def run_table_training(
     require_new(spark, target)
     require_new(spark, Location(model_path))
 
-    table = read_typed_table(spark, source)
+    table = read_unknown_table(spark, source)
     roles = ColumnRoles.of(table.schema, label, [*drop, key] if key else drop)
     examples = _complete_examples(table, roles, key, number_label=learner == "linear")
     with cached(with_held_out(examples, test_share, seed, _KEY if key else None, _HELD_OUT)) as rows:
         training = rows.where(~F.col(_HELD_OUT))
         encoding = FeatureEncoder(roles.categorical, roles.numeric).fit(training)
+        for name in encoding.vocabulary.mostly_numbers():
+            log.warning("%s is encoded as text but holds mostly numbers; is the nullValue option missing?", name)
         sizes = {"slot_count": encoding.slot_count, "train_rows": training.count()}
         if not all(sizes.values()):
             raise ValueError("nothing to learn from: there are no complete training rows or no features")
@@ -98,7 +103,7 @@ def run_table_scoring(
     """
     require_new(spark, target)
     encoding, *stages = PipelineModel.load(model_path).stages
-    table = cast_columns(read_table(spark, source), encoding.numeric, "double")
+    table = cast_columns(read_unknown_table(spark, source, infer_types=False), encoding.numeric, "double")
     complete = all_present(encoding.categorical) & all_finite(encoding.numeric)
     marked = table.withColumns({_KEY: column(key), _SCORED: complete})
     filled = marked.withColumns({name: F.coalesce(column(name), F.lit(0.0)) for name in encoding.numeric})

@@ -57,14 +57,17 @@ def read_table(
     return reader.load(source.path, source.format, schema)
 
 
-def read_typed_table(spark: SparkSession, source: Location) -> DataFrame:
-    """Read a table whose schema is not declared; the types of CSV columns are inferred from all their values.
+def read_unknown_table(spark: SparkSession, source: Location, infer_types: bool = True) -> DataFrame:
+    """Read a table about which nothing is declared.
 
-    Spark takes a column for text if it holds ``inf`` or ``nan`` as Python and R spell them. Such a column is
-    read as numbers here, or a model would give each of its values a slot.
+    CSV files are checked for quoted line breaks unless the ``multiLine`` option is given, and their types are
+    inferred from all values. Spark takes a column for text if it holds ``inf`` or ``nan`` as Python spells
+    them. Such a column is read as numbers here, or a model would give each of its values a slot.
     """
-    rows = read_table(spark, source, inferSchema=True)
-    return cast_columns(rows, texts_of_numbers(rows), "double") if source.format == "csv" else rows
+    if source.format != "csv" or source.catalog_name:
+        return read_table(spark, source)
+    rows = read_table(spark, source, inferSchema=infer_types, multiLine=_records_span_lines(spark, source))
+    return cast_columns(rows, texts_of_numbers(rows), "double") if infer_types else rows
 
 
 def require_new(spark: SparkSession, target: Location) -> None:
@@ -162,3 +165,13 @@ class Table:
     def _declared_name(self, header: str) -> str:
         name = re.sub(r"[\W_]+", "_", header.lower()).strip("_")
         return self.aliases.get(name, name)
+
+
+def _records_span_lines(spark: SparkSession, source: Location) -> bool:
+    """Whether any line ends inside quotes. Such files cannot be split between tasks, so it is not just assumed."""
+    options = {name.lower(): value for name, value in source.options.items()}
+    if "multiline" in options:
+        return str(options["multiline"]).lower() == "true"
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit(options.get("quote", '"'))))
+    return not spark.read.load(source.path, "text", **options).where(quotes % 2 == 1).isEmpty()

@@ -53,6 +53,11 @@ def test_a_large_offset_costs_no_precision(spark, table):
     assert line.coefficients == pytest.approx(brute_force.least_squares(table[FEATURES], table.label)[1:])
 
 
+def test_a_label_too_large_to_square_still_has_a_line(spark, table):
+    line = fit_least_squares(from_pandas(spark, table.assign(label=table.label * 1e200)), FEATURES, "label")
+    assert line.coefficients == pytest.approx(brute_force.least_squares(table[FEATURES], table.label)[1:] * 1e200)
+
+
 def test_separable_classes_and_repeated_features_still_give_a_model(spark, table):
     separable = table.assign(label=(table.a > 1.5).astype(float), c=table.a)
     [fit] = fit_logistic(from_pandas(spark, separable), FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])

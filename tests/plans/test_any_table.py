@@ -96,3 +96,10 @@ def test_a_hopeless_request_fails_before_anything_is_written(train, tmp_path, la
     with pytest.raises(ValueError, match=message):
         train(label, learner)
     assert not (tmp_path / "scores").exists()
+
+
+def test_a_number_column_that_a_stray_word_made_text_is_pointed_out(spark, invoices, tmp_path, caplog):
+    invoices.round(1).to_csv(tmp_path / "invoices.csv", index=False, na_rep="n/a")
+    source, target = Location(str(tmp_path / "invoices.csv"), "csv"), Location(str(tmp_path / "scores"))
+    run_table_training(spark, source, target, label="Total Due", learner="linear", drop=OUTCOMES, key="no")
+    assert [message.partition(" is encoded as text")[0] for message in caplog.messages] == ["Avg. Size"]

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from fitloom.frames import local_frame
 from fitloom.functions.vectors import number_vector
-from fitloom.sources.tables import Location, Table, read_table, write_table
+from fitloom.sources.tables import Location, Table, read_table, read_unknown_table, write_table
 
 PEOPLE = Table("people", {"id": "bigint", "home_town": "string", "age": "int"}, {"years": "age"}, optional=["id"])
 
@@ -39,6 +39,13 @@ def test_csv_columns_are_matched_by_name_and_bad_values_become_null(spark, tmp_p
     assert list(map(tuple, people.collect())) == [(None, "Ayr", 41), (None, None, None)]
 
 
+@pytest.mark.parametrize("address", ["1 High Street", "1 High Street\nAyr, west"])
+def test_an_unknown_csv_file_keeps_its_numbers_whether_or_not_records_span_lines(spark, tmp_path, address):
+    (tmp_path / "people.csv").write_text(f'size,address,age\n1.5,"{address}",41\n-inf,none,52\n')
+    people = read_unknown_table(spark, Location(str(tmp_path), "csv"))
+    assert list(map(tuple, people.collect())) == [(1.5, address, 41), (float("-inf"), "none", 52)]
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "people.csv").write_text("id,age\n1,41\n")
     with pytest.raises(ValueError, match="home_town"):

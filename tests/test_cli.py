@@ -48,6 +48,12 @@ def test_an_option_that_a_query_cannot_use_is_refused(capsys):
     assert "card_preview takes no --state-dir" in capsys.readouterr().err
 
 
+def test_an_existing_target_ends_the_command_with_a_message(spark, odd_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(f"query card_preview --data {odd_dir} --target {tmp_path}".split())
+    assert "already exists" in capsys.readouterr().err
+
+
 def test_job_prints_its_report_and_writes_its_rows(spark, odd_dir, tmp_path, capsys):
     cli.main(["spend-regression", "--source", f"{odd_dir}/shop_members.parquet", "--target", str(tmp_path / "rows")])
     assert printed_report(capsys)["held_out"]["row_count"] == pd.read_parquet(tmp_path / "rows").held_out.sum()
