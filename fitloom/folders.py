@@ -1,12 +1,16 @@
 """The folder that all machines of the cluster share, and listings of any Hadoop file system."""
 
-import re
+import logging
 import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from fitloom.session import is_local
+
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="fitloom-")
     if in_use is None:
@@ -29,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused path in the shared folder, for output to which the caller gave no place."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    log.info("no place was named for %s, so it goes to %s", name, path)
+    return path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

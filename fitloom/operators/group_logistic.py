@@ -18,6 +18,7 @@ from fitloom.functions.sql_text import quote_name
 from fitloom.operators.lookup import join_lookup
 from fitloom.operators.matrices import columns_as_matrix, lists_as_matrix, matrix_as_lists, run_starts, whole_runs
 from fitloom.operators.newton import MAX_ITERATIONS, Penalty, Searches, design_matrix, loss_sums
+from fitloom.session import fixed_partition_count
 from fitloom.settings import ROWS_PER_TASK
 
 _MODEL_SCHEMA = "row_count bigint, intercept double, coefficients array<double>, objective double"
@@ -53,8 +54,7 @@ def _fit_within_tasks(rows: DataFrame, group: str, features: Sequence[str], pena
             yield _model_batch(batch.select([group]).take(starts), searches)
 
     # A fixed number keeps Spark from merging small partitions, which take long to fit for their size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(tasks, group).sortWithinPartitions(group)
+    ordered = rows.repartition(fixed_partition_count(rows.sparkSession), group).sortWithinPartitions(group)
     return ordered.mapInArrow(fit, _keyed_schema(rows, group, _MODEL_SCHEMA))
 
 

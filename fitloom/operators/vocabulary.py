@@ -107,10 +107,10 @@ class Vocabulary:
         return rows.withColumns(inline)
 
     def _join_index(self, rows: DataFrame, name: str, output: str) -> DataFrame:
-        entries = self.entries.where(F.col("column_name") == name).withColumnRenamed("category", "_category")
-        lookup = entries.select("_category", F.col("category_index").alias("_index"))
-        counts = entries.select("_category", F.col("frequency").alias("count"))
-        joined = join_lookup(rows.withColumn("_category", column(name).cast("string")), lookup, "_category", counts)
+        lookup = self.entries.where(F.col("column_name") == name).selectExpr(
+            "category AS _category", "category_index AS _index"
+        )
+        joined = join_lookup(rows.withColumn("_category", column(name).cast("string")), lookup, "_category")
         return joined.withColumn(output, F.col("_index")).drop("_category", "_index")
 
 

@@ -36,13 +36,13 @@ def latest_default_risk_job(messages: DataFrame, forest: Forest, folder: str) ->
 
 def daily_accuracy_job(messages: DataFrame, models: StoredModels, folder: str) -> StreamJob:
     """Keep each model's accuracy by the UTC day of the change. A late outcome updates its own day."""
-    judged = models.with_margin_columns(with_known_deposit(messages)).select(
+    outcomes = models.with_margin_columns(with_known_deposit(messages)).select(
         "message_id",
         F.expr("date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))").alias("changed_on"),
         is_yes("deposit").alias("opened"),
         *models.margin_columns,
     )
-    scored = models.by_model(first_deliveries(judged, "message_id"))
+    scored = models.by_model(first_deliveries(outcomes, "message_id"))
     daily = accuracy_metrics(scored, (F.col("margin") > 0) == F.col("opened"), ["model_id", "changed_on"])
     named = daily.drop("error_rate").withColumnsRenamed({"row_count": "message_count", "right_rows": "right_count"})
     return upsert_job(named, folder, ["model_id", "changed_on"], ["message_count"])

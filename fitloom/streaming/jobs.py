@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fitloom.session import SHUFFLE_PARTITIONS, fixed_partition_count
 from fitloom.sources.keyed_table import KeyedTable
 
 # Messages may be repeated after any delay, so their ids are never forgotten. That state belongs on disk.
@@ -61,9 +62,10 @@ def table_path(folder: str) -> str:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session leaves open. A query copies its settings as it starts."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: fixed_partition_count(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from fitloom.plans.bank.tables import ARRIVALS, CONTACTS, DEPOSIT_CATEGORIES, DEPOSIT_INPUTS, DEPOSIT_NUMBERS
+from fitloom.plans.bank.tables import DEPOSIT_CATEGORIES, DEPOSIT_INPUTS, DEPOSIT_NUMBERS
 from fitloom.plans.shop.members import FEATURES, LABEL
 from fitloom.streaming.deliveries import first_deliveries
 from fitloom.streaming.jobs import STATE_DEFAULTS, append_job
-from fitloom.streaming.retraining import DepositRetraining
+from fitloom.streaming.retraining import stream_deposit_retraining
 from fitloom.streaming.spend import stream_csv_spend_predictions, stream_spend_coefficients
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, function_beside, load, stated_in_sql
@@ -103,12 +103,8 @@ def test_each_csv_file_is_predicted_once(spark, odd_dir, tmp_path):
 
 def test_each_batch_is_scored_by_the_model_of_what_came_before(spark, odd_dir, tmp_path):
     feed = Feed(odd_dir, "bank_arrivals", tmp_path)
-
-    def run() -> DataFrame:
-        retraining = DepositRetraining(spark, feed.folder)
-        return retraining.job(CONTACTS.load(spark, odd_dir), ARRIVALS.stream(spark, feed.data_dir)).catch_up()
-
-    scores = feed.run_with_stops(run)[1].toPandas().sort_values("message_id")
+    _, final = feed.run_with_stops(lambda: stream_deposit_retraining(spark, feed.data_dir, feed.folder))
+    scores = final.toPandas().sort_values("message_id")
     records, seen = load(odd_dir, "bank_contacts"), set()
     for batch_no, half in enumerate(feed.halves):
         current = records.drop_duplicates("id", keep="last")

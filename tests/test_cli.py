@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from fitloom import cli
-from tests.support.compare import SQL_FILES, load
+from tests.support.compare import PACKAGE, SQL_FILES, load
 
 
 def printed_report(capsys) -> dict:
@@ -25,6 +25,11 @@ def test_list_names_the_reports(capsys):
     assert "stored_default_forest" not in names
 
 
+def test_the_guide_describes_every_query():
+    guide = (PACKAGE.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in cli.find_queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_query_writes_to_a_catalog_table(spark, odd_dir):
     cli.main(["query", "card_preview", "--data", odd_dir, "--target-table", "previewed"])
     assert spark.table("previewed").count() == 5

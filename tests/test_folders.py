@@ -5,6 +5,7 @@ from pyspark import StorageLevel
 
 from fitloom.folders import SHARED_FOLDER_SETTING, new_folder, shared_folder
 from fitloom.frames import cached, local_frame, spread
+from fitloom.session import SHUFFLE_PARTITIONS, fixed_partition_count
 
 
 def session_without_setting(master: str, chosen: list[str]) -> SimpleNamespace:
@@ -43,6 +44,13 @@ def test_an_input_with_enough_splits_is_not_shuffled(spark):
     assert spread(wide) is wide
 
 
+def test_a_local_session_gets_a_partition_per_core_unless_it_names_a_number(spark, configure):
+    configure(SHUFFLE_PARTITIONS, 200)
+    assert fixed_partition_count(spark) == 200
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    assert fixed_partition_count(spark) == spark.sparkContext.defaultParallelism
+
+
 def test_local_frame_takes_nulls_and_no_rows(spark):
     schema = "name string, values array<double>"
     assert list(map(tuple, local_frame(spark, [(None, None)], schema).collect())) == [(None, None)]
