@@ -106,7 +106,9 @@ def run_table_scoring(
     table = cast_columns(read_unknown_table(spark, source, infer_types=False), encoding.numeric, "double")
     complete = all_present(encoding.categorical) & all_finite(encoding.numeric)
     marked = table.withColumns({_KEY: column(key), _SCORED: complete})
-    filled = marked.withColumns({name: F.coalesce(column(name), F.lit(0.0)) for name in encoding.numeric})
+    # Incomplete rows pass through the model as zeros, which keeps this to one scan; their scores are masked.
+    numbers = {name: F.when(F.col(_SCORED), column(name)).otherwise(0.0) for name in encoding.numeric}
+    filled = marked.withColumns(numbers)
     scored = PipelineModel(stages).transform(encoding.transform(filled).select(_KEY, _SCORED, "features"))
     outputs = [name for name in ("probability", "prediction", "predicted_class") if name in scored.columns]
     masked = (F.when(F.col(_SCORED), F.col(name)).alias(name) for name in outputs)

@@ -76,6 +76,17 @@ def test_a_saved_pipeline_scores_every_complete_row(spark, train, invoices, tmp_
         assert (scores.predicted_class.to_numpy() == invoices[label].astype(str)).mean() > 0.85
 
 
+def test_unusable_features_are_flagged_and_unseen_categories_scored(spark, train, tmp_path):
+    train("grade", "logistic", key="no", model_path=str(tmp_path / "model"))
+    # The faulty values are made up for the test.
+    lines = ["1,nan,a,1,x", "2,inf,a,-inf,x", "3,n/a,a,1,x", "4,1,,1,x", "5,1,never seen,1,x"]
+    (tmp_path / "new.csv").write_text("\n".join(["no,Avg. Size,label,features,held_out", *lines]))
+    source, target = Location(str(tmp_path / "new.csv"), "csv"), Location(str(tmp_path / "new-scores"))
+    scores = run_table_scoring(spark, source, target, model_path=str(tmp_path / "model"), key="no").rows
+    outcomes = [(row.scored, row.probability is None) for row in scores.orderBy("row_key").collect()]
+    assert outcomes == [(False, True)] * 4 + [(True, False)]
+
+
 def test_forest_with_three_classes_and_no_key(train):
     result = train("grade", "forest", drop=[*OUTCOMES, "no"])
     scores = result.rows.toPandas()
