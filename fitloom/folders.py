@@ -44,6 +44,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same in every process."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, path)
