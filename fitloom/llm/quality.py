@@ -134,7 +134,8 @@ def _comparison(histogram: Column, usual: Column, max_distance: float) -> Column
 
 
 def _shares(counts: Column) -> Column:
-    return bind(array_sum(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
+    total = array_sum(counts, "double")
+    return bind(total, lambda known: F.transform(counts, lambda count: F.try_divide(count, known)))
 
 
 def _pooled(references: DataFrame) -> Column:
