@@ -56,6 +56,8 @@ class WordCache:
         """Each text's token ids."""
         data, offsets = flat_bytes(texts)
         is_cut = self._cuts(data)
+        # The byte after a text's last one belongs to the next text, and says nothing about a cut.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = string_array(data, cuts).dictionary_encode()
