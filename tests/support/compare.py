@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 import fitloom
 
 PACKAGE = Path(fitloom.__file__).parent
-SQL_FILES = {path.stem: path for path in sorted(PACKAGE.rglob("*.sql"))}
+SQL_FILES = {path.stem: path for part in ("plans", "streaming") for path in sorted((PACKAGE / part).rglob("*.sql"))}
 
 
 def load(data_dir: str, table: str) -> pd.DataFrame:
