@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from fitloom.llm.arrays import derive_from_text, even_pieces, flat_bytes, flat_values, list_array, offsets_of
 from fitloom.llm.pair_index import Merges, apply_merges
-from fitloom.llm.word_cache import LOOKUP_BYTES, WordCache
+from fitloom.llm.word_cache import LOOKUP_BYTES, WordCache, share_encoder
 
 # New words are merged about this many bytes at a time, which bounds the size of the pair index.
 INDEX_BYTES = 2**20
@@ -84,14 +84,14 @@ class BytePairCodec:
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each row's ``doc_id`` and ``ids``, in the order of the rows. A null or empty text has no ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share_encoder(docs.sparkSession, codec)
     texts = docs.select("doc_id", "text")
     return derive_from_text(texts, lambda piece: [shared.value.encode(piece)], "ids array<int>", LOOKUP_BYTES)
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each row's ``doc_id`` and the ``text`` of its ``ids``. A null or empty list gives an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(codec)
+    shared = share_encoder(encoded.sparkSession, codec)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -109,7 +109,7 @@ def round_trip_digests(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     Returns ``doc_id``, ``n_tokens``, ``ids_sha256`` (of the ids as little-endian 32-bit integers) and
     ``decoded_sha256`` (of the decoded text in UTF-8).
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = share_encoder(docs.sparkSession, codec)
 
     def digests(texts: pa.Array) -> list:
         encoded = shared.value.encode(texts)

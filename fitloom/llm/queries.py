@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from fitloom.folders import new_folder
 from fitloom.llm.bpe import BytePairCodec, round_trip_digests
 from fitloom.llm.documents import DOCUMENTS, load_documents
+from fitloom.llm.jaccard_join import jaccard_groups
+from fitloom.llm.language_id import fit_languages, identify_languages
+from fitloom.llm.line_dedup import deduplicate_lines
 from fitloom.llm.mixing import plan_mix, rotating_curriculum
 from fitloom.llm.quality import fit_references, judge_quality
+from fitloom.llm.suffix_dedup import index_in_batches, remove_repeats
 from fitloom.llm.token_shards import TextEncoder, audit_token_shards, write_token_shards
 from fitloom.llm.word_cache import read_tokenizer
 
@@ -43,3 +47,33 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its distances from what is usual in its language, and whether it is kept."""
     docs = load_documents(spark, data_dir)
     return judge_quality(docs, fit_references(docs)).select("document.doc_id", "*").drop("document")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, its group at a similarity of 0.8, and its number of links."""
+    return jaccard_groups(load_documents(spark, data_dir))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that nearly repeat an earlier one, and how many those were."""
+    return deduplicate_lines(load_documents(spark, data_dir)).select("document.doc_id", "n_lines", "n_removed", "text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bytes of each document lie in 100-byte strings that occur earlier, and a digest of the others."""
+    docs = DOCUMENTS.load(spark, data_dir)
+    return remove_repeats(docs, index_in_batches(docs)).select(
+        "document.doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that has not seen the fifth of the documents that is held out."""
+    docs = load_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -26,7 +26,7 @@ from fitloom.llm.documents import keyed_texts
 from fitloom.llm.ordering import with_totals_before
 from fitloom.llm.plane_file import PlaneReader, PlaneWriter
 from fitloom.llm.scratch import short_lived_shuffles
-from fitloom.llm.word_cache import LOOKUP_BYTES, WordCache
+from fitloom.llm.word_cache import LOOKUP_BYTES, WordCache, share_encoder
 from fitloom.session import fixed_partition_count
 from fitloom.sources.tables import Location, require_new
 
@@ -99,7 +99,7 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     require_new(spark, Location(folder))
-    shard_folder, shared = qualified_path(spark, f"{folder}/shards"), spark.sparkContext.broadcast(encoder)
+    shard_folder, shared = qualified_path(spark, f"{folder}/shards"), share_encoder(spark, encoder)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
         for batch in filter(len, batches):

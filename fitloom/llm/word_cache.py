@@ -1,6 +1,7 @@
 """Tokenizing each distinct word once. Most words of a corpus have been seen before, so this saves most of the work."""
 
 import os
+import pickle
 import string
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -8,6 +9,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 from fitloom.llm.arrays import flat_bytes, flat_values, is_space, list_array, string_array
 
@@ -34,6 +37,11 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return path.read_text(encoding="utf-8")
 
 
+def share_encoder(spark: SparkSession, encoder: object) -> Broadcast:
+    """Broadcast an encoder together with its code. Each Python worker keeps one copy, and so its cached words."""
+    return spark.sparkContext.broadcast(_WithCode(encoder))
+
+
 class WordCache:
     """Encodes texts word by word, for tokenizers that always split where it cuts.
 
@@ -90,5 +98,15 @@ class WordCache:
         return ids
 
 
+class _WithCode:
+    """Unpickles as the given value, even where this package is not installed."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def _byte_set(members: Iterable[int]) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
