@@ -34,11 +34,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame, min_splits: int = 0) -> DataFrame:
     """Give every core an even share of a scan whose splits would leave half of them idle.
 
-    A scan with fewer than ``min_splits`` splits is shared out too. Larger inputs and streams are not shuffled.
+    A scan with fewer than ``min_splits`` splits is shared out too, and so is a stream, whose splits are not known
+    beforehand. Larger inputs are not shuffled.
     """
-    if scan.isStreaming:
-        return scan
-    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = 0 if scan.isStreaming else scan.rdd.getNumPartitions()
     return scan.repartition(max(cores, splits)) if 2 * splits <= cores or splits < min_splits else scan
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from fitloom.frames import materialize
 from fitloom.functions.sql_text import column
@@ -10,6 +10,7 @@ from fitloom.settings import BROADCAST_BYTES
 
 # A key is hot if it holds more than one in this many rows, so there are fewer hot keys than this.
 HOT_KEYS = 10_000
+STREAM_LANES = 16
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFrame | None = None) -> DataFrame:
@@ -21,9 +22,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFr
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
-    if rows.isStreaming:
-        # A stream cannot be counted beforehand, but the size of its batches bounds every key.
-        return rows.join(lookup, key, "left")
+    if rows.isStreaming and key_counts is None:
+        # A stream cannot be counted beforehand, so every key is split into lanes and the lookup copied to each.
+        lanes = lookup.withColumn("_lane", F.explode(F.lit(list(range(STREAM_LANES)))))
+        return rows.withColumn("_lane", F.spark_partition_id() % STREAM_LANES).join(lanes, [key, "_lane"], "left").drop("_lane")
 
     counts = materialize(rows.groupBy(key).count() if key_counts is None else key_counts)
     total = counts.agg(F.sum("count")).first()[0] or 0
@@ -46,7 +48,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[item.name], item.dataType) for item in data_type), F.lit(16))
+    if isinstance(data_type, (StringType, BinaryType)):
         payload = F.octet_length(value)
     elif isinstance(data_type, (ArrayType, MapType)):
         payload = F.size(value) * 16 + F.octet_length(value.cast("string"))

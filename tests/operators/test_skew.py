@@ -6,6 +6,7 @@ from fitloom import settings
 from fitloom.operators import lookup
 from fitloom.operators.lookup import join_lookup
 from fitloom.operators.ranking import latest_per_key, number_rows, top_per_group
+from fitloom.sources.csv_exports import parse_files
 from tests.support.compare import physical_plan
 
 
@@ -60,3 +61,23 @@ def test_latest_row_wins_and_flags_stay(spark):
     )
     latest = latest_per_key(rows.toDF("key", "version", "value", "flag"), ["key"], ["version"], ["flag"])
     assert sorted(map(tuple, latest.collect())) == [(1, 2, None, True), (2, None, "only", False)]
+
+
+def tasks_of_stream(stream, folder) -> int:
+    """How many tasks produce the rows of a stream."""
+    writer = stream.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+    writer.start(str(folder / "out"), "parquet", checkpointLocation=str(folder / "progress")).awaitTermination()
+    return stream.sparkSession.read.parquet(str(folder / "out")).select("task").distinct().count()
+
+
+def test_a_streams_hot_key_meets_a_large_lookup_in_several_tasks(spark, as_if_huge, tmp_path):
+    spark.range(800, numPartitions=8).selectExpr("1L AS key").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("key long").parquet(str(tmp_path / "in"))
+    assert tasks_of_stream(join_lookup(stream, spark.range(9).selectExpr("id AS key", "-id AS value"), "key"), tmp_path) > 1
+    assert spark.read.parquet(str(tmp_path / "out")).groupBy("value").count().collect() == [(-1, 800)]
+
+
+def test_a_streams_one_giant_file_is_parsed_by_several_tasks(spark, tmp_path):
+    spark.sql("SELECT 1L AS file_id, repeat('7\\n', 5000) AS file_text").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("file_id long, file_text string").parquet(str(tmp_path / "in"))
+    assert tasks_of_stream(parse_files(stream, {"number": "int"}), tmp_path) > 1
