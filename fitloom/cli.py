@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom import plans, streaming
-from fitloom.plans.any_table import LEARNERS, run_table_scoring, run_table_training
+from fitloom.operators.learners import LEARNERS
+from fitloom.plans.any_table import run_table_scoring, run_table_training
 from fitloom.plans.bank.features import run_bank_features
 from fitloom.plans.bank.training import run_default_forest_mixed, run_default_forest_numeric, run_deposit_logistic
 from fitloom.plans.cards.fraud import run_fraud_forest
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     function = find_queries()[options.pop("name")] if command == "query" else JOBS[command]
+    if options.get("settings"):
+        options["settings"] = {name: list(map(json.loads, values)) for name, *values in options["settings"]}
     locations = {role: _pop_location(options, role) for role in ("source", "target")}
     given = {name: value for name, value in {**options, **locations}.items() if value is not None}
     if unknown := given.keys() - {"target", *inspect.signature(function).parameters}:
@@ -96,6 +99,16 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--learner", required=True, choices=LEARNERS)
     train.add_argument("--drop", nargs="+", metavar="COLUMN", help="columns to keep out of the model")
     train.add_argument("--key", metavar="COLUMN", help="column that names a row and decides its side")
+    train.add_argument(
+        "--set",
+        dest="settings",
+        nargs="+",
+        action="append",
+        metavar=("NAME", "VALUE"),
+        help="a setting of the learner and its value, or several values to choose from by cross-validation",
+    )
+    train.add_argument("--folds", type=int, help="folds of the cross-validation; default: 2")
+    train.add_argument("--max-classes", type=int, metavar="COUNT", help="most values of the label; default: 100")
     train.add_argument("--test-share", type=float, metavar="SHARE", help="share of rows held out; default: 0.3")
     train.add_argument("--seed", type=int, help="seed of the split; default: 1")
     train.add_argument("--model-path", metavar="PATH", help="where to save the fitted pipeline")
@@ -108,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=find_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--data", dest="data_dir", required=True, metavar="PATH", help="folder of <table>.parquet")
     query.add_argument("--state-dir", metavar="PATH", help="where a stream, merge or search keeps its progress")
+    query.add_argument("--model-path", metavar="PATH", help="where a query saves the model that it trains")
     query.add_argument("--quarantine", type=Location, metavar="PATH", help="where a load puts rejected lines")
     _add_location(query, "target", required=False)
 

@@ -82,7 +82,7 @@ class FeatureEncoding(Model, MLWritable, MLReadable):
         """Add a column per named model: a weight for each slot and, last, an intercept. No vector is built."""
         return self._with_columns(rows, {name: F.expr(self._linear_sql(weights)) for name, weights in models.items()})
 
-    def with_sparse_entries(self, rows: DataFrame) -> DataFrame:
+    def with_sparse_entries(self, rows: DataFrame, slots: str = "slots", slot_values: str = "slot_values") -> DataFrame:
         """Add the non-zero entries as ``slots``, rising, and ``slot_values``. The cost ignores the width."""
         entries = [
             (f"{index} < {len(self.spans[name])}", f"{self.spans[name].start} + {index}", "1D")
@@ -91,9 +91,9 @@ class FeatureEncoding(Model, MLWritable, MLReadable):
             (f"{quote_name(name)} != 0", f"{self.spans[name].start}", f"double({quote_name(name)})")
             for name in self.numeric
         ]
-        slots = ", ".join(f"if({filled}, array({slot}), array())" for filled, slot, _ in entries)
+        places = ", ".join(f"if({filled}, array({slot}), array())" for filled, slot, _ in entries)
         values = ", ".join(f"if({filled}, array({value}), array())" for filled, _, value in entries)
-        added = {"slots": F.expr(f"concat({slots})"), "slot_values": F.expr(f"concat({values})")}
+        added = {slots: F.expr(f"concat({places})"), slot_values: F.expr(f"concat({values})")}
         return self._with_columns(rows, added)
 
     def slots(self) -> DataFrame:

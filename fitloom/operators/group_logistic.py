@@ -17,7 +17,7 @@ from fitloom.frames import cached, materialize
 from fitloom.functions.sql_text import quote_name
 from fitloom.operators.lookup import join_lookup
 from fitloom.operators.matrices import columns_as_matrix, lists_as_matrix, matrix_as_lists, run_starts, whole_runs
-from fitloom.operators.newton import MAX_ITERATIONS, Penalty, Searches, design_matrix, loss_sums
+from fitloom.operators.newton import Penalty, Searches, design_matrix, loss_sums, passes
 from fitloom.session import fixed_partition_count
 from fitloom.settings import ROWS_PER_TASK
 
@@ -69,7 +69,7 @@ def _search(values: np.ndarray, labels: np.ndarray, starts: np.ndarray, penalty:
 
     design = design_matrix(values, searches.centre.repeat(counts, axis=0))
     groups = list(zip(np.split(design, starts[1:]), np.split(labels, starts[1:])))
-    for _ in range(MAX_ITERATIONS):
+    for _ in passes():
         if searches.done.all():
             break
         weights = searches.trial_weights()
@@ -99,7 +99,7 @@ def _fit_across_tasks(
     schema = _keyed_schema(rows, group, _SEARCH_SCHEMA)
     with cached(rows) as rows:
         searches = materialize(_group_totals(rows, group, features).mapInArrow(start, schema))
-        for _ in range(MAX_ITERATIONS):
+        for _ in passes():
             weights = F.zip_with("trial", "scale", lambda trial, scale: trial * scale)
             trials = searches.where(~F.col("done")).select(group, "centre", weights.alias("weights"))
             if trials.isEmpty():

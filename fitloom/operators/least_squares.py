@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from fitloom.operators.blocks import Blocks
 from fitloom.operators.encoding import FeatureEncoding
 from fitloom.operators.matrices import lists_as_matrix, matrix_as_lists
 from fitloom.operators.moments import Moments, aggregate_moments
+from fitloom.operators.sparse_sums import SparseRows
 
 # Features count as dependent below this eigenvalue of their correlations; rounding alone gives about 1e-15.
 DEPENDENCE_LIMIT = 1e-11
@@ -79,18 +79,9 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str, any_
 
 
 def fit_encoded_least_squares(rows: DataFrame, encoding: FeatureEncoding, label: str) -> LinearFit:
-    """Fit the slots of an encoding, with an intercept.
-
-    The covariances of a very wide encoding would not fit in a task. MLlib's iterative solver then works on
-    sparse vectors, and gives one of the best fits if there are several.
-    """
+    """Fit the slots of an encoding, with an intercept. At any width, a fit that is not unique is not given."""
     if encoding.is_wide:
-        solver = LinearRegression(featuresCol=encoding.output, labelCol=label, solver="l-bfgs", maxIter=1000, tol=1e-12)
-        model = solver.fit(encoding.transform(rows))
-        summary = model.summary
-        return LinearFit(
-            summary.numInstances, model.coefficients.toArray().tolist(), model.intercept, summary.rootMeanSquaredError
-        )
+        return _fit_sparse(SparseRows.of(rows, encoding, label))
     parts = Blocks.of(rows, encoding, label).moments().values()
     return LinearFit.of(Moments.of_parts(parts, encoding.slot_count + 1))
 
@@ -124,6 +115,34 @@ def fit_least_squares_by_group(
     return aggregate_moments(rows, features, label, [group]).mapInArrow(solve_groups, schema)
 
 
+def _fit_sparse(rows: SparseRows) -> LinearFit:
+    """The slots of the widest column never meet, so they are eliminated first and leave a small system to solve."""
+    encoding, (row_count, means, deviations) = rows.encoding, rows.summary
+    size, label_mean = encoding.slot_count + 1, means[-1]
+
+    def squared_error_terms(_: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        return (labels - label_mean) ** 2, labels - label_mean, np.ones(len(labels))
+
+    squares, with_label, products = rows.sums(means[:-1], np.zeros(size), squared_error_terms)
+    lengths = np.sqrt(products.diagonal())
+    if not (lengths.all() and deviations[:-1].all()):
+        return LinearFit(row_count, [None] * encoding.slot_count)
+    widest = np.array(max((encoding.spans[name] for name in encoding.categorical), key=len, default=()), int)
+    others = np.setdiff1d(np.arange(size), widest)
+    cosines, with_label = products.dense_columns(others) / np.outer(lengths, lengths[others]), with_label / lengths
+    remaining = cosines[others] - cosines[widest].T @ cosines[widest]
+    if np.linalg.eigvalsh(remaining)[0] <= DEPENDENCE_LIMIT:
+        return LinearFit(row_count, [None] * encoding.slot_count)
+
+    weights = np.zeros(size)
+    weights[others] = np.linalg.solve(remaining, with_label[others] - cosines[widest].T @ with_label[widest])
+    weights[widest] = with_label[widest] - cosines[widest] @ weights[others]
+    rmse = np.sqrt(max(squares - weights @ with_label, 0.0) / row_count)
+    weights /= lengths
+    intercept = weights[-1] + label_mean - weights[size - len(means) : -1] @ means[:-1]
+    return LinearFit(row_count, weights[:-1].tolist(), float(intercept), float(rmse))
+
+
 class _Solution(NamedTuple):
     unique: np.ndarray
     intercept: np.ndarray

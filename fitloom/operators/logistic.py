@@ -1,10 +1,9 @@
-"""Logistic regression: several models in shared passes, or one model of any width through MLlib."""
+"""Logistic regression: binary models of any width by Newton steps, and multinomial ones through MLlib."""
 
-import logging
 import math
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 from typing import NamedTuple
 
@@ -15,35 +14,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.frames import cached, spread
-from fitloom.functions.numbers import linear_value
+from fitloom.functions.numbers import linear_value, log_loss
+from fitloom.functions.sql_text import column
 from fitloom.operators.blocks import Block, Blocks
 from fitloom.operators.encoding import FeatureEncoding
+from fitloom.operators.hessians import SparseHessian
 from fitloom.operators.moments import Moments
 from fitloom.operators.newton import (
-    MAX_ITERATIONS,
+    TOLERANCE,
     Penalty,
     Searches,
     constant_loss_sums,
     design_matrix,
+    log_loss_terms,
     loss_sums,
+    passes,
     sums_length,
 )
-
-log = logging.getLogger(__name__)
+from fitloom.operators.sparse_sums import SparseRows
 
 # The budget of the quick fits that the training jobs use.
 QUICK_ITERATIONS = 10
+# A multinomial fit that has not converged after this many iterations is an error.
+MULTINOMIAL_ITERATIONS = 10_000
+# A value is a far outlier at this many times the geometric mean size of its feature.
+FAR_OUTLIER = 10_000
 
 
 @dataclass(frozen=True)
 class LogisticFit:
-    """A binary model in its features' own units, with their sample standard deviations."""
+    """A binary model in its features' own units, with their sample standard deviations.
+
+    ``history`` holds the objective at the start and after each iteration.
+    """
 
     row_count: int
     intercept: float
     coefficients: Sequence[float]
     deviations: Sequence[float]
-    objective: float
+    history: Sequence[float]
+
+    @property
+    def objective(self) -> float:
+        return self.history[-1]
 
     @property
     def weights(self) -> list[float]:
@@ -84,19 +97,13 @@ class LogisticTrainer:
     def fit(self, candidates: Sequence[Candidate], max_iterations: int | None = None) -> list[LogisticFit | None]:
         """Run to convergence, or for ``max_iterations``. A candidate whose rows lack a class gives None."""
         moments = [self._moments_of(candidate) for candidate in candidates]
-        searches = _start_searches(candidates, moments)
-        for _ in range(max_iterations or MAX_ITERATIONS):
-            if searches.done.all():
-                break
-            searches.advance(self._shared_pass(candidates, searches))
-        if max_iterations is None and not searches.done.all():
-            log.warning("%d logistic fits did not converge", len(searches.open_models()))
-
-        intercepts, coefficients = searches.models()
         deviations = np.array([own.deviations for own in moments])
-        fields = (searches.row_count, intercepts, coefficients, deviations, searches.objective)
-        fits = map(LogisticFit, *(values.tolist() for values in fields))
-        return [fit if solvable else None for fit, solvable in zip(fits, searches.solvable)]
+        searches = _start_searches(candidates, moments)
+
+        def advance() -> np.ndarray:
+            return searches.advance(self._shared_pass(candidates, searches))
+
+        return _finish(searches, advance, deviations, max_iterations)
 
     def _moments_of(self, candidate: Candidate) -> Moments:
         own = (moments for segment, moments in self.segments.items() if candidate.uses(segment))
@@ -122,54 +129,66 @@ class LogisticTrainer:
 
 @contextmanager
 def logistic_trainer(
-    rows: DataFrame, encoding: FeatureEncoding, segment: str | None = None
+    rows: DataFrame, encoding: FeatureEncoding, segment: str | None = None, label: str = "label"
 ) -> Iterator[LogisticTrainer]:
     """A trainer that reads the rows once and keeps them cached. They have a 0/1 ``label`` and finite numbers.
 
     ``segment`` names a column with a few integer values, such as folds, from which candidates can choose.
     """
-    blocks = Blocks.of(rows, encoding, "label", segment)
+    blocks = Blocks.of(rows, encoding, label, segment)
     with cached(blocks.packed), cached(spread(blocks.packed)) as packed:
         yield LogisticTrainer(Blocks(packed, blocks.slot_count))
 
 
 def fit_logistic(
-    rows: DataFrame, encoding: FeatureEncoding, penalties: Sequence[Penalty], max_iterations: int | None = None
+    rows: DataFrame,
+    encoding: FeatureEncoding,
+    penalties: Sequence[Penalty],
+    max_iterations: int | None = None,
+    label: str = "label",
 ) -> list[LogisticFit | None]:
     """One model of a 0/1 ``label`` per penalty, or None for each if a class is missing.
 
-    The Hessian of a very wide encoding would not fit in a task, so MLlib then fits sparse vectors.
-    """
-    if not encoding.is_wide:
-        with logistic_trainer(rows, encoding) as trainer:
-            return trainer.fit([Candidate(penalty) for penalty in penalties], max_iterations)
-    with cached(encoding.transform(rows).select("features", "label")) as examples:
-        fits = [fit_vector_logistic(examples, mllib_logistic(penalty, max_iterations)) for penalty in penalties]
-    return [fit[0] if fit else None for fit in fits]
-
-
-def quick_logistic() -> LogisticRegression:
-    """An unpenalised learner with an intercept that stops after ten iterations."""
-    return LogisticRegression(maxIter=QUICK_ITERATIONS)
-
-
-def mllib_logistic(penalty: Penalty, max_iterations: int | None = None, family: str = "binomial") -> LogisticRegression:
-    """A learner that, unless stopped earlier, goes on until its coefficients can be read to about six digits."""
-    return LogisticRegression(
-        regParam=penalty.reg_param,
-        fitIntercept=penalty.fit_intercept,
-        elasticNetParam=penalty.elastic_net,
-        family=family,
-        maxIter=max_iterations or 1000,
-        tol=1e-12,
-    )
-
+    The steps are the same at any width. Only their sums are kept sparse where the Hessian would not fit in a task.
 
-def fit_vector_logistic(examples: DataFrame, learner: LogisticRegression) -> list[LogisticFit]:
-    """Fit vector ``features`` to an indexed ``label``: one fit if binomial, else one per class.
+    In such sums a far outlier drowns all other values of its feature, and an unpenalised search stops short. The
+    other rows are then fitted on their own first: if their model gets the outliers right, it is the best for all rows.
+    """
 
-    The examples are read three times, so they should come from cached rows. With fewer than two classes
-    there is nothing to fit, and the list is empty.
+    def search(own_rows: DataFrame, own_penalties: Sequence[Penalty]) -> list[LogisticFit | None]:
+        if not encoding.is_wide:
+            with logistic_trainer(own_rows, encoding, label=label) as trainer:
+                return trainer.fit([Candidate(penalty) for penalty in own_penalties], max_iterations)
+        sparse = SparseRows.of(own_rows, encoding, label)
+        with cached(sparse.compact):
+            return [_fit_sparse(sparse, penalty, max_iterations) for penalty in own_penalties]
+
+    def despite_outliers(penalty: Penalty) -> LogisticFit | None:
+        [trimmed] = search(rows.where(~F.array_max(F.array(*far))), [penalty])
+        if trimmed is None:
+            return search(rows, [penalty])[0]
+        scored = encoding.with_linear_values(rows, {"_margin": trimmed.weights})
+        row_count, loss = scored.agg(F.count("*"), F.avg(log_loss(F.col("_margin"), column(label) == 1))).first()
+        deviations = [*trimmed.deviations[: encoding.slot_count - len(spreads)], *spreads]
+        fit = replace(trimmed, row_count=row_count, deviations=deviations, history=[*trimmed.history[:-1], loss])
+        if loss <= trimmed.objective * trimmed.row_count / row_count + TOLERANCE:
+            return fit
+        [plain] = search(rows, [penalty])
+        return plain if plain.objective <= loss else replace(fit, history=[*plain.history[:-1], loss])
+
+    if all(penalty.reg_param for penalty in penalties):
+        return search(rows, penalties)
+    far, spreads = _far_outliers(rows, encoding.numeric)
+    if not far:
+        return search(rows, penalties)
+    return [search(rows, [penalty])[0] if penalty.reg_param else despite_outliers(penalty) for penalty in penalties]
+
+
+def fit_multinomial(examples: DataFrame, penalty: Penalty) -> list[LogisticFit]:
+    """Fit vector ``features`` to an indexed ``label``, until the coefficients can be read to about six digits.
+
+    There is one fit per class, or none with fewer than two classes. The examples are read three times, so they
+    should come from cached rows.
     """
     if examples.isEmpty():
         return []
@@ -177,11 +196,75 @@ def fit_vector_logistic(examples: DataFrame, learner: LogisticRegression) -> lis
     (row_count, spreads, lows, highs), mixed = examples.agg(summarizer, F.min("label") < F.max("label")).first()
     if not mixed:
         return []
-    model = learner.fit(examples)
+    model = multinomial_learner(penalty, MULTINOMIAL_ITERATIONS).setTol(1e-12).fit(examples)
+    if model.summary.totalIterations >= MULTINOMIAL_ITERATIONS:
+        raise ArithmeticError(f"a multinomial fit did not converge in {MULTINOMIAL_ITERATIONS} iterations")
     deviations = (spreads.toArray() * (lows.toArray() < highs.toArray())).tolist()
-    objective = model.summary.objectiveHistory[-1]
+    history = model.summary.objectiveHistory
     per_class = zip(model.interceptVector.toArray().tolist(), model.coefficientMatrix.toArray().tolist())
-    return [LogisticFit(row_count, intercept, own, deviations, objective) for intercept, own in per_class]
+    return [LogisticFit(row_count, intercept, own, deviations, history) for intercept, own in per_class]
+
+
+def multinomial_learner(penalty: Penalty, max_iterations: int) -> LogisticRegression:
+    """MLlib's learner for more than two classes."""
+    return LogisticRegression(family="multinomial", maxIter=max_iterations, **mllib_penalty(penalty))
+
+
+def mllib_penalty(penalty: Penalty) -> dict[str, object]:
+    """The penalty under the names of MLlib's parameters."""
+    return dict(zip(("regParam", "fitIntercept", "elasticNetParam"), penalty))
+
+
+def _far_outliers(rows: DataFrame, numbers: Sequence[str]) -> tuple[list[Column], list[float]]:
+    """A test for each number whose deviation is out of all proportion to its usual size, and all the deviations."""
+    values = [column(name).cast("double") for name in numbers]
+    usual_sizes, deviations = rows.agg(
+        F.array(*(F.exp(F.avg(F.log(F.abs(value)))) for value in values)), F.array(*map(F.stddev_samp, values))
+    ).first()
+    far = [
+        F.abs(value) > FAR_OUTLIER * size
+        for value, size, deviation in zip(values, usual_sizes, deviations)
+        if size and deviation and deviation > math.sqrt(FAR_OUTLIER) * size
+    ]
+    return far, deviations
+
+
+def _fit_sparse(rows: SparseRows, penalty: Penalty, max_iterations: int | None) -> LogisticFit | None:
+    row_count, means, deviations = rows.summary
+    one_hot = rows.encoding.slot_count - len(rows.encoding.numeric)
+    counts = rows.compact.select(F.explode("hot_slots").alias("slot")).groupBy("slot").count().toArrow()
+    shares = np.bincount(counts["slot"], counts["count"], one_hot)[:one_hot] / max(row_count, 1)
+    spreads = np.append(np.sqrt(shares * (1 - shares) * row_count / max(row_count - 1, 1)), deviations[:-1])[None]
+    totals = np.array([row_count]), np.rint([row_count * means[-1]])
+    searches = Searches.start(*totals, np.append(shares, means[:-1])[None], spreads, [penalty])
+
+    def advance() -> np.ndarray:
+        centre, [weights] = np.append(searches.centre[0], 0.0), searches.trial_weights()
+        of_slots = centre * (np.arange(len(centre)) < one_hot)
+        weights[-1] -= of_slots @ weights
+        loss, gradient, matrix = rows.sums(centre[one_hot:-1], weights, log_loss_terms)
+        hessian = SparseHessian(matrix, of_slots)
+        return searches.advance(np.append(loss, hessian.centred(gradient))[None], hessian)
+
+    if searches.solvable.all():
+        advance()
+    return _finish(searches, advance, spreads, max_iterations)[0]
+
+
+def _finish(
+    searches: Searches, advance: Callable[[], np.ndarray], deviations: np.ndarray, max_iterations: int | None
+) -> list[LogisticFit | None]:
+    """Go on with searches that have measured their start. A trial that overshoots does not count as an iteration."""
+    histories = [[objective] for objective in searches.objective.tolist()]
+    for _ in passes():
+        if searches.done.all():
+            break
+        for model in advance():
+            histories[model].append(float(searches.objective[model]))
+            searches.done[model] |= len(histories[model]) - 1 == max_iterations
+    fields = (searches.row_count, *searches.models(), deviations)
+    fits = map(LogisticFit, *(values.tolist() for values in fields), histories)
+    return [fit if solvable else None for fit, solvable in zip(fits, searches.solvable)]
 
 
 def _start_searches(candidates: Sequence[Candidate], moments: Sequence[Moments]) -> Searches:

@@ -5,19 +5,21 @@ models in a shared pass, and about six passes reach the optimum. MLlib would mak
 model in turn, which is too many for a grid of settings and out of reach for a model per group.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from fitloom.operators.hessians import DenseHessians, SparseHessian
 from fitloom.operators.moments import Moments
 
-MAX_ITERATIONS = 100
+# Searches that are still open after this many passes are an error.
+MAX_PASSES = 200
 # A search ends when a further step promises to lower the objective by less than this.
 TOLERANCE = 1e-11
-# Added to the Hessian's diagonal, so that constant or dependent features leave it solvable.
+# The Hessian's diagonal grows by this share of itself and of the objective, so that it is always solvable.
 DAMPING = 1e-10
-MAX_SWEEPS = 500
 
 
 class Penalty(NamedTuple):
@@ -46,13 +48,17 @@ def design_matrix(features: np.ndarray, centre: np.ndarray) -> np.ndarray:
 
 def loss_sums(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The log loss of some rows under one model, its gradient and its flattened Hessian, end to end."""
-    margins = design @ weights
-    tail = np.exp(-np.abs(margins))
-    likelier = 1.0 / (1.0 + tail)
-    loss = (np.log1p(tail) + np.maximum(margins, 0.0) - labels * margins).sum()
-    gradient = (np.where(margins > 0, likelier, tail * likelier) - labels) @ design
-    weighted = design * (np.sqrt(tail) * likelier)[:, None]
-    return np.concatenate([[loss], gradient, (weighted.T @ weighted).ravel()])
+    loss, slope, bend = log_loss_terms(design @ weights, labels)
+    weighted = design * np.sqrt(bend)[:, None]
+    return np.concatenate([[loss.sum()], slope @ design, (weighted.T @ weighted).ravel()])
+
+
+def log_loss_terms(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's log loss, and its first two derivatives by the margin. All keep their digits when they are tiny."""
+    tail, sign = np.exp(-np.abs(margins)), 1.0 - 2.0 * labels
+    likelier, against = 1.0 / (1.0 + tail), sign * margins
+    slope = sign * likelier * np.where(against > 0, 1.0, tail)
+    return np.log1p(tail) + np.maximum(against, 0.0), slope, tail * likelier**2
 
 
 def constant_loss_sums(moments: Moments, centre: np.ndarray, margin: float) -> np.ndarray:
@@ -127,31 +133,32 @@ class Searches:
         weights, scale = np.append(coefficients, intercept + coefficients @ self.centre[model]), self.scale[model]
         self.trial[model] = np.divide(weights, scale, out=np.zeros_like(weights), where=scale > 0)
 
-    def advance(self, sums: np.ndarray) -> None:
-        """Take one row of :func:`loss_sums` per open model, and choose the weights to try next."""
+    def advance(self, sums: np.ndarray, hessians: DenseHessians | SparseHessian | None = None) -> np.ndarray:
+        """Take a row of :func:`loss_sums` per open model, choose what to try next, and return the improved models.
+
+        A Hessian that is given apart may be missing from the sums.
+        """
         models = self.open_models()
-        trial, scale = self.trial[models], self.scale[models]
-        size = trial.shape[1]
+        trial, row_count, size = self.trial[models], self.row_count[models, None], self.trial.shape[1]
+        hessians = hessians or DenseHessians(sums[:, size + 1 :].reshape(-1, size, size))
         penalised = np.arange(size) < size - 1
         ridge, lasso = self.ridge[models, None] * penalised, self.lasso[models, None] * penalised
+        objective = sums[:, 0] / row_count[:, 0] + (ridge * trial**2 / 2 + lasso * np.abs(trial)).sum(axis=1)
+        gradient = sums[:, 1 : size + 1] / row_count * self.scale[models] + ridge * trial
 
-        means = sums / self.row_count[models, None]
-        objective = means[:, 0] + (ridge * trial**2 / 2 + lasso * np.abs(trial)).sum(axis=1)
-        gradient = means[:, 1 : size + 1] * scale + ridge * trial
-        hessian = means[:, size + 1 :].reshape(-1, size, size) * scale[:, :, None] * scale[:, None, :]
-        hessian += (ridge + DAMPING)[:, :, None] * np.eye(size)
-
-        step = _best_step(trial, gradient, hessian, lasso)
-        slope = gradient + np.einsum("mij,mj->mi", hessian, step) / 2
-        promised = (lasso * (np.abs(trial) - np.abs(trial + step)) - slope * step).sum(axis=1)
+        scale = self.scale[models] / np.sqrt(row_count)
+        damping = DAMPING * (hessians.diagonals() * scale**2 + np.clip(objective, TOLERANCE, 1.0)[:, None])
+        step = hessians.step(scale, ridge + damping, lasso, trial, gradient)
+        promised = (lasso * (np.abs(trial) - np.abs(trial + step)) - gradient * step).sum(axis=1) / 2
 
         # A trial that overshot is not kept; the next one lies half way back.
-        improved = objective <= self.objective[models]
+        improved = objective <= self.objective[models] + 1e-14
         converged = improved & (promised < TOLERANCE)
         self.trial[models] = np.where(improved[:, None], trial + step, (trial + self.best[models]) / 2)
         self.best[models[improved]] = np.where(converged[:, None], trial + step, trial)[improved]
-        self.objective[models[improved]] = objective[improved]
+        self.objective[models] = np.fmin(objective, self.objective[models])
         self.done[models] = converged
+        return models[improved]
 
     def models(self) -> tuple[np.ndarray, np.ndarray]:
         """The best intercepts and coefficients so far, in the features' own units."""
@@ -159,21 +166,7 @@ class Searches:
         return weights[:, -1] - (weights[:, :-1] * self.centre).sum(axis=1), weights[:, :-1]
 
 
-def _best_step(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lasso: np.ndarray) -> np.ndarray:
-    """Minimise each quadratic model: directly, or one weight at a time where there is an L1 term."""
-    step = -np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
-    sparse = lasso.any(axis=1)
-    if not sparse.any():
-        return step
-    target, slope, hessian, lasso = weights[sparse], gradient[sparse], hessian[sparse], lasso[sparse]
-    for _ in range(MAX_SWEEPS):
-        before = target.copy()
-        for place in range(target.shape[1]):
-            pull = hessian[:, place, place] * target[:, place] - slope[:, place]
-            shrunk = np.sign(pull) * np.maximum(np.abs(pull) - lasso[:, place], 0.0) / hessian[:, place, place]
-            slope += hessian[:, place] * (shrunk - target[:, place])[:, None]
-            target[:, place] = shrunk
-        if np.abs(target - before).max() < TOLERANCE:
-            break
-    step[sparse] = target - weights[sparse]
-    return step
+def passes() -> Iterator[int]:
+    """Counts a search's passes, and fails rather than let a model that is not the minimum pass for one."""
+    yield from range(MAX_PASSES)
+    raise ArithmeticError(f"a logistic fit did not converge in {MAX_PASSES} passes")

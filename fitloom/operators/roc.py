@@ -68,13 +68,9 @@ def roc_area_of_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def count_scores(scores: np.ndarray, positive: np.ndarray, points: int | None = None) -> dict[str, np.ndarray]:
-    """The columns that :func:`roc_area_of_counts` takes, for scores that a task holds.
-
-    With ``points``, each class is summed up by at most that many of its quantiles. That moves the area by no
-    more than 1 / ``points``, however the scores are distributed, and leaves next to nothing to shuffle.
-    """
-    (high, positives), (low, negatives) = (_count_class(scores[own], points) for own in (positive, ~positive))
+def count_scores(scores: np.ndarray, positive: np.ndarray) -> dict[str, np.ndarray]:
+    """The columns that :func:`roc_area_of_counts` takes, for scores that a task holds."""
+    (high, positives), (low, negatives) = (np.unique(scores[own], return_counts=True) for own in (positive, ~positive))
     return {
         "score": np.concatenate([high, low]),
         "positives": np.pad(positives, (0, len(low))),
@@ -109,16 +105,6 @@ def roc_curves(rows: DataFrame, scores: Sequence[str], positive: Column, steps:
     return [_curve(histogram) for histogram in histograms]
 
 
-def _count_class(scores: np.ndarray, points: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Rising scores, and how many of the given ones each stands for."""
-    distinct, counts = np.unique(scores, return_counts=True)
-    if points is None or len(distinct) <= points:
-        return distinct, counts
-    edges = np.arange(points + 1) * len(scores) // points
-    middles = (edges[:-1] + edges[1:]) // 2
-    return distinct[np.searchsorted(counts.cumsum(), middles, side="right")], np.diff(edges)
-
-
 def _merge_range(batches: Iterator[pa.RecordBatch], by: Sequence[str], sums: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Reduce a sorted range to one row per group. A batch's last group may go on in the next batch."""
     unfinished = []

@@ -37,9 +37,9 @@ def with_held_out(
     return rows.withColumn(name, _draw(rows, seed, key) < share)
 
 
-def with_random_fold(rows: DataFrame, folds: int, seed: int, key: str | None = None) -> DataFrame:
-    """Add ``fold``, drawn at random from 0 to ``folds - 1``."""
-    return rows.withColumn("fold", F.floor(_draw(rows, seed, key) * folds).cast("int"))
+def with_random_fold(rows: DataFrame, folds: int, seed: int, key: str | None = None, name: str = "fold") -> DataFrame:
+    """Add a column that is drawn at random from 0 to ``folds - 1``."""
+    return rows.withColumn(name, F.floor(_draw(rows, seed, key) * folds).cast("int"))
 
 
 def _draw(rows: DataFrame, seed: int, key: str | None) -> Column:

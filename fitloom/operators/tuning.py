@@ -24,8 +24,6 @@ from fitloom.operators.newton import Penalty
 from fitloom.operators.roc import count_scores, roc_area, roc_area_of_counts
 from fitloom.threads import in_parallel
 
-# To choose a setting, a ROC area within 1 / TUNING_POINTS will do, which saves sorting every model's scores.
-TUNING_POINTS = 1000
 # A task counts its scores this many blocks at a time.
 BLOCKS_PER_COUNT = 256
 
@@ -69,10 +67,10 @@ def run_trials(trainer: LogisticTrainer, trials: Sequence[Trial]) -> list[FoldSc
 def search_penalties(
     trainer: LogisticTrainer, grid: Sequence[Penalty], folds: int, max_iterations: int | None = None
 ) -> GridSearch:
-    """Cross-validate the penalties and choose the best. The trainer's segments are the folds."""
+    """Cross-validate the penalties and choose the best by exact ROC areas. The trainer's segments are the folds."""
     trials = [Trial(penalty, fold) for penalty in grid for fold in range(folds)]
     fits = _fit_trials(trainer, trials, max_iterations)
-    scores = _measure_trials(trainer, trials, fits, TUNING_POINTS)
+    scores = _measure_trials(trainer, trials, fits)
     mean_areas = [mean_of_folds([score.auc for score in own]) for own in batched(scores, folds)]
     best = best_place(mean_areas)
     return GridSearch(mean_areas, best, Candidate(grid[best], start=fits[best * folds]))
@@ -148,7 +146,7 @@ def mean_of_folds(values: Sequence[float | None]) -> float | None:
 
 def best_place(means: Sequence[float | None]) -> int:
     """The place of the highest mean; the first one if several are equal or none is defined."""
-    return max(range(len(means)), key=lambda place: -1.0 if means[place] is None else means[place])
+    return max(range(len(means)), key=lambda place: -np.inf if means[place] is None else means[place])
 
 
 def _fit_trials(
@@ -159,16 +157,14 @@ def _fit_trials(
 
 
 def _measure_trials(
-    trainer: LogisticTrainer, trials: Sequence[Trial], fits: Sequence[LogisticFit | None], points: int | None = None
+    trainer: LogisticTrainer, trials: Sequence[Trial], fits: Sequence[LogisticFit | None]
 ) -> list[FoldScore]:
-    areas = _roc_areas(trainer.blocks, [(trial.fold, fit) for trial, fit in zip(trials, fits)], points)
+    areas = _roc_areas(trainer.blocks, [(trial.fold, fit) for trial, fit in zip(trials, fits)])
     sizes = {fold: moments.row_count for fold, moments in trainer.segments.items()}
     return [FoldScore(sizes.get(trial.fold, 0), area) for trial, area in zip(trials, areas)]
 
 
-def _roc_areas(
-    blocks: Blocks, fits: Sequence[tuple[int | None, LogisticFit | None]], points: int | None = None
-) -> list[float | None]:
+def _roc_areas(blocks: Blocks, fits: Sequence[tuple[int | None, LogisticFit | None]]) -> list[float | None]:
     """The ROC area of each fit on its fold, or on all rows if that is None. Intercepts do not change an area."""
     models = {trial: (fold, np.array(fit.coefficients)) for trial, (fold, fit) in enumerate(fits) if fit}
 
@@ -187,9 +183,10 @@ def _roc_areas(
                 for trial, part in by_trial.items():
                     parts[trial].append(part)
             for trial, own in parts.items():
-                counts = count_scores(*map(np.concatenate, zip(*own)), points)
+                counts = count_scores(*map(np.concatenate, zip(*own)))
                 yield pa.record_batch({"trial": np.full(len(counts["score"]), trial, np.int32), **counts})
 
-    counted = blocks.map(count, "trial int, score double, positives bigint, negatives bigint")
-    areas = dict(roc_area_of_counts(counted, ["trial"]).select("trial", "auc").collect())
+    # Sorting in ranges reads its input twice, which would score every model twice.
+    with cached(blocks.map(count, "trial int, score double, positives bigint, negatives bigint")) as counted:
+        areas = dict(roc_area_of_counts(counted, ["trial"]).select("trial", "auc").collect())
     return [areas.get(trial) for trial in range(len(fits))]

@@ -1,45 +1,70 @@
 """Training on any table, given the label, the learner and the columns to leave out, and scoring with the result."""
 
 import logging
-from collections.abc import Collection
-from typing import NamedTuple
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import IndexToString
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.frames import cached
+from fitloom.frames import cached, local_frame
 from fitloom.functions.numbers import all_finite, all_present
 from fitloom.functions.sql_text import column
-from fitloom.operators.classifiers import Classifier
 from fitloom.operators.columns import ColumnRoles, cast_columns
 from fitloom.operators.encoding import FeatureEncoder, FeatureEncoding
-from fitloom.operators.forests import class_forest
-from fitloom.operators.logistic import quick_logistic
+from fitloom.operators.learners import LearnerSettings, fit_model, settings_grid
 from fitloom.operators.metrics import accuracy_metrics, regression_metrics
 from fitloom.operators.roc import roc_area
-from fitloom.operators.splits import with_held_out
+from fitloom.operators.splits import with_held_out, with_random_fold
+from fitloom.operators.tuning import best_place, mean_of_folds
 from fitloom.operators.vocabulary import Vocabulary
 from fitloom.plans.results import JobResult, reported
-from fitloom.sources.tables import Location, read_unknown_table, require_new, write_table
+from fitloom.sources.tables import Location, read_unknown_table, require_new, vectors_to_arrays, write_table
+from fitloom.threads import in_parallel
 
 log = logging.getLogger(__name__)
 
-CLASSIFIERS = {"logistic": quick_logistic, "forest": class_forest}
-LEARNERS = ("linear", *CLASSIFIERS)
-# A label with more values than this is taken for an id or a measure that was named by mistake.
-MAX_CLASSES = 100
-
 # Until the scores are written, the job's own columns have names that the table's features are unlikely to have.
-_KEY, _LABEL, _HELD_OUT, _SCORED = "_row_key", "_label", "_held_out", "_scored"
+_KEY, _LABEL, _HELD_OUT, _FOLD, _SCORED = "_row_key", "_label", "_held_out", "_fold", "_scored"
+
+
+@dataclass(frozen=True)
+class _Task:
+    """What is to be learned. A linear model has no ``classes``."""
+
+    learner: str
+    encoder: FeatureEncoder
+    classes: Sequence[str]
+
+    @property
+    def metric(self) -> str:
+        """The measure by which settings are compared; higher is better."""
+        return {0: "r2", 2: "auc"}.get(len(self.classes), "accuracy")
+
+    def fit(self, settings: LearnerSettings, rows: DataFrame, encoding: FeatureEncoding) -> Model:
+        return fit_model(self.learner, settings, rows, encoding, _LABEL, len(self.classes))
 
+    def measure(self, scores: DataFrame) -> dict[str, object]:
+        label, prediction = F.col("label"), F.col("prediction")
+        if not self.classes:
+            return regression_metrics(scores, prediction, label).first().asDict()
+        if len(self.classes) == 2:
+            measured = roc_area(scores, F.col("probability")[1], label == 1, accuracy=prediction == label)
+            return measured.select("row_count", "accuracy", "auc").first().asDict()
+        return accuracy_metrics(scores, prediction == label).select("row_count", "accuracy").first().asDict()
 
-class _Outcome(NamedTuple):
-    stages: list[Transformer]
-    scores: DataFrame
-    metrics: dict[str, object]
+    def cross_validate(self, grid: Sequence[LearnerSettings], rows: DataFrame, folds: int) -> list[float | None]:
+        """Each setting's mean metric, with the encoding learned anew from each fold's training rows."""
+
+        def measure_fold(fold: int) -> list[float | None]:
+            training, held_out = rows.where(F.col(_FOLD) != fold), rows.where(F.col(_FOLD) == fold)
+            encoding = self.encoder.fit(training)
+            models = (self.fit(settings, training, encoding) for settings in grid)
+            return [self.measure(_scores(held_out, encoding, model))[self.metric] for model in models]
+
+        return [mean_of_folds(own) for own in zip(*in_parallel(rows.sparkSession, measure_fold, range(folds)))]
 
 
 def run_table_training(
@@ -51,8 +76,11 @@ def run_table_training(
     learner: str,
     drop: Collection[str] = (),
     key: str | None = None,
+    settings: Mapping[str, object] | None = None,
+    folds: int = 2,
     test_share: float = 0.3,
     seed: int = 1,
+    max_classes: int = 100,
     model_path: str | None = None,
 ) -> JobResult:
     """Encode, split, train and evaluate, and write the scores of the held-out rows to a new table.
@@ -60,36 +88,53 @@ def run_table_training(
     CSV types are inferred. Text columns are one-hot encoded with slots learned from the training rows, number
     columns are used as they are, and columns of other types are reported as ignored. Rows with a missing
     label or feature are left out. ``key`` names a column that is no feature, keeps its rows on one side and
-    is written as ``row_key``. The features are written too, unless there are very many slots. At
-    ``model_path``, encoding and model are saved as an MLlib ``PipelineModel``.
+    is written as ``row_key``. The features are written as their non-zero ``slots`` and ``slot_values``.
+
+    ``settings`` gives the learner's settings a value each, or a list of values. Several combinations are compared
+    by cross-validation on ``folds`` of the training rows, and the best is fitted. A label with more than
+    ``max_classes`` values is taken for a mistake. The report has the training and test metrics and a linear or
+    logistic model's coefficients. At ``model_path``, encoding and model are saved as an MLlib ``PipelineModel``.
     """
-    if learner not in LEARNERS:
-        raise ValueError(f"unknown learner {learner!r}; choose from {', '.join(LEARNERS)}")
-    if not 0 < test_share < 1:
-        raise ValueError("test_share must lie between 0 and 1")
+    grid = settings_grid(learner, settings or {})
+    if not 0 < test_share < 1 or folds < 2:
+        raise ValueError("test_share must lie between 0 and 1, and there must be at least 2 folds")
     require_new(spark, target)
     require_new(spark, Location(model_path))
 
     table = read_unknown_table(spark, source)
     roles = ColumnRoles.of(table.schema, label, [*drop, key] if key else drop)
-    examples = _complete_examples(table, roles, key, number_label=learner == "linear")
-    with cached(with_held_out(examples, test_share, seed, _KEY if key else None, _HELD_OUT)) as rows:
+    report = {role: roles.named(role) for role in ("categorical", "numeric", "ignored")}
+    examples, own_key = _complete_examples(table, roles, key, number_label=learner == "linear"), key and _KEY
+    examples = with_held_out(examples, test_share, seed, own_key, _HELD_OUT)
+    examples = with_random_fold(examples, folds, seed + 1, own_key, _FOLD)
+    with cached(examples) as rows:
+        rows, classes = (rows, []) if learner == "linear" else _with_class_indexes(rows, max_classes)
+        task = _Task(learner, FeatureEncoder(roles.categorical, roles.numeric), classes)
         training = rows.where(~F.col(_HELD_OUT))
-        encoding = FeatureEncoder(roles.categorical, roles.numeric).fit(training)
+        encoding = task.encoder.fit(training)
         for name in encoding.vocabulary.mostly_numbers():
             log.warning("%s is encoded as text but holds mostly numbers; is the nullValue option missing?", name)
-        sizes = {"slot_count": encoding.slot_count, "train_rows": training.count()}
-        if not all(sizes.values()):
+        if training.isEmpty() or not encoding.slot_count:
             raise ValueError("nothing to learn from: there are no complete training rows or no features")
-        if learner == "linear":
-            outcome = _regress(rows, encoding, target)
-        else:
-            outcome = _classify(rows, encoding, learner, target)
+
+        means = task.cross_validate(grid, training, folds) if len(grid) > 1 else []
+        report["tried"] = [{**own.of(learner), f"mean_{task.metric}": mean} for own, mean in zip(grid, means)]
+        chosen = grid[best_place(means or [None])]
+        model = task.fit(chosen, training, encoding)
+        report["training"] = task.measure(_scores(training, encoding, model))
+        scores = write_table(_scores(rows.where(_HELD_OUT), encoding, model), target)
     if model_path:
-        PipelineModel([encoding, *outcome.stages]).save(model_path)
+        naming = [IndexToString(inputCol="prediction", outputCol="predicted_class", labels=classes)] if classes else []
+        PipelineModel([encoding, model, *naming]).save(model_path)
 
-    columns = {role: roles.named(role) for role in ("categorical", "numeric", "ignored")}
-    return reported(f"{learner} training", outcome.scores, **columns, **sizes, **outcome.metrics)
+    test = task.measure(scores)
+    report |= {"train_rows": report["training"].pop("row_count"), "test_rows": test.pop("row_count"), **test}
+    if classes:
+        report |= {"classes": classes, "test_error": 1 - test["accuracy"] if report["test_rows"] else None}
+    if learner != "forest":
+        report["coefficients"] = _coefficients(spark, model, encoding, classes)
+    report |= {"slot_count": encoding.slot_count, "settings": chosen.of(learner)}
+    return reported(f"{learner} training", scores, **report)
 
 
 def run_table_scoring(
@@ -127,38 +172,28 @@ def _complete_examples(table: DataFrame, roles: ColumnRoles, key: str | None, nu
     return complete.select(*map(column, roles.features), column(label).alias(_LABEL), row_key.alias(_KEY))
 
 
-def _regress(rows: DataFrame, encoding: FeatureEncoding, target: Location) -> _Outcome:
-    examples = encoding.transform(rows).select(_KEY, _LABEL, "features", _HELD_OUT)
-    model = LinearRegression(labelCol=_LABEL).fit(examples.where(~F.col(_HELD_OUT)))
-    held_out = examples.where(_HELD_OUT).drop(_HELD_OUT)
-    scores = _publish(model.transform(held_out), encoding, target)
-    errors = regression_metrics(scores, F.col("prediction"), F.col("label"))
-    return _Outcome([model], scores, errors.withColumnRenamed("row_count", "test_rows").first().asDict())
-
-
-def _classify(rows: DataFrame, encoding: FeatureEncoding, learner: str, target: Location) -> _Outcome:
+def _with_class_indexes(rows: DataFrame, max_classes: int) -> tuple[DataFrame, list[str]]:
+    """The rows with their label as an index, and the classes from the commonest down."""
     classes = Vocabulary.learn(rows, [_LABEL])
-    if classes.sizes[_LABEL] > MAX_CLASSES:
-        raise ValueError(f"the label has {classes.sizes[_LABEL]} values; a classifier takes at most {MAX_CLASSES}")
-    names = [entry.category for entry in classes.entries.orderBy("category_index").limit(MAX_CLASSES).collect()]
-    rows = classes.with_indexes(rows, {_LABEL: _LABEL})
-    training, held_out = rows.where(~F.col(_HELD_OUT)), rows.where(_HELD_OUT)
-    classifier = Classifier.train(CLASSIFIERS[learner](), training, encoding, _LABEL, len(names))
-    scored = classifier.score(held_out, keep=[_KEY, _LABEL]).drop("votes")
-    scores = _publish(scored, encoding, target)
-    accuracy = accuracy_metrics(scores, F.col("prediction") == F.col("label")).first()
-    metrics = {
-        "classes": names,
-        "test_rows": accuracy.row_count,
-        "accuracy": accuracy.accuracy,
-        "test_error": accuracy.error_rate,
-    }
-    if classifier.class_count == 2:
-        metrics["auc"] = roc_area(scored, F.col("probability")[1], F.col(_LABEL) == 1).first().auc
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=names)
-    return _Outcome([classifier.model, naming], scores, metrics)
-
-
-def _publish(scored: DataFrame, encoding: FeatureEncoding, target: Location) -> DataFrame:
-    named = cast_columns(scored, [_LABEL], "double").withColumnsRenamed({_KEY: "row_key", _LABEL: "label"})
-    return write_table(named.drop("features") if encoding.is_wide else named, target)
+    if classes.sizes[_LABEL] > max_classes:
+        raise ValueError(f"the label has {classes.sizes[_LABEL]} values, and max_classes allows at most {max_classes}")
+    names = [entry.category for entry in classes.entries.orderBy("category_index").collect()]
+    return classes.with_indexes(rows, {_LABEL: _LABEL}), names
+
+
+def _scores(rows: DataFrame, encoding: FeatureEncoding, model: Model) -> DataFrame:
+    """The columns that are written. A classifier's ``votes`` are its margins, or its trees' summed class shares."""
+    encoded = encoding.transform(encoding.with_sparse_entries(rows, "_slots", "_slot_values"))
+    examples = encoded.select(_KEY, F.col(_LABEL).cast("double"), "_slots", "_slot_values", "features")
+    scored = model.transform(examples.toDF("row_key", "label", "slots", "slot_values", "features"))
+    return vectors_to_arrays(scored.drop("features").withColumnRenamed("rawPrediction", "votes"))
+
+
+def _coefficients(spark: SparkSession, model: Model, encoding: FeatureEncoding, classes: Sequence[str]) -> dict:
+    """The weights by term: those of the second class if there are two, and by class if there are more."""
+    slots = local_frame(spark, [(None,), *zip(range(encoding.slot_count))], "slot int")
+    terms = [row.term for row in encoding.name_slots(slots).orderBy("slot").collect()]
+    if len(classes) <= 2:
+        return dict(zip(terms, [model.intercept, *model.coefficients.toArray().tolist()]))
+    by_class = zip(classes, model.interceptVector.toArray().tolist(), model.coefficientMatrix.toArray().tolist())
+    return {name: dict(zip(terms, [intercept, *own])) for name, intercept, own in by_class}

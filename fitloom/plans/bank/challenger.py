@@ -21,10 +21,10 @@ def deposit_challenger_report(spark: SparkSession, data_dir: str, target: Locati
     """
     target = target or new_location(spark, "deposit-challenger")
     require_new(spark, target)
-    records, in_service = CONTACTS.load(spark, data_dir), LOGISTIC_TERMS.load(spark, data_dir).drop("term_id")
+    records, in_service = CONTACTS.load(spark, data_dir), LOGISTIC_TERMS.load(spark, data_dir)
     trains = is_training("id", TRAIN_SHARE)
-    new_id = (in_service.agg(F.max("model_id")).first()[0] or 0) + 1
-    challenger = write_table(as_stored_terms(fit_deposit_terms(records.where(trains)), new_id), target)
+    new_id, first_term_id = ((last or 0) + 1 for last in in_service.agg(F.max("model_id"), F.max("term_id")).first())
+    challenger = write_table(as_stored_terms(fit_deposit_terms(records.where(trains)), new_id, first_term_id), target)
 
     models = StoredModels.load(in_service.unionByName(challenger), NUMBERS, TEXTS)
     margin, opened = F.col("margin"), is_yes("deposit")

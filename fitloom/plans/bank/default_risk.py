@@ -10,7 +10,7 @@ from fitloom.operators.classifiers import Classifier, class_label
 from fitloom.operators.columns import ColumnRoles
 from fitloom.operators.encoding import FeatureEncoder, FeatureEncoding
 from fitloom.operators.forests import NODES_SCHEMA, Forest, class_forest, yes_share_forest
-from fitloom.operators.logistic import fit_vector_logistic, mllib_logistic
+from fitloom.operators.logistic import fit_multinomial
 from fitloom.operators.metrics import class_metrics
 from fitloom.operators.newton import Penalty
 from fitloom.operators.splits import is_training, keyed_fold
@@ -51,11 +51,13 @@ def score_messages(messages: DataFrame, saved_forest: Location) -> DataFrame:
     return scored.select("message_id", "id", all_present(DEFAULT_NUMBERS).alias("scored"), "probability", "prediction")
 
 
-def arrival_forest_predictions(spark: SparkSession, data_dir: str, target: Location | None = None) -> DataFrame:
-    """Train and save the forest, then load it and write its scores for the feed to a new table."""
+def arrival_forest_predictions(
+    spark: SparkSession, data_dir: str, target: Location | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Train the forest and save it at ``model_path``, then load it and write its scores for the feed to a new table."""
     target = target or new_location(spark, "arrival-default-scores")
     require_new(spark, target)
-    saved_forest = new_location(spark, "default-forest")
+    saved_forest = Location(model_path) if model_path else new_location(spark, "default-forest")
     save_default_forest(CONTACTS.load(spark, data_dir), saved_forest)
     return write_table(score_messages(ARRIVALS.load(spark, data_dir), saved_forest), target)
 
@@ -133,7 +135,7 @@ def default_multinomial_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         examples = classes.with_indexes(rows, {"in_default": "label"}).select(
             number_vector(DEFAULT_NUMBERS).alias("features"), class_label(F.col("label"), classes.sizes["in_default"])
         )
-        fits = fit_vector_logistic(examples, mllib_logistic(MULTINOMIAL_RIDGE, family="multinomial"))
+        fits = fit_multinomial(examples, MULTINOMIAL_RIDGE)
     terms = local_frame(
         spark,
         [(index, *term) for index, fit in enumerate(fits) for term in fit.terms(DEFAULT_NUMBERS)],

@@ -25,14 +25,13 @@ from fitloom.sources.tables import Location
 
 def run_bank_features(spark: SparkSession, source: Location) -> JobResult:
     """Turn all text and number columns of the complete records into one vector, beside the raw columns."""
-    records = CONTACTS.read(spark, source)
+    records, wrong_width = CONTACTS.read_counting(spark, source)
     roles = ColumnRoles.of(records.schema, drop=UNUSED)
     complete = records.where(all_present(roles.features))
     encoding = FeatureEncoder(roles.categorical, roles.numeric).fit(complete)
     rows = encoding.with_arrays(complete).select("id", "features", *roles.features)
-    return reported(
-        "bank features", rows, categorical=roles.categorical, numeric=roles.numeric, slot_count=encoding.slot_count
-    )
+    columns = {"categorical": roles.categorical, "numeric": roles.numeric}
+    return reported("bank features", rows, **columns, slot_count=encoding.slot_count, wrong_width_lines=wrong_width)
 
 
 def bank_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +77,8 @@ def encode_messages(messages: DataFrame, encoding_path: str) -> DataFrame:
     return encoded.withColumn("status", status).select("message_id", "status", features.alias("features"))
 
 
-def arrival_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the encoding of the bank records, load it again and apply it to the feed."""
-    path = new_folder(spark, "deposit-encoding")
+def arrival_features(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Save the encoding of the bank records at ``model_path``, load it again and apply it to the feed."""
+    path = model_path or new_folder(spark, "deposit-encoding")
     save_deposit_encoding(CONTACTS.load(spark, data_dir), path)
     return encode_messages(ARRIVALS.load(spark, data_dir), path)

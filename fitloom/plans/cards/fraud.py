@@ -1,15 +1,15 @@
 """Single fraud models: the quick and the converged logistic fit, and a forest."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.frames import cached, local_frame, materialize, spread
-from fitloom.functions.numbers import linear_value
-from fitloom.operators.classifiers import Classifier
 from fitloom.operators.columns import inner_columns
 from fitloom.operators.encoding import FeatureEncoding
 from fitloom.operators.forests import Forest
-from fitloom.operators.logistic import LogisticFit, fit_logistic, quick_logistic
+from fitloom.operators.logistic import QUICK_ITERATIONS, LogisticFit, fit_logistic
 from fitloom.operators.newton import Penalty
 from fitloom.operators.roc import roc_area
 from fitloom.operators.splits import is_training
@@ -28,14 +28,12 @@ def fraud_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         " accuracy double, auc double"
     )
     with cached(decided_payments(spread(PAYMENTS.load(spark, data_dir))).drop("payment_id")) as payments:
-        numbers = FeatureEncoding.of_numbers(spark, FEATURES)
-        model = Classifier.train(quick_logistic(), payments, numbers, "label", class_count=2).model
-        if model is None:
+        [fit] = fit_logistic(payments, FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()], QUICK_ITERATIONS)
+        if not (fit := fit or _certain_fit(payments)):
             return local_frame(spark, [(0, None, None, None, None, None)], schema)
-        coefficients = model.coefficients.toArray().tolist()
-        margin, fraud = linear_value(FEATURES, coefficients, model.intercept), F.col("label") == FRAUD
+        margin, fraud = fit.margin(FEATURES), F.col("label") == FRAUD
         quality = roc_area(payments, margin, fraud, accuracy=(margin > 0) == fraud).first()
-    fitted = (model.intercept, coefficients, model.summary.objectiveHistory)
+    fitted = (fit.intercept, fit.coefficients, fit.history)
     return local_frame(spark, [(quality.row_count, *fitted, quality.accuracy, quality.auc)], schema)
 
 
@@ -51,17 +49,23 @@ def fraud_logistic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_export_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the converged model of the stored payments does on each raw export, to find exports that differ.
 
-    A line counts if it has every feature as a number and is labelled honest or fraud.
+    A line counts if it has every feature as a number and is labelled honest or fraud. Every file has a row, with
+    its other lines after the header as ``skipped_lines``, so a file of another layout stands out.
     """
     fit = _converged_fit(spark, data_dir)
-    lines = parse_by_position(CSV_LINES.load(spark, data_dir), "float")
+    exports = CSV_LINES.load(spark, data_dir)
+    lines = parse_by_position(exports, "float")
     values = (f"get(features, {place}) AS {name}" for place, name in enumerate(FEATURES))
     complete = lines.where(F.size("features") == len(FEATURES))
     payments = decided_payments(complete.selectExpr("file_id", *values, "label"))
     scored = payments.withColumn("margin", fit.margin(FEATURES) if fit else F.lit(None).cast("double"))
     margin, fraud = F.col("margin"), F.col("label") == FRAUD
     quality = roc_area(scored, margin, fraud, ["file_id"], accuracy=(margin > 0) == fraud)
-    return quality.select("file_id", "row_count", F.col("positives").alias("fraud_rows"), "accuracy", "auc")
+    data_lines = F.count_distinct(F.when(F.col("line_no") > 1, F.col("line_no"))).alias("data_lines")
+    files = exports.groupBy("file_id").agg(data_lines).join(quality, "file_id", "left")
+    files = files.fillna(0, ["row_count", "positives"])
+    skipped = (F.col("data_lines") - F.col("row_count")).alias("skipped_lines")
+    return files.select("file_id", "row_count", F.col("positives").alias("fraud_rows"), "accuracy", "auc", skipped)
 
 
 def run_fraud_forest(spark: SparkSession, source: Location) -> JobResult:
@@ -82,6 +86,12 @@ def fraud_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_fraud_forest(spark, PAYMENTS.location(data_dir)).rows
 
 
+def _certain_fit(payments: DataFrame) -> LogisticFit | None:
+    """The model of payments that are all of one class, or None if there are none."""
+    first, zeros = payments.select("label").first(), [0.0] * len(FEATURES)
+    return first and LogisticFit(0, math.inf if first.label == FRAUD else -math.inf, zeros, zeros, [0.0])
+
+
 def _converged_fit(spark: SparkSession, data_dir: str) -> LogisticFit | None:
     payments = decided_payments(PAYMENTS.load(spark, data_dir))
     [fit] = fit_logistic(payments, FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])

@@ -19,6 +19,7 @@ from fitloom.functions.csv_text import (
     split_fields,
     split_records,
 )
+from fitloom.functions.evaluation import computed_once
 from fitloom.operators.lookup import join_lookup
 
 HEADER, EMPTY, ACCEPTED = "header", "empty_lines", "accepted"
@@ -61,7 +62,7 @@ def parse_by_header(lines: DataFrame, columns: Mapping[str, str], aliases: Mappi
         .when(F.expr(unreadable), BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
-    record = _computed_once(F.struct(outcome.alias("outcome"), *columns))
+    record = computed_once(F.struct(outcome.alias("outcome"), *columns))
     return parsed.withColumn("record", record).select("file_id", "line_no", "line_text", "record.*")
 
 
@@ -79,7 +80,7 @@ def parse_by_position(lines: DataFrame, data_type: str) -> DataFrame:
     values = F.transform("fields", lambda field: parse_decimal(field, data_type))
     parsed = _data_lines(lines, _headers(lines)).select("file_id", "line_no", values.alias("values"))
     features = F.slice("values", 2, F.greatest(F.size("values") - 2, F.lit(0)))
-    record = _computed_once(F.struct(features.alias("features"), F.element_at("values", -1).alias("label")))
+    record = computed_once(F.struct(features.alias("features"), F.element_at("values", -1).alias("label")))
     return parsed.withColumn("record", record).select("file_id", "line_no", "record.*")
 
 
@@ -116,7 +117,7 @@ def parse_files(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     records = files.select("file_id", F.posexplode(split_records(F.col("file_text"))).alias("place", "record"))
     split = _with_fields(spread(records.where(F.col("place") > 0), _EVEN_SPLITS), F.col("record"))
     typed = F.struct(*(value.alias(name) for name, value in _typed_fields("fields", columns).items()))
-    parsed = split.where(F.size("fields") == len(columns)).select("file_id", _computed_once(typed).alias("record"))
+    parsed = split.where(F.size("fields") == len(columns)).select("file_id", computed_once(typed).alias("record"))
     return parsed.select("file_id", "record.*")
 
 
@@ -145,9 +146,4 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _with_fields(rows: DataFrame, record: Column) -> DataFrame:
-    return rows.withColumn("fields", _computed_once(split_fields(record)))
-
-
-def _computed_once(value: Column) -> Column:
-    """Spark copies a projection into every filter on its result, but leaves a generator where it is."""
-    return F.explode(F.array(value))
+    return rows.withColumn("fields", computed_once(split_fields(record)))

@@ -13,9 +13,10 @@ from pyspark.sql.types import ArrayType, StructType
 from fitloom.folders import new_folder, path_exists
 from fitloom.functions.sql_text import column
 from fitloom.operators.columns import cast_columns, texts_of_numbers
+from fitloom.sources.csv_files import read_csv_records
 
-# Headered RFC 4180 files with their spaces kept. A file whose header differs from the others fails the
-# read instead of having its values put under the wrong names.
+# Headered RFC 4180 files with their spaces kept. In Spark's own reader, a file whose header differs from the
+# others fails the read instead of having its values put under the wrong names.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -24,6 +25,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# With any of these options, a CSV file cannot be read as lines of UTF-8 text.
+_WHOLE_FILE_OPTIONS = {"multiline", "encoding", "charset"}
+
 STREAM_BYTES_PER_CORE = 256 * 2**20
 
 
@@ -137,18 +141,27 @@ class Table:
     def read(self, spark: SparkSession, source: Location) -> DataFrame:
         """The same kind of records from anywhere, such as headered CSV files, in the declared schema.
 
-        Columns are matched by name, ignoring case and punctuation. A value that does not fit its type
-        becomes null. No pass over the data is spent on inferring types.
+        Columns are matched by name, ignoring case and punctuation, and in CSV files by each file's own header.
+        A value that does not fit its type becomes null. No pass over the data is spent on inferring types.
         """
-        rows = read_table(spark, source, multiLine=self.multi_line)
-        found = {self._declared_name(name): column(name) for name in rows.columns}
+        return self.read_counting(spark, source)[0]
+
+    def read_counting(self, spark: SparkSession, source: Location) -> tuple[DataFrame, int]:
+        """What :meth:`read` gives, and how many CSV lines it leaves out for having another width than their header."""
+        options = {name.lower() for name in source.options}
+        if source.format != "csv" or source.catalog_name or self.multi_line or options & _WHOLE_FILE_OPTIONS:
+            rows, wrong_width = read_table(spark, source, multiLine=self.multi_line), 0
+            found = {self._declared_name(name): column(name) for name in rows.columns}
+        else:
+            wanted = list(self.columns)
+            lines, names = read_csv_records(spark, source.path, source.all_options(), wanted, self._declared_name)
+            rows, wrong_width = lines.where("texts IS NOT NULL"), lines.where("texts IS NULL").count()
+            found = {name: F.col("texts")[place] for place, name in enumerate(self.columns) if name in names}
         missing = [name for name in self.columns if name not in found and name not in self.optional]
         if missing:
             raise ValueError(f"input for {self.name} lacks the columns {', '.join(missing)}")
-        absent = F.lit(None)
-        return rows.select(
-            [found.get(name, absent).try_cast(kind).alias(name) for name, kind in self.columns.items()]
-        )
+        typed = [found.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in self.columns.items()]
+        return rows.select(typed), wrong_width
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as they land, in batches sized to the cluster unless told otherwise."""

@@ -6,12 +6,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 
 from fitloom.functions.vectors import number_vector
+from fitloom.operators import newton
 from fitloom.operators.encoding import FeatureEncoder, FeatureEncoding
 from fitloom.operators.forests import Forest, yes_share_forest
 from fitloom.operators.least_squares import fit_encoded_least_squares, fit_least_squares
-from fitloom.operators.logistic import fit_logistic, logistic_trainer
+from fitloom.operators.logistic import QUICK_ITERATIONS, fit_logistic, logistic_trainer
 from fitloom.operators.newton import Penalty
 from fitloom.operators.tuning import search_penalties
+from fitloom.settings import DENSE_SLOTS
 from tests.support import brute_force
 from tests.support.compare import from_pandas
 
@@ -87,3 +89,65 @@ def test_a_cut_forest_is_the_one_grown_to_that_depth(spark, table):
         for depth in (4, 2)
     )
     assert deep.cut_to_depth(2) == shallow != deep
+
+
+def many_towns(spark, town_count: int):
+    return spark.range(4 * town_count, numPartitions=3).selectExpr(
+        f"string(id % {town_count}) AS town",
+        "string(pmod(hash(id), 3)) AS kind",
+        "pmod(hash(id, 1), 50) + 1e6D AS age",
+        "pmod(hash(id, 2), 1000) AS amount",
+        "double(pmod(hash(id, 3), 9) < 2 + id % 3) AS label",
+    )
+
+
+def test_a_wide_line_is_given_only_if_it_is_unique(spark):
+    rows = many_towns(spark, 1100).selectExpr("*", "kind AS same_kind", "string(length(town)) AS region")
+    encoding, frame = FeatureEncoder(["kind", "town"], ["age"]).fit(rows), rows.toPandas()
+    line = fit_encoded_least_squares(rows, encoding, "amount")
+    features = brute_force.encode(frame.assign(age=frame.age - 1e6), ["kind", "town"], ["age"])
+    assert encoding.is_wide
+    assert [line.intercept + 1e6 * line.coefficients[-1], *line.coefficients] == pytest.approx(
+        brute_force.least_squares(features, frame.amount)
+    )
+    for dependent in ("same_kind", "region"):
+        encoding = FeatureEncoder(["kind", "town", dependent], []).fit(rows)
+        assert not fit_encoded_least_squares(rows, encoding, "amount").found
+
+
+@pytest.mark.parametrize(
+    ("penalty", "iterations"), [(Penalty(), 2), (Penalty(0.01), None), (Penalty(0.01, True, 0.5), None)]
+)
+def test_dense_and_sparse_sums_give_the_same_steps(spark, configure, penalty, iterations):
+    rows = many_towns(spark, 60)
+    encoding = FeatureEncoder(["kind", "town"], ["age"]).fit(rows)
+    [dense] = fit_logistic(rows, encoding, [penalty], iterations)
+    configure(DENSE_SLOTS.name, 1)
+    [sparse] = fit_logistic(rows, encoding, [penalty], iterations)
+    assert sparse.history == pytest.approx(dense.history)
+    assert sparse.coefficients == pytest.approx(dense.coefficients, abs=1e-6)
+    assert sparse.deviations == pytest.approx(dense.deviations)
+
+
+@pytest.mark.parametrize("iterations", [QUICK_ITERATIONS, None])
+@pytest.mark.parametrize("outliers", [[(1e12, 0, 0)], [(1e6, 0, 0), (0, -1e9, 0)], [(3e38, -3e38, 3e38)]])
+def test_far_outliers_that_the_model_gets_right_change_nothing(spark, table, outliers, iterations):
+    rows = pd.concat([table, pd.DataFrame(outliers, columns=FEATURES).assign(label=1.0)])
+    [fit] = fit_logistic(from_pandas(spark, rows), FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()], iterations)
+    weights = brute_force.logistic(table[FEATURES], table.label)
+    assert [fit.intercept, *fit.coefficients] == pytest.approx(weights)
+    lowest = brute_force.objective(weights, table[FEATURES], table.label)
+    assert fit.objective == pytest.approx(lowest * len(table) / len(rows))
+    assert fit.history == sorted(fit.history, reverse=True) and len(fit.history) <= QUICK_ITERATIONS + 1
+
+
+def test_a_far_outlier_against_the_trend_does_move_the_model(spark, table):
+    rows = pd.concat([table, pd.DataFrame([(-1e7, 5, 0.2, 1.0)], columns=[*FEATURES, "label"])])
+    [fit] = fit_logistic(from_pandas(spark, rows), FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])
+    assert fit.coefficients == pytest.approx([0, *brute_force.logistic(table[["b", "c"]], table.label)[1:]], abs=1e-4)
+
+
+def test_a_search_that_does_not_converge_is_an_error(spark, table, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic(from_pandas(spark, table), FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])

@@ -31,17 +31,15 @@ def test_area_is_exact_for_any_shape_of_scores(spark, scores, any_size):
         assert (row.row_count, row.share) == (len(scores), scores.positive.mean())
 
 
-@pytest.mark.parametrize(("points", "tolerance"), [(None, 1e-14), (1000, 1 / 1000), (10, 1 / 10)])
-def test_area_of_scores_that_tasks_have_counted(spark, scores, any_size, points, tolerance):
+def test_area_of_scores_that_tasks_have_counted(spark, scores, any_size):
     parts = [
-        pd.DataFrame(count_scores(part[shape].to_numpy(), part.positive.to_numpy(), points)).assign(shape=shape)
+        pd.DataFrame(count_scores(part[shape].to_numpy(), part.positive.to_numpy())).assign(shape=shape)
         for shape in SHAPES
         for part in (scores[:1], scores[1:7000], scores[7000:])
     ]
     areas = roc_area_of_counts(from_pandas(spark, pd.concat(parts)), ["shape"]).select("shape", "auc")
     exact = {shape: brute_force.auc(scores[shape], scores.positive) for shape in SHAPES}
-    assert dict(areas.collect()) == pytest.approx(exact, abs=tolerance)
-    assert points is None or max(map(len, parts)) <= 2 * points
+    assert dict(areas.collect()) == pytest.approx(exact, abs=1e-14)
 
 
 @pytest.mark.parametrize("steps", [20, 1000])

@@ -73,7 +73,8 @@ def tasks_of_stream(stream, folder) -> int:
 def test_a_streams_hot_key_meets_a_large_lookup_in_several_tasks(spark, as_if_huge, tmp_path):
     spark.range(800, numPartitions=8).selectExpr("1L AS key").write.parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema("key long").parquet(str(tmp_path / "in"))
-    assert tasks_of_stream(join_lookup(stream, spark.range(9).selectExpr("id AS key", "-id AS value"), "key"), tmp_path) > 1
+    values = spark.range(9).selectExpr("id AS key", "-id AS value")
+    assert tasks_of_stream(join_lookup(stream, values, "key"), tmp_path) > 1
     assert spark.read.parquet(str(tmp_path / "out")).groupBy("value").count().collect() == [(-1, 800)]
 
 

@@ -47,11 +47,15 @@ def test_linear(train, invoices):
     tested = complete.no.isin(scores.row_key)
     features = brute_force.encode(complete, ["label", "held_out"], ["Avg. Size", "features"], complete[~tested])
     weights = brute_force.least_squares(features[~tested], complete["Total Due"][~tested])
-    assert np.array_equal(np.stack(scores.features), features[tested])
+    assert [dict(zip(*entries)) for entries in zip(scores.slots, scores.slot_values)] == [
+        {slot: value for slot, value in enumerate(row) if value} for row in features[tested].to_numpy()
+    ]
+    assert list(result.report["coefficients"].values()) == pytest.approx(weights)
+    assert result.report["coefficients"]["Avg. Size"] == pytest.approx(3, abs=0.02)
     assert scores.prediction.to_numpy() == pytest.approx(brute_force.with_ones(features[tested]) @ weights)
     assert result.report["train_rows"] + result.report["test_rows"] == len(complete)
     assert result.report["ignored"] == ["sent"]
-    assert result.report["r2"] > 0.99
+    assert min(result.report["r2"], result.report["training"]["r2"]) > 0.99
 
 
 def test_logistic_with_a_saved_model(spark, train, tmp_path):
@@ -114,3 +118,26 @@ def test_a_number_column_that_a_stray_word_made_text_is_pointed_out(spark, invoi
     source, target = Location(str(tmp_path / "invoices.csv"), "csv"), Location(str(tmp_path / "scores"))
     run_table_training(spark, source, target, label="Total Due", learner="linear", drop=OUTCOMES, key="no")
     assert [message.partition(" is encoded as text")[0] for message in caplog.messages] == ["Avg. Size"]
+
+
+def test_the_scores_have_the_same_columns_at_any_width_and_the_model_is_shown(train, any_size):
+    result = train("Paid", "logistic", key="no", settings={"iterations": 3})
+    assert result.rows.columns == ["row_key", "label", "slots", "slot_values", "votes", "probability", "prediction"]
+    intercept, *weights = result.report["coefficients"].values()
+    for row in result.rows.take(20):
+        assert row.votes[1] == pytest.approx(intercept + np.take(weights, row.slots) @ row.slot_values)
+    assert result.report["settings"]["iterations"] == 3 and result.report["training"]["auc"] > 0.95
+
+
+def test_the_callers_grid_is_cross_validated_and_its_best_setting_fitted(train):
+    result = train("Paid", "forest", key="no", settings={"trees": 4, "depth": [0, 4]}, folds=3)
+    assert [(tried["depth"], tried["mean_auc"] > 0.9) for tried in result.report["tried"]] == [(0, False), (4, True)]
+    assert result.report["settings"] == {"trees": 4, "depth": 4}
+    assert sum(result.rows.first().votes) == pytest.approx(4)
+
+
+def test_a_setting_of_another_learner_is_refused_and_the_class_limit_is_the_callers(train):
+    with pytest.raises(ValueError, match="no setting 'trees'"):
+        train("Paid", "logistic", settings={"trees": 5})
+    with pytest.raises(ValueError, match="at most 2"):
+        train("grade", "forest", max_classes=2)

@@ -27,11 +27,11 @@ def assert_published(rows: pd.DataFrame, report: dict, target: Location) -> pd.D
     return written
 
 
-def assert_good_forest(rows: pd.DataFrame, written: pd.DataFrame) -> None:
+def assert_good_forest(rows: pd.DataFrame, written: pd.DataFrame, margin: float = 0.05) -> None:
     train, test = rows[~rows.held_out], rows[rows.held_out]
     tree = brute_force.gini_tree(np.stack(train.features), train.label, np.stack(test.features))
     forest = np.stack(test.probability)
-    assert brute_force.auc(forest[:, 1], test.label) > brute_force.auc(tree[:, 1], test.label) - 0.05
+    assert brute_force.auc(forest[:, 1], test.label) > brute_force.auc(tree[:, 1], test.label) - margin
     assert np.stack(written.votes) == pytest.approx(10 * np.stack(written.probability))
 
 
@@ -106,3 +106,33 @@ def test_features_from_a_csv_export_equal_those_from_the_table(spark, sample_dir
     result = run_bank_features(spark, Location(str(tmp_path / "bank.csv"), "csv"))
     assert_same_rows(result.rows, stated_in_sql(sample_dir, "bank_features_job"))
     assert (len(result.report["categorical"]), len(result.report["numeric"])) == (9, 7)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        run_bank_features,
+        training.run_deposit_logistic,
+        training.run_default_forest_mixed,
+        training.run_default_forest_numeric,
+    ],
+)
+def test_a_folder_of_dirty_exports_runs_through_a_whole_job(spark, sample_dir, tmp_path, target, job):
+    lines = load(sample_dir, "bank_csv_lines").drop_duplicates().sort_values("line_no")
+    (tmp_path / "exports").mkdir()
+    for file_id, own in lines.groupby("file_id"):
+        (tmp_path / "exports" / f"{file_id}.csv").write_text("\n".join(own.line_text))
+    result = job(spark, Location(str(tmp_path / "exports"), "csv"), *([] if job is run_bank_features else [target]))
+    validation = stated_in_sql(sample_dir, "bank_csv_validation").to_pandas()
+    assert result.report["wrong_width_lines"] == validation.wrong_width.sum() > 0
+    assert result.rows.count() > validation.accepted.sum() / 2
+
+
+@pytest.mark.parametrize("job", [training.run_default_forest_mixed, training.run_default_forest_numeric])
+def test_a_forest_ranks_a_rare_class_at_least_as_well_as_one_tree(spark, sample_dir, tmp_path, target, job):
+    records = load(sample_dir, "bank_contacts")
+    rare = pd.concat([records.query("in_default == 'no'"), records.query("in_default == 'yes'")[::8]])
+    rare.to_parquet(tmp_path / "records.parquet", index=False)
+    rows = job(spark, Location(str(tmp_path / "records.parquet")), target).rows.toArrow().to_pandas()
+    assert rows.label.mean() < 0.025
+    assert_good_forest(rows, pd.read_parquet(target.path), margin=0.0)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from fitloom.frames import local_frame
 from fitloom.functions.vectors import number_vector
@@ -52,8 +51,24 @@ def test_a_missing_column_is_named(spark, tmp_path):
         PEOPLE.read(spark, Location(str(tmp_path), "csv"))
 
 
-def test_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "first.csv").write_text("id,age,home_town\n1,41,Ayr\n")
-    (tmp_path / "second.csv").write_text("age,id,home_town\n52,2,Ely\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        PEOPLE.read(spark, Location(str(tmp_path), "csv")).agg(F.sum("age")).collect()
+def test_each_file_is_read_by_its_own_header_and_lines_of_another_width_are_counted(spark, tmp_path, any_size):
+    # The faulty lines are made up for the test.
+    files = [
+        'id;age;home_town\n1;41;"Ayr; west"\n\nid;age;home_town\n8;too;many;fields\n9;few\n',
+        '\ufeffAGE;"Id";remark;home town\r\n52;2;x;Ely\r\n',
+        "id;home_town\n3;Rye",
+        "id;age;home_town\n",
+    ]
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(text)
+    people, wrong_width = PEOPLE.read_counting(spark, Location(str(tmp_path), "csv", {"sep": ";"}))
+    assert sorted(people.collect()) == [(1, "Ayr; west", 41), (2, "Ely", 52), (3, "Rye", None)]
+    assert wrong_width == 2
+
+
+def test_a_large_file_is_split_between_tasks(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    (tmp_path / "people.csv").write_text("age,home_town,id\n" + "".join(f"7,Ayr,{number}\n" for number in range(5000)))
+    people = PEOPLE.read(spark, Location(str(tmp_path), "csv"))
+    assert people.rdd.getNumPartitions() > 4
+    assert sorted(people.collect()) == [(number, "Ayr", 7) for number in range(5000)]
