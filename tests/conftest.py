@@ -10,6 +10,13 @@ from fitloom.session import build_session
 from tests.support.odd_tables import write_odd_tables, write_one_class_tables
 
 
+def sample_folder(name: str) -> Path:
+    """A folder of sample tables. Without them, only the tests that build their own rows are run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session that, like a cluster, tries a failed task again."""
@@ -18,6 +25,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -29,14 +37,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Typical tables, large enough for statistical checks."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Small tables with awkward rows added."""
     folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder)
+    write_odd_tables(sample_folder("sf0.001"), folder)
     return str(folder)
 
 
@@ -44,7 +52,7 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """The stored models, and no other rows at all."""
     folder = tmp_path_factory.mktemp("empty")
-    write_one_class_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder, row_count=0)
+    write_one_class_tables(sample_folder("sf0.001"), folder, row_count=0)
     return str(folder)
 
 
@@ -52,7 +60,7 @@ def empty_dir(tmp_path_factory) -> str:
 def one_class_dir(tmp_path_factory) -> str:
     """The stored models, and 20 complete rows per table without a deposit, a default or a fraud."""
     folder = tmp_path_factory.mktemp("one-class")
-    write_one_class_tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001", folder, row_count=20)
+    write_one_class_tables(sample_folder("sf0.001"), folder, row_count=20)
     return str(folder)
 
 
