@@ -25,7 +25,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, key_counts: DataFr
     if rows.isStreaming and key_counts is None:
         # A stream cannot be counted beforehand, so every key is split into lanes and the lookup copied to each.
         lanes = lookup.withColumn("_lane", F.explode(F.lit(list(range(STREAM_LANES)))))
-        return rows.withColumn("_lane", F.spark_partition_id() % STREAM_LANES).join(lanes, [key, "_lane"], "left").drop("_lane")
+        in_lanes = rows.withColumn("_lane", F.spark_partition_id() % STREAM_LANES)
+        return in_lanes.join(lanes, [key, "_lane"], "left").drop("_lane")
 
     counts = materialize(rows.groupBy(key).count() if key_counts is None else key_counts)
     total = counts.agg(F.sum("count")).first()[0] or 0
