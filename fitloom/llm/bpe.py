@@ -8,13 +8,13 @@ both agree on which characters are letters in whichever version of Unicode it kn
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -34,7 +34,7 @@ class BytePairCodec:
         _require_plain_byte_bpe(settings)
         vocabulary, alphabet = settings["model"]["vocab"], _byte_alphabet()
         rules = (rule.split(" ") if isinstance(rule, str) else rule for rule in settings["model"]["merges"])
-        self._merges = Merges([(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in rules])
+        self._merges = Merges([tuple(map(vocabulary.get, (left, right, left + right))) for left, right in rules])
         self._byte_ids = np.array([vocabulary[letter] for letter in alphabet])
         self._special_ids = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
@@ -55,7 +55,8 @@ class BytePairCodec:
         """Each list's text. Null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD."""
         numbers = ids.flatten().fill_null(-1).to_numpy()
         unknown = len(self._spellings) - 1
-        data, offsets = flat_bytes(self._spellings.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers)))
+        is_known = (numbers >= 0) & (numbers < unknown)
+        data, offsets = flat_bytes(self._spellings.take(np.where(is_known, numbers, unknown)))
         bounds = offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())].tolist()
         return pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in pairwise(bounds)], pa.string())
 
@@ -82,10 +83,10 @@ class BytePairCodec:
         return list_array(ids, offsets[[*first_pieces, len(lengths)]])
 
 
-def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``, in the order of the rows. A null or empty text has no ids."""
+def encode_documents(docs: DataFrame, codec: BytePairCodec, keep: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
+    """Each row's ``ids`` beside the columns in ``keep``, in the order of the rows. A null or empty text has none."""
     shared = share_encoder(docs.sparkSession, codec)
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(*keep, "text")
     return derive_from_text(texts, lambda piece: [shared.value.encode(piece)], "ids array<int>", LOOKUP_BYTES)
 
 

@@ -66,7 +66,8 @@ class ByteGru:
             error = errors[[time, -1 - time]]
             by_state = by_state + weights["outputs"].mT @ error
             by_proposal = by_state * update * (1 - proposal * proposal)
-            by_gates = [by_state * (proposal - before) * update * (1 - update), by_proposal * recalled * reset * (1 - reset)]
+            by_update = by_state * (proposal - before) * update * (1 - update)
+            by_gates = [by_update, by_proposal * recalled * reset * (1 - reset)]
             by_input = np.concatenate([*by_gates, by_proposal], axis=1)
             by_recurrent = np.concatenate([*by_gates, by_proposal * reset], axis=1)
             found["outputs"] += error @ state.mT

@@ -112,7 +112,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def label_bytes(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id`` and ``labels``: for every byte, a place in ``model.languages``. Shows mixed texts."""
-    return derive_from_text(docs.select("doc_id", "text"), lambda texts: [model.byte_labels(texts)], "labels array<short>")
+    texts = docs.select("doc_id", "text")
+    return derive_from_text(texts, lambda piece: [model.byte_labels(piece)], "labels array<short>")
 
 
 def _has_letter() -> Column:

@@ -59,7 +59,8 @@ def locate_edits(old: DataFrame, new: DataFrame) -> DataFrame:
     in the version that has the paragraph. A paragraph that only moved is no edit, a document of only one table
     is removed or added whole, and rows that share an id, null included, count as one document.
     """
-    sides = [side.select(F.struct("doc_id").alias("id"), "tree.*").withColumnRenamed("root", "hash") for side in (old, new)]
+    roots = [F.struct("doc_id").alias("id"), F.col("tree.root").alias("hash"), "tree.sections"]
+    sides = [old.select(roots), new.select(roots)]
     sides = [
         side.select("id", F.posexplode("sections").alias("section", "branch")).select("id", "section", "branch.*")
         for side in _unshared(*sides)

@@ -116,7 +116,8 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     """
     schedule, weight, cap = F.col("schedule"), F.col("weight"), F.col("cap")
     weighted = sources.withColumn("weight", _total_area(schedule) / (F.size(schedule) - 1))
-    weighted = materialize(weighted.withColumn("cap", F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0)))
+    most = F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0)
+    weighted = materialize(weighted.withColumn("cap", most))
     all_words, all_weight = weighted.agg(F.sum("source_size"), F.sum(weight)).first()
 
     filling = with_totals_before(weighted.where(weight > 0), [cap / weight, F.col("source")], full=cap, gone=weight)

@@ -24,7 +24,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of each document, and when, in order of first use."""
     plan = plan_mix(load_documents(spark, data_dir), rotating_curriculum(), keep=["doc_id"])
     uses = plan.select("document.doc_id", "size", "source_size", "target", "taken", "positions")
-    return uses.withColumn("first_position", F.get("positions", 0)).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+    uses = uses.withColumn("first_position", F.get("positions", 0))
+    return uses.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
 def token_shard_audit(

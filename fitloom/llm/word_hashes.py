@@ -1,5 +1,6 @@
 """Normalising texts and hashing their words, many texts at a time and without a Python step for each word."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -77,4 +78,4 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def digests(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A 128-bit digest of each item's values, wide enough to stand for the item in a corpus of any size."""
     bounds = offsets.tolist()
-    return pa.array([xxhash.xxh3_128_digest(values[start:stop]) for start, stop in zip(bounds, bounds[1:])], pa.binary())
+    return pa.array([xxhash.xxh3_128_digest(values[start:stop]) for start, stop in pairwise(bounds)], pa.binary())

@@ -43,12 +43,14 @@ def test_odd_rows_make_the_round_trip(spark, codec, library):
     rows = [*odd_rows(), (1, "=" * 20_001 + " " * 5000 + "ab" * 9000)]
     encoded = encode_documents(documents(spark, rows), codec)
     assert as_multiset(encoded.collect()) == as_multiset((key, library.encode(text or "").ids) for key, text in rows)
-    assert as_multiset(decode_documents(encoded, codec).collect()) == as_multiset((key, text or "") for key, text in rows)
+    decoded = decode_documents(encoded, codec).collect()
+    assert as_multiset(decoded) == as_multiset((key, text or "") for key, text in rows)
     assert decode_documents(encode_documents(documents(spark, []), codec), codec).count() == 0
 
 
 def test_null_ids_decode_to_nothing_and_nothing_is_shuffled(spark, codec):
-    decoded = decode_documents(local_frame(spark, [(1, None), (2, [64, None, -5])], "doc_id long, ids array<int>"), codec)
+    encoded = local_frame(spark, [(1, None), (2, [64, None, -5])], "doc_id long, ids array<int>")
+    decoded = decode_documents(encoded, codec)
     assert as_multiset(decoded.collect()) == [(1, ""), (2, "a")]
     assert "Exchange" not in physical_plan(encode_documents(decoded, codec))
 

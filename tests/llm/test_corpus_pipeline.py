@@ -12,8 +12,9 @@ from tests.llm.corpora import documents, odd_rows, prose, with_typos
 from tests.support.compare import load
 
 
-def test_each_stage_works_on_what_the_one_before_it_kept(spark, sample_dir, tmp_path):
-    encoded = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).toPandas()
+def test_each_stage_works_on_what_the_one_before_it_kept(spark, sample_dir, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100k")
+    encoded = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).orderBy("place").toPandas()
     raw = load(sample_dir, "documents")
     good, trimmed, distinct, mixed = (pd.read_parquet(tmp_path / name) for name, _ in corpus_pipeline.STAGES[:-1])
     assert all(list(table.columns) == list(raw.columns) for table in (good, trimmed, distinct, mixed))
@@ -21,8 +22,8 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, sample_dir, tmp_
     assert max(Counter(line for text in trimmed.text for line in text.split("\n") if line).values()) == 1
     assert (trimmed.n_chars == trimmed.text.str.len()).all()
     assert 1 < mixed.doc_id.value_counts().max() <= 3
-    decoded = Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER)).decode_batch([ids.tolist() for ids in encoded.ids])
-    assert sorted(zip(encoded.doc_id, decoded)) == sorted(zip(mixed.doc_id, mixed.text))
+    decoded = Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER)).decode_batch(list(map(list, encoded.ids)))
+    assert list(zip(encoded.doc_id, decoded)) == list(zip(mixed.doc_id, mixed.text))
 
 
 @pytest.mark.parametrize("has_rows", [True, False], ids=["odd rows", "no rows"])

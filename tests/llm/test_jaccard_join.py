@@ -11,7 +11,7 @@ from tests.llm.corpora import as_multiset, documents, groups_of, id_order, odd_r
 
 
 def brute_force(rows, width=5, percent=80):
-    sets = []
+    ids, sets = [doc_id for doc_id, _ in rows], []
     for _, text in rows:
         words = split_words((text or "").encode().lower().decode())
         sets.append({tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))})
@@ -21,7 +21,7 @@ def brute_force(rows, width=5, percent=80):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])
     ]
     return [
-        (rows[row][0], len(sets[row]), min((rows[own][0] for own in group), key=id_order), sum(row in link for link in links))
+        (ids[row], len(sets[row]), min((ids[own] for own in group), key=id_order), sum(row in link for link in links))
         for group in groups_of(range(len(rows)), links)
         for row in group
     ]
@@ -66,6 +66,7 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_product_counts_dense_and_sparse_columns_alike():
     rng = np.random.default_rng(0)
-    left, right = ([{*rng.integers(0, 20, 9).tolist(), *rng.integers(0, 3000, 30).tolist()} for _ in range(n)] for n in (70, 90))
+    sets = [{*rng.integers(0, 20, 9).tolist(), *rng.integers(0, 3000, 30).tolist()} for _ in range(160)]
+    left, right = sets[:70], sets[70:]
     found = overlap_counts(*(pa.array([sorted(own) for own in side]) for side in (left, right)))
     assert found.tolist() == [[len(first & second) for second in right] for first in left]

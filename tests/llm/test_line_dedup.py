@@ -53,7 +53,7 @@ def found_in(spark, rows, settings=LineSettings()):
 
 
 @pytest.mark.parametrize(
-    "settings", [LineSettings(), LineSettings(min_percent=98, blocks=4, block_bytes=1)], ids=["default", "mixed buckets"]
+    "settings", [LineSettings(), LineSettings(min_percent=98, blocks=4, block_bytes=1)], ids=["default", "many strays"]
 )
 def test_kept_lines_equal_those_of_testing_all_pairs(spark, settings):
     def text(seed: int) -> str:
@@ -67,7 +67,10 @@ def test_kept_lines_equal_those_of_testing_all_pairs(spark, settings):
 def test_the_first_of_similar_lines_stays_and_a_mere_reordering_is_no_repeat(spark):
     line = prose(1, 200)
     reordered = " ".join(reversed(line.split()))
-    rows = [(2, f"{line.upper()}!\n---\nown\n{reordered}"), (1, f"{with_typos(line, 0, 1)}\n---\nHello, world\nhello world")]
+    rows = [
+        (2, f"{line.upper()}!\n---\nown\n{reordered}"),
+        (1, f"{with_typos(line, 0, 1)}\n---\nHello, world\nhello world"),
+    ]
     assert found_in(spark, rows) == [
         (1, f"{with_typos(line, 0, 1)}\n---\nHello, world", 4, 1),
         (2, f"---\nown\n{reordered}", 4, 1),
@@ -88,7 +91,7 @@ def test_signatures_are_close_for_similar_texts_only_and_ignore_their_neighbours
 
 
 @hypothesis_settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.text("abé ", max_size=30), st.text("ab", max_size=3), st.text("ab", max_size=3)), max_size=5))
+@given(st.lists(st.tuples(*(st.text("abé ", max_size=size) for size in (30, 3, 3))), max_size=5))
 def test_edit_distances_equal_those_of_the_full_table(parts):
     first, second = ("".join(part[0] + part[side] for part in parts) for side in (1, 2))
     distance = table_distance(first, second)

@@ -48,5 +48,5 @@ def test_edits_are_located_and_leave_the_other_sections_alone(spark):
         (2, "removed", 0, 4),
         (None, "added", 0, 3),
     ]
-    before, after = ({section.hash for section in side.where("doc_id = 1").first().tree.sections} for side in (old, new))
+    before, after = ({own.hash for own in side.where("doc_id = 1").first().tree.sections} for side in (old, new))
     assert len(after - before) <= 4 < len(after) / 5

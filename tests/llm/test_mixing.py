@@ -60,7 +60,7 @@ def test_the_training_order_follows_the_schedules(spark):
 
 
 def test_times_invert_the_integral_of_a_schedule(spark):
-    cases = [([1.0, 1.0], 0.3, 0.3), ([0.0, 2.0], 0.25, 0.5), ([0.0, 0.0, 4.0], 0.25, 0.75), ([2.0, 0.0, 0.0, 2.0], 0.625, 5 / 6)]
+    cases = [([1, 1], 0.3, 0.3), ([0, 2], 0.25, 0.5), ([0, 0, 4], 0.25, 0.75), ([2, 0, 0, 2], 0.625, 5 / 6)]
     rows = local_frame(spark, cases, "schedule array<double>, share double, expected double")
     for expected, found in rows.select("expected", time_of_share(F.col("schedule"), F.col("share"))).collect():
         assert found == pytest.approx(expected)

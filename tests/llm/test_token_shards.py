@@ -29,12 +29,14 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, library, tex
 
 
 @pytest.mark.parametrize(
-    ("name", "layout"), [(WORD_TOKENIZER, ShardLayout()), (BYTE_TOKENIZER, ShardLayout(333, plane_bits=1, shard_ids=900))]
+    ("name", "layout"),
+    [(WORD_TOKENIZER, ShardLayout()), (BYTE_TOKENIZER, ShardLayout(333, plane_bits=1, shard_ids=900))],
 )
 def test_shards_hold_all_ids_in_order_of_doc_id(spark, tmp_path, configure, name, layout):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows, folder = [(seed * 7 % 61, prose(seed, seed)) for seed in range(61)] + odd_rows(), str(tmp_path / "new tokens")
-    write_token_shards(documents(spark, rows), folder, TextEncoder(read_tokenizer(name), name == WORD_TOKENIZER), 2, layout)
+    own_encoder = TextEncoder(read_tokenizer(name), by_word=name == WORD_TOKENIZER)
+    write_token_shards(documents(spark, rows), folder, own_encoder, 2, layout)
     (tmp_path / "new tokens" / "shards" / "000000-0000-lost.planes").write_bytes(b"left by a failed task")
 
     found = read_token_shards(spark, folder).orderBy("start").collect()
