@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. Its result is written as Parquet a
 executor never costs more than part of one stage. All stages but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from fitloom.llm.mixing import plan_mix, rotating_curriculum, training_order
 from fitloom.llm.quality import fit_references, judge_quality
 from fitloom.llm.queries import BYTE_TOKENIZER
 from fitloom.llm.word_cache import read_tokenizer
+from fitloom.session import build_session
 from fitloom.sources.tables import Location, write_table
 
 
@@ -43,9 +46,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``ids``. A null or empty text has no ids."""
-    encoded = encode_documents(docs, BytePairCodec(read_tokenizer(BYTE_TOKENIZER)))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Each row's ``doc_id``, ``n_tokens``, ``ids`` and ``place``. A null or empty text has no ids.
+
+    Spark reads files in any order. Sorting by ``place`` (file, split, row) gives back the order of the curriculum.
+    """
+    file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
+    place = F.array(F.zeroifnull(file_number), F.input_file_block_start(), F.monotonically_increasing_id())
+    encoded = encode_documents(docs, BytePairCodec(read_tokenizer(BYTE_TOKENIZER)), ["doc_id", place.alias("place")])
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "place")
 
 
 STAGES = [
@@ -64,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), Location(f"{folder}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("target", help="folder for the stages' tables")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.target).show()
