@@ -16,9 +16,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem, LocalFileSystem
 
 from fitloom.llm.arrays import even_pieces, flat_values, list_array, offsets_of
+from fitloom.llm.scratch import create_file, open_file
 
 MAGIC = b"IDPLANE1"
 
@@ -46,9 +46,7 @@ class PlaneWriter:
     """Appends documents to a new file, and holds back less than one chunk of their ids."""
 
     def __init__(self, uri: str, chunk_ids: int, plane_bits: int) -> None:
-        file_system, path = _resolve(uri)
-        file_system.create_dir(path.rpartition("/")[0])
-        self._file = file_system.open_output_stream(path)
+        self._file = create_file(uri)
         self._compressor = zstandard.ZstdCompressor(write_checksum=True)
         self._chunk_ids, self._plane_bits = chunk_ids, plane_bits
         self._pending = np.zeros(0, np.int32)
@@ -86,8 +84,7 @@ class PlaneReader:
     """Reads any range of a file's ids, and unpacks only the chunks that hold it. Use it in a ``with`` block."""
 
     def __init__(self, uri: str) -> None:
-        file_system, path = _resolve(uri)
-        self._file = file_system.open_input_file(path)
+        self._file = open_file(uri)
         end = self._file.size() - _TRAILER_BYTES
         trailer = self._file.read_at(_TRAILER_BYTES, max(end, 0))
         if end < 0 or not trailer.endswith(MAGIC):
@@ -127,13 +124,6 @@ class PlaneReader:
         return from_planes(planes, self._plane_bits, self._first_ids[chunk + 1] - self._first_ids[chunk])
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    # Hadoop leaves local paths unescaped, and has its own name for the scheme of S3.
-    if uri.startswith("file:"):
-        return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def _serialized(table: pa.Table) -> pa.Buffer:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:

@@ -1,8 +1,10 @@
-"""Intermediate tables in the shared folder, where they outlive any executor."""
+"""Tables and files in a shared folder, where they outlive any executor."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow import NativeFile
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.folders import new_folder
@@ -28,3 +30,31 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     with short_lived_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows with an aggregate by their own key, of which one may be very common.
+
+    Joined directly, the aggregate would keep its partitioning, and Spark could not split the common key's rows.
+    """
+    return rows.join(stored(totals, f"{key}-totals"), key)
+
+
+def create_file(uri: str) -> NativeFile:
+    """Open a new file for writing from within a task. The URI must name its file system."""
+    file_system, path = _resolve(uri)
+    file_system.create_dir(path.rpartition("/")[0])
+    return file_system.open_output_stream(path)
+
+
+def open_file(uri: str) -> NativeFile:
+    """Open a file for random access from within a task."""
+    file_system, path = _resolve(uri)
+    return file_system.open_input_file(path)
+
+
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop leaves local paths unescaped, and has its own name for the scheme of S3.
+    if uri.startswith("file:"):
+        return LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

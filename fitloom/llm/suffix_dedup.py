@@ -1,35 +1,44 @@
 """Removing every byte that lies in a long string which also starts earlier in the corpus.
 
-The suffix index names the stretches of windows that can have a twin. Equal stretches are compared byte for byte,
-and all but the earliest go whole. Where different stretches share their suffix, as at the ends of a copied passage,
-their windows are grouped one by one, under two 64-bit hashes. Every step reduces its groups before it shuffles
-them, so it does not matter how often a passage occurs.
+The suffix index names the stretches of windows that can have a twin. Of equal stretches, all but the earliest go
+whole. Where different stretches share their suffix, as at the ends of a copied passage, their windows are grouped
+one by one. Stretches and windows are told apart by two 64-bit hashes. Every step reduces its groups before it
+shuffles them, so it does not matter how often a passage occurs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.folders import new_folder
-from fitloom.frames import union_all
+from fitloom.llm.arrays import find_sorted, flat_values, list_array, owners
 from fitloom.llm.documents import bind, document_key, keyed_texts, packed_row, text_or_empty
+from fitloom.llm.minimizers import FIELD_BITS, prefix_length
+from fitloom.llm.ordering import with_totals_before
 from fitloom.llm.scratch import stored
 from fitloom.llm.suffix_index import SuffixIndex
+from fitloom.session import fixed_partition_count
+
+# An index gets at least one shard for this much text.
+SHARD_TEXT_BYTES = 2**25
 
 # Up to this many different stretches of one suffix are brought to one task, where their windows need no shuffle.
 LOCAL_VARIANTS = 128
 
-# A window is numbered by its stretch's number, followed by this many bits for its place in the stretch.
-_PLACE_BITS = 6
+_FIELD_VALUES = 2**FIELD_BITS
 
 
-def index_in_batches(docs: DataFrame, batches: int = 4, min_bytes: int = 100, folder: str | None = None) -> SuffixIndex:
-    """Add a corpus to a suffix index in ranges of ids, so that only one batch is ever shuffled at a time."""
-    spark = docs.sparkSession
-    index = SuffixIndex(spark, folder or new_folder(spark, "suffix-index"), min_bytes)
-    for batch in _id_ranges(docs, batches):
+def index_in_batches(docs: DataFrame, batches: int = 4, min_bytes: int = 100) -> SuffixIndex:
+    """A new index of a corpus, which is added in ranges of ids so that only one batch is shuffled at a time."""
+    spark, shares = docs.sparkSession, [place / batches for place in range(batches)]
+    bounds, text_bytes = docs.agg(F.percentile_approx("doc_id", shares), F.sum(F.octet_length("text"))).first()
+    shards = max(fixed_partition_count(spark), (text_bytes or 0) // SHARD_TEXT_BYTES)
+    index = SuffixIndex(spark, new_folder(spark, "suffix-index"), min_bytes, shards)
+    for batch in _id_ranges(docs, sorted(set(bounds or []))[1:]):
         index.add(batch)
     return index
 
@@ -44,7 +53,7 @@ def remove_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     ``end`` in UTF-8 bytes) and the ``kept`` bytes, which may end or resume in the middle of a character. A null,
     empty or short text loses nothing. Rows with the same id and text count as one document, and all get its result.
     """
-    spans = stored(_merged_spans(_repeated_spans(docs, index)), "repeated-spans")
+    spans = stored(_repeated_spans(keyed_texts(docs).drop("doc_id"), index), "repeated-spans")
     rows = docs.select(packed_row(), document_key().alias("doc")).join(spans, "doc", "left")
     data, own_spans = text_or_empty("document.text").cast("binary"), F.coalesce("spans", F.array())
     return rows.select(
@@ -55,82 +64,112 @@ def remove_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
     )
 
 
-def _id_ranges(docs: DataFrame, count: int) -> Iterator[DataFrame]:
+def _id_ranges(docs: DataFrame, bounds: list[int]) -> Iterator[DataFrame]:
     doc_id = F.col("doc_id")
-    quantiles = docs.agg(F.percentile_approx(doc_id, [place / count for place in range(count)])).first()[0] or [0]
-    for low, high in pairwise([None, *sorted(set(quantiles))[1:], None]):
+    for low, high in pairwise([None, *bounds, None]):
         above = F.lit(True) if low is None else doc_id >= low
         yield docs.where(above | doc_id.isNull() if high is None else above & (doc_id < high))
 
 
-def _repeated_spans(docs: DataFrame, index: SuffixIndex) -> DataFrame:
-    """``doc``, ``start`` and ``end`` of the repeated part of each stretch that has one."""
-    stretches = stored(_with_bytes(docs, index), "matched-stretches")
-    place = F.struct("doc", "start", "n_windows")
-    variants = stretches.groupBy("prefix_hash", "bytes").agg(F.min(place).alias("first"))
-    variants = variants.select("prefix_hash", "bytes", "first.*")
-    numbered = variants.orderBy("doc.id", "doc.hash", "start").withColumn("number", F.monotonically_increasing_id())
-    variants = stored(numbered, "distinct-stretches")
+def _repeated_spans(texts: DataFrame, index: SuffixIndex) -> DataFrame:
+    """The ``spans`` of each ``doc`` that the index has a match for."""
+    # With its offset in the corpus, a document's positions become single numbers that say which one is earlier.
+    sizes = texts.select("doc", F.octet_length("text").alias("size")).distinct()
+    placed = with_totals_before(sizes, [F.col("doc.id"), F.col("doc.hash")], offset=F.col("size"))
+    matches = _lists_by_document(index.matches(), stretches=F.collect_set("stretch"))
+    suspects = placed.select("doc", F.col("doc.hash").alias("doc_hash"), "offset").join(matches, "doc_hash")
+    suspects = stored(suspects.withColumn("stretches", F.sort_array("stretches")), "matched-documents")
 
-    # A bit for each window of a stretch that starts nowhere earlier. Later copies of a stretch have none.
-    fresh = variants.join(_fresh_windows(variants, index.min_bytes), "number").select("doc", "start", "fresh")
-    marked = stretches.select("doc", "start", "n_windows").join(fresh, ["doc", "start"], "left")
-    marked = marked.withColumn("repeated", _all_windows() - F.zeroifnull("fresh")).where(F.col("repeated") > 0)
+    min_bytes = index.min_bytes
+    fresh = _fresh_windows(texts, suspects, min_bytes)
+    fresh = _lists_by_document(fresh, fresh=F.flatten(F.collect_list(F.array("stretch", "mask"))))
 
-    # A stretch has fewer windows than a window has bytes, so its repeated windows overlap in one span.
-    repeated = F.col("repeated")
-    lowest_bit, highest_bit = F.bit_count(repeated.bitwiseXOR(repeated - 1)) - 1, F.length(F.bin(repeated)) - 1
-    start = F.col("start")
-    return marked.select("doc", (start + lowest_bit).alias("start"), (start + highest_bit + index.min_bytes).alias("end"))
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def spans(stretches: pa.Array, masks: pa.Array) -> pa.Array:
+        return _merged_spans(stretches, masks, min_bytes)
+
+    marked = suspects.join(fresh, "doc_hash", "left")
+    return marked.select("doc", spans("stretches", F.coalesce("fresh", F.array())).alias("spans"))
+
+
+def _fresh_windows(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
+    """``doc_hash``, ``stretch`` and a ``mask`` with a bit for each of its windows that starts nowhere earlier."""
+    stretch, position, count = F.col("stretch"), F.col("position"), F.col("count")
+
+    def hashes(data: Column, own: Column) -> Column:
+        elected = _start(own) + F.shiftright(own, FIELD_BITS) % _FIELD_VALUES
+        prefix = F.substr(data, elected.cast("int") + 1, F.lit(prefix_length(min_bytes)))
+        content = F.xxhash64(_stretch_bytes(data, own, min_bytes))
+        return F.struct(own.alias("stretch"), F.xxhash64(prefix).alias("suffix"), content.alias("content"))
+
+    hashed = _read_stretches(texts, suspects, hashes).withColumn("position", F.col("offset") + _start(stretch))
+    earliest = (F.min_by(name, position).alias(name) for name in ("position", "doc_hash", "stretch"))
+    variants = stored(hashed.groupBy("suffix", "content").agg(*earliest).drop("content"), "distinct-stretches")
+    contested = stored(variants.groupBy("suffix").count().where(count > 1), "contested-suffixes")
+    variants = variants.join(contested, "suffix", "left")
 
+    def with_bytes(data: Column, own: Column) -> Column:
+        return own.withField("bytes", _stretch_bytes(data, own["stretch"], min_bytes))
 
-def _with_bytes(docs: DataFrame, index: SuffixIndex) -> DataFrame:
-    match = F.struct("start", "n_windows", "prefix_hash")
-    matches = index.matches().repartition("doc_hash").distinct()
-    by_document = matches.groupBy("doc_hash").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    listed = F.collect_list(F.struct("suffix", stretch, position, count))
+    wanted = _lists_by_document(variants.where(count > 1), stretches=listed)
+    rivals = _read_stretches(texts, suspects.select("doc", "doc_hash").join(wanted, "doc_hash"), with_bytes)
+    rivals = stored(rivals.drop("doc_hash"), "rival-stretches")
+    few = _first_windows(rivals.where(count <= LOCAL_VARIANTS).repartition("suffix"), min_bytes)
+    masks = few.union(_first_windows(rivals.where(count > LOCAL_VARIANTS), min_bytes))
+    masks = masks.groupBy(position).agg(F.bit_or("mask").alias("mask"))
 
-    def fetch(data: Column) -> Column:
-        def with_bytes(own: Column) -> Column:
-            return own.withField("bytes", F.substr(data, own["start"] + 1, own["n_windows"] + index.min_bytes - 1))
+    mask = F.when(count.isNull(), _bit(stretch % _FIELD_VALUES) - 1).otherwise(F.zeroifnull("mask"))
+    return variants.join(masks, "position", "left").select("doc_hash", stretch, mask.alias("mask"))
+
+
+def _first_windows(stretches: DataFrame, min_bytes: int) -> DataFrame:
+    """For each distinct window, the ``position`` of the earliest stretch that has it, and its bit there as ``mask``."""
+    place, first = F.col("place"), F.col("first")
+    windows = stretches.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("bytes") - min_bytes)))
+    by_window = windows.groupBy("suffix", F.xxhash64(F.substr("bytes", place + 1, F.lit(min_bytes))))
+    firsts = by_window.agg(F.min(F.shiftleft("position", FIELD_BITS) + place).alias("first"))
+    return firsts.select(F.shiftright(first, FIELD_BITS).alias("position"), _bit(first % _FIELD_VALUES).alias("mask"))
+
+
+def _merged_spans(stretches: pa.ListArray, fresh: pa.ListArray, min_bytes: int) -> pa.ListArray:
+    """Each document's spans, from its matched stretches in order and from pairs of a stretch and its fresh mask."""
+    (packed, offsets), (pairs, pair_offsets) = flat_values(stretches), flat_values(fresh)
+    starts = owners(offsets) << 32 | packed >> 2 * FIELD_BITS
+    repeated = (1 << packed % _FIELD_VALUES) - 1
+    repeated[find_sorted(starts, owners(pair_offsets // 2) << 32 | pairs[::2] >> 2 * FIELD_BITS)] -= pairs[1::2]
+    starts, repeated = starts[repeated > 0], repeated[repeated > 0]
+
+    # A stretch has fewer windows than a window has bytes, so its repeated windows overlap in one span.
+    firsts = starts + np.bitwise_count(repeated ^ (repeated - 1)) - 1
+    ends = starts + np.searchsorted(1 << np.arange(63), repeated, "right") - 1 + min_bytes
+    opens = firsts > np.append(-1, ends[:-1])
+    bounds = {"start": firsts[opens].astype(np.int32), "end": ends[np.roll(opens, -1)].astype(np.int32)}
+    by_document = np.searchsorted(firsts[opens], np.arange(len(offsets)) << 32)
+    return list_array(pa.record_batch(bounds).to_struct_array(), by_document)
 
-        return F.transform("matches", with_bytes)
 
-    texts = keyed_texts(docs).withColumn("doc_hash", F.col("doc.hash")).join(by_document, "doc_hash")
-    return texts.select("doc", F.inline(bind(F.col("text").cast("binary"), fetch)))
+def _lists_by_document(rows: DataFrame, **lists: Column) -> DataFrame:
+    # A task holds only a few entries of each document, so collecting them before the shuffle would gain nothing.
+    return rows.repartition("doc_hash").groupBy("doc_hash").agg(*(own.alias(name) for name, own in lists.items()))
 
 
-def _fresh_windows(variants: DataFrame, min_bytes: int) -> DataFrame:
-    """For each ``number`` of a distinct stretch, the mask of its ``fresh`` windows, if it has any."""
-    count, place = F.col("count"), F.col("place")
-    counted = variants.join(variants.groupBy("prefix_hash").count(), "prefix_hash")
-    alone = counted.where(count == 1).select("number", _all_windows().alias("fresh"))
+def _read_stretches(texts: DataFrame, wanted: DataFrame, read: Callable[[Column, Column], Column]) -> DataFrame:
+    """A row for each of the wanted documents' ``stretches``, with the struct that ``read`` makes from the bytes."""
+    found = bind(F.col("text").cast("binary"), lambda data: F.transform("stretches", lambda own: read(data, own)))
+    return texts.join(wanted, "doc").select(*wanted.drop("doc", "stretches").columns, F.inline(found))
 
-    def first_windows(rows: DataFrame) -> DataFrame:
-        windows = rows.select("*", F.explode(F.sequence(F.lit(0), F.col("n_windows") - 1)).alias("place"))
-        window = F.xxhash64(F.substr("bytes", place + 1, F.lit(min_bytes)))
-        firsts = windows.groupBy("prefix_hash", window).agg(F.min(F.shiftleft("number", _PLACE_BITS) + place).alias("first"))
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("first") % 2**_PLACE_BITS).cast("int"))
-        return firsts.select(F.shiftright("first", _PLACE_BITS).alias("number"), bit.alias("fresh"))
 
-    few = counted.where(count.between(2, LOCAL_VARIANTS)).repartition("prefix_hash")
-    bits = union_all([alone, first_windows(few), first_windows(counted.where(count > LOCAL_VARIANTS))])
-    return bits.groupBy("number").agg(F.bit_or("fresh").alias("fresh"))
+def _start(stretch: Column) -> Column:
+    return F.shiftright(stretch, 2 * FIELD_BITS).cast("int")
 
 
-def _all_windows() -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.col("n_windows")) - 1
+def _stretch_bytes(data: Column, stretch: Column, min_bytes: int) -> Column:
+    return F.substr(data, _start(stretch) + 1, (stretch % _FIELD_VALUES).cast("int") + min_bytes - 1)
 
 
-def _merged_spans(spans: DataFrame) -> DataFrame:
-    """Each ``doc`` with its ``spans`` in order, those that overlap or touch made one."""
-    in_order = Window.partitionBy("id", "hash").orderBy("start", "end")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.select("doc.*", "start", "end").withColumn("opens", F.col("start") > reach)
-    runs = opened.withColumn("run", F.count_if("opens").over(so_far)).groupBy("id", "hash", "run")
-    merged = runs.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-    listed = merged.groupBy("id", "hash").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    return listed.select(F.struct("id", "hash").alias("doc"), "spans")
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
 
 
 def _without_spans(data: Column, spans: Column) -> Column:

@@ -1,164 +1,211 @@
 """A growing index of a corpus's suffixes, kept as a logarithmic family of sparse suffix arrays.
 
-Every window of ``min_bytes`` bytes elects one of its suffixes by content alone (its minimizer), so two equal
-windows elect suffixes that begin alike. Only elected suffixes are indexed, about one in thirty, and no match is
-missed. An entry holds the suffix's first bytes and the stretch of windows that elected it.
+A new batch gets a suffix array of its own, which is merge-scanned against every existing level. After n batches
+there is a level for each set bit of n: two levels of equally many batches merge into one.
 
-A level is a table of such entries, sharded by bucketing and in lexicographic order within a shard. Levels are
-therefore scanned and merged by merge joins without a shuffle. Equal entries collapse into one with a count, so a
-passage that fills a third of the corpus is no larger in the index than any other. After n batches there is a level
-for each set bit of n: two levels of equally many batches merge into one.
+A level is split into shards by a hash of the suffixes' first bytes. A shard is one Parquet file in lexicographic
+order, and one task scans or merges the same shard of all levels, so only new suffixes are ever shuffled. Suffixes
+that begin alike are indexed once, and each task collapses them before the shuffle. A passage that fills a third of
+the corpus is therefore no larger in the index than any other.
 
-    <folder>/batch-<n>/<attempt>/     the batch's own suffix array, and the matches that it brought
-    <folder>/level-<n>-<m>/<attempt>/ the merged suffix array of m batches from batch n on
+    <folder>/batch-<n>/<attempt>/      the batch's own array, and the matches that it brought
+    <folder>/level-<n>-<m>/<attempt>/  the merged array of m batches from batch n on
 
-An attempt counts once Spark has committed its last table, so an interrupted run can simply be repeated.
+An attempt counts once Spark has committed its ``record``, which names its files. An interrupted run can simply be
+repeated, and what a lost executor leaves behind is never read.
 """
 
 import uuid
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.folders import list_folder, path_exists, qualified_path
-from fitloom.frames import local_frame, union_all
-from fitloom.llm.arrays import derive_from_text, flat_bytes, list_array, ranges, run_starts
+from fitloom.frames import union_all
+from fitloom.llm.arrays import even_pieces, flat_bytes, run_starts
 from fitloom.llm.documents import keyed_texts
-from fitloom.llm.scratch import short_lived_shuffles, stored
-from fitloom.llm.word_hashes import GOLDEN_GAMMA, octets_at
+from fitloom.llm.minimizers import MAX_PREFIX_BYTES, SUFFIX, elect_suffixes
+from fitloom.llm.scratch import create_file, open_file, short_lived_shuffles
+from fitloom.llm.word_hashes import scramble
 from fitloom.session import fixed_partition_count
 
-# A window elects among at most this many of its first suffixes, so that a stretch's windows fit a 64-bit mask.
-MAX_STRETCH_WINDOWS = 62
+# A row names either the ``file`` of a shard, or a stretch that may have a match.
+_RECORD_SCHEMA = "shard long, file string, doc_hash long, stretch long"
 
-# The most leading bytes by which suffixes are sorted. Longer agreement is settled on the texts.
-MAX_PREFIX_BYTES = 32
-
-# A stretch: ``n_windows`` windows from byte ``start`` on, in the document whose key has this hash.
-STRETCH = ("doc_hash", "start", "n_windows")
-_STRETCH_SCHEMA = "doc_hash long, start int, n_windows int"
-_MATCH_SCHEMA = f"prefix_hash long, {_STRETCH_SCHEMA}"
-_LEVEL_SCHEMA = f"prefix binary, {_STRETCH_SCHEMA}, count long"
+# Suffixes are elected from this much text at a time, and sent to their shards once a task has this many.
+_ELECTION_BYTES = 2**17
+_PARCEL_SUFFIXES = 2**19
 
 
 class SuffixIndex:
-    """The index in a shared folder. To go on with it later, open it with the same ``min_bytes`` and ``shards``."""
+    """The index in a shared folder. To go on with it later, open it with the same ``min_bytes`` and ``shards``.
+
+    A task holds a shard in memory, which takes about as many bytes as that share of all the text.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, min_bytes: int = 100, shards: int | None = None) -> None:
         if min_bytes < 16:
             raise ValueError("matches must be at least 16 bytes long")
         self.spark, self.folder, self.min_bytes = spark, qualified_path(spark, folder), min_bytes
         self.shards = shards or fixed_partition_count(spark)
-        self._array_name = f"suffixes-{min_bytes}-{self.shards}"
-        if (first := self._batch(0)) and not path_exists(spark, f"{first}/{self._array_name}"):
+        self._layout = f"{min_bytes}-bytes-{self.shards}-shards-"
+        if any(not name.startswith(self._layout) for name in list_folder(spark, f"{self.folder}/batch-0")):
             raise ValueError(f"the index in {folder} was built with other values of min_bytes or shards")
-        self.batch_count = next(batch for batch in count() if not self._batch(batch))
+        self.batch_count = next(batch for batch in count() if not self._committed(f"batch-{batch}"))
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch of documents, and record the stretches that may match within it or in any level."""
-        attempt = f"{self.folder}/batch-{self.batch_count}/{uuid.uuid4().hex}"
-        suffixes = _elected_suffixes(docs, self.min_bytes)
-        entries = suffixes.groupBy("prefix").agg(*(F.min(name).alias(name) for name in STRETCH), F.count("*").alias("count"))
-        own = self._write_array(entries, attempt)
-
-        # An older entry with a count above 1 had its stretches recorded when it got that count.
-        scans = [level.join(own.hint("merge"), "prefix", "left_semi") for level in self.levels()]
-        by_hash = [F.xxhash64("prefix").alias("prefix_hash"), *STRETCH]
-        shared = stored(union_all([own.where(F.col("count") > 1), *scans]).select(*by_hash, "count"), "shared-suffixes")
-        new_matches = suffixes.select(by_hash).join(shared, "prefix_hash", "left_semi")
-        matches = new_matches.unionByName(shared.where(F.col("count") == 1).drop("count"))
-        with short_lived_shuffles(self.spark):
-            matches.write.parquet(f"{attempt}/matches", compression="zstd")
+        folder, min_bytes, shards = self.folder, self.min_bytes, self.shards
+        attempt = self._new_attempt(f"batch-{self.batch_count}")
+
+        def index_shard(shard: tuple[pa.Scalar], parcels: pa.Table, levels: pa.Table) -> pa.Table:
+            own, matches = _without_twins(_in_order(_unpacked(parcels["suffixes"])))
+            matches = [matches, _unpacked(parcels["matches"])]
+            for file in levels["file"].to_pylist():
+                older = _read_array(f"{folder}/{file}")
+                in_older, in_own = _merge_scan(older, own)
+                matches += [older[in_older], own[in_own]]
+                own = np.delete(own, in_own)
+            return _record(shard[0], _write_array(own, folder, attempt), np.concatenate(matches))
+
+        texts = keyed_texts(docs).select(F.col("doc.hash").alias("doc_hash"), "text")
+        parcels = texts.mapInArrow(
+            lambda batches: _parcels(batches, min_bytes, shards), "shard long, suffixes binary, matches binary"
+        )
+        files = union_all([self._files(), *self.levels()])
+        by_shard = parcels.groupBy("shard").cogroup(files.groupBy("shard"))
+        self._commit(by_shard.applyInArrow(index_shard, _RECORD_SCHEMA), attempt)
         self.batch_count += 1
 
     def matches(self) -> DataFrame:
-        """Every stretch whose suffix begins like another one, with that ``prefix_hash``. All repeats lie in these."""
-        if not self.batch_count:
-            return local_frame(self.spark, [], _MATCH_SCHEMA)
-        paths = [f"{self._batch(batch)}/matches" for batch in range(self.batch_count)]
-        return self.spark.read.schema(_MATCH_SCHEMA).parquet(*paths)
+        """``doc_hash`` and ``stretch``, at least once, wherever a suffix begins like another. All repeats lie here."""
+        records = self._records(*(self._committed(f"batch-{batch}") for batch in range(self.batch_count)))
+        return records.where(F.col("stretch").isNotNull()).select("doc_hash", "stretch")
 
     def levels(self) -> list[DataFrame]:
-        """The suffix arrays that together cover all batches, oldest and largest first."""
-        return [self._level(*span) for span in self.level_spans()]
+        """For each level, oldest and largest first, the ``file`` of each ``shard`` within the folder."""
+        return [self._files(self._level(*span)) for span in self.level_spans()]
 
     def level_spans(self) -> list[tuple[int, int]]:
-        """The first batch and the number of batches of each level, oldest first."""
+        """The first batch and the number of batches of each level."""
         sizes = [2**bit for bit in reversed(range(self.batch_count.bit_length())) if self.batch_count >> bit & 1]
         return [(self.batch_count - self.batch_count % (2 * size), size) for size in sizes]
 
-    def _level(self, first: int, size: int) -> DataFrame:
-        """A level's suffix array. Its two halves are merged when it is first needed."""
-        if size == 1:
-            return self._read_array(self._batch(first))
-        folder = f"{self.folder}/level-{first}-{size}"
-        if attempt := self._committed(folder, self._array_name):
-            return self._read_array(attempt)
-        old, new = (self._level(start, size // 2) for start in (first, first + size // 2))
-        merged = old.join(new.hint("merge"), "prefix", "full").select(
-            "prefix",
-            *(F.coalesce(old[name], new[name]).alias(name) for name in STRETCH),
-            (F.zeroifnull(old["count"]) + F.zeroifnull(new["count"])).alias("count"),
-        )
-        return self._write_array(merged, f"{folder}/{uuid.uuid4().hex}")
+    def _level(self, first: int, size: int) -> str:
+        """The attempt that holds a level. Its two halves are merged when it is first needed."""
+        name = f"batch-{first}" if size == 1 else f"level-{first}-{size}"
+        if attempt := self._committed(name):
+            return attempt
+        folder, attempt = self.folder, self._new_attempt(name)
 
-    def _batch(self, number: int) -> str | None:
-        return self._committed(f"{self.folder}/batch-{number}", "matches")
+        def merge_shard(shard: tuple[pa.Scalar], halves: pa.Table) -> pa.Table:
+            merged = _in_order(np.concatenate([_read_array(f"{folder}/{file}") for file in halves["file"].to_pylist()]))
+            return _record(shard[0], _write_array(merged, folder, attempt), merged[:0])
 
-    def _committed(self, folder: str, table: str) -> str | None:
-        attempts = (f"{folder}/{name}" for name in list_folder(self.spark, folder))
-        return next((attempt for attempt in attempts if path_exists(self.spark, f"{attempt}/{table}/_SUCCESS")), None)
+        halves = self._files(self._level(first, size // 2), self._level(first + size // 2, size // 2))
+        # A fixed number keeps Spark from merging these partitions, which are tiny for the work that they stand for.
+        by_shard = halves.repartition(fixed_partition_count(self.spark), "shard").groupBy("shard")
+        self._commit(by_shard.applyInArrow(merge_shard, _RECORD_SCHEMA), attempt)
+        return attempt
 
-    # Spark learns of buckets only through its catalog. These tables are external: dropping one keeps its files.
-    def _write_array(self, entries: DataFrame, attempt: str) -> DataFrame:
-        name, writer = f"suffixes_{uuid.uuid4().hex}", entries.write.bucketBy(self.shards, "prefix").sortBy("prefix")
+    def _new_attempt(self, name: str) -> str:
+        return f"{name}/{self._layout}{uuid.uuid4().hex}"
+
+    def _commit(self, record: DataFrame, attempt: str) -> None:
+        writer = record.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         with short_lived_shuffles(self.spark):
-            writer.saveAsTable(name, "parquet", path=f"{attempt}/{self._array_name}", compression="zstd")
-        self.spark.sql(f"DROP TABLE {name}")
-        return self._read_array(attempt)
-
-    def _read_array(self, attempt: str) -> DataFrame:
-        name, path = f"suffixes_{uuid.uuid4().hex}", f"{attempt}/{self._array_name}"
-        layout = f"CLUSTERED BY (prefix) SORTED BY (prefix) INTO {self.shards} BUCKETS"
-        self.spark.sql(f"CREATE TABLE {name} ({_LEVEL_SCHEMA}) USING parquet {layout} LOCATION {{path}}", path=path)
-        entries = self.spark.table(name).select("prefix", *STRETCH, "count")
-        self.spark.sql(f"DROP TABLE {name}")
-        return entries
-
-
-def elect_suffixes(texts: pa.Array, min_bytes: int) -> pa.ListArray:
-    """For each text, the ``prefix``, ``start`` and ``n_windows`` of every suffix that some of its windows elect."""
-    data, offsets = flat_bytes(texts)
-    prefix_bytes = min(MAX_PREFIX_BYTES, min_bytes // 2)
-    choices = min(MAX_STRETCH_WINDOWS, min_bytes - prefix_bytes + 1)
-
-    # A suffix's rank is a hash of its first eight bytes. Its position rides along below, and breaks ties.
-    best = ((octets_at(data) * GOLDEN_GAMMA) >> 32 << 32).view(np.int64) | np.arange(len(data))
-    covered = 1
-    while covered < choices:
-        stride = min(covered, choices - covered)
-        best, covered = np.minimum(best[:-stride], best[stride:]), covered + stride
-
-    windows = ranges(offsets[:-1], np.maximum(np.diff(offsets) - min_bytes + 1, 0))
-    firsts = np.flatnonzero(run_starts(best[windows]))
-    starts = windows[firsts]
-    by_text = np.searchsorted(starts, offsets)
-    padded = np.concatenate([data, np.zeros(prefix_bytes, np.uint8)])
-    prefixes = np.lib.stride_tricks.sliding_window_view(padded, prefix_bytes)[best[starts] & 2**32 - 1]
+            writer.parquet(f"{self.folder}/{attempt}/record", compression="zstd")
+
+    def _committed(self, name: str) -> str | None:
+        attempts = (f"{name}/{attempt}" for attempt in list_folder(self.spark, f"{self.folder}/{name}"))
+        return next((own for own in attempts if path_exists(self.spark, f"{self.folder}/{own}/record/_SUCCESS")), None)
+
+    def _records(self, *attempts: str) -> DataFrame:
+        return self.spark.read.schema(_RECORD_SCHEMA).parquet(*(f"{self.folder}/{own}/record" for own in attempts))
+
+    def _files(self, *attempts: str) -> DataFrame:
+        return self._records(*attempts).where(F.col("file").isNotNull()).select("shard", "file")
+
+
+def _parcels(batches: Iterator[pa.RecordBatch], min_bytes: int, shards: int) -> Iterator[pa.RecordBatch]:
+    elected = []
+    for batch in filter(len, batches):
+        texts, doc_hashes = batch["text"], batch["doc_hash"].to_numpy()
+        for start, stop in even_pieces(flat_bytes(texts)[1], _ELECTION_BYTES):
+            elected.append(elect_suffixes(texts[start:stop], doc_hashes[start:stop], min_bytes))
+            if sum(map(len, elected)) >= _PARCEL_SUFFIXES or stop == len(batch):
+                yield _by_shard(np.concatenate(elected), shards)
+                elected = []
+
+
+def _by_shard(suffixes: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A row for each shard that gets any suffixes. Twins among them are matches already, and are shared out evenly."""
+    hashes = np.zeros(len(suffixes), np.uint64)
+    for octet in suffixes["prefix"].copy().view("<u8").reshape(-1, MAX_PREFIX_BYTES // 8).T:
+        hashes = scramble(hashes ^ octet)
+    order = np.argsort(hashes)
+    suffixes = suffixes[order]
+    distinct, matches = _without_twins(suffixes)
+    homes = ((hashes[order][run_starts(suffixes["prefix"])] >> 32) * shards >> 32).view(np.int64)
+    starts = np.flatnonzero(run_starts(homes))
     columns = {
-        "prefix": pa.Array.from_buffers(pa.binary(prefix_bytes), len(starts), [None, pa.py_buffer(prefixes.ravel())]),
-        "start": (starts - np.repeat(offsets[:-1], np.diff(by_text))).astype(np.int32),
-        "n_windows": np.diff(firsts, append=len(windows)).astype(np.int32),
+        "suffixes": [part.tobytes() for part in np.split(distinct, starts)[1:]],
+        "matches": [matches[turn :: len(starts)].tobytes() for turn in range(len(starts))],
     }
-    columns["prefix"] = columns["prefix"].cast(pa.binary())
-    return list_array(pa.record_batch(columns).to_struct_array(), by_text)
+    return pa.record_batch({"shard": homes[starts], **{name: pa.array(own, pa.binary()) for name, own in columns.items()}})
+
+
+def _unpacked(parcels: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels.to_pylist()), SUFFIX)
+
+
+def _in_order(suffixes: np.ndarray) -> np.ndarray:
+    """In lexicographic order. The stable sort finds runs, so it merges sorted arrays in one linear scan."""
+    return suffixes[np.argsort(suffixes["prefix"], kind="stable")]
+
+
+def _without_twins(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Given equal prefixes side by side: one suffix for each prefix, and all the suffixes that share theirs."""
+    opens = run_starts(suffixes["prefix"])
+    return suffixes[opens], suffixes[~(opens & np.roll(opens, -1))]
+
+
+def _merge_scan(older: np.ndarray, newer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in two suffix arrays at which they hold the same prefix: neighbours in their merged order."""
+    prefixes = np.concatenate([older["prefix"], newer["prefix"]])
+    order = np.argsort(prefixes, kind="stable")
+    seconds = np.flatnonzero(~run_starts(prefixes[order]))
+    return order[seconds - 1], order[seconds] - len(older)
+
+
+def _write_array(suffixes: np.ndarray, folder: str, attempt: str) -> str:
+    buffers = [None, pa.py_buffer(suffixes["prefix"].tobytes())]
+    prefixes = pa.Array.from_buffers(pa.binary(MAX_PREFIX_BYTES), len(suffixes), buffers).cast(pa.binary())
+    table = pa.table({"prefix": prefixes, "doc_hash": suffixes["doc_hash"], "stretch": suffixes["stretch"]})
+    # Each prefix is stored as its difference from the one before.
+    encodings = {"prefix": "DELTA_BYTE_ARRAY", "stretch": "BYTE_STREAM_SPLIT"}
+    file = f"{attempt}/suffixes/{uuid.uuid4().hex}.parquet"
+    with create_file(f"{folder}/{file}") as sink:
+        pq.write_table(table, sink, compression="zstd", use_dictionary=["doc_hash"], column_encoding=encodings)
+    return file
+
+
+def _read_array(uri: str) -> np.ndarray:
+    with open_file(uri) as source:
+        table = pq.ParquetFile(source).read(use_threads=False)
+    suffixes = np.empty(len(table), SUFFIX)
+    suffixes["prefix"] = flat_bytes(table["prefix"].combine_chunks())[0].view(SUFFIX["prefix"])
+    suffixes["doc_hash"], suffixes["stretch"] = table["doc_hash"], table["stretch"]
+    return suffixes
 
 
-def _elected_suffixes(docs: DataFrame, min_bytes: int) -> DataFrame:
-    texts = keyed_texts(docs).select(F.col("doc.hash").alias("doc_hash"), "text")
-    added = "suffixes array<struct<prefix: binary, start: int, n_windows: int>>"
-    elected = derive_from_text(texts, lambda piece: [elect_suffixes(piece, min_bytes)], added, piece_bytes=2**17)
-    return elected.select("doc_hash", F.inline("suffixes"))
+def _record(shard: pa.Scalar, file: str, matches: np.ndarray) -> pa.Table:
+    # In order of document, the hashes compress to a fraction.
+    matches = matches[np.argsort(matches["doc_hash"])]
+    parts = [{"shard": [shard.as_py()], "file": [file]}, {name: matches[name] for name in ("doc_hash", "stretch")}]
+    return pa.concat_tables(map(pa.table, parts), promote_options="default")

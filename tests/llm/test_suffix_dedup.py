@@ -1,12 +1,12 @@
 import random
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom.llm.suffix_dedup import index_in_batches, remove_repeats
 from fitloom.llm.suffix_index import SuffixIndex
 from tests.llm.corpora import as_multiset, documents, id_order, odd_rows, prose, with_typos
-from tests.support.compare import physical_plan
 
 
 def brute_force(rows, width):
@@ -51,7 +51,7 @@ def test_removed_bytes_equal_those_of_checking_every_window(spark, batches, widt
 
 def test_an_index_grows_by_merging_equal_levels_and_can_be_reopened(spark, tmp_path):
     rows, spans = corpus(), []
-    (tmp_path / "batch-2" / "interrupted" / "matches").mkdir(parents=True)
+    (tmp_path / "batch-2" / "interrupted" / "record").mkdir(parents=True)
     for batch in range(5):
         index = SuffixIndex(spark, str(tmp_path), shards=3)
         index.add(documents(spark, rows[4 - batch :: 5]))
@@ -59,12 +59,10 @@ def test_an_index_grows_by_merging_equal_levels_and_can_be_reopened(spark, tmp_p
     assert spans == [[(0, 1)], [(0, 2)], [(0, 2), (2, 1)], [(0, 4)], [(0, 4), (4, 1)]]
     assert found_in(documents(spark, rows), index) == brute_force(rows, 100)
 
-    older, newer = index.levels()
-    plan = physical_plan(older.join(newer.hint("merge"), "prefix"))
-    assert "SortMergeJoin" in plan and "Exchange" not in plan
-    for file in older.inputFiles():
-        prefixes = [bytes(row.prefix) for row in spark.read.parquet(file).collect()]
-        assert prefixes == sorted(set(prefixes))
+    files = [tmp_path / row.file for level in index.levels() for row in level.collect()]
+    arrays = [pq.read_table(file)["prefix"].to_pylist() for file in files]
+    assert len(arrays) == 2 * 3 and all(prefixes == sorted(prefixes) for prefixes in arrays)
+    assert len(set().union(*arrays)) == sum(map(len, arrays))
     with pytest.raises(ValueError, match="other values"):
         SuffixIndex(spark, str(tmp_path), shards=4)
 
