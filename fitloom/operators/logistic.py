@@ -21,7 +21,6 @@ from fitloom.operators.encoding import FeatureEncoding
 from fitloom.operators.hessians import SparseHessian
 from fitloom.operators.moments import Moments
 from fitloom.operators.newton import (
-    TOLERANCE,
     Penalty,
     Searches,
     constant_loss_sums,
@@ -150,9 +149,6 @@ def fit_logistic(
     """One model of a 0/1 ``label`` per penalty, or None for each if a class is missing.
 
     The steps are the same at any width. Only their sums are kept sparse where the Hessian would not fit in a task.
-
-    In such sums a far outlier drowns all other values of its feature, and an unpenalised search stops short. The
-    other rows are then fitted on their own first: if their model gets the outliers right, it is the best for all rows.
     """
 
     def search(own_rows: DataFrame, own_penalties: Sequence[Penalty]) -> list[LogisticFit | None]:
@@ -164,21 +160,11 @@ def fit_logistic(
             return [_fit_sparse(sparse, penalty, max_iterations) for penalty in own_penalties]
 
     def despite_outliers(penalty: Penalty) -> LogisticFit | None:
-        [trimmed] = search(rows.where(~F.array_max(F.array(*far))), [penalty])
-        if trimmed is None:
-            return search(rows, [penalty])[0]
-        scored = encoding.with_linear_values(rows, {"_margin": trimmed.weights})
-        row_count, loss = scored.agg(F.count("*"), F.avg(log_loss(F.col("_margin"), column(label) == 1))).first()
-        deviations = [*trimmed.deviations[: encoding.slot_count - len(spreads)], *spreads]
-        fit = replace(trimmed, row_count=row_count, deviations=deviations, history=[*trimmed.history[:-1], loss])
-        if loss <= trimmed.objective * trimmed.row_count / row_count + TOLERANCE:
-            return fit
-        [plain] = search(rows, [penalty])
-        return plain if plain.objective <= loss else replace(fit, history=[*plain.history[:-1], loss])
-
-    if all(penalty.reg_param for penalty in penalties):
-        return search(rows, penalties)
-    far, spreads = _far_outliers(rows, encoding.numeric)
+        fit = _fit_around_outliers(rows, far, encoding, label, lambda own_rows: search(own_rows, [penalty])[0])
+        return fit and replace(fit, deviations=[*fit.deviations[: -len(deviations)], *deviations])
+
+    all_penalised = all(penalty.reg_param for penalty in penalties)
+    far, deviations = ([], []) if all_penalised else _far_outliers(rows, encoding.numeric)
     if not far:
         return search(rows, penalties)
     return [search(rows, [penalty])[0] if penalty.reg_param else despite_outliers(penalty) for penalty in penalties]
@@ -229,6 +215,29 @@ def _far_outliers(rows: DataFrame, numbers: Sequence[str]) -> tuple[list[Column]
     return far, deviations
 
 
+def _fit_around_outliers(
+    rows: DataFrame,
+    far: Sequence[Column],
+    encoding: FeatureEncoding,
+    label: str,
+    search: Callable[[DataFrame], LogisticFit | None],
+) -> LogisticFit | None:
+    """In sums of squares a far outlier drowns all other values of its feature, and an unpenalised search stops short.
+
+    Such rows are therefore set aside. If they add no loss under the other rows' model, that model is the best one
+    for all rows. Otherwise those that do add some are taken back in.
+    """
+    aside, loss = F.col("_aside"), log_loss(F.col("_margin"), column(label) == 1)
+    marked = rows.withColumn("_aside", F.array_max(F.array(*far)))
+    while fit := search(marked.where(~aside)):
+        scored, stays = encoding.with_linear_values(marked, {"_margin": fit.weights}), aside & (loss < 1e-100)
+        row_count, mean_loss, taken_back = scored.agg(F.count("*"), F.avg(loss), F.count_if(aside & ~stays)).first()
+        if not taken_back:
+            return replace(fit, row_count=row_count, history=[*fit.history[:-1], min(mean_loss, fit.objective)])
+        marked = scored.withColumn("_aside", stays)
+    return search(rows)
+
+
 def _fit_sparse(rows: SparseRows, penalty: Penalty, max_iterations: int | None) -> LogisticFit | None:
     row_count, means, deviations = rows.summary
     one_hot = rows.encoding.slot_count - len(rows.encoding.numeric)

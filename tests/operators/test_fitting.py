@@ -142,7 +142,7 @@ def test_far_outliers_that_the_model_gets_right_change_nothing(spark, table, out
 
 
 def test_a_far_outlier_against_the_trend_does_move_the_model(spark, table):
-    rows = pd.concat([table, pd.DataFrame([(-1e7, 5, 0.2, 1.0)], columns=[*FEATURES, "label"])])
+    rows = pd.concat([table, pd.DataFrame([(-1e7, 5, 0.2, 1.0), (0, -1e12, 0.2, 1.0)], columns=[*FEATURES, "label"])])
     [fit] = fit_logistic(from_pandas(spark, rows), FeatureEncoding.of_numbers(spark, FEATURES), [Penalty()])
     assert fit.coefficients == pytest.approx([0, *brute_force.logistic(table[["b", "c"]], table.label)[1:]], abs=1e-4)
 

@@ -5,6 +5,7 @@ import pytest
 from fitloom.plans.bank import training
 from fitloom.plans.bank.features import run_bank_features
 from fitloom.plans.bank.tables import CONTACTS
+from fitloom.settings import DENSE_SLOTS
 from fitloom.sources.tables import Location
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, load, stated_in_sql
@@ -136,3 +137,18 @@ def test_a_forest_ranks_a_rare_class_at_least_as_well_as_one_tree(spark, sample_
     rows = job(spark, Location(str(tmp_path / "records.parquet")), target).rows.toArrow().to_pandas()
     assert rows.label.mean() < 0.025
     assert_good_forest(rows, pd.read_parquet(target.path), margin=0.0)
+
+
+@pytest.mark.parametrize("width", [DENSE_SLOTS.default, 1], ids=["dense", "sparse"])
+def test_ten_iterations_reach_the_lowest_loss_despite_outliers(spark, sample_dir, tmp_path, target, configure, width):
+    configure(DENSE_SLOTS.name, width)
+    records = load(sample_dir, "bank_contacts").dropna()
+    records.loc[records.index[records.deposit == "yes"][:3], "duration"] = 9_999_999
+    records.to_parquet(tmp_path / "records.parquet", index=False)
+    rows = training.run_deposit_logistic(spark, Location(str(tmp_path / "records.parquet")), target).rows
+    train = rows.where("NOT held_out").toArrow().to_pandas()
+    features, chances = np.stack(train.features), np.stack(train.probability)
+    usual = features.max(axis=1) < 9_999_999
+    weights = brute_force.logistic(features[usual], train.label[usual], 1e-4)
+    loss = -np.log(chances[np.arange(len(train)), train.label.astype(int)]).mean()
+    assert not usual.all() and loss < brute_force.objective(weights, features, train.label) + 1e-4
