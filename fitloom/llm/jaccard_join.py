@@ -8,8 +8,10 @@ t * n for similarity t, so it can spare only n - ceil(t * n) shingles. That boun
    rarest few of each, so a row is multiplied only with the blocks in which it meets such a partner.
 3. Within a tile of the product, a pair goes if its overlap is below the bound that the two sizes give.
 
-A tile has a bounded size and returns one line for each row, never its pairs. A group of many different but similar
-texts spans many tiles, which run in parallel. Shingles are compared by their 64-bit hashes.
+Rows of one size that differ only in private shingles, like a form filled in a million ways, have the same overlap
+with every other row. One of these *siblings* is multiplied for all. A tile has a bounded size and returns one line
+for each row, never its pairs, so any other large group of similar texts is spread over many parallel tiles.
+Shingles are compared by their 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -25,7 +27,7 @@ from fitloom.llm.components import connected_components, local_roots
 from fitloom.llm.documents import document_key, keyed_texts, packed_row
 from fitloom.llm.incidence import overlap_counts, shingle_sets
 from fitloom.llm.ordering import with_totals_before
-from fitloom.llm.scratch import stored
+from fitloom.llm.scratch import join_totals, stored
 from fitloom.llm.word_hashes import digests
 
 
@@ -74,13 +76,11 @@ def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
     sets = stored(sets, "shingle-sets")
 
     matrix = stored(_linkable_rows(texts, sets, settings), "incidence-rows")
-    products = stored(_multiply(matrix, _tiles(matrix, settings), settings), "tile-products")
-    roots = connected_components(products.select(F.col("node").alias("a"), F.col("local_root").alias("b")))
-    links = products.groupBy("node").agg(F.sum("links").alias("links"))
+    links, edges = _links(matrix, settings)
 
-    sets = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sets = sets.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = sets.groupBy("root").agg(F.min("first").alias("head"))
-    sets = sets.join(links, "node", "left").join(groups, "root").select("set_key", "head", "copies", "links")
+    sets = join_totals(sets.join(links, "node", "left"), groups, "root").select("set_key", "head", "copies", "links")
     return rows.join(sets, "set_key", "left").select(
         "doc_id",
         "doc",
@@ -130,26 +130,56 @@ def _linkable_rows(texts: DataFrame, sets: DataFrame, settings: JaccardSettings)
     )
 
 
-def _tiles(matrix: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each ``node`` with its ``block``, once for every ``partner_block`` that it must be multiplied with."""
-    size, holders = F.col("size"), F.col("count")
-    entries = matrix.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = entries.join(entries.groupBy("shingle").count().where(holders > 1), "shingle")
+def _links(matrix: DataFrame, settings: JaccardSettings) -> tuple[DataFrame, DataFrame]:
+    """How many documents of other sets each ``node`` ``links`` to, and enough edges to connect all that are linked."""
+    rarest = stored(_rarest_shingles(matrix, settings), "rarest-shingles")
+    rows = rarest.select("node", "copies", "kin").distinct()
+    families = rows.groupBy("kin").agg(F.min("node").alias("proxy"), F.sum("copies").alias("all_copies"))
+    families = stored(families, "sibling-sets")
+    products = stored(_multiply(matrix, _tiles(rarest, families, settings), settings), "tile-products")
+
+    outside = products.groupBy(F.col("node").alias("proxy")).agg(F.sum("links").alias("links"))
+    are_linked = F.col("kin.shared") * (100 + settings.min_percent) >= 2 * settings.min_percent * F.col("kin.size")
+    inside = F.when(are_linked, F.col("all_copies") - F.col("copies")).otherwise(0)
+    linked = rows.join(families.join(outside, "proxy", "left"), "kin")
+    linked = linked.withColumn("links", F.zeroifnull("links") + inside)
+    linked = stored(linked.where(F.col("links") > 0).select("node", "proxy", "links"), "linked-sets")
+    edges = products.select("node", "local_root").union(linked.select("node", "proxy")).toDF("a", "b")
+    return linked.drop("proxy"), edges
+
+
+def _rarest_shingles(matrix: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The shared ones among the few rarest shingles of each row, beside its ``node``, ``copies`` and ``kin``.
+
+    ``kin`` is equal for siblings. It also sorts similar rows together, since these mostly agree on their most
+    common and on their smallest shared shingle.
+    """
+    size, holders, shingle = F.col("size"), F.col("count"), F.col("shingle")
+    sized = matrix.withColumn("size", F.size("shingles").cast("long"))
+    entries = sized.select("node", "copies", size, F.explode("shingles").alias("shingle"))
+    shared = join_totals(entries, entries.groupBy(shingle).count().where(holders > 1), "shingle")
 
     # Shingles are ranked from the most common down, so that the private ones, which rank last, need no rows.
-    commonest_first = Window.partitionBy("node").orderBy(holders.desc(), "shingle")
+    commonest_first = Window.partitionBy("node").orderBy(holders.desc(), shingle)
     whole_row = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Similar sets mostly agree on their most common and on their smallest shared shingle.
-    kin = F.struct(F.first("shingle").over(whole_row).alias("common"), F.min("shingle").over(whole_row).alias("least"))
+    traits = {"common": F.first(shingle), "least": F.min(shingle), "shared": F.count("*"), "digest": F.bit_xor(shingle)}
+    kin = F.struct(*(trait.over(whole_row).alias(name) for name, trait in traits.items()), size)
     ranked = shared.withColumns({"rank": F.row_number().over(commonest_first), "kin": kin})
-    rarest = stored(ranked.where(F.col("rank") >= size - settings.spare(size)).drop("rank", "count"), "rarest-shingles")
+    return ranked.where(F.col("rank") >= size - settings.spare(size)).select("node", "copies", "kin", shingle)
+
 
-    load = F.greatest(size, F.lit(-(-settings.block_shingles // settings.block_rows)))
-    in_line = with_totals_before(rarest.drop("shingle").distinct(), [F.col("kin"), size, F.col("node")], ahead=load)
-    placed = rarest.join(in_line.select("node", F.floor(F.col("ahead") / settings.block_shingles).alias("block")), "node")
-    columns = placed.groupBy("shingle").agg(F.count("*").alias("count"), F.collect_set("block").alias("blocks"))
-    meetings = placed.join(columns.where(holders > 1), "shingle")
-    return meetings.select("node", "block", F.explode("blocks").alias("partner_block")).distinct()
+def _tiles(rarest: DataFrame, families: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """Each family's ``node``, ``copies`` and ``block``, once for every ``partner_block`` to multiply it with."""
+    load = F.greatest("kin.size", F.lit(-(-settings.block_shingles // settings.block_rows)))
+    blocks = with_totals_before(families, [F.col("kin")], ahead=load).select(
+        F.col("proxy").alias("node"),
+        F.col("all_copies").alias("copies"),
+        F.floor(F.col("ahead") / settings.block_shingles).alias("block"),
+    )
+    placed = rarest.select("node", "shingle").join(blocks, "node")
+    columns = placed.groupBy("shingle", F.col("block").alias("partner_block")).count()
+    meets_another = (F.col("partner_block") != F.col("block")) | (F.col("count") > 1)
+    return join_totals(placed, columns, "shingle").where(meets_another).drop("shingle", "count").distinct()
 
 
 def _multiply(matrix: DataFrame, tiles: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -169,5 +199,5 @@ def _multiply(matrix: DataFrame, tiles: DataFrame, settings: JaccardSettings) ->
         return pa.table({"node": nodes, "links": links.astype(np.int64), "local_root": roots}).filter(links > 0)
 
     corners = {"low": F.least("block", "partner_block"), "high": F.greatest("block", "partner_block")}
-    rows = matrix.join(tiles, "node").withColumns(corners)
+    rows = matrix.drop("copies").join(tiles, "node").withColumns(corners)
     return rows.groupBy(*corners).applyInArrow(multiply, "node long, links long, local_root long")

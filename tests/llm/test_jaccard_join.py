@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from fitloom.llm import jaccard_join
 from fitloom.llm.incidence import overlap_counts
 from fitloom.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_groups
 from tests.llm.corpora import as_multiset, documents, groups_of, id_order, odd_rows, prose, split_words, with_typos
@@ -59,6 +60,16 @@ def test_a_similarity_of_exactly_the_threshold_links_and_one_of_each_group_stays
     assert as_multiset(kept.select("doc_id", "doc").collect()) == [(doc_id, "extra") for doc_id in (0, 2, 3, 4, 5)]
 
 
+def test_a_form_filled_in_many_ways_is_multiplied_once_for_each_length(spark, monkeypatch):
+    # Fillings of 2 words link to each other. Those of 20 link only to shorter texts, and those of 40 to nothing.
+    form, tiles, multiply = prose(6, 104), [], jaccard_join._multiply
+    fillings = [prose(1000 * length + seed, length) for length in (2, 20, 40) for seed in range(40)]
+    rows = list(enumerate(f"{form} {filling}" for filling in [*fillings, fillings[0], fillings[50], ""]))
+    monkeypatch.setattr(jaccard_join, "_multiply", lambda *given: tiles.append(given[1].count()) or multiply(*given))
+    assert as_multiset(jaccard_groups(documents(spark, rows)).collect()) == as_multiset(brute_force(rows))
+    assert tiles == [3]
+
+
 def test_an_empty_table_has_no_groups(spark):
     found = jaccard_groups(documents(spark, []))
     assert (found.columns, found.count()) == (["doc_id", "n_shingles", "component_id", "n_links"], 0)
