@@ -19,6 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(links.where(node != neighbour).distinct())
         both_ways = links.union(links.select(neighbour, node))
         extremes = both_ways.groupBy(node).agg(F.min(neighbour).alias("lowest"), F.max(neighbour).alias("highest"))
+        # Spark splits a hub's rows in a join only if the other side is no aggregate that it would have to repeat.
+        extremes = materialize(extremes)
         if not extremes.where((lowest < node) & (F.col("highest") != lowest)).count():
             return links.withColumnRenamed("neighbour", "root")
 
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         upward = both_ways.where(neighbour > node).join(extremes, "node")
         handed = upward.select(neighbour.alias("node"), F.least(node, lowest).alias("neighbour"))
         # Then it does the same with its smaller neighbours and with itself.
-        smallest = handed.groupBy(node).agg(F.min(neighbour).alias("lowest"))
+        smallest = materialize(handed.groupBy(node).agg(F.min(neighbour).alias("lowest")))
         links = handed.join(smallest, "node").select(neighbour, lowest).union(smallest).toDF("node", "neighbour")
 
 
