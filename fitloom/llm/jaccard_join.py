@@ -29,6 +29,7 @@ from fitloom.llm.incidence import overlap_counts, shingle_sets
 from fitloom.llm.ordering import with_totals_before
 from fitloom.llm.scratch import join_totals, stored
 from fitloom.llm.word_hashes import digests
+from fitloom.operators.lookup import join_lookup
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,8 @@ def _linkable_rows(texts: DataFrame, sets: DataFrame, settings: JaccardSettings)
     counted = sets.withColumn("owner", F.xxhash64("set_key")).join(_private_counts(texts, settings), "owner", "left")
     linkable = counted.where(F.zeroifnull("private") <= settings.spare(F.col("n_shingles")))
     linkable = stored(linkable.select("first.doc", "node", "copies"), "linkable-sets")
-    own_texts = texts.join(linkable, "doc").dropDuplicates(["doc"]).select("node", "copies", "text")
+    own_texts = join_lookup(texts, linkable, "doc").where(F.col("node").isNotNull())
+    own_texts = own_texts.select("node", "copies", "text").dropDuplicates(["node"])
     return derive_from_text(
         own_texts, lambda piece: [list_array(*shingle_sets(piece, settings.shingle_words))], "shingles array<long>"
     )
