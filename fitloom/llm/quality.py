@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.frames import materialize
+from fitloom.functions.evaluation import computed_once
 from fitloom.llm import text_measures as measures
 from fitloom.llm.documents import array_sum, bind, packed_row, text_or_empty, words
 from fitloom.llm.scratch import stored
 from fitloom.operators.lookup import join_lookup
 from fitloom.operators.ranking import top_per_group
 
+# A document shares this weight between its words. Whole numbers add up alike in any order.
+_DOCUMENT_WEIGHT = 2**24
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -37,28 +41,31 @@ class QualityRules:
 def fit_references(docs: DataFrame, common_words: int = 16, common_word_chars: int = 4) -> DataFrame:
     """What is usual in each ``lang``, from all its documents. Those without a language are left out.
 
-    Returns ``lang``, ``usual_characters``, ``vocabulary`` and ``usual_words`` (their counts, then that of all other
-    words). A character class has its median share over the documents, which a minority of junk hardly moves. The
-    vocabulary stands for the language's function words: it is the most frequent short words, ties by code point.
+    Returns ``lang``, ``n_words``, ``usual_characters``, ``vocabulary`` and ``usual_words`` (their weights, then that
+    of all other words). A character class has its median share over the documents and a word its mean share, so a
+    few huge junk texts hardly move either. The vocabulary stands for the language's function words: it is the most
+    frequent short words, ties by code point.
     """
     text, word = F.col("text"), F.col("word")
     texts = docs.where(F.col("lang").isNotNull()).select("lang", text_or_empty().alias("text"))
     classes = bind(measures.word_characters(text), lambda word_chars: measures.character_histogram(text, word_chars))
     # Rounding leaves so few distinct shares that exact medians can be merged from small partial counts.
     medians = F.array(*(F.median(F.round(F.col("shares")[place], 3)) for place in range(measures.CHARACTER_CLASSES)))
-    shares = texts.select("lang", F.explode(F.array(bind(classes, _shares))).alias("shares"))
+    shares = texts.select("lang", computed_once(bind(classes, _shares)).alias("shares"))
     characters = shares.groupBy("lang").agg(medians.alias("usual_characters"))
 
     short_word = F.when(F.length(word) <= common_word_chars, word).alias("word")
-    counts = texts.select("lang", F.explode(words(text)).alias("word")).groupBy("lang", short_word).count()
-    counts = materialize(counts)
-    common = top_per_group(counts.where(word.isNotNull()), "lang", [F.desc("count"), word], common_words)
-    listed = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", word, "count"))).alias("top"))
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
-
-    usual_words = F.array_append("top.count", F.col("n_words") - array_sum(F.col("top.count")))
+    split = texts.select("lang", computed_once(words(text)).alias("words"))
+    weighted = split.withColumn("weight", F.floor(F.try_divide(F.lit(_DOCUMENT_WEIGHT), F.size("words"))))
+    by_word = weighted.select("lang", "weight", F.explode_outer("words").alias("word")).groupBy("lang", short_word)
+    counts = materialize(by_word.agg(F.count("weight").alias("count"), F.sum("weight").alias("weight")))
+    common = top_per_group(counts.where(word.isNotNull()), "lang", [F.desc("weight"), word], common_words)
+    listed = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", word, "weight"))).alias("top"))
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("n_words"), F.sum("weight").alias("weight"))
+
+    usual_words = F.array_append("top.weight", F.col("weight") - array_sum(F.col("top.weight")))
     references = characters.join(sizes, "lang").join(listed, "lang").select(
-        "lang", "usual_characters", F.col("top.word").alias("vocabulary"), usual_words.alias("usual_words")
+        "lang", "n_words", "usual_characters", F.col("top.word").alias("vocabulary"), usual_words.alias("usual_words")
     )
     return stored(references, "language-references")
 
@@ -73,7 +80,7 @@ def judge_quality(docs: DataFrame, references: DataFrame, rules: QualityRules =
     or has no reference is compared by characters alone, with all languages together. A null or empty text has
     zero counts and fails the base rules.
     """
-    trusted = references.where(array_sum(F.col("usual_words")) >= rules.min_reference_words)
+    trusted = references.where(F.col("n_words") >= rules.min_reference_words).drop("n_words")
     text, own_words, n_words = F.col("text"), F.col("words"), F.col("n_words")
     rows = join_lookup(docs.select(packed_row(), "lang", text_or_empty().alias("text")), trusted, "lang")
     rows = rows.withColumn("usual_characters", F.coalesce("usual_characters", _pooled(trusted)))

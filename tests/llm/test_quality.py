@@ -33,6 +33,7 @@ def ordinary(lang: str, seed: int, n_words: int = 100) -> str:
 @pytest.fixture(scope="module")
 def references(spark):
     rows = [(seed, ordinary(lang, seed), lang) for lang in FUNCTION_WORDS for seed in range(40)]
+    rows += [(0, "x " * 50_000, "en"), (0, prose(0, 20_000).upper(), "en")]
     return fit_references(documents(spark, [*rows, (1, "too few", "rare"), (2, None, "mute"), (3, "x", None)], SCHEMA))
 
 
