@@ -58,7 +58,8 @@ class PlaneWriter:
         ids, offsets = flat_values(encoded)
         if ids.dtype != np.int32 or ids.min(initial=0) < 0:
             raise ValueError("token ids must be 32-bit integers, and neither null nor negative")
-        self._documents.append(pa.table({"doc_id": doc_ids.take(np.arange(len(doc_ids))), "n_tokens": np.diff(offsets)}))
+        # The ids are copied, so that the batch that they came in, with all its texts, can be freed.
+        self._documents.append(pa.table({"doc_id": pa.concat_arrays([doc_ids]), "n_tokens": np.diff(offsets)}))
         self.n_documents += len(doc_ids)
         self.n_tokens += len(ids)
         self._pending = np.concatenate([self._pending, ids])

@@ -153,11 +153,9 @@ def _by_shard(suffixes: np.ndarray, shards: int) -> pa.RecordBatch:
     distinct, matches = _without_twins(suffixes)
     homes = ((hashes[order][run_starts(suffixes["prefix"])] >> 32) * shards >> 32).view(np.int64)
     starts = np.flatnonzero(run_starts(homes))
-    columns = {
-        "suffixes": [part.tobytes() for part in np.split(distinct, starts)[1:]],
-        "matches": [matches[turn :: len(starts)].tobytes() for turn in range(len(starts))],
-    }
-    return pa.record_batch({"shard": homes[starts], **{name: pa.array(own, pa.binary()) for name, own in columns.items()}})
+    parts = np.split(distinct, starts)[1:], [matches[turn :: len(starts)] for turn in range(len(starts))]
+    packed = (pa.array([part.tobytes() for part in own], pa.binary()) for own in parts)
+    return pa.record_batch([homes[starts], *packed], names=["shard", "suffixes", "matches"])
 
 
 def _unpacked(parcels: pa.ChunkedArray) -> np.ndarray:
