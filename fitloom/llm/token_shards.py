@@ -7,6 +7,7 @@ Every attempt at a task writes under names of its own, and only the manifest, wh
 part of the corpus. What a lost executor leaves behind is therefore never read.
 """
 
+import string
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -62,7 +63,9 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._cache = WordCache(self._encode_words, specials) if by_word else None
+        normalizer = self._tokenizer.normalizer
+        lowers = normalizer is not None and normalizer.normalize_str(string.ascii_uppercase) == string.ascii_lowercase
+        self._cache = WordCache(self._encode_words, specials, folds=lowers) if by_word else None
         self._separator_ids = self._ids(_SEPARATOR)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -47,11 +47,15 @@ class WordCache:
 
     It cuts before the last space ahead of a word, and between an ASCII letter and a mark of punctuation. No cut
     is made ahead of what may be a special token, since a tokenizer treats the text before one as if it ended there.
+    If the tokenizer ``folds`` case and white space, words of ASCII letters that differ only in those count as one.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], special_tokens: Iterable[str]) -> None:
+    def __init__(
+        self, encode_words: Callable[[pa.Array], pa.ListArray], special_tokens: Iterable[str], folds: bool = False
+    ) -> None:
         specials = [token.encode() for token in special_tokens]
         self._encode_words = encode_words
+        self._folds = folds and not any(token.isalpha() for token in specials)
         self._starts_word = ~_byte_set([*_SPACE_LEADS, *(token[0] for token in specials)])
         self._is_mark, self._is_letter = _byte_set(_MARKS), _byte_set(string.ascii_letters.encode())
         if any(self._cuts(np.frombuffer(token, np.uint8)).any() for token in specials):
@@ -69,7 +73,12 @@ class WordCache:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = string_array(data, cuts).dictionary_encode()
-        ids, word_offsets = flat_values(self._ids_of(words.dictionary).take(words.indices))
+        distinct, places = words.dictionary, words.indices
+        if self._folds:
+            trimmed = pc.ascii_trim_whitespace(distinct)
+            folded = pc.if_else(pc.ascii_is_alpha(trimmed), pc.ascii_lower(trimmed), trimmed).dictionary_encode()
+            distinct, places = folded.dictionary, folded.indices.take(places)
+        ids, word_offsets = flat_values(self._ids_of(distinct).take(places))
         return list_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:

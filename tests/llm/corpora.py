@@ -19,7 +19,8 @@ CLASHING_NAMES = (
 ).split()
 
 # Fragments at whose borders tokenizers have special rules.
-_FRAGMENTS = [*" \n\t\r\xa0\x85\u2003\x01\x1c.,!'<7Σİ\u0301\U000323b0", "'s", "aa", "The", "\n\n", "<|endoftext|>"]
+_FRAGMENTS = [*" \n\t\r\xa0\x85\u2003\x01\x1c.,!'<7Σİ\u0301\U000323b0", "'s", "aa", "The", "\n\n"]
+_FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 TRICKY_TEXTS = st.lists(st.sampled_from(_FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
