@@ -16,7 +16,7 @@ from fitloom.llm.adam import minimise
 from fitloom.llm.arrays import derive_from_text, flat_bytes, list_array, offsets_of, owners
 from fitloom.llm.documents import bind, text_or_empty
 from fitloom.llm.gru import PADDING, ByteGru
-from fitloom.operators.ranking import top_per_group
+from fitloom.llm.sampling import draw_sample
 
 UNDETERMINED = "und"
 
@@ -28,7 +28,7 @@ _WINDOWS_AT_ONCE = 512
 class LanguageSettings:
     """The network's size, and how it is trained.
 
-    The sample is bounded by ``documents_per_language`` and by ``max_documents`` in all. Each of them gives
+    The sample has about ``documents_per_language``, and ``max_documents`` at most. Each of them gives
     ``windows_per_document`` windows from anywhere in its text. More or closer languages need more units and steps.
     """
 
@@ -69,7 +69,7 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn from rows of ``text`` and ``lang``. The sample is chosen by hash, so reruns give the same model.
 
-    Rows with a null language or a text without a letter are left out, and a repeated row counts each time. With
+    Rows with a null language or a text without a letter are left out, and a repeated row counts once. With
     no rows at all, the model knows only ``und``.
     """
     sample = _sample_windows(labelled, settings).toArrow()
@@ -121,17 +121,17 @@ def _has_letter() -> Column:
 
 
 def _sample_windows(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
-    ticket, width = F.xxhash64(F.lit(settings.seed), "text"), settings.window_bytes
+    width = settings.window_bytes
 
     def windows(data: Column) -> Column:
         room = F.greatest(F.length(data) - width + 1, F.lit(1))
-        starts = (F.pmod(F.hash("ticket", F.lit(number)), room) for number in range(settings.windows_per_document))
+        starts = (F.pmod(F.hash("place", F.lit(number)), room) for number in range(settings.windows_per_document))
         return F.array(*(F.substr(data, start + 1, F.lit(width)) for start in starts))
 
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text", ticket.alias("ticket"))
-    cut = usable.select("lang", "ticket", bind(F.col("text").cast("binary"), windows).alias("windows"))
-    ranked = top_per_group(cut, "lang", [F.col("ticket")], settings.documents_per_language)
-    chosen = ranked.orderBy("place", "lang").limit(settings.max_documents)
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select("lang", "text")
+    sample = draw_sample(usable, settings.documents_per_language, "lang", settings.seed)
+    cut = sample.select("lang", "place", bind(F.col("text").cast("binary"), windows).alias("windows"))
+    chosen = cut.orderBy("place", "lang").limit(settings.max_documents)
     return chosen.select("lang", F.explode("windows").alias("window"))
 
 
