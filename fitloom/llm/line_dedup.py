@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.evaluation import bind
 from fitloom.llm.arrays import derive_from_text, flat_bytes, list_array
 from fitloom.llm.components import connected_components
-from fitloom.llm.documents import bind, document_key, keyed_texts, lines, packed_row
+from fitloom.llm.documents import document_key, keyed_texts, lines, packed_row
 from fitloom.llm.edit_distance import are_similar
-from fitloom.llm.scratch import stored
+from fitloom.llm.scratch import join_totals, stored
 from fitloom.llm.simhash import simhash
 from fitloom.llm.word_hashes import digests, normalised
+from fitloom.operators.lookup import fits_broadcast, join_lookup
 
 
 @dataclass(frozen=True)
@@ -63,13 +65,14 @@ def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     # Of each group, all distinct lines but the earliest go entirely. Any other line loses its repeats.
     place = F.struct("doc", "line_no")
     roots = connected_components(_links(texts, distinct, settings))
-    grouped = distinct.join(roots.union(roots.select("root", "root").distinct()), "node")
-    beaten = grouped.join(grouped.groupBy("root").agg(F.min(place).alias("first")), "root")
-    repeated = occurrences.join(distinct.where(F.col("count") > 1).select("line_key", place.alias("first")), "line_key")
+    grouped = _matching(distinct, roots.union(roots.select("root", "root").distinct()), "node")
+    beaten = join_totals(grouped, grouped.groupBy("root").agg(F.min(place).alias("first")), "root")
+    firsts = distinct.where(F.col("count") > 1).select("line_key", place.alias("first"))
+    repeated = _matching(occurrences, firsts, "line_key")
     removed = beaten.select("doc", "line_no", "first").union(repeated.select("doc", "line_no", "first"))
     removed = removed.where(place != F.col("first")).groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
 
-    rows = docs.select(packed_row(), document_key().alias("doc")).join(stored(removed, "removed-lines"), "doc", "left")
+    rows = join_lookup(docs.select(packed_row(), document_key().alias("doc")), stored(removed, "removed-lines"), "doc")
     text, gone = F.col("document.text"), F.col("removed")
     return rows.select(
         "document",
@@ -105,8 +108,10 @@ def _links(texts: DataFrame, distinct: DataFrame, settings: LineSettings) -> Dat
     buckets = F.array(*(F.col("signature")[block] * settings.blocks + block for block in range(settings.blocks)))
     entries = distinct.select(node, F.explode(buckets).alias("bucket"))
     extremes = entries.groupBy("bucket").agg(F.min(node).alias("leader"), F.max(node).alias("last"))
-    members = stored(entries.join(extremes.where(leader != F.col("last")).drop("last"), "bucket"), "bucket-members")
-    candidates = stored(_with_plain_text(texts, distinct.join(members, "node", "left_semi")), "candidate-lines")
+    leaders = extremes.where(leader != F.col("last")).drop("last")
+    members = stored(_matching(entries, leaders, "bucket"), "bucket-members")
+    candidates = _matching(distinct, members.select(node).distinct(), "node")
+    candidates = stored(_with_plain_text(texts, candidates), "candidate-lines")
 
     followers = members.where(node != leader)
     led = _verified(followers.select(node.alias("a"), leader.alias("b")), candidates, settings)
@@ -127,7 +132,7 @@ def _with_plain_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     def fetch(own_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", own_lines[line["line_no"]]))
 
-    fetched = texts.join(by_document, "doc").select(F.inline(bind(lines(F.col("text")), fetch))).drop("line_no")
+    fetched = _matching(texts, by_document, "doc").select(F.inline(bind(lines(F.col("text")), fetch))).drop("line_no")
     return derive_from_text(fetched.dropDuplicates(["node"]), lambda piece: [normalised(piece)], "line string")
 
 
@@ -145,6 +150,12 @@ def _verified(pairs: DataFrame, candidates: DataFrame, settings: LineSettings) -
     return close.where(similar("of_a.line", "of_b.line")).select("a", "b")
 
 
+def _matching(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Join all rows with the small share of them that was chosen, without a shuffle if its measured size allows."""
+    chosen = stored(chosen, f"chosen-by-{key}")
+    return rows.join(F.broadcast(chosen) if fits_broadcast(chosen) else chosen, key)
+
+
 def _without_lines(text: Column, removed: Column) -> Column:
     def remaining(own_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(own_lines) - 1), removed)

@@ -20,11 +20,14 @@ def simhash(texts: pa.Array, signature_bytes: int) -> np.ndarray:
     run_counts = -(-np.diff(offsets)[worded] // _RUN_WORDS)
     runs = np.repeat(offsets[worded], run_counts) + _RUN_WORDS * ranges(np.zeros_like(worded), run_counts)
 
-    votes = np.empty((len(runs), signature_bytes), np.uint64)
+    votes, lanes = np.empty((len(runs), signature_bytes), np.uint64), np.empty_like(hashes)
     for byte in range(signature_bytes):
         if byte % 8 == 0:
             hashes = scramble(hashes + GOLDEN_GAMMA)
-        votes[:, byte] = np.add.reduceat(((hashes >> byte % 8) & _BYTE_LANES) * weights, runs)
+        np.right_shift(hashes, byte % 8, out=lanes)
+        lanes &= _BYTE_LANES
+        lanes *= weights
+        votes[:, byte] = np.add.reduceat(lanes, runs)
 
     # Most texts have few runs, so these are added for all texts at once: every first run, then every second.
     first_runs, by_run = offsets_of(run_counts)[:-1], votes.view(np.uint8)
