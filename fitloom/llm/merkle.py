@@ -8,7 +8,8 @@ Sections end at blank lines and at paragraphs chosen by their own hash, so an in
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.documents import array_sum, bind, lines, text_or_empty
+from fitloom.functions.evaluation import bind
+from fitloom.llm.documents import array_sum, lines, text_or_empty
 
 # Besides the blank ones, about one paragraph in this many ends a section.
 SECTION_PARAGRAPHS = 4

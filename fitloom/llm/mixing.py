@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.frames import materialize
-from fitloom.llm.documents import array_sum, bind, packed_row, text_or_empty, word_count
+from fitloom.functions.evaluation import bind
+from fitloom.llm.documents import array_sum, packed_row, text_or_empty, word_count
 from fitloom.llm.ordering import with_totals_before
 from fitloom.session import fixed_partition_count
 

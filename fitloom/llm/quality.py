@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.frames import materialize
-from fitloom.functions.evaluation import computed_once
+from fitloom.functions.evaluation import bind, computed_once
 from fitloom.llm import text_measures as measures
-from fitloom.llm.documents import array_sum, bind, packed_row, text_or_empty, words
+from fitloom.llm.documents import array_sum, packed_row, text_or_empty, words
 from fitloom.llm.scratch import stored
 from fitloom.operators.lookup import join_lookup
 from fitloom.operators.ranking import top_per_group

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.folders import new_folder
+from fitloom.functions.evaluation import bind
 from fitloom.llm.arrays import find_sorted, flat_values, list_array, owners
-from fitloom.llm.documents import bind, document_key, keyed_texts, packed_row, text_or_empty
+from fitloom.llm.documents import document_key, keyed_texts, packed_row, text_or_empty
 from fitloom.llm.minimizers import FIELD_BITS, prefix_length
 from fitloom.llm.ordering import with_totals_before
 from fitloom.llm.scratch import stored

@@ -6,7 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.llm.documents import bind, lines, spaced
+from fitloom.functions.evaluation import bind
+from fitloom.llm.documents import lines, spaced
 
 SYMBOL = r"[#*$%&|<>]"
 
