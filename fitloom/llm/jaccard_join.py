@@ -62,9 +62,14 @@ def jaccard_groups(docs: DataFrame, settings: JaccardSettings = JaccardSettings(
 
 def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
     """The first row of each group, with all its columns. Of rows with the same id and text, one stays."""
-    firsts = _grouped_rows(docs, settings).where(F.col("doc") == F.col("first_doc")).select("doc")
-    rows = docs.select(document_key().alias("doc"), packed_row())
-    return rows.join(firsts, "doc", "left_semi").dropDuplicates(["doc"]).select("document.*")
+    stays = F.col("stays")
+    verdicts = _grouped_rows(docs, settings).groupBy("doc", (F.col("doc") == F.col("first_doc")).alias("stays")).count()
+    exceptions = stored(verdicts.where(~stays | (F.col("count") > 1)).drop("count"), "duplicate-rows")
+    rows = join_lookup(docs.select(document_key().alias("doc"), packed_row()), exceptions, "doc")
+    kept = rows.where(stays.isNull())
+    if not exceptions.where(stays).isEmpty():
+        kept = kept.union(rows.where(stays).dropDuplicates(["doc"]))
+    return kept.select("document.*")
 
 
 def _grouped_rows(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
