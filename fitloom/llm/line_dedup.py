@@ -2,15 +2,18 @@
 
 Lines are normalised to their lower-cased words, and equal ones collapse into one. Each distinct line gets a SimHash
 that is cut into blocks. By the pigeonhole principle, two signatures that differ in fewer bits than there are
-blocks agree in a whole block, and less close ones often do. Two lines are linked if they agree in a block, their
-signatures are close, and their edit similarity is high enough. Each connected group keeps its first occurrence.
+blocks agree in a whole block. That covers only the closest lines, so each line also gets 64 keys that combine narrow
+blocks of a sketch of its character n-grams. Lines that share a key, and are close by signature or by sketch, are
+linked if their exact edit similarity is high enough. Each connected group keeps its first occurrence.
 
-The lines that agree in a block form a bucket. All are compared with one leader, and those that link to it need
+The lines that share a key form a bucket. All are compared with one leader, and those that link to it need
 not be compared with each other. Only the others meet the whole bucket. No link that matters is lost, and a million
 variants of one line cost a million comparisons.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +25,17 @@ from fitloom.llm.arrays import derive_from_text, flat_bytes, list_array
 from fitloom.llm.components import connected_components
 from fitloom.llm.documents import document_key, keyed_texts, lines, packed_row
 from fitloom.llm.edit_distance import are_similar
+from fitloom.llm.gram_sketch import ARRANGEMENTS, SKETCH_COLUMNS, sketch_lines, sketches_agree, with_sketch_keys
 from fitloom.llm.scratch import join_totals, stored
 from fitloom.llm.simhash import simhash
 from fitloom.llm.word_hashes import digests, normalised
 from fitloom.operators.lookup import fits_broadcast, join_lookup
 
+# A larger bucket is cut into tiles of about this many lines, which different tasks compare.
+TILE_LINES = 256
+
+_TRAITS = ("signature", "length", "level", "sketches")
+
 
 @dataclass(frozen=True)
 class LineSettings:
@@ -46,6 +55,12 @@ class LineSettings:
         differing = (F.bit_count(first[block].bitwiseXOR(second[block])) for block in range(self.blocks))
         return 100 * sum(differing) <= self.max_differing_percent * 8 * self.blocks * self.block_bytes
 
+    def may_link(self, first: Column, second: Column) -> Column:
+        """Whether the traits of two lines make it worth fetching and comparing their texts."""
+        lengths = first["length"], second["length"]
+        alike = self.are_close(first["signature"], second["signature"]) | sketches_agree(first, second)
+        return (100 * F.least(*lengths) >= self.min_percent * F.greatest(*lengths)) & alike
+
 
 def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
     """Keep, of each group of similar lines, the first in the document with the smallest id.
@@ -57,7 +72,7 @@ def deduplicate_lines(docs: DataFrame, settings: LineSettings = LineSettings())
     texts = keyed_texts(docs).drop("doc_id")
     occurrences = stored(_occurrences(texts, settings), "line-occurrences")
     distinct = occurrences.groupBy("line_key").agg(
-        F.min(F.struct("doc", "line_no", "signature")).alias("first"), F.count("*").alias("count")
+        F.min(F.struct("doc", "line_no", *_TRAITS)).alias("first"), F.count("*").alias("count")
     )
     distinct = distinct.select("line_key", "first.*", "count", F.monotonically_increasing_id().alias("node"))
     distinct = stored(distinct, "distinct-lines")
@@ -95,39 +110,68 @@ def _occurrences(texts: DataFrame, settings: LineSettings) -> DataFrame:
         plain = normalised(piece)
         data, offsets = flat_bytes(plain)
         signatures = list_array(line_signatures(plain, settings).ravel(), settings.blocks * np.arange(len(offsets)))
-        return [np.diff(offsets) > 0, digests(data, offsets), signatures]
+        return [np.diff(offsets) > 0, digests(data, offsets), signatures, *sketch_lines(plain, settings.min_percent)]
 
     numbered = texts.select("doc", F.posexplode(lines(F.col("text"))).alias("line_no", "text"))
-    described = derive_from_text(numbered, describe, "worded boolean, line_key binary, signature array<long>")
-    return described.where("worded").drop("worded")
+    added = f"worded boolean, line_key binary, signature array<long>, {SKETCH_COLUMNS}"
+    return derive_from_text(numbered, describe, added).where("worded").drop("worded")
+
+
+def _entries(distinct: DataFrame, settings: LineSettings) -> Iterator[DataFrame]:
+    """Tables of ``node`` and ``bucket``, each for a share of the keys, so that no shuffle holds all of them."""
+    blocks = F.array(*(F.col("signature")[block] * settings.blocks + block for block in range(settings.blocks)))
+    yield distinct.select("node", F.explode(blocks).alias("bucket"))
+    for arrangement in ARRANGEMENTS:
+        yield with_sketch_keys(distinct, arrangement).select("node", F.col("key").alias("bucket"))
 
 
 def _links(texts: DataFrame, distinct: DataFrame, settings: LineSettings) -> DataFrame:
     """Enough links ``a`` - ``b`` between distinct lines to connect all that any link connects."""
-    node, leader = F.col("node"), F.col("leader")
-    buckets = F.array(*(F.col("signature")[block] * settings.blocks + block for block in range(settings.blocks)))
-    entries = distinct.select(node, F.explode(buckets).alias("bucket"))
-    extremes = entries.groupBy("bucket").agg(F.min(node).alias("leader"), F.max(node).alias("last"))
-    leaders = extremes.where(leader != F.col("last")).drop("last")
-    members = stored(_matching(entries, leaders, "bucket"), "bucket-members")
-    candidates = _matching(distinct, members.select(node).distinct(), "node")
-    candidates = stored(_with_plain_text(texts, candidates), "candidate-lines")
-
-    followers = members.where(node != leader)
-    led = _verified(followers.select(node.alias("a"), leader.alias("b")), candidates, settings)
-    led = stored(led, "leader-links")
-
-    signed = followers.join(candidates.select("node", "signature"), "node")
-    strays = signed.join(led.toDF("node", "leader"), ["node", "leader"], "left_anti")
-    mates = signed.select("bucket", node.alias("mate"), F.col("signature").alias("mate_signature"))
-    close = (node != F.col("mate")) & settings.are_close(F.col("signature"), F.col("mate_signature"))
-    pairs = strays.join(mates, "bucket").where(close).select(F.greatest(node, "mate"), F.least(node, "mate"))
-    return led.union(_verified(pairs.toDF("a", "b"), candidates, settings))
+    traits = distinct.select("node", F.struct(*_TRAITS).alias("traits"))
+    may_link = settings.may_link(F.col("of_a"), F.col("of_b"))
+    shares = [_followers(entries) for entries in _entries(distinct, settings)]
+
+    def verified(parts: Iterable[DataFrame]) -> DataFrame:
+        likely = (stored(pairs.where(may_link).select("a", "b"), "likely-pairs") for pairs in parts)
+        return _verified(reduce(DataFrame.union, likely), texts, distinct, settings)
+
+    with_leaders = (followers.select("node", "leader").toDF("a", "b").distinct() for followers in shares)
+    led = stored(verified(_with_sides(pairs, traits) for pairs in with_leaders), "leader-links")
+    return led.union(verified(_stray_pairs(followers, led, traits) for followers in shares))
+
+
+def _followers(entries: DataFrame) -> DataFrame:
+    """Each ``node`` of a ``bucket`` but its ``leader``, with the bucket's ``size``."""
+    node, size = F.col("node"), F.col("size")
+    summary = F.min(node).alias("leader"), F.max(node).alias("node"), F.count("*").alias("size")
+    shared = stored(entries.groupBy("bucket").agg(*summary).where(size > 1), "shared-buckets")
+    # Most shared buckets hold two lines, which the summary names already.
+    members = _matching(entries, shared.where(size > 2).drop("node"), "bucket")
+    return stored(shared.where(size == 2).unionByName(members.where(node != F.col("leader"))), "bucket-followers")
+
+
+def _stray_pairs(followers: DataFrame, led: DataFrame, traits: DataFrame) -> DataFrame:
+    """Every two followers in a bucket of which one or both have no link to the leader, with their traits."""
+    linked = led.toDF("node", "leader").withColumn("linked", F.lit(True))
+    members = followers.where(F.col("size") > 2).join(linked, ["node", "leader"], "left").join(traits, "node")
+    tiles, stray = F.ceil(F.col("size") / TILE_LINES), F.col("linked").isNull()
+    strays = members.where(stray).select("bucket", F.explode(F.sequence(F.lit(0), tiles - 1)), "node", "traits")
+    mates = members.select("bucket", F.pmod(F.xxhash64("node"), tiles), "node", "traits", stray)
+    tile = ["bucket", "tile"]
+    pairs = strays.toDF(*tile, "a", "of_a").join(mates.toDF(*tile, "b", "of_b", "both_stray"), tile)
+    return pairs.where(~F.col("both_stray") | (F.col("a") > F.col("b")))
+
+
+def _with_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``of_a`` and ``of_b`` to pairs ``a`` - ``b``, from a table of nodes with one value each."""
+    for side in "ab":
+        pairs = pairs.join(values.toDF(side, f"of_{side}"), side)
+    return pairs
 
 
 def _with_plain_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node``, ``signature`` and the normalised ``line`` of the wanted lines, fetched from their documents."""
-    by_document = wanted.groupBy("doc").agg(F.collect_list(F.struct("line_no", "node", "signature")).alias("wanted"))
+    """``node`` and the normalised ``line`` of the wanted lines, fetched from their documents."""
+    by_document = wanted.groupBy("doc").agg(F.collect_list(F.struct("line_no", "node")).alias("wanted"))
 
     def fetch(own_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", own_lines[line["line_no"]]))
@@ -136,18 +180,15 @@ def _with_plain_text(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return derive_from_text(fetched.dropDuplicates(["node"]), lambda piece: [normalised(piece)], "line string")
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, settings: LineSettings) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, distinct: DataFrame, settings: LineSettings) -> DataFrame:
     @F.arrow_udf("boolean")
     def similar(first: pa.Array, second: pa.Array) -> pa.Array:
         sides = zip(first.to_pylist(), second.to_pylist())
         return pa.array([are_similar(*pair, settings.min_percent) for pair in sides], pa.bool_())
 
-    pairs = pairs.distinct()
-    for side in "ab":
-        own = candidates.select(F.col("node").alias(side), F.struct("signature", "line").alias(f"of_{side}"))
-        pairs = pairs.join(own, side)
-    close = pairs.where(settings.are_close(F.col("of_a.signature"), F.col("of_b.signature")))
-    return close.where(similar("of_a.line", "of_b.line")).select("a", "b")
+    wanted = _matching(distinct, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    candidates = stored(_with_plain_text(texts, wanted), "candidate-lines")
+    return _with_sides(pairs.distinct(), candidates).where(similar("of_a", "of_b")).select("a", "b")
 
 
 def _matching(rows: DataFrame, chosen: DataFrame, key: str) -> DataFrame:

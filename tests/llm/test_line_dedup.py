@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +9,9 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from fitloom.llm import line_dedup
 from fitloom.llm.edit_distance import are_similar, levenshtein
-from fitloom.llm.line_dedup import LineSettings, deduplicate_lines, line_signatures
+from fitloom.llm.line_dedup import LineSettings, deduplicate_lines
 from fitloom.llm.simhash import simhash
 from tests.llm.corpora import as_multiset, documents, groups_of, id_order, odd_rows, prose, with_typos
 
@@ -25,21 +26,22 @@ def table_distance(first: str, second: str) -> int:
 
 
 def brute_force(rows, settings):
-    """Tests every pair of lines against the definition of a link."""
+    """Tests every pair of lines by edit similarity alone."""
     distinct, places = sorted(set(rows), key=lambda row: id_order(row[0])), defaultdict(list)
     for number, (_, text) in enumerate(distinct):
         for line_no, line in enumerate((text or "").split("\n")):
             if plain := " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower())):
                 places[plain].append((number, line_no))
-    signatures = dict(zip(places, line_signatures(pa.array(list(places)), settings)))
-    bits = 8 * settings.blocks * settings.block_bytes
-    links = [
-        (a, b)
-        for a, b in combinations(places, 2)
-        if (signatures[a] == signatures[b]).any()
-        and 100 * int(np.bitwise_count(signatures[a] ^ signatures[b]).sum()) <= settings.max_differing_percent * bits
-        and 100 * levenshtein(a, b) <= (100 - settings.min_percent) * max(len(a), len(b))
-    ]
+    grams = {line: Counter(zip(line, line[1:], line[2:])) for line in places}
+
+    def linked(a: str, b: str) -> bool:
+        longest = max(len(a), len(b))
+        allowed = (100 - settings.min_percent) * longest // 100
+        # Two exact bounds save time: an edit changes the length by at most one, and at most three trigrams.
+        possible = abs(len(a) - len(b)) <= allowed and (grams[a] & grams[b]).total() >= longest - 2 - 3 * allowed
+        return possible and levenshtein(a, b) <= allowed
+
+    links = [pair for pair in combinations(places, 2) if linked(*pair)]
     gone = {place for group in groups_of(places, links) for place in sorted(sum(map(places.get, group), []))[1:]}
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
@@ -64,6 +66,32 @@ def test_kept_lines_equal_those_of_testing_all_pairs(spark, settings):
     assert found_in(spark, rows, settings) == as_multiset(brute_force(rows, settings))
 
 
+def test_nine_in_ten_similar_lines_are_found_at_every_length(spark):
+    # Made-up lines, each with a copy in which a sixth of the words are replaced or half are misspelt.
+    rows, kinds = [], {}
+    for seed in range(1400):
+        n_words, misspelt = (1, 3, 6, 10, 20, 50, 150)[seed % 7], seed % 2
+        line = prose(seed, n_words)
+        words = [prose(10**6 + 200 * seed + at, 1) if at % 6 == 5 else word for at, word in enumerate(line.split())]
+        copy = with_typos(line, seed, max(n_words // 2, 1)) if misspelt else " ".join(words)
+        if 0 < 5 * levenshtein(line, copy) <= max(len(line), len(copy)):
+            rows.append((seed, f"{line}\n{copy}"))
+            kinds[seed] = n_words, misspelt
+    found = defaultdict(list)
+    for doc_id, _, _, n_removed in found_in(spark, rows):
+        found[kinds[doc_id]].append(n_removed > 0)
+    recalls = {kind: np.mean(hits) for kind, hits in found.items()}
+    assert len(recalls) == 12 and min(recalls.values()) >= 0.9, recalls
+
+
+def test_tiles_of_a_crowded_bucket_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 4)
+    # Made-up misspellings: the variants share buckets, but each is close enough only to its own copy.
+    variants = [with_typos(prose(1, 40), seed, 6) for seed in range(40)]
+    rows, settings = list(enumerate(variants + [f"{line}s" for line in variants])), LineSettings(min_percent=99)
+    assert found_in(spark, rows, settings) == as_multiset(brute_force(rows, settings))
+
+
 def test_the_first_of_similar_lines_stays_and_a_mere_reordering_is_no_repeat(spark):
     line = prose(1, 200)
     reordered = " ".join(reversed(line.split()))
