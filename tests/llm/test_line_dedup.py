@@ -9,7 +9,8 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from fitloom.llm import line_dedup
+from fitloom.folders import list_folder, shared_folder
+from fitloom.llm import line_buckets, line_dedup
 from fitloom.llm.edit_distance import are_similar, levenshtein
 from fitloom.llm.line_dedup import LineSettings, deduplicate_lines
 from fitloom.llm.simhash import simhash
@@ -92,6 +93,24 @@ def test_tiles_of_a_crowded_bucket_lose_no_link(spark, monkeypatch):
     assert found_in(spark, rows, settings) == as_multiset(brute_force(rows, settings))
 
 
+def test_only_the_list_of_removed_lines_stays_on_disk(spark):
+    folder = shared_folder(spark)
+    before = set(list_folder(spark, folder))
+    assert found_in(spark, [(1, "one two three\none two threes")]) == [(1, "one two three", 2, 1)]
+    assert [name.rpartition("-")[0] for name in set(list_folder(spark, folder)) - before] == ["removed-lines"]
+
+
+def test_near_copies_cost_a_few_comparisons_each_in_any_number_of_passes(spark, monkeypatch):
+    counts, verified = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
+    monkeypatch.setattr(line_buckets, "_PASS_LINES", 200)
+    monkeypatch.setattr(line_buckets, "_PASS_COPIES", 20)
+    # Made-up misspellings of two lines: the variants of one crowd their buckets, those of the other do not.
+    rows = [(seed, with_typos(prose(seed // 400, 40), seed, 1)) for seed in range(600)]
+    assert {doc_id for doc_id, text, _, _ in found_in(spark, rows) if text} == {0, 400}
+    assert sum(counts) < 5 * len(rows)
+
+
 def test_the_first_of_similar_lines_stays_and_a_mere_reordering_is_no_repeat(spark):
     line = prose(1, 200)
     reordered = " ".join(reversed(line.split()))
