@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from fitloom.folders import list_folder, shared_folder
 from fitloom.llm import line_buckets, line_dedup
-from fitloom.llm.edit_distance import are_similar, levenshtein
+from fitloom.llm.edit_distance import are_similar, levenshtein, similar_pairs
 from fitloom.llm.line_dedup import LineSettings, deduplicate_lines
 from fitloom.llm.simhash import simhash
 from tests.llm.corpora import as_multiset, documents, groups_of, id_order, odd_rows, prose, with_typos
@@ -145,3 +145,17 @@ def test_edit_distances_equal_those_of_the_full_table(parts):
     assert levenshtein(first, second) == distance
     for percent in (50, 80, 95):
         assert are_similar(first, second, percent) == (100 * distance <= (100 - percent) * max(len(first), len(second)))
+
+
+@pytest.mark.parametrize("percent", [20, 50, 80, 95])
+def test_pairs_measured_together_get_the_answers_that_they_get_alone(percent):
+    # Made-up strings, each with a copy in which a random share of the characters is dropped, replaced or doubled.
+    rng = np.random.default_rng(percent)
+    firsts = ["".join(rng.choice(list("abé 😀"), size % 330)) for size in range(3300)]
+    seconds = [
+        "".join(("", "b", own * 2)[rng.integers(3)] if rng.random() < share else own for own in first)
+        for first, share in zip(firsts, rng.random(len(firsts)))
+    ]
+    alone = [are_similar(*pair, percent) for pair in zip(firsts, seconds)]
+    assert similar_pairs(firsts, seconds, percent).tolist() == alone
+    assert similar_pairs([], [], percent).tolist() == []
