@@ -9,7 +9,7 @@ from fitloom.functions.vectors import number_vector
 from fitloom.operators.classifiers import Classifier, class_label
 from fitloom.operators.columns import ColumnRoles
 from fitloom.operators.encoding import FeatureEncoder, FeatureEncoding
-from fitloom.operators.forests import NODES_SCHEMA, Forest, class_forest, yes_share_forest
+from fitloom.operators.forests import NODES_SCHEMA, Forest, class_forest, in_training_tasks, yes_share_forest
 from fitloom.operators.logistic import fit_multinomial
 from fitloom.operators.metrics import class_metrics
 from fitloom.operators.newton import Penalty
@@ -82,7 +82,8 @@ def default_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
         encoding = FeatureEncoder(roles.categorical, roles.numeric).fit(examples)
         importance = dict.fromkeys(roles.features, 0.0)
         if not examples.isEmpty():
-            by_slot = yes_share_forest().fit(encoding.transform(examples)).featureImportances.toArray()
+            encoded = encoding.transform(in_training_tasks(examples, encoding.slot_count))
+            by_slot = yes_share_forest().fit(encoded).featureImportances.toArray()
             importance = {name: float(by_slot[span].sum()) for name, span in encoding.spans.items()}
     ranked = sorted(importance, key=lambda name: (-importance[name], name))
     rows = [
