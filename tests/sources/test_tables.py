@@ -72,3 +72,13 @@ def test_a_large_file_is_split_between_tasks(spark, tmp_path, configure):
     people = PEOPLE.read(spark, Location(str(tmp_path), "csv"))
     assert people.rdd.getNumPartitions() > 4
     assert sorted(people.collect()) == [(number, "Ayr", 7) for number in range(5000)]
+
+
+def test_a_write_to_a_few_partition_folders_sorts_nothing(spark, tmp_path):
+    rows, path = spark.range(100).selectExpr("id", "if(id % 2 = 0, 'train', 'test') AS side"), str(tmp_path / "sides")
+    written = write_table(rows, Location(path), partition_by=["side"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert sorted(written.collect()) == rows.collect()
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
