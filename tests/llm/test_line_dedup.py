@@ -10,11 +10,15 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from fitloom.folders import list_folder, shared_folder
+from fitloom.frames import local_frame
 from fitloom.llm import line_buckets, line_dedup
 from fitloom.llm.edit_distance import are_similar, levenshtein, similar_pairs
 from fitloom.llm.line_dedup import LineSettings, deduplicate_lines
+from fitloom.llm.line_traits import describe_lines
+from fitloom.llm.scratch import stored
 from fitloom.llm.simhash import simhash
 from tests.llm.corpora import as_multiset, documents, groups_of, id_order, odd_rows, prose, with_typos
+from tests.support.compare import physical_plan
 
 
 def table_distance(first: str, second: str) -> int:
@@ -111,6 +115,32 @@ def test_near_copies_cost_a_few_comparisons_each_in_any_number_of_passes(spark,
     assert sum(counts) < 5 * len(rows)
 
 
+def test_the_pairs_of_a_crowd_that_is_alike_but_not_similar_do_not_become_rows(spark, monkeypatch):
+    counts, verified = [], line_dedup._verified
+    monkeypatch.setattr(line_dedup, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
+    monkeypatch.setattr(line_dedup, "CROWD_LINES", 8)
+    # Made-up misspellings: the variants share buckets, but each is close enough only to its own copy.
+    variants = [with_typos(prose(1, 40), seed, 3) for seed in range(80)]
+    rows, settings = list(enumerate(variants + [f"{line}s" for line in variants])), LineSettings(min_percent=99)
+    assert found_in(spark, rows, settings) == as_multiset(brute_force(rows, settings))
+    assert sum(counts) < 5 * len(rows)
+
+
+def test_a_pass_shuffles_nothing_but_its_own_members(spark, monkeypatch):
+    def store(rows, name):
+        plans[name].append(physical_plan(rows))
+        return stored(rows, name)
+
+    monkeypatch.setattr(line_buckets, "_PASS_LINES", 2)
+    monkeypatch.setattr(line_buckets, "_PASS_COPIES", 25)
+    plans, line, settings = defaultdict(list), prose(1, 40), LineSettings()
+    traits = [record.tobytes() for record in describe_lines(pa.array([line, f"{line}s"]), settings)]
+    lines = stored(local_frame(spark, enumerate(traits), "node long, traits binary"), "lines")
+    assert line_buckets.LineBuckets(lines, settings, 8, store).small_pairs().collect() == [(1, 0)]
+    shuffles = [plan.count("hashpartitioning") for plan in plans["likely-pairs"]]
+    assert len(shuffles) > 1 and set(shuffles) == {1}
+
+
 def test_the_first_of_similar_lines_stays_and_a_mere_reordering_is_no_repeat(spark):
     line = prose(1, 200)
     reordered = " ".join(reversed(line.split()))
