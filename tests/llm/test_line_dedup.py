@@ -141,6 +141,14 @@ def test_a_pass_shuffles_nothing_but_its_own_members(spark, monkeypatch):
     assert len(shuffles) > 1 and set(shuffles) == {1}
 
 
+def test_pairs_get_their_groups_without_a_shuffle_if_those_fit_a_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    pairs = local_frame(spark, [(2, 1), (3, 1)], "a long, b long")
+    grouped = line_dedup._with_group(pairs, local_frame(spark, [(2, 0)], "node long, root long"), "a", "of_a")
+    assert "hashpartitioning" not in physical_plan(grouped)
+    assert sorted(grouped.collect()) == [(2, 1, 0), (3, 1, 3)]
+
+
 def test_the_first_of_similar_lines_stays_and_a_mere_reordering_is_no_repeat(spark):
     line = prose(1, 200)
     reordered = " ".join(reversed(line.split()))
