@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from fitloom.folders import list_folder, shared_folder
 from fitloom.frames import local_frame
-from fitloom.llm import line_buckets, line_dedup
+from fitloom.llm import line_buckets, line_dedup, scratch
 from fitloom.llm.edit_distance import are_similar, levenshtein, similar_pairs
 from fitloom.llm.line_dedup import LineSettings, deduplicate_lines
 from fitloom.llm.line_traits import describe_lines
@@ -104,6 +105,22 @@ def test_only_the_list_of_removed_lines_stays_on_disk(spark):
     assert [name.rpartition("-")[0] for name in set(list_folder(spark, folder)) - before] == ["removed-lines"]
 
 
+def test_tables_of_traits_go_as_soon_as_their_last_reader_is_done(spark, monkeypatch):
+    def written(rows, path):
+        folder = Path(path.removeprefix("file:"))
+        name = folder.name.partition("-")[2]
+        on_disk[name] = {earlier for earlier, place in with_traits.items() if place.exists()}
+        if "traits" in rows.columns:
+            with_traits[name] = folder
+        return write(rows, path)
+
+    on_disk, with_traits, write = {}, {}, scratch._written
+    monkeypatch.setattr(scratch, "_written", written)
+    assert found_in(spark, [(1, "one two three\none two threes")]) == [(1, "one two three", 2, 1)]
+    assert on_disk["likely-pairs"] == {"seated-lines"}
+    assert on_disk["candidate-lines"] == set()
+
+
 def test_near_copies_cost_a_few_comparisons_each_in_any_number_of_passes(spark, monkeypatch):
     counts, verified = [], line_dedup._verified
     monkeypatch.setattr(line_dedup, "_verified", lambda *given: counts.append(given[0].count()) or verified(*given))
