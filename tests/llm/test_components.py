@@ -4,7 +4,8 @@ from itertools import pairwise
 import numpy as np
 
 from fitloom.frames import local_frame
-from fitloom.llm.components import connected_components, local_roots
+from fitloom.llm import components
+from fitloom.llm.components import connected_components, contracted, local_roots
 from tests.llm.corpora import groups_of
 
 
@@ -25,3 +26,11 @@ def test_stars_end_at_the_smallest_node_of_each_component(spark):
 def test_a_task_finds_the_same_components():
     edges, roots = graph()
     assert local_roots(600, *np.array(edges).T).tolist() == [roots[node] for node in range(600)]
+
+
+def test_edges_contracted_in_several_tasks_keep_their_components(spark, monkeypatch):
+    monkeypatch.setattr(components, "_TASK_EDGES", 200)
+    edges, roots = graph()
+    stars = contracted(local_frame(spark, edges, "a long, b long"))
+    assert stars.rdd.getNumPartitions() == 3
+    assert local_roots(600, *np.array(stars.collect()).T).tolist() == [roots[node] for node in range(600)]

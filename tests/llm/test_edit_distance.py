@@ -4,6 +4,7 @@ import pytest
 from fitloom.llm import edit_distance
 from fitloom.llm.edit_distance import levenshtein, similar_pairs
 from tests.llm.corpora import prose, with_typos
+from tests.llm.test_line_dedup import table_distance
 
 
 def test_long_near_copies_are_settled_in_the_narrowest_band(monkeypatch):
@@ -34,3 +35,32 @@ def test_paths_at_the_edge_of_the_band_are_decided_exactly(alphabet, length):
 def test_a_distance_is_exact_up_to_its_limit_and_given_up_beyond():
     assert levenshtein("a" * 500, "b" * 500, 500) == 500
     assert 100 < levenshtein("a" * 500, "b" * 500, 100) < 150
+
+
+@pytest.mark.parametrize(("cut", "added"), [(0, 0), (40, 40), (90, 0), (5, 70), (300, 20)])
+def test_the_band_of_a_single_pair_holds_every_path_within_the_limit(cut, added):
+    # A made-up line, and a misspelt copy that is shifted against it.
+    text = prose(cut, 300)
+    first, second = text[:700], with_typos(text[cut : 700 + added], cut, 3)
+    distance = table_distance(first, second)
+    for pair in (first, second), (second, first), (first[::-1], second[::-1]):
+        assert levenshtein(*pair) == levenshtein(*pair, distance) == distance
+        assert levenshtein(*pair, distance - 1) >= distance
+
+
+def test_a_batch_with_thousands_of_different_letters_is_decided_exactly():
+    # Made-up strings, each with a copy that is shifted by up to twice the allowed distance.
+    rng = np.random.default_rng(0)
+    texts = ["".join(map(chr, 0x4E00 + rng.integers(9000, size=500))) for _ in range(160)]
+    shifted = [text[turn % 80 : 400 + turn % 80] for turn, text in enumerate(texts)]
+    similar = similar_pairs([text[:400] for text in texts], shifted, 80)
+    assert similar.tolist() == [turn % 80 <= 40 for turn in range(160)]
+
+
+def test_one_very_long_pair_does_not_break_up_the_batch_of_the_others(monkeypatch):
+    singles, alone = [], edit_distance.are_similar
+    monkeypatch.setattr(edit_distance, "are_similar", lambda *given: singles.append(given[:2]) or alone(*given))
+    # Made-up misspellings of lines of many lengths.
+    lines = [prose(seed, 100 + 2 * seed) for seed in range(100)] + [prose(0, 5000)]
+    assert similar_pairs(lines, [with_typos(line, 0, 2) for line in lines], 80).all()
+    assert len(singles) == 1 and lines[-1] in singles[0]

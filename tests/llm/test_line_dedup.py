@@ -158,6 +158,26 @@ def test_a_pass_shuffles_nothing_but_its_own_members(spark, monkeypatch):
     assert len(shuffles) > 1 and set(shuffles) == {1}
 
 
+def test_a_key_crosses_the_shuffle_in_eight_bytes(spark, monkeypatch):
+    sent, gathered = [], line_buckets.gathered
+    monkeypatch.setattr(line_buckets, "gathered", lambda *given: sent.extend(given[0].collect()) or gathered(*given))
+    settings = LineSettings()
+    records = describe_lines(pa.array([prose(seed, seed) for seed in range(1, 50)]), settings)
+    lines = local_frame(spark, enumerate(record.tobytes() for record in records), "node long, traits binary")
+    line_buckets.LineBuckets(lines, settings, 8, stored)
+    assert sum(len(row.parcel) for row in sent) == 8 * (settings.blocks + 64 * records["n_sketches"]).sum()
+
+
+def test_texts_are_fetched_once_for_all_comparisons(spark, monkeypatch):
+    fetches, fetch = [], line_dedup._with_plain_text
+    monkeypatch.setattr(line_dedup, "_with_plain_text", lambda *given: fetches.append(given) or fetch(*given))
+    monkeypatch.setattr(line_dedup, "CROWD_LINES", 8)
+    # Made-up misspellings of two lines: the variants of one crowd their buckets, those of the other do not.
+    rows = [(seed, with_typos(prose(seed // 30, 40), seed, 1)) for seed in range(34)]
+    assert {doc_id for doc_id, text, _, _ in found_in(spark, rows) if text} == {0, 30}
+    assert len(fetches) == 1
+
+
 def test_pairs_get_their_groups_without_a_shuffle_if_those_fit_a_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     pairs = local_frame(spark, [(2, 1), (3, 1)], "a long, b long")
